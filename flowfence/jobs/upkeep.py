@@ -16,6 +16,11 @@ from flowfence.sources.tables import Table, read_table
 _READING = ["detector_id", "starttime"]
 
 
+def start_table(spark: SparkSession, source: str, table: str) -> None:
+    """Make a writable table that starts with existing Parquet files, which stay where they are."""
+    Table(spark, table).start_from(source)
+
+
 def merge_delivery(spark: SparkSession, delivery: str, table: str, quarantine: str) -> DataFrame:
     """Let the latest message about each reading replace all stored rows of that reading.
 
