@@ -67,18 +67,34 @@ def load_database(
 
 
 def import_findings(
-    spark: SparkSession, source: str, target: str, quarantine: str, plain_text: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    quarantine: str,
+    plain_text: bool = False,
+    prefix: str = "findings",
 ) -> DataFrame:
-    """Load the CSV files named ``findings*``. Returns the outcome of each line."""
-    lines = read_lines(spark, source, plain_text).where("startswith(file_name, 'findings')")
+    """Load findings from the CSV files whose names start with ``prefix``.
+
+    Returns the outcome of each line.
+    """
+    lines = read_lines(spark, source, plain_text, prefix)
     return _store_lines(FINDINGS_LINE.parse(lines), FINDINGS, target, quarantine)
 
 
 def import_ledger(
-    spark: SparkSession, source: str, target: str, quarantine: str, plain_text: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    quarantine: str,
+    plain_text: bool = False,
+    prefix: str = "ledger",
 ) -> DataFrame:
-    """Load the CSV files named ``ledger*``. Returns the outcome of each line."""
-    lines = read_lines(spark, source, plain_text).where("startswith(file_name, 'ledger')")
+    """Load ledger rows from the CSV files whose names start with ``prefix``.
+
+    Returns the outcome of each line.
+    """
+    lines = read_lines(spark, source, plain_text, prefix)
     return _store_lines(LEDGER_LINE.parse(lines), LEDGER, target, quarantine)
 
 

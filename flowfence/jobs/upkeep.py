@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowfence.jobs.detection import Results, RunClock, as_findings_rows
 from flowfence.operators.detectors import detect_anomalies
-from flowfence.operators.findings import changed_findings, newest_verdicts
+from flowfence.operators.findings import changed_findings, keep_insert_times, newest_verdicts
 from flowfence.operators.history import resolve_overwrites
 from flowfence.operators.selection import select_series, series_catalog
 from flowfence.plans.scratch import materialize
@@ -47,6 +47,7 @@ def redetect_changed(
 ) -> DataFrame:
     """Merge a delivery, then replace the findings of the detectors in it, and only theirs.
 
+    A finding that still stands keeps its insert time, so repeating the job changes nothing.
     Returns the detectors and times at which findings were added or removed.
     """
     merge_delivery(spark, delivery, table, f"{output}/quarantine")
@@ -55,7 +56,8 @@ def redetect_changed(
 
     findings, key = Results(spark, output).findings, "checked_detector_id"
     before = select_series(findings.read(), touched.toDF(key), key)
-    fresh = as_findings_rows(detect_anomalies(readings, limits), RunClock())
+    found = as_findings_rows(detect_anomalies(readings, limits), RunClock())
+    fresh = keep_insert_times(found, before)
     return changed_findings(before, findings.upsert(fresh, [key], cleared=touched.toDF(key)))
 
 

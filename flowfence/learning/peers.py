@@ -1,7 +1,8 @@
 """Each detector's nearest peers by daily pattern, without comparing all pairs.
 
 Sampled shapes serve as pivots that divide the space into cells. A shape is stored in the cell of
-its nearest pivot, and looks for peers there and in every cell whose border is within reach.
+its nearest pivot. It looks for peers in the cells of its few nearest pivots, and in every other
+cell whose border is within reach.
 """
 
 from collections.abc import Iterator
@@ -79,11 +80,12 @@ def _visit_cells(candidates: DataFrame, pivots: np.ndarray, wanted: int, reach:
                 squared = squared_distances(np.stack(block["shape"]))
                 home = squared.argmin(axis=1)
                 # Pivots are shapes themselves, so enough peers lie within this radius.
-                radius = np.sqrt(np.partition(squared, wanted - 1, axis=1)[:, wanted - 1 : wanted])
+                radius = np.sqrt(np.partition(squared, wanted - 1, axis=1)[:, [wanted - 1]])
                 # The border to another cell is excess / (2 * spacing) away.
                 excess = squared - squared.min(axis=1, keepdims=True)
                 spacing = np.sqrt(squared_distances(centres[home]))
-                rows, cells = np.nonzero(excess <= 2 * spacing * reach * radius)
+                within_reach = excess <= 2 * spacing * reach * radius
+                rows, cells = np.nonzero(within_reach | (np.sqrt(squared) <= radius))
                 yield block.iloc[rows].assign(cell=cells, is_home=cells == home[rows])
 
     return candidates.mapInPandas(visit, f"{candidates.schema.toDDL()}, cell INT, is_home BOOLEAN")

@@ -52,6 +52,17 @@ def network_bursts(
     return top_places(spans, ["-detectors", "-findings", "window_start"], count)
 
 
+def keep_insert_times(found: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give each finding that is already stored, with the same values, its stored insert time."""
+    finding = F.struct(*[name for name in FINDINGS.names if name != "insert_dt"]).alias("finding")
+    known = stored.groupBy(finding).agg(F.max("insert_dt").alias("stored_dt"))
+    return (
+        found.select(finding, "insert_dt")
+        .join(known, "finding", "left")
+        .selectExpr("finding.*", "coalesce(stored_dt, insert_dt) AS insert_dt")
+    )
+
+
 def changed_findings(before: DataFrame, after: DataFrame) -> DataFrame:
     """The detectors and times that have findings on one side only: 'added' or 'removed'."""
     reading = (f"{_ID} AS detector_id", f"{_TIME} AS starttime")

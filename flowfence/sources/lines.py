@@ -60,16 +60,19 @@ class LineFormat:
         )
 
 
-def read_lines(spark: SparkSession, path: str, plain_text: bool = False) -> DataFrame:
-    """Read a table of lines, or text files if ``plain_text``.
+def read_lines(
+    spark: SparkSession, path: str, plain_text: bool = False, prefix: str = ""
+) -> DataFrame:
+    """The lines of the files whose names start with ``prefix``, from a table of lines or as text.
 
-    In text files ``line_id`` rises through each file. It is derived from the byte offset of the
-    file's split, so a large file is numbered by many tasks.
+    With ``plain_text``, ``file_name`` is the full path and ``line_id`` rises through each file. It
+    is derived from the byte offset of the file's split, so many tasks number a large file.
     """
     if not plain_text:
-        return read_table(spark, path, LINES)
-    lines = spark.read.text(path).selectExpr(
-        "_metadata.file_name AS file_name",
+        return read_table(spark, path, LINES).where(F.col("file_name").startswith(prefix))
+    text = spark.read.text(path).where(F.col("_metadata.file_name").startswith(prefix))
+    lines = text.selectExpr(
+        "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS read_order",
         "value AS line_text",
