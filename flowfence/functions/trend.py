@@ -1,29 +1,39 @@
-"""The least-squares line through a reading's history, in closed form."""
+"""The least-squares line through a reading's history, in closed form.
+
+The line is that of position (y, 1 for the newest value) on value (x). For 16-bit counts every sum
+is an exact integer, so only the last division rounds and a true zero is exact.
+"""
 
 from collections.abc import Sequence
 
+_COVARIANCE = "(sums.n * sums.xy - sums.x * sums.y)"
+_X_VARIANCE = "(sums.n * sums.xx - sums.x * sums.x)"
+_Y_VARIANCE = "(sums.n * sums.yy - sums.y * sums.y)"
 
-def line_fit_sql(history: Sequence[str]) -> dict[str, str]:
-    """``slope``, ``intercept`` and ``r2`` of position (1 for the first column) on value.
+# In terms of a column ``sums`` from ``history_sums_sql``; null without two different values.
+LINE_FIT_SQL = {
+    "slope": f"try_divide({_COVARIANCE}, {_X_VARIANCE})",
+    "intercept": f"try_divide(sums.y * sums.xx - sums.x * sums.xy, {_X_VARIANCE})",
+    "r2": f"try_divide({_COVARIANCE} * {_COVARIANCE}, {_X_VARIANCE} * {_Y_VARIANCE})",
+}
 
-    Null values are left out. All three are null without two different values. For 16-bit counts
-    every sum is an exact integer, so only the last division rounds and a true zero is exact.
-    """
 
-    def total(term: str) -> str:
-        terms = [
-            f"IF({name} IS NULL, 0D, {term.format(x=f'double({name})', y=f'{place}D')})"
-            for place, name in enumerate(history, start=1)
-        ]
-        return f"({' + '.join(terms)})"
+def history_sums_sql(history: Sequence[str]) -> str:
+    """The struct of sums that a fit needs, from columns given newest first; nulls are left out.
 
-    n, x, y = total("1D"), total("{x}"), total("{y}")
-    xx, xy, yy = total("{x} * {x}"), total("{x} * {y}"), total("{y} * {y}")
-    covariance = f"({n} * {xy} - {x} * {y})"
-    x_variance = f"({n} * {xx} - {x} * {x})"
-    y_variance = f"({n} * {yy} - {y} * {y})"
-    return {
-        "slope": f"try_divide({covariance}, {x_variance})",
-        "intercept": f"try_divide({y} * {xx} - {x} * {xy}, {x_variance})",
-        "r2": f"try_divide({covariance} * {covariance}, {x_variance} * {y_variance})",
+    It comes out of a one-row generator. Spark cannot push a filter on the fit through that, so the
+    sums are computed once, and only for rows that have passed the cheaper tests before it.
+    """
+    terms = {
+        "n": "nvl2({x}, 1D, 0D)",
+        "y": "nvl2({x}, {y}D, 0D)",
+        "yy": "nvl2({x}, {y}D * {y}D, 0D)",
+        "x": "nvl(double({x}), 0D)",
+        "xx": "nvl(double({x}) * {x}, 0D)",
+        "xy": "nvl({x} * {y}D, 0D)",
     }
+    sums = [
+        " + ".join(term.format(x=x, y=y) for y, x in enumerate(history, start=1)) + f" AS {name}"
+        for name, term in terms.items()
+    ]
+    return f"explode(array(struct({', '.join(sums)})))"

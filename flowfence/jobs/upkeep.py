@@ -8,6 +8,7 @@ from flowfence.operators.detectors import detect_anomalies
 from flowfence.operators.findings import changed_findings, keep_insert_times, newest_verdicts
 from flowfence.operators.history import resolve_overwrites
 from flowfence.operators.selection import select_series, series_catalog
+from flowfence.plans.joins import keys_present
 from flowfence.plans.scratch import materialize
 from flowfence.schemas import FINDINGS, MESSAGES, READINGS
 from flowfence.series import MESSAGE_SERIES, Limits
@@ -34,8 +35,8 @@ def merge_delivery(spark: SparkSession, delivery: str, table: str, quarantine: s
 
     before = readings.read()
     merged = readings.upsert(resolve_overwrites(messages, MESSAGE_SERIES), _READING)
-    known = before.join(merged, _READING, "left_semi").selectExpr(*_READING, "true AS is_known")
-    delivered = merged.join(known.distinct(), _READING, "left").selectExpr(
+    known = keys_present(before, merged, _READING).withColumn("is_known", F.lit(True))
+    delivered = merged.join(known, _READING, "left").selectExpr(
         *READINGS.names, "IF(is_known, 'updated', 'inserted') AS action"
     )
     kept = before.join(merged, _READING, "left_anti").withColumn("action", F.lit("kept"))

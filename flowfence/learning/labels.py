@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flowfence.operators.evaluation import SETTING_COLUMNS, Grid
 from flowfence.operators.ranking import top_places
+from flowfence.plans.joins import keys_present
 from flowfence.plans.scratch import materialize
 
 READING = ["detector_id", "starttime"]
@@ -19,8 +20,8 @@ def latest_verdicts(verdicts: DataFrame) -> DataFrame:
 
 def labelled_readings(verdicts: DataFrame, readings: DataFrame) -> DataFrame:
     """The latest verdicts that concern an existing reading."""
-    # An inner join lets the smaller side be the labels; a semi-join would shuffle all readings.
-    return readings.select(*READING).join(materialize(latest_verdicts(verdicts)), READING).distinct()
+    labels = materialize(latest_verdicts(verdicts))
+    return labels.join(keys_present(readings, labels, READING), READING, "left_semi")
 
 
 def rate_limits(readings: DataFrame, verdicts: DataFrame, grid: Grid = CANDIDATE_LIMITS) -> DataFrame:

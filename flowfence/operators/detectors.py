@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 
 from flowfence.functions.fences import outlier_label_sql
 from flowfence.functions.times import to_micros
-from flowfence.functions.trend import line_fit_sql
 from flowfence.operators.frequencies import attach_frequency, keep_rare, value_counts
-from flowfence.operators.history import history_columns, sliced_history, with_elapsed, with_history
+from flowfence.operators.history import (
+    history_columns,
+    sliced_history,
+    with_elapsed,
+    with_history,
+    with_trend,
+)
 from flowfence.operators.quantiles import nearest_rank_fences, rounded_fences
 from flowfence.plans.slices import Sliced
 from flowfence.series import (
@@ -48,14 +53,9 @@ def above_fence(changes: Sliced, multiplier: float = MULTIPLIER) -> DataFrame:
     return rows.result().where("abs_diff > upper_fence")
 
 
-def with_r2(history: DataFrame, depth: int) -> DataFrame:
-    """Add ``r2``: how well the earlier values fit a line; null if they are all equal."""
-    return history.withColumn("r2", F.expr(line_fit_sql(history_columns(depth))["r2"]))
-
-
 def keep_irregular(history: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Add ``r2`` and drop the rows that follow a straight, flat or too short history."""
-    return with_r2(history, limits.history).where(f"r2 < {float(limits.r2_limit)}D")
+    """Add the trend, and drop the rows that follow a straight, flat or too short history."""
+    return with_trend(history, limits.history).where(f"r2 < {float(limits.r2_limit)}D")
 
 
 def flag_gaps(
@@ -96,7 +96,7 @@ def explain_candidates(
 ) -> DataFrame:
     """Every change above the fence, with the ``verdict`` that the main detector reaches on it."""
     changes = sliced_history(readings, series, limits.history)
-    candidates = with_r2(above_fence(changes, limits.multiplier), limits.history)
+    candidates = with_trend(above_fence(changes, limits.multiplier), limits.history)
     known = " + ".join(f"IF({name} IS NULL, 0, 1)" for name in history_columns(limits.history))
     verdict = f"""CASE
         WHEN occurrences >= {limits.frequency_limit} THEN 'frequent'

@@ -7,8 +7,8 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowfence.operators.detectors import above_fence, detect_anomalies, detect_signed, with_r2
-from flowfence.operators.history import sliced_history
+from flowfence.operators.detectors import above_fence, detect_anomalies, detect_signed
+from flowfence.operators.history import sliced_history, with_trend
 from flowfence.operators.selection import series_catalog
 from flowfence.series import PEAK_SERIES, READING_SERIES, Limits
 
@@ -45,7 +45,7 @@ class Grid:
         changes = sliced_history(readings, READING_SERIES, depth)
         loosest = above_fence(changes, (min(self.multiplier_tenths) - 0.5) / 10)
         return (
-            with_r2(loosest.where(f"occurrences < {max(self.frequency_limits)}"), depth)
+            with_trend(loosest.where(f"occurrences < {max(self.frequency_limits)}"), depth)
             .selectExpr("*", self._rows_sql())
             .where("10 * (abs_diff - q3) > multiplier_tenths * (q3 - q1)")
             .where("occurrences < frequency_limit AND r2 < r2_percent / 100")

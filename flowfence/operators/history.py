@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowfence.functions.times import micros_between_sql
-from flowfence.functions.trend import line_fit_sql
+from flowfence.functions.trend import LINE_FIT_SQL, history_sums_sql
 from flowfence.plans.slices import Sliced, cut_into_slices
 from flowfence.series import READING_SERIES, Series
 
@@ -83,8 +83,8 @@ def with_elapsed(history: DataFrame, series: Series = READING_SERIES) -> DataFra
 
 def with_trend(history: DataFrame, depth: int = 3) -> DataFrame:
     """Add ``slope``, ``intercept`` and ``r2`` of the earlier values; the row's own is not used."""
-    fit = line_fit_sql(history_columns(depth))
-    return history.withColumns({name: F.expr(formula) for name, formula in fit.items()})
+    summed = history.withColumn("sums", F.expr(history_sums_sql(history_columns(depth))))
+    return summed.withColumns({name: F.expr(fit) for name, fit in LINE_FIT_SQL.items()}).drop("sums")
 
 
 def signed_changes(rows: DataFrame, series: Series = READING_SERIES) -> DataFrame:

@@ -8,6 +8,9 @@ from flowfence.operators.selection import plausible_readings
 from flowfence.plans.scratch import materialize
 from flowfence.series import READING_SERIES
 
+# A segment meets its readings in bands of this many, so that a long one is spread over tasks.
+_BAND_ROWS = 2**15
+
 
 def level_shifts(
     readings: DataFrame, depth: int = 4, shortest: int = 40, gain_one_in: int = 10
@@ -68,8 +71,11 @@ def _split(segments: DataFrame, borders: DataFrame, shortest: int, gain_one_in:
     imbalance = f"({size} * (total - low.total) - {left} * {total})"
     gain = f"try_divide({imbalance} * {imbalance}, {left} * {right})"
     cost = f"({size} * (high.squares - low.squares) - {total} * {total})"
+    bands = f"explode(sequence(low.n div {_BAND_ROWS}, high.n div {_BAND_ROWS})) AS band"
+    cuttable = segments.where(f"is_open AND {size} >= {2 * shortest}").selectExpr("*", bands)
     best = (
-        borders.join(segments.where(f"is_open AND {size} >= {2 * shortest}"), "detector_id")
+        borders.selectExpr("*", f"n div {_BAND_ROWS} AS band")
+        .join(cuttable, ["detector_id", "band"])
         .where(f"least({left}, {right}) >= {shortest} AND {gain} > {cost} / {gain_one_in}")
         .groupBy("detector_id", "low")
         .agg(F.expr(f"max_by(struct(n, total, squares, time), struct({gain}, -n)) AS cut"))

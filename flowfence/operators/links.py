@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowfence.plans.components import connected_components
+from flowfence.plans.joins import with_group_aggregates
 from flowfence.plans.scratch import materialize
 
 
@@ -41,9 +42,10 @@ def _sightings(findings: DataFrame) -> DataFrame:
         .distinct()
     )
     for side in ("instant", "detector"):
-        edges = materialize(edges)
-        degrees = edges.groupBy(side).agg(F.expr(f"count(*) AS {side}_degree"))
-        edges = edges.join(materialize(degrees.where(f"{side}_degree > 1")), side)
+        degree = f"{side}_degree"
+        edges = with_group_aggregates(
+            materialize(edges), [side], f"count(*) AS {degree}", having=f"{degree} > 1"
+        )
     return materialize(edges)
 
 
@@ -69,11 +71,8 @@ def _links(edges: DataFrame) -> DataFrame:
         .select(*ends)
     )
     # All detectors between the same two instants are linked; a star to the lowest connects them.
-    between = materialize(
-        _wedges(edges, "instant", "detector", "instant_degree > detector_degree").select(
-            *ends, "detector"
-        )
+    between = _wedges(edges, "instant", "detector", "instant_degree > detector_degree")
+    from_instants = with_group_aggregates(
+        between, ends, "min(detector) AS hub", "count(*) AS shared", having="shared > 1"
     )
-    hubs = between.groupBy(*ends).agg(F.expr("min(detector) AS hub"), F.expr("count(*) AS shared"))
-    from_instants = between.join(materialize(hubs.where("shared > 1")), ends)
     return from_detectors.union(from_instants.select("detector", "hub"))

@@ -7,6 +7,7 @@ number of passes grows with the logarithm of the longest chain, and no pass adds
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowfence.plans.joins import with_group_aggregates
 from flowfence.plans.scratch import materialize
 
 
@@ -32,20 +33,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's greater neighbours on the lowest node around it."""
-    neighbours = _both_ways(edges)
-    lowest = neighbours.groupBy("node").agg(F.expr("least(node, min(other)) AS lowest"))
-    greater = neighbours.where("other > node")
-    return greater.join(lowest, "node").selectExpr("other AS node", "lowest AS root")
+    around = with_group_aggregates(_both_ways(edges), ["node"], "least(node, min(other)) AS lowest")
+    return around.where("other > node").selectExpr("other AS node", "lowest AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and its lesser neighbours on the lowest of them."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    return (
-        edges.join(lowest, "node")
-        .selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
-        .distinct()
-    )
+    below = with_group_aggregates(edges, ["node"], "min(root) AS lowest")
+    return below.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
 def _is_settled(edges: DataFrame) -> bool:

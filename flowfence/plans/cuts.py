@@ -27,21 +27,42 @@ PASSED = "_marks_passed"
 END = "_marks_end"
 
 
+@dataclass(frozen=True)
+class Ordering:
+    """How the rows of a table line up.
+
+    Attributes:
+        keys: Columns that tell series apart; null is a key like any other.
+        order: Columns that give a row's position in its series, each ascending with nulls last.
+        not_null: Columns known to hold no nulls, which makes them cheaper to compare.
+    """
+
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    not_null: tuple[str, ...] = ()
+
+    def position_sql(self, owner: str = "") -> str:
+        """A struct that compares like the position of a row, or of the struct ``owner``."""
+        fields = []
+        for name in self.order:
+            if name not in self.not_null:
+                fields.append(f"{owner}{name} IS NULL AS no_{name}")
+            fields.append(f"{owner}{name} AS {name}")
+        return f"struct({', '.join(fields)})"
+
+
 @dataclass(frozen=True)
 class Cuts:
     """The cuts of all long series of a table.
 
     Attributes:
-        keys: Columns that tell series apart.
-        order: Columns that order a series, each ascending with nulls last.
         marks: One array with the marks of all cut series, series by series.
         spans: Per cut series its number from 1, and where its marks begin and end.
         most_marks: The greatest number of marks in one series.
         crowded: Whether so many rows share a position that the slices cannot be even.
     """
 
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
+    ordering: Ordering
     marks: Column
     spans: DataFrame
     most_marks: int
@@ -49,57 +70,57 @@ class Cuts:
 
     def with_span(self, frame: DataFrame) -> DataFrame:
         """Give each row the number and the range of marks of its series; all 0 if it is uncut."""
-        if not self.keys:
+        keys, not_null = self.ordering.keys, self.ordering.not_null
+        if not keys:
             span = {SERIES_NO: F.lit(1), PASSED: F.lit(0), END: F.size(self.marks)}
             return frame.withColumns(span)
-        same_series = " AND ".join(f"{key} <=> _cut_{key}" for key in self.keys)
-        joined = frame.join(F.broadcast(self.spans), F.expr(same_series), "left")
-        return joined.drop(*[f"_cut_{key}" for key in self.keys]).fillna(0, [SERIES_NO, PASSED, END])
+        same = [f"{key} {'=' if key in not_null else '<=>'} _cut_{key}" for key in keys]
+        joined = frame.join(F.broadcast(self.spans), F.expr(" AND ".join(same)), "left")
+        span = {name: F.expr(f"coalesce({name}, 0)") for name in (SERIES_NO, PASSED, END)}
+        return joined.withColumns(span).drop(*[f"_cut_{key}" for key in keys])
 
     def locate(self, frame: DataFrame) -> DataFrame:
         """As ``with_span``, but count on to the last mark at or before each row."""
-        rows = self.with_span(frame).withColumn("_position", F.expr(_position(self.order)))
+        position = F.expr(f"IF({END} > 0, {self.ordering.position_sql()}, NULL)")
+        rows = self.with_span(frame).withColumn("_position", position)
         # A binary search, unrolled so that it stays in generated code.
         for bit in reversed(range(max(1, self.most_marks.bit_length()))):
             further = f"{PASSED} + {2**bit}"
-            reached = F.get(self.marks, F.expr(f"{further} - 1")) <= F.expr("_position")
-            passed = F.when(F.expr(f"{further} <= {END}") & reached, F.expr(further))
+            mark = F.get(self.marks, F.expr(f"IF({further} <= {END}, {further} - 1, NULL)"))
+            passed = F.when(mark <= F.expr("_position"), F.expr(further))
             rows = rows.withColumn(PASSED, F.coalesce(passed, PASSED))
         return rows.drop("_position")
 
 
-def choose_cuts(
-    frame: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], lead_in: int, row_count: int
-) -> Cuts:
+def choose_cuts(frame: DataFrame, ordering: Ordering, lead_in: int, row_count: int) -> Cuts:
     """Cut every series that is longer than a fraction of one shuffle partition.
 
     Args:
         lead_in: How many distinct positions before each cut the lead-in must hold at least.
         row_count: The number of rows in ``frame``, or an upper bound of it.
     """
-    positions = frame.selectExpr(*keys, *order)
+    positions = frame.selectExpr(*ordering.keys, *ordering.order)
     stride = max(SAMPLES_PER_SLICE, 16 * lead_in)
     sample = _sorted_sample(positions, stride, row_count)
 
+    # Every stride-th sampled position is a cut, if its series also holds the one before.
     starts = np.arange(0, len(sample), stride)
-    crowded = len(sample) > 0 and (
-        np.add.reduceat(sample["count_all"].to_numpy(), starts).max() > CROWDING * stride
-    )
-    key_values = [sample[key].take(starts).to_pylist() for key in keys]
-    series = list(zip(*key_values)) if keys else [()] * len(starts)
+    key_values = [sample[key].take(starts).to_pylist() for key in ordering.keys]
+    series = list(zip(*key_values)) if ordering.keys else [()] * len(starts)
     marks: dict[tuple, list[int]] = {}
     for start, before, current in zip(starts[1:], series, series[1:]):
         if before == current:
             marks.setdefault(current, []).extend([start - lead_in, start])
 
-    chosen = pa.array([row for rows in marks.values() for row in rows], pa.int64())
+    marked = pa.array([row for rows in marks.values() for row in rows], pa.int64())
+    sizes = {key: len(rows) for key, rows in marks.items()}
+    copies_per_stride = np.add.reduceat(sample["count_all"].to_numpy(), starts)
     return Cuts(
-        keys,
-        order,
-        _marks_array(positions, sample.select(order).take(chosen)),
-        _spans(positions, keys, {key: len(rows) for key, rows in marks.items()}),
-        max(map(len, marks.values()), default=0),
-        bool(crowded),
+        ordering,
+        marks=_marks_array(positions, ordering, sample.take(marked)),
+        spans=_spans(positions, ordering, sizes),
+        most_marks=max(sizes.values(), default=0),
+        crowded=bool(np.any(copies_per_stride > CROWDING * stride)),
     )
 
 
@@ -118,26 +139,22 @@ def _sorted_sample(positions: DataFrame, stride: int, row_count: int) -> pa.Tabl
     return distinct.sort_by([(name, "ascending") for name in positions.columns])
 
 
-def _position(order: tuple[str, ...], owner: str = "") -> str:
-    """A struct that compares like ``order`` with nulls last."""
-    fields = [f"'no_{name}', {owner}{name} IS NULL, '{name}', {owner}{name}" for name in order]
-    return f"named_struct({', '.join(fields)})"
-
-
-def _marks_array(positions: DataFrame, marks: pa.Table) -> Column:
-    order = tuple(marks.column_names)
-    structs = pa.StructArray.from_arrays([c.combine_chunks() for c in marks.columns], order)
+def _marks_array(positions: DataFrame, ordering: Ordering, marks: pa.Table) -> Column:
+    """The marks as a scalar subquery, which a task holds once and never copies into its rows."""
+    fields = [marks[name].combine_chunks() for name in ordering.order]
+    structs = pa.StructArray.from_arrays(fields, ordering.order)
     table = pa.table({"marks": pa.ListArray.from_arrays([0, len(marks)], structs)})
-    mark = T.StructType([positions.schema[name] for name in order]).toNullable()
-    row = positions.sparkSession.createDataFrame(table, T.StructType().add("marks", T.ArrayType(mark)))
-    return row.selectExpr(f"transform(marks, mark -> {_position(order, 'mark.')}) AS marks").scalar()
+    mark = T.StructType([positions.schema[name] for name in ordering.order]).toNullable()
+    schema = T.StructType().add("marks", T.ArrayType(mark))
+    comparable = f"transform(marks, mark -> {ordering.position_sql('mark.')}) AS marks"
+    return positions.sparkSession.createDataFrame(table, schema).selectExpr(comparable).scalar()
 
 
-def _spans(positions: DataFrame, keys: tuple[str, ...], sizes: dict[tuple, int]) -> DataFrame:
+def _spans(positions: DataFrame, ordering: Ordering, sizes: dict[tuple, int]) -> DataFrame:
     edges = np.cumsum([0, *sizes.values()])
     columns = {SERIES_NO: np.arange(1, len(edges)), PASSED: edges[:-1], END: edges[1:]}
     schema = T.StructType([T.StructField(name, T.IntegerType()) for name in columns])
-    for place, key in enumerate(keys):
+    for place, key in enumerate(ordering.keys):
         columns[f"_cut_{key}"] = [series[place] for series in sizes]
         schema.add(f"_cut_{key}", positions.schema[key].dataType)
     return positions.sparkSession.createDataFrame(pa.table(columns), schema)

@@ -1,10 +1,12 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowfence.sources import files
+from flowfence.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -20,9 +22,14 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _store(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    return files.create_temporary_folder(spark, _shared_folder(spark), "flowfence")
+    return TemporaryFolder(spark, _shared_folder(spark)).path
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -31,7 +38,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     The result survives the loss of executors. Its size is known, so Spark broadcasts it in a
     join only if it is really small.
     """
+    return _store(frame, scratch_folder(frame.sparkSession))
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for one block of code, so that an endless stream leaves no tables behind."""
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with closing(TemporaryFolder(spark, _shared_folder(spark))) as folder:
+        yield _store(frame, folder.path)

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flowfence.plans.cuts import END, PASSED, SERIES_NO, Cuts, choose_cuts
+from flowfence.plans.cuts import END, PASSED, SERIES_NO, Cuts, Ordering, choose_cuts
 from flowfence.plans.scratch import materialize
 
 SLICE = "_slice"
@@ -33,12 +33,12 @@ class Sliced:
     @property
     def keys(self) -> tuple[str, ...]:
         """Columns that tell series apart."""
-        return self.cuts.keys
+        return self.cuts.ordering.keys
 
     @property
     def window(self) -> WindowSpec:
         """One slice of one series, lead-in included, in order."""
-        order = [F.asc_nulls_last(name) for name in self.cuts.order]
+        order = [F.asc_nulls_last(name) for name in self.cuts.ordering.order]
         order += [F.desc(name) for name in self.greatest_first]
         return Window.partitionBy(*self.keys, SLICE).orderBy(*order)
 
@@ -60,7 +60,7 @@ class Sliced:
         The columns that order the series must not be null.
         """
         ranked = replace(self, greatest_first=by)
-        order = self.cuts.order
+        order = self.cuts.ordering.order
         position = F.struct(*order) if len(order) > 1 else F.expr(order[0])
         rows = self.rows.withColumn("_before", F.lag(position).over(ranked.window))
         return replace(ranked, rows=rows.where(~F.equal_null(position, "_before")).drop("_before"))
@@ -137,18 +137,19 @@ def cut_into_slices(
         collapse: Reduces the rows of each position to one. It is used only if a position holds
             too many rows for a slice. Without it such a pile is split among several slices.
     """
-    keys, order = tuple(keys), tuple(order)
+    ordering = Ordering(tuple(keys), tuple(order), tuple(required))
     # Counted before the filter, which lets Parquet answer from its footers.
     row_count = frame.count()
     if required:
         frame = frame.where(" AND ".join(f"{name} IS NOT NULL" for name in required))
-    cuts = choose_cuts(frame, keys, order, lead_in, row_count)
+    cuts = choose_cuts(frame, ordering, lead_in, row_count)
     if cuts.crowded and collapse:
         frame = collapse(frame)
     elif cuts.crowded:
         # Stored, so that every later pass and every retried task sees the same tie-breakers.
         frame = materialize(frame.withColumn(_TIE_BREAKER, F.monotonically_increasing_id()))
-        cuts = choose_cuts(frame, keys, (*order, _TIE_BREAKER), lead_in, row_count)
+        ordering = replace(ordering, order=(*order, _TIE_BREAKER))
+        cuts = choose_cuts(frame, ordering, lead_in, row_count)
 
     # An odd number of marks means that a lead-in has begun and its cut is still ahead.
     copies = f"explode(IF({PASSED} % 2 = 1, array(false, true), array(false)))"

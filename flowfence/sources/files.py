@@ -65,11 +65,17 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new name under ``parent``; it goes when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    system, location = _resolve(spark, path)
-    if not system.mkdirs(location):
-        raise OSError(f"cannot create {path}")
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder with a new name under ``parent``. It goes on ``close``, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/flowfence-{uuid.uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        if not self._system.mkdirs(self._location):
+            raise OSError(f"cannot create {self.path}")
+        self._system.deleteOnExit(self._location)
+
+    def close(self) -> None:
+        """Remove the folder that this object created."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowfence.functions.fences import lower_fence_sql, outlier_label_sql, upper_fence_sql
 from flowfence.functions.histogram import rounded_percentile_sql
 from flowfence.functions.times import micros_between_sql, to_micros
-from flowfence.functions.trend import line_fit_sql
+from flowfence.functions.trend import LINE_FIT_SQL, history_sums_sql
 from flowfence.operators.detectors import change_fences
 from flowfence.operators.frequencies import attach_frequency, value_counts
 from flowfence.operators.history import history_columns, sliced_history, with_history
@@ -107,8 +107,6 @@ def register_table_functions(readings: DataFrame, limits: Limits = Limits()) ->
 
     upper, lower = upper_fence_sql(_MULTIPLIER), lower_fence_sql(_MULTIPLIER)
     label = outlier_label_sql("abs_diff", lower, upper)
-    r2 = line_fit_sql(history)["r2"]
-    after_hole = f"gap_micros >= {to_micros(limits.gap_limit)}"
     define_rows("analytic_window(id BIGINT)", f"{', '.join(history)}, diff, abs_diff, gap_micros")
     define_rows(
         f"detect_jumps(id BIGINT, threshold INT DEFAULT {JUMP_THRESHOLD})",
@@ -120,18 +118,24 @@ def register_table_functions(readings: DataFrame, limits: Limits = Limits()) ->
         f"abs_diff, {label} AS label",
         f"{label} IS NOT NULL",
     )
-    define_rows(
+    after_hole = f"gap_micros >= {to_micros(limits.gap_limit)}"
+    _define(
+        spark,
         f"detect_anomalies(id BIGINT, {_MULTIPLIER_ARGUMENT})",
-        f"""abs_diff, {r2} AS r2,
-        IF({after_hole}, true, NULL) AS is_potential,
-        IF({after_hole}, gap_micros, NULL) AS gap_micros""",
-        f"""abs_diff > {upper} AND occurrences < {limits.frequency_limit}
-        AND {r2} < {float(limits.r2_limit)}D""",
+        "TABLE",
+        f"""SELECT starttime, vehicle_count, abs_diff, {LINE_FIT_SQL["r2"]} AS r2,
+            IF({after_hole}, true, NULL) AS is_potential,
+            IF({after_hole}, gap_micros, NULL) AS gap_micros
+        FROM (
+            SELECT *, {history_sums_sql(history)} AS sums FROM {view}
+            WHERE detector_id = id AND abs_diff > {upper} AND occurrences < {limits.frequency_limit}
+        )
+        WHERE {LINE_FIT_SQL["r2"]} < {float(limits.r2_limit)}D""",
     )
-    fit = line_fit_sql(["newest", "middle", "oldest"])
     _define(
         spark,
         "trend_fit(newest BIGINT, middle BIGINT, oldest BIGINT)",
         "TABLE",
-        "SELECT " + ", ".join(f"{formula} AS {name}" for name, formula in fit.items()),
+        f"""SELECT {", ".join(f"{fit} AS {name}" for name, fit in LINE_FIT_SQL.items())}
+        FROM (SELECT {history_sums_sql(["newest", "middle", "oldest"])} AS sums)""",
     )

@@ -17,11 +17,11 @@ from pyspark.sql import types as T
 
 from flowfence.functions.times import bucket_start
 from flowfence.operators.history import sliced_history
+from flowfence.plans.scratch import materialized
 from flowfence.plans.slices import Sliced
 from flowfence.schemas import MESSAGES
 from flowfence.series import MESSAGE_SERIES
 from flowfence.sources.tables import Table
-from flowfence.streaming.runner import cached
 
 BLOCK = ["detector_id", "block"]
 BLOCK_LENGTH = timedelta(hours=1)
@@ -72,12 +72,12 @@ class FeedHistory:
             "*", bucket_start("starttime", BLOCK_LENGTH).alias("block")
         )
         arrived = self._messages.append(usable.withColumn("day", F.expr("date(block)")), label)
-        with cached(self._blocks_near(arrived.select(*BLOCK).distinct())) as blocks:
+        with materialized(self._blocks_near(arrived.select(*BLOCK).distinct())) as blocks:
             self._index.append(blocks.where("NOT is_known"), label)
             # At most one entry per calendar day; as literals they prune the table's folders.
             days = blocks.agg(F.expr("collect_set(date(block))")).first()[0]
             stored = self._messages.read().where(F.col("day").isin(days)).drop("day")
-            with cached(stored.join(blocks.drop("is_known"), BLOCK)) as messages:
+            with materialized(stored.join(blocks.drop("is_known"), BLOCK)) as messages:
                 yield Revision(blocks.where("is_revised").select(*BLOCK), messages, self._depth)
 
     def _blocks_near(self, touched: DataFrame) -> DataFrame:

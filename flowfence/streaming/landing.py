@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowfence.plans.scratch import materialized
 from flowfence.schemas import MESSAGES, READINGS
 from flowfence.sources.commits import publish, published_folder
 from flowfence.sources.points import PointStore, from_points, greatest_per_point, to_points
 from flowfence.sources.tables import Table, read_table
-from flowfence.streaming.runner import Pace, cached, read_stream, run_stream
+from flowfence.streaming.runner import Pace, read_stream, run_stream
 
 _CHECKED_MESSAGES = T.StructType([*MESSAGES, T.StructField("status", T.StringType())])
 _STATUS = """CASE
@@ -41,7 +42,7 @@ def land_feed(spark: SparkSession, feed: str, output: str, pace: Pace = Pace())
     def write_batch(batch: DataFrame, label: str) -> None:
         seen = _within_range_of(stored(), batch, "message_id")
         unseen = batch.distinct().join(seen, "message_id", "left_anti")
-        with cached(unseen.withColumn("status", F.expr(_STATUS))) as messages:
+        with materialized(unseen.withColumn("status", F.expr(_STATUS))) as messages:
             landed.append(messages.where("status = 'ok'"), label)
             quarantine.append(messages.where("status <> 'ok'"), label)
 

@@ -74,16 +74,6 @@ def run_stream(
         query.stop()
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame that a batch uses several times in memory, until the batch is done."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Start streams with state that can outgrow the heap, unless the session chooses a store."""
