@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowfence.jobs import alerts, detection, exchange, points, reports, upkeep
 from flowfence.learning import incidents, next_count, shapes, surprise
-from flowfence.sources.commits import superseded_folders
+from flowfence.sources.commits import published_folder, superseded_folders
 from flowfence.streaming import aggregates, landing
 from flowfence.streaming import detection as live
 
@@ -45,6 +45,7 @@ JOBS = (
     upkeep.redetect_changed,
     upkeep.compact_findings,
     upkeep.compact_table,
+    published_folder,
     superseded_folders,
     landing.land_feed,
     landing.ingest_readings,

@@ -8,8 +8,9 @@ what a retention job may remove. One writer at a time is assumed.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import SparkSession
 
@@ -28,11 +29,13 @@ class Part:
         label: Names the unit of work, so that a retry can take the place of the first attempt.
         key: If given, the part replaces all earlier rows that equal one of its rows in these
             columns.
+        writes: How many writes were merged into it.
     """
 
     folder: str
     label: str | None = None
     key: list[str] = field(default_factory=list)
+    writes: int = 1
 
     @property
     def is_adopted(self) -> bool:
@@ -42,15 +45,16 @@ class Part:
 
 @dataclass(frozen=True)
 class Commit:
-    """The parts that make up a path's content, oldest first, and their schema as JSON."""
+    """The parts that make up a path's content, oldest first, and for a table their layout."""
 
     number: int = 0
     parts: tuple[Part, ...] = ()
     schema: dict | None = None
+    partition_by: str | None = None
 
 
 class CommitLog:
-    """The commits of one path."""
+    """The commits of one path, numbered from 1 without holes."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -58,12 +62,15 @@ class CommitLog:
 
     def latest(self) -> Commit:
         """The newest commit; number 0 if there is none."""
-        number = files.count_matches(self.spark, f"{self.path}/{_LOG}", "*.json")
-        if number == 0:
+        if files.is_file(self.spark, self.path) or self._is_free(1):
             return Commit()
+        # Searched for rather than listed, since a stream adds a commit with every batch.
+        free = 2
+        while not self._is_free(free):
+            free *= 2
+        number = bisect_left(range(free), True, lo=free // 2 + 1, key=self._is_free) - 1
         stored = json.loads(files.read_text(self.spark, self._entry(number)))
-        parts = tuple(Part(**part) for part in stored["parts"])
-        return Commit(stored["number"], parts, stored["schema"])
+        return Commit(**{**stored, "parts": tuple(Part(**part) for part in stored["parts"])})
 
     def new_folder(self, after: Commit) -> str:
         """An unused folder name for the commit that follows ``after``."""
@@ -73,9 +80,9 @@ class CommitLog:
                 raise FileExistsError(f"{self.path} holds other files; choose an empty folder")
         return f"{_FOLDER_PREFIX}{after.number + 1:08d}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, after: Commit, parts: list[Part], schema: dict | None = None) -> None:
-        """Make ``parts`` the content. Fails if someone else has committed since ``after``."""
-        commit = Commit(after.number + 1, tuple(parts), schema)
+    def commit(self, after: Commit, **changes) -> None:
+        """Record ``after`` with some fields changed. Fails if someone else has committed since."""
+        commit = replace(after, number=after.number + 1, **changes)
         files.create_text(self.spark, self._entry(commit.number), json.dumps(asdict(commit)))
 
     def locate(self, part: Part) -> str:
@@ -85,6 +92,9 @@ class CommitLog:
     def _entry(self, number: int) -> str:
         return f"{self.path}/{_LOG}/{number:08d}.json"
 
+    def _is_free(self, number: int) -> bool:
+        return not files.is_file(self.spark, self._entry(number))
+
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     """Let ``write`` fill a new folder, make it the content of ``path`` and return it."""
@@ -92,12 +102,12 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str
     before = log.latest()
     part = Part(log.new_folder(before))
     write(log.locate(part))
-    log.commit(before, [part])
+    log.commit(before, parts=(part,))
     return log.locate(part)
 
 
 def published_folder(spark: SparkSession, path: str) -> str:
-    """The folder that was last published at ``path``."""
+    """The folder that holds the current export or model of ``path``."""
     log = CommitLog(spark, path)
     parts = log.latest().parts
     if not parts:

@@ -33,15 +33,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
-    """How many names in a folder match a glob pattern; 0 if it is no folder."""
-    system, location = _resolve(spark, folder)
-    if not system.isDirectory(location):
-        return 0
-    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-    return len(system.listStatus(location, matching))
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _resolve(spark, path)

@@ -91,8 +91,18 @@ class PointStore(Table):
         """Make ``points``, which must be distinct in series and time, the whole content."""
         return self.replace(points.withColumn("write_seq", F.lit(1)))
 
-    def write(self, points: DataFrame, label: str | None = None) -> int:
-        """Upsert ``points``, which must be distinct in series and time; returns their ``write_seq``."""
-        write_seq = (self.read().agg(F.max("write_seq")).first()[0] or 0) + 1
-        self.append(points.withColumn("write_seq", F.lit(write_seq)), label)
+    def write(self, points: DataFrame) -> int:
+        """Upsert ``points``, which must be distinct in series and time. Returns their write_seq."""
+        highest = self.read().agg(F.max("write_seq")).first()[0]
+        write_seq = max(highest or 0, 0) + 1
+        self.append(points.withColumn("write_seq", F.lit(write_seq)))
         return write_seq
+
+    def backfill(self, readings: DataFrame, label: str | None = None) -> None:
+        """Load readings beneath all upserts, without reading the store.
+
+        Their ``write_seq`` is negative and rises with the count. So the greatest count of a series
+        and time wins however the readings are divided into loads, and no correction is undone.
+        """
+        write_seq = F.expr(f"field_set['count'] - {2**15}")
+        self.append(to_points(greatest_per_point(readings)).withColumn("write_seq", write_seq), label)

@@ -1,5 +1,11 @@
-"""Parquet tables whose appends, upserts and rewrites are all-or-nothing."""
+"""Parquet tables whose appends, upserts and rewrites are all-or-nothing.
 
+Plain Spark has no transactions, and the jobs need them to survive a stop. This module is the only
+place that knows how they are got, so it is the one to swap for a table format where there is one.
+"""
+
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +16,8 @@ from flowfence.schemas import conform
 from flowfence.sources import files
 from flowfence.sources.commits import Commit, CommitLog, Part
 
-_REMOVED = T.StructField("_removed", T.BooleanType())
+# True on a row of an upsert that only clears its key.
+_CLEARS = "_clears_key"
 
 
 class Table:
@@ -36,37 +43,31 @@ class Table:
         self.spark = spark
         self.path = path
         self._schema = schema
-        self._partition_by = [partition_by] if partition_by else []
+        self._partition_by = partition_by
         self._log = CommitLog(spark, path)
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
         commit = self._log.latest()
-        stored = T.StructType.fromJson(commit.schema) if commit.schema else self._schema
+        stored = self._layout(commit)
         if stored is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        if any(part.key for part in commit.parts[1:]):
-            rows = self._apply_upserts(commit.parts, stored)
-        else:
-            rows = self._scan(commit.parts, stored)
-        rows = _without_removals(rows, commit.parts)
-        return conform(rows, self._schema or stored)
+        return conform(self._rows(commit.parts, stored), self._schema or stored)
 
     def start_from(self, source: str) -> None:
         """Take the Parquet files at ``source`` as the content, without copying or changing them."""
         rows = self.spark.read.parquet(source)
-        schema = conform(rows, self._schema).schema if self._schema else rows.schema
+        schema = conform(rows, self._schema or rows.schema).schema
         adopted = Part(files.qualified(self.spark, source))
-        self._log.commit(self._log.latest(), [adopted], schema.jsonValue())
+        self._log.commit(self._log.latest(), parts=(adopted,), schema=schema.jsonValue())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content."""
-        before = self._log.latest()
-        return self._write(Commit(before.number), rows)
+        return self._add(replace(self._log.latest(), parts=(), schema=None), rows)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows``. They take the place of an earlier write with the same label."""
-        return self._write(self._log.latest(), rows, label)
+        return self._add(self._log.latest(), rows, label)
 
     def upsert(
         self,
@@ -79,72 +80,90 @@ class Table:
         before = self._log.latest()
         if any(part.key and part.key != key for part in before.parts):
             raise ValueError(f"{self.path} has upserts by another key; compact it first")
-        return self._write(before, rows, label, key, cleared)
+        return self._add(before, rows, label, key, cleared)
 
     def discard(self, label: str) -> None:
         """Take back the write with this label, if there is one."""
         before = self._log.latest()
-        kept = [part for part in before.parts if part.label != label]
-        if len(kept) < len(before.parts):
-            self._log.commit(before, kept, before.schema)
+        kept = tuple(part for part in before.parts if part.label != label)
+        if kept != before.parts:
+            self._log.commit(before, parts=kept)
 
     def compact(self) -> None:
         """Rewrite the table as one part. Labelled writes can no longer be taken back."""
         self.replace(self.read())
 
-    def limit_upserts(self, limit: int) -> None:
-        """Compact the table once readers have ``limit`` upserts to apply. Appends cost them nothing."""
-        if sum(bool(part.key) for part in self._log.latest().parts) >= limit:
-            self.compact()
+    def merge_recent(self, count: int) -> None:
+        """Rewrite the last ``count`` parts as one, if each holds the same number of like writes.
 
-    def _write(
+        Called after every write, this keeps the number of parts, and how often a row is rewritten,
+        logarithmic in the number of writes. Merged writes can no longer be taken back.
+        """
+        before = self._log.latest()
+        older, recent = before.parts[:-count], before.parts[-count:]
+        kinds = {(part.writes, bool(part.key), part.is_adopted) for part in recent}
+        if len(recent) == count and len(kinds) == 1:
+            folder, writes = self._log.new_folder(before), count * recent[0].writes
+            rows = self._combine(recent, self._layout(before))
+            self._store(replace(before, parts=older), rows, Part(folder, None, recent[0].key, writes))
+            self.merge_recent(count)
+
+    def _layout(self, commit: Commit) -> T.StructType | None:
+        return T.StructType.fromJson(commit.schema) if commit.schema else self._schema
+
+    def _add(
         self,
         before: Commit,
         rows: DataFrame,
         label: str | None = None,
-        key: list[str] | None = None,
+        key: Sequence[str] = (),
         cleared: DataFrame | None = None,
     ) -> DataFrame:
-        stored = T.StructType.fromJson(before.schema) if before.schema else None
-        schema = stored or self._schema or rows.schema
+        schema = self._layout(before) or rows.schema
         rows = conform(rows, schema)
         if cleared is not None:
-            removals = cleared.select(*key).withColumn(_REMOVED.name, F.lit(True))
-            rows = rows.unionByName(removals, allowMissingColumns=True)
-        part = Part(self._log.new_folder(before), label, key or [])
-        rows.write.partitionBy(*self._partition_by).parquet(self._log.locate(part))
-        kept = [old for old in before.parts if label is None or old.label != label]
-        self._log.commit(before, [*kept, part], schema.jsonValue())
-        return conform(_without_removals(self._scan([part], schema), [part]), schema)
-
-    def _scan(self, parts: list[Part], schema: T.StructType) -> DataFrame:
-        layout = T.StructType([*schema, _REMOVED])
-        own = [self._log.locate(part) for part in parts if not part.is_adopted]
-        scans = [self.spark.read.schema(layout).parquet(p.folder) for p in parts if p.is_adopted]
-        if own or not scans:
-            options = {"basePath": self.path} if own else {}
-            scan = self.spark.read.schema(layout).options(**options).parquet(*own)
-            scans.append(scan.selectExpr(*layout.names))
-        return reduce(DataFrame.unionByName, scans)
-
-    def _apply_upserts(self, parts: list[Part], schema: T.StructType) -> DataFrame:
-        key = next(part.key for part in parts if part.key)
+            clearing = cleared.select(*key).withColumn(_CLEARS, F.lit(True))
+            rows = rows.unionByName(clearing, allowMissingColumns=True)
+        kept = tuple(old for old in before.parts if label is None or old.label != label)
+        part = Part(self._log.new_folder(before), label, list(key))
+        self._store(replace(before, parts=kept, schema=schema.jsonValue()), rows, part)
+        return self._rows([part], schema)
+
+    def _store(self, before: Commit, rows: DataFrame, part: Part) -> None:
+        partition_by = before.partition_by or self._partition_by
+        rows.write.parquet(self._log.locate(part), partitionBy=partition_by)
+        self._log.commit(before, parts=(*before.parts, part), partition_by=partition_by)
+
+    def _rows(self, parts: Sequence[Part], schema: T.StructType) -> DataFrame:
+        rows = self._combine(parts, schema)
+        if any(part.key for part in parts):
+            rows = rows.where(f"{_CLEARS} IS NULL")
+        return rows.drop(_CLEARS)
+
+    def _combine(self, parts: Sequence[Part], schema: T.StructType) -> DataFrame:
+        """The rows of some parts that no later one of them replaces, those that clear included."""
+        key = next((part.key for part in parts[1:] if part.key), None)
+        if key is None:
+            return self._scan(parts, schema)
         scans = [
-            self._scan([part], schema).withColumn("_age", F.lit(age))
-            for age, part in enumerate(parts)
+            self._scan([part], schema).selectExpr("*", f"{place} AS _place")
+            for place, part in enumerate(parts)
         ]
         upserts = [scan for scan, part in zip(scans[1:], parts[1:]) if part.key]
-        newest = reduce(DataFrame.unionByName, upserts).groupBy(*key).agg(F.max("_age"))
-        newest = newest.toDF(*[f"_new_{name}" for name in key], "_new_age")
-        replaced = " AND ".join([*[f"{name} = _new_{name}" for name in key], "_age < _new_age"])
-        rows = reduce(DataFrame.unionByName, scans)
-        return rows.join(newest, F.expr(replaced), "left_anti").drop("_age")
-
+        newest = reduce(DataFrame.union, upserts).groupBy(*key).agg(F.max("_place"))
+        newest = newest.toDF(*[f"_new_{name}" for name in key], "_new_place")
+        replaced = " AND ".join([*[f"{name} = _new_{name}" for name in key], "_place < _new_place"])
+        return reduce(DataFrame.union, scans).join(newest, F.expr(replaced), "left_anti")
 
-def _without_removals(rows: DataFrame, parts: list[Part]) -> DataFrame:
-    if any(part.key for part in parts):
-        rows = rows.where(f"{_REMOVED.name} IS NULL")
-    return rows.drop(_REMOVED.name)
+    def _scan(self, parts: Sequence[Part], schema: T.StructType) -> DataFrame:
+        layout = T.StructType([*schema]).add(_CLEARS, T.BooleanType())
+        scans = [self.spark.read.schema(layout).parquet(p.folder) for p in parts if p.is_adopted]
+        if own := [self._log.locate(part) for part in parts if not part.is_adopted]:
+            scans.append(self.spark.read.schema(layout).option("basePath", self.path).parquet(*own))
+        if not scans:
+            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in layout]
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        return reduce(DataFrame.union, [scan.selectExpr(*layout.names) for scan in scans])
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import types as T
 
 from flowfence.plans.scratch import materialized
 from flowfence.schemas import MESSAGES, READINGS
+from flowfence.series import IdRange
 from flowfence.sources.commits import publish, published_folder
-from flowfence.sources.points import PointStore, from_points, greatest_per_point, to_points
+from flowfence.sources.points import PointStore
 from flowfence.sources.tables import Table, read_table
 from flowfence.streaming.runner import Pace, read_stream, run_stream
 
@@ -20,13 +21,6 @@ _STATUS = """CASE
 END"""
 
 
-def _within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows in the batch's range of a column; Parquet statistics skip the others."""
-    kind = batch.schema[column].dataType
-    extremes = batch.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
-    return stored.where(F.col(column).between(*[F.lit(end).cast(kind) for end in extremes]))
-
-
 def land_feed(spark: SparkSession, feed: str, output: str, pace: Pace = Pace()) -> DataFrame:
     """Store each message once: usable ones in ``landed``, the others in ``quarantine``.
 
@@ -40,7 +34,9 @@ def land_feed(spark: SparkSession, feed: str, output: str, pace: Pace = Pace())
         return landed.read().unionByName(quarantine.read())
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        seen = _within_range_of(stored(), batch, "message_id")
+        # Ids roughly follow arrival, so Parquet statistics skip most of what is stored.
+        ids = IdRange(*batch.agg(F.min("message_id"), F.max("message_id")).first())
+        seen = stored().where(ids.condition("message_id"))
         unseen = batch.distinct().join(seen, "message_id", "left_anti")
         with materialized(unseen.withColumn("status", F.expr(_STATUS))) as messages:
             landed.append(messages.where("status = 'ok'"), label)
@@ -56,21 +52,11 @@ def ingest_readings(
 ) -> DataFrame:
     """Copy files of readings into the point store, a bounded number of files at a time.
 
-    A point is written only if it beats the stored one, so the greatest count wins across chunks
-    too. Returns the store's writes.
+    Where readings collide the greatest count wins, across chunks too. Returns the store's writes.
     """
     points = PointStore(spark, store)
-
-    def write_batch(batch: DataFrame, label: str) -> None:
-        held = from_points(points.read()).selectExpr(
-            "detector_id AS tag", "point_time AS starttime", "vehicle_count AS held_count"
-        )
-        held = _within_range_of(held, batch, "starttime").toDF("tag", "held_time", "held_count")
-        beaten = "string(detector_id) = tag AND starttime = held_time AND vehicle_count <= held_count"
-        news = greatest_per_point(batch).join(held, F.expr(beaten), "left_anti")
-        points.write(to_points(news), label)
-
-    run_stream(read_stream(spark, source, READINGS, pace), write_batch, [points], checkpoint, pace)
+    stream = read_stream(spark, source, READINGS, pace)
+    run_stream(stream, points.backfill, [points], checkpoint, pace)
     return points.read()
 
 

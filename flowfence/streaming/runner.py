@@ -12,8 +12,8 @@ from flowfence.functions.times import duration
 from flowfence.sources import files
 from flowfence.sources.tables import Table
 
-# A table is compacted before readers have more upserts than this to apply.
-MAX_UPSERTS = 16
+# So many batches' writes to a table are merged into one, and so many of those again.
+MERGE_FACTOR = 8
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,7 +61,7 @@ def run_stream(
         label = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
         for table in tables:
             table.discard(label)
-            table.limit_upserts(MAX_UPSERTS)
+            table.merge_recent(MERGE_FACTOR)
         write_batch(batch, label)
 
     trigger = {"processingTime": duration(pace.every)} if pace.every else {"availableNow": True}

@@ -19,6 +19,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving, so that any shift of a wall-clock time shows.
         .config("spark.sql.session.timeZone", "America/New_York")
         # Tiny slices, so that even the tests' short series are cut.

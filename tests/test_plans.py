@@ -29,7 +29,7 @@ def readings(spark, small_dir):
 def test_main_detector_scans_and_shuffles_the_readings_once(readings):
     plan = _final_plan(detect_anomalies(readings))
     assert plan.count("FileScan") == 1
-    assert plan.count("ReusedExchange") == 1
+    assert len(re.findall(r"ReusedExchange .*, Exchange hashpartitioning", plan)) == 1
     assert "SortMergeJoin" in plan
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 

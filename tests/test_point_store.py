@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import types as T
 
 from flowfence.jobs import points as jobs
+from flowfence.operators.history import resolve_overwrites
 from flowfence.schemas import MESSAGES, POINTS, SchemaError
-from flowfence.series import IdRange
-from flowfence.sources.points import PointStore, Roles
-from tests.support import at, bag, series_rows, write_rows
+from flowfence.series import POINT_SERIES, IdRange
+from flowfence.sources.points import PointStore, Roles, from_points, to_points
+from tests.support import at, bag, frame, series_rows, write_rows
 
 
 def _point(seq, tag, step, measurement="traffic", **fields):
@@ -55,6 +56,15 @@ def test_upserting_twice_stores_the_same_values(spark, store, tmp_path):
     assert bag(others, "write_seq") == bag([(51,), (52,), (53,)])
 
 
+def test_a_backfill_keeps_the_greatest_count_but_undoes_no_correction(spark, tmp_path):
+    store = PointStore(spark, str(tmp_path))
+    store.backfill(frame(spark, series_rows(1, [5, 5, 5])))
+    store.write(to_points(frame(spark, series_rows(1, [2]))))
+    store.backfill(frame(spark, series_rows(1, [32767, 6, 4])))
+    current = resolve_overwrites(from_points(store.read()), POINT_SERIES)
+    assert bag(current, "point_time", "vehicle_count") == bag([(at(0), 2), (at(1), 6), (at(2), 5)])
+
+
 def test_marking_twice_stores_the_same_marks(spark, store):
     for _ in range(2):
         marks = jobs.mark_signed_outliers(spark, store.path)

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,33 +21,17 @@ def _stated_queries() -> list:
     return cases
 
 
-STATED = _stated_queries()
-# The queries that must give rows, or take another path, when their tables are empty.
-TRIED_EMPTY = {
-    "detect_anomalies",
-    "detect_resumable",
-    "high_water_mark",
-    "ingest_batches",
-    "learn_thresholds",
-    "linked_detector_groups",
-    "parameter_sweep",
-    "stream_jumps",
-    "time_ordered_export",
-}
+@pytest.fixture(scope="module")
+def sessions(spark, small_dir, awkward_dir, empty_dir):
+    """A session for each data folder, so that they can run side by side with their own views."""
+    return {data_dir: spark.newSession() for data_dir in (small_dir, awkward_dir, empty_dir)}
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_the_sample_tables(spark, small_dir, query, sql):
-    assert_same_rows(query(spark, small_dir).toArrow(), run_sql(small_dir, sql))
-
-
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_awkward_tables(spark, awkward_dir, query, sql):
-    expected = run_sql(awkward_dir, sql)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, awkward_dir).toArrow(), expected)
-
-
-@pytest.mark.parametrize(("query", "sql"), [case for case in STATED if case.id in TRIED_EMPTY])
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_same_rows(query(spark, empty_dir).toArrow(), run_sql(empty_dir, sql))
+@pytest.mark.parametrize(("query", "sql"), _stated_queries())
+def test_on_sample_awkward_and_empty_tables(sessions, awkward_dir, query, sql):
+    with ThreadPoolExecutor() as pool:
+        results = pool.map(lambda data_dir: query(sessions[data_dir], data_dir).toArrow(), sessions)
+        expected = {data_dir: run_sql(data_dir, sql) for data_dir in sessions}
+    assert expected[awkward_dir].num_rows > 0
+    for data_dir, result in zip(sessions, results):
+        assert_same_rows(result, expected[data_dir])

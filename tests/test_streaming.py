@@ -60,7 +60,7 @@ def _ingest(spark, folder):
 
 def _crash_after_writing(monkeypatch, table_name: str) -> None:
     """Stop the stream when a table has a batch's rows but the checkpoint does not know it yet."""
-    write = Table._write
+    write = Table._add
 
     def write_and_crash(table, before, rows, label=None, *rest):
         stored = write(table, before, rows, label, *rest)
@@ -68,7 +68,7 @@ def _crash_after_writing(monkeypatch, table_name: str) -> None:
             raise ConnectionError("stopped for the test")
         return stored
 
-    monkeypatch.setattr(Table, "_write", write_and_crash)
+    monkeypatch.setattr(Table, "_add", write_and_crash)
 
 
 CASES = {
@@ -87,7 +87,7 @@ CASES = {
 def test_shuffled_deliveries_with_a_crash(spark, tmp_path, monkeypatch, table):
     deliver, run, sql = CASES[table]
     messages = awkward.messages(Random(2), stored=[])
-    monkeypatch.setattr(runner, "MAX_UPSERTS", 2)
+    monkeypatch.setattr(runner, "MERGE_FACTOR", 2)
 
     deliver(tmp_path, 1, messages[:500])
     assert_same_rows(run(spark, tmp_path).toArrow(), run_sql(tmp_path, sql))

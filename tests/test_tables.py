@@ -50,11 +50,27 @@ def test_upserts_replace_and_clear_whole_keys(spark, table):
     with pytest.raises(ValueError, match="another key"):
         table.upsert(frame(spark, FIRST), ["starttime"])
 
-    table.limit_upserts(2)
+    table.compact()
     assert len(CommitLog(spark, table.path).latest().parts) == 1
     assert bag(table.read()) == expected
 
 
+def test_merging_recent_upserts_keeps_what_they_cleared(spark, table):
+    for step in range(7):
+        table.upsert(frame(spark, [(step, at(0), 1)]), KEY, cleared=frame(spark, [(step - 4,)]))
+        table.merge_recent(2)
+    assert [part.writes for part in CommitLog(spark, table.path).latest().parts] == [4, 2, 1]
+    assert bag(table.read(), "detector_id") == bag([(3,), (4,), (5,), (6,)])
+
+
+def test_a_table_remembers_how_it_is_partitioned(spark, table):
+    Table(spark, table.path, READINGS, partition_by="detector_id").append(frame(spark, FIRST))
+    table.compact()
+    table.append(frame(spark, SECOND))
+    assert all("/detector_id=" in path for path in table.read().inputFiles())
+    assert bag(table.read()) == bag(FIRST + SECOND)
+
+
 @pytest.mark.parametrize("write", [Table.append, Table.replace, lambda t, rows: t.upsert(rows, KEY)])
 def test_a_failed_write_leaves_the_earlier_table(spark, table, write):
     table.append(frame(spark, FIRST))
@@ -92,7 +108,7 @@ def test_the_slower_of_two_writers_fails(spark, table):
     seen = log.latest()
     table.append(frame(spark, FIRST))
     with pytest.raises(FileExistsError):
-        log.commit(seen, [])
+        log.commit(seen, parts=())
     assert bag(table.read()) == bag(FIRST)
 
 
