@@ -87,7 +87,7 @@ def _parameters(target: Callable) -> list[inspect.Parameter]:
 
 
 def _add_arguments(parser: argparse.ArgumentParser, target: Callable) -> None:
-    """Required parameters become positional; groups such as ``Limits`` give one option per field."""
+    """Required parameters are positional; a group such as ``Limits`` gives an option per field."""
     for parameter in _parameters(target):
         kind, flag = parameter.annotation, "--" + parameter.name.replace("_", "-")
         parse, shown = _PARSERS.get(kind, (kind, None))
@@ -99,7 +99,11 @@ def _add_arguments(parser: argparse.ArgumentParser, target: Callable) -> None:
             parser.add_argument(flag, action="store_true")
         else:
             parser.add_argument(
-                flag, type=parse, metavar=shown, default=parameter.default, help="default: %(default)s"
+                flag,
+                type=parse,
+                metavar=shown,
+                default=parameter.default,
+                help="default: %(default)s",
             )
 
 
@@ -114,7 +118,9 @@ def _arguments(target: Callable, given: argparse.Namespace) -> dict:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
-    parser = argparse.ArgumentParser("flowfence", description="Find sudden changes in traffic counts.")
+    parser = argparse.ArgumentParser(
+        "flowfence", description="Find sudden changes in traffic counts."
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         text = inspect.getdoc(job)

@@ -149,7 +149,7 @@ def run_next_batch(
     batch_size: int | None = BATCH_SIZE,
     limits: Limits = Limits(),
 ) -> DataFrame:
-    """Check the next batch of detectors and record them as finished. Returns counts per detector."""
+    """Check the next batch of detectors and record them as finished. Returns counts for each."""
     run = start_next_batch(spark, source, output, batch_size, limits)
     run.finish()
     return run.summary()

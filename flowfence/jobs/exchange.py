@@ -29,8 +29,10 @@ _DELIVERED_FINDINGS = """detector_id BIGINT, starttime TIMESTAMP_NTZ, abs_diff B
     is_potential BOOLEAN, gap_text STRING, insert_dt TIMESTAMP_NTZ"""
 
 
-def _store_lines(parsed: DataFrame, schema: T.StructType, target: str, quarantine: str) -> DataFrame:
-    """Replace ``target`` by the valid rows and ``quarantine`` by the other lines; parse only once."""
+def _store_lines(
+    parsed: DataFrame, schema: T.StructType, target: str, quarantine: str
+) -> DataFrame:
+    """Replace ``target`` by the valid rows and ``quarantine`` by the other lines, parsing once."""
     spark = parsed.sparkSession
     checked = materialize(parsed.withColumn("line_text", F.expr("IF(is_valid, NULL, line_text)")))
     Table(spark, quarantine, LINES).replace(checked.where("NOT is_valid"))
@@ -117,7 +119,9 @@ def export_in_time_order(
     paths, hold the rows in order, and no second shuffle is needed.
     """
     order = ["starttime", "detector_id", "vehicle_count"]
-    sliced = cut_into_slices(read_table(spark, source, READINGS), [], order, required=["detector_id"])
+    sliced = cut_into_slices(
+        read_table(spark, source, READINGS), [], order, required=["detector_id"]
+    )
     numbered = sliced.running_sums(row_no=F.lit(1)).own_rows()
     export = numbered.selectExpr(
         "row_no",
@@ -126,7 +130,8 @@ def export_in_time_order(
         f"lpad({SLICE}, 6, '0') AS part",
     )
     writer = export.sortWithinPartitions("part", "row_no").write.partitionBy("part")
-    return spark.read.schema(export.schema).parquet(publish(spark, target, writer.parquet)).drop("part")
+    folder = publish(spark, target, writer.parquet)
+    return spark.read.schema(export.schema).parquet(folder).drop("part")
 
 
 def dump_to_findings(

@@ -12,7 +12,7 @@ from flowfence.plans.scratch import materialize
 def forecast_last_day(
     readings: DataFrame, fewest_readings: int = 960, prior_readings: int = 40
 ) -> DataFrame:
-    """The ``actual`` mean count of each hour of the last day, and its ``forecast`` from earlier days.
+    """Each hour of the last day: its ``actual`` mean count, and a ``forecast`` from earlier days.
 
     The forecast is the detector's mean at that hour on days of the same kind, working day or
     weekend, drawn towards its mean at that hour on all days.
@@ -43,15 +43,19 @@ def forecast_last_day(
     )
     all_hours = Window.partitionBy("detector_id")
     usual = "coalesce(try_divide(total, n), overall_total / overall_n)"
+    blended = f"(alike_total + {prior_readings} * {usual}) / (alike_n + {prior_readings})"
     return (
         by_hour_of_day.withColumns(
-            {"overall_n": F.sum("n").over(all_hours), "overall_total": F.sum("total").over(all_hours)}
+            {
+                "overall_n": F.sum("n").over(all_hours),
+                "overall_total": F.sum("total").over(all_hours),
+            }
         )
         .where(f"hour_start IS NOT NULL AND overall_n >= {max(fewest_readings, 1)}")
         .selectExpr(
             "detector_id",
             "hour_start",
             "actual",
-            f"(alike_total + {prior_readings} * {usual}) / (alike_n + {prior_readings}) AS forecast",
+            f"{blended} AS forecast",
         )
     )

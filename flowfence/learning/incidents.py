@@ -50,12 +50,14 @@ def incident_features(readings: DataFrame, wanted: DataFrame | None = None) -> D
             f"IF(vehicle_count {_PLAUSIBLE} AND size(history) > 0, vehicle_count, NULL) AS count",
             "try_divide(aggregate(history, 0, (total, c) -> total + c), size(history)) AS level",
         )
-        .selectExpr(*(READING if wanted is None else wanted.columns), f"array({features}) AS features")
+        .selectExpr(
+            *(READING if wanted is None else wanted.columns), f"array({features}) AS features"
+        )
     )
 
 
 def train_incident_model(examples: DataFrame, model: str) -> None:
-    """Fit a logistic regression to ``features`` and ``is_incident``, and publish it at ``model``."""
+    """Fit a logistic regression of ``is_incident`` on ``features``, and publish it at ``model``."""
     spark = examples.sparkSession
     # One blank example of each kind is a prior that keeps the fit defined without both kinds.
     prior = spark.sql(f"SELECT array_repeat(0D, {len(_FEATURES)}), explode(array(false, true))")
@@ -78,7 +80,7 @@ def score_incidents(examples: DataFrame, model: str) -> DataFrame:
 def learn_incident_scores(
     spark: SparkSession, source: str, verdicts: str, model: str, training_percent: int = 70
 ) -> DataFrame:
-    """Train on the earliest labelled readings, store the model, and score the later ones with it."""
+    """Train on the earliest labelled readings, store the model, and score the later ones."""
     labels = materialize(latest_verdicts(read_table(spark, verdicts, VERDICTS)))
     examples = materialize(incident_features(read_table(spark, source, READINGS), labels))
 

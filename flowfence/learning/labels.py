@@ -24,7 +24,9 @@ def labelled_readings(verdicts: DataFrame, readings: DataFrame) -> DataFrame:
     return labels.join(keys_present(readings, labels, READING), READING, "left_semi")
 
 
-def rate_limits(readings: DataFrame, verdicts: DataFrame, grid: Grid = CANDIDATE_LIMITS) -> DataFrame:
+def rate_limits(
+    readings: DataFrame, verdicts: DataFrame, grid: Grid = CANDIDATE_LIMITS
+) -> DataFrame:
     """Hits, false alarms, misses and F1 of the main detector under each combination of limits.
 
     ``is_best`` marks the highest F1, and among equals the lowest limits.
@@ -36,7 +38,10 @@ def rate_limits(readings: DataFrame, verdicts: DataFrame, grid: Grid = CANDIDATE
         .select(*SETTING_COLUMNS, *labels.columns)
         .distinct()
         .groupBy(*SETTING_COLUMNS)
-        .agg(F.expr("count_if(is_incident) AS hits"), F.expr("count_if(NOT is_incident) AS false_alarms"))
+        .agg(
+            F.expr("count_if(is_incident) AS hits"),
+            F.expr("count_if(NOT is_incident) AS false_alarms"),
+        )
     )
     incidents = labels.agg(F.count_if("is_incident")).scalar()
     rated = (

@@ -58,12 +58,16 @@ def _solve(systems: DataFrame) -> DataFrame:
     for k in range(DEPTH):
         inverse = f"IF(c{k}{k} > {_REDUNDANT} * variance{k}, 1 / c{k}{k}, 0D)"
         reduced = {
-            f"c{i}{j}": F.expr(f"c{i}{j} - c{k}{i} * c{k}{j} * inverse{k}") for i, j in _PAIRS if i > k
+            f"c{i}{j}": F.expr(f"c{i}{j} - c{k}{i} * c{k}{j} * inverse{k}")
+            for i, j in _PAIRS
+            if i > k
         }
         systems = systems.withColumn(f"inverse{k}", F.expr(inverse)).withColumns(reduced)
     for k in reversed(range(DEPTH)):
         later = "".join(f" - c{k}{j} * weight_{j + 1}" for j in range(k + 1, DEPTH))
-        systems = systems.withColumn(f"weight_{k + 1}", F.expr(f"(c{k}{DEPTH}{later}) * inverse{k}"))
+        systems = systems.withColumn(
+            f"weight_{k + 1}", F.expr(f"(c{k}{DEPTH}{later}) * inverse{k}")
+        )
     return systems
 
 

@@ -1,10 +1,11 @@
 """Each detector's nearest peers by daily pattern, without comparing all pairs.
 
-Sampled shapes serve as pivots that divide the space into cells. A shape is stored in the cell of
-its nearest pivot. It looks for peers in the cells of its few nearest pivots, and in every other
-cell whose border is within reach.
+About the square root of all shapes serve as pivots that divide the space into cells. A shape is
+stored in the cell of its nearest pivot. It looks for peers in the cells of its few nearest pivots,
+and in every other cell whose border is within reach.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,37 +13,35 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowfence.plans.joins import with_group_aggregates
 from flowfence.plans.scratch import materialize
 
 # Bounds what is collected and broadcast: 65,536 shapes take 12 MB.
 MAX_PIVOTS = 2**16
-# Distances are computed in blocks of about this many numbers.
-_BLOCK_SIZE = 2**21
+# A task compares about this many shapes with as many others at a time.
+TILE_SIDE = 1024
 
 
-def nearest_peers(
-    shapes: DataFrame, count: int = 3, cell_size: int = 512, reach: float = 0.4
-) -> DataFrame:
-    """For each shape ``count`` others: ``place``, ``peer_id`` and their true Euclidean ``distance``.
+def nearest_peers(shapes: DataFrame, count: int = 3, reach: float = 0.4) -> DataFrame:
+    """For each shape ``count`` others: ``place``, ``peer_id`` and the true Euclidean ``distance``.
 
     Args:
-        cell_size: The mean number of shapes in a cell.
         reach: A cell is searched if its border is nearer than this share of a distance within
             which enough peers are known to lie. At 1 the result is exact. Less is nearly exact,
             because a peer seldom lies straight across a border.
     """
     shapes = materialize(shapes)
+    # A shape also finds itself.
+    wanted = count + 1
     # Among equal shapes only the lowest ids can be anyone's peers, and one can search for all.
-    among_equals = Window.partitionBy("shape").orderBy("detector_id")
-    candidates = materialize(
-        shapes.withColumn("copy_no", F.row_number().over(among_equals)).where(f"copy_no <= {count + 1}")
-    )
-    visits = _visit_cells(candidates, _sample_pivots(candidates, cell_size), count + 1, reach)
+    copy_no = F.row_number().over(Window.partitionBy("shape").orderBy("detector_id"))
+    candidates = materialize(shapes.withColumn("copy_no", copy_no).where(f"copy_no <= {wanted}"))
+    visits = materialize(_visit_cells(candidates, _sample_pivots(candidates), wanted, reach))
     by_distance = Window.partitionBy("shape").orderBy("distance", "peer_id")
     nearest = (
-        _search_cells(visits, count + 1)
+        _search_tiles(_tiles(visits), wanted)
         .withColumn("rank", F.row_number().over(by_distance))
-        .where(f"rank <= {count + 1}")
+        .where(f"rank <= {wanted}")
         .groupBy("shape")
         .agg(F.expr("sort_array(collect_list(struct(distance, peer_id))) AS nearest"))
     )
@@ -54,10 +53,11 @@ def nearest_peers(
     )
 
 
-def _sample_pivots(candidates: DataFrame, cell_size: int) -> np.ndarray:
-    fraction = min(1 / cell_size, MAX_PIVOTS / max(candidates.count(), 1))
+def _sample_pivots(candidates: DataFrame) -> np.ndarray:
+    total = max(candidates.count(), 1)
+    fraction = min(math.sqrt(total), MAX_PIVOTS) / total
     sample = candidates.where("copy_no = 1").sample(fraction, seed=0).limit(MAX_PIVOTS)
-    return np.array(sample.agg(F.collect_list("shape")).first()[0])
+    return np.array(sample.select("shape").toArrow()["shape"].to_pylist())
 
 
 def _visit_cells(candidates: DataFrame, pivots: np.ndarray, wanted: int, reach: float) -> DataFrame:
@@ -65,7 +65,7 @@ def _visit_cells(candidates: DataFrame, pivots: np.ndarray, wanted: int, reach:
     if len(pivots) <= wanted:
         return candidates.selectExpr("*", "0 AS cell", "true AS is_home")
     shared = candidates.sparkSession.sparkContext.broadcast(pivots)
-    block_rows = max(1, _BLOCK_SIZE // len(pivots))
+    block_rows = max(1, TILE_SIDE**2 // len(pivots))
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         centres = shared.value
@@ -91,29 +91,47 @@ def _visit_cells(candidates: DataFrame, pivots: np.ndarray, wanted: int, reach:
     return candidates.mapInPandas(visit, f"{candidates.schema.toDDL()}, cell INT, is_home BOOLEAN")
 
 
-def _search_cells(visits: DataFrame, wanted: int) -> DataFrame:
-    """For each distinct shape and cell that it visits, the nearest shapes stored there."""
-    block_size = _BLOCK_SIZE
+def _tiles(visits: DataFrame) -> DataFrame:
+    """Split each cell's seekers and stored shapes into blocks, so a popular cell is many tasks."""
+    sized = with_group_aggregates(
+        visits,
+        ["cell"],
+        f"count_if(copy_no = 1) div {TILE_SIDE} AS last_seeker_block",
+        f"count_if(is_home) div {TILE_SIDE} AS last_stored_block",
+    )
+
+    def side(own: str, other: str, condition: str) -> DataFrame:
+        return sized.where(condition).selectExpr(
+            "cell",
+            "detector_id",
+            "shape",
+            f"'{own}' AS role",
+            f"pmod(xxhash64(detector_id), last_{own}_block + 1) AS {own}_block",
+            f"explode(sequence(0L, last_{other}_block)) AS {other}_block",
+        )
+
+    return side("seeker", "stored", "copy_no = 1").unionByName(side("stored", "seeker", "is_home"))
+
+
+def _search_tiles(tiles: DataFrame, wanted: int) -> DataFrame:
+    """For each seeker in each tile, the nearest shapes stored there."""
 
-    def search(cell: pd.DataFrame) -> pd.DataFrame:
-        stored = cell[cell["is_home"]].sort_values("detector_id")
-        seekers = cell.loc[cell["copy_no"] == 1, "shape"].to_numpy()
+    def search(tile: pd.DataFrame) -> pd.DataFrame:
+        stored = tile[tile["role"] == "stored"].sort_values("detector_id")
+        seekers = tile.loc[tile["role"] == "seeker", "shape"].to_numpy()
         if stored.empty or len(seekers) == 0:
             return pd.DataFrame()
-        points, ids = np.stack(stored["shape"]), stored["detector_id"].to_numpy()
-        found = []
-        for block in np.array_split(seekers, min(len(seekers), 1 + len(seekers) * points.size // block_size)):
-            offsets = np.stack(block)[:, None, :] - points
-            distances = np.sqrt(np.einsum("ijk,ijk->ij", offsets, offsets))
-            nearest = distances.argsort(axis=1, kind="stable")[:, :wanted]
-            columns = {
-                "shape": block.repeat(nearest.shape[1]),
-                "peer_id": ids[nearest].ravel(),
+        axes = zip(np.stack(seekers).T, np.stack(stored["shape"]).T)
+        distances = np.sqrt(sum(np.subtract.outer(own, other) ** 2 for own, other in axes))
+        nearest = distances.argsort(axis=1, kind="stable")[:, :wanted]
+        return pd.DataFrame(
+            {
+                "shape": seekers.repeat(nearest.shape[1]),
+                "peer_id": stored["detector_id"].to_numpy()[nearest].ravel(),
                 "distance": np.take_along_axis(distances, nearest, axis=1).ravel(),
             }
-            found.append(pd.DataFrame(columns))
-        return pd.concat(found)
+        )
 
-    return visits.groupBy("cell").applyInPandas(
+    return tiles.groupBy("cell", "seeker_block", "stored_block").applyInPandas(
         search, "shape ARRAY<DOUBLE>, peer_id BIGINT, distance DOUBLE"
     )

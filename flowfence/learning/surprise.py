@@ -18,7 +18,8 @@ from flowfence.sources.tables import Table, read_table
 PRIOR_READINGS = 20
 
 _HISTORY = history_columns(3)
-_LEVEL = f"(({' + '.join(f'double(coalesce({n}, previous_1))' for n in _HISTORY)}) / {len(_HISTORY)})"
+_HISTORY_TOTAL = " + ".join(f"double(coalesce({name}, previous_1))" for name in _HISTORY)
+_LEVEL = f"(({_HISTORY_TOTAL}) / {len(_HISTORY)})"
 _SPREAD = f"(double(greatest({', '.join(_HISTORY)})) - least({', '.join(_HISTORY)}))"
 _MISSED = f"bigint(starttime - previous_time) div {int(CADENCE.total_seconds())}"
 
@@ -54,7 +55,8 @@ def _fit(banded: DataFrame) -> DataFrame:
         }
 
     # A context with few readings leans on all readings of its level.
-    chance = f"(own_tail + {PRIOR_READINGS} * level_tail / level_total) / (own_total + {PRIOR_READINGS})"
+    prior_tail = f"{PRIOR_READINGS} * level_tail / level_total"
+    chance = f"(own_tail + {prior_tail}) / (own_total + {PRIOR_READINGS})"
     return (
         counts.withColumns(tail_and_total("level", "level_band"))
         .withColumns(tail_and_total("own", *_CONTEXT))

@@ -117,7 +117,7 @@ def detect_jumps(
 
 
 def label_outliers(fenced: DataFrame) -> DataFrame:
-    """Add ``label``: POSITIVE for an unusually large change, NEGATIVE for an unusually small one."""
+    """Add ``label``: POSITIVE if the change is unusually large, NEGATIVE if unusually small."""
     label = outlier_label_sql("abs_diff", "lower_fence", "upper_fence")
     return fenced.withColumn("label", F.expr(label))
 

@@ -66,7 +66,9 @@ def compare_detectors(readings: DataFrame) -> DataFrame:
     """Per detector, at how many times the main and the point-store detector agree and differ."""
     reading = ["detector_id", "starttime"]
     by_table = detect_anomalies(readings).selectExpr(*reading, "true AS by_table")
-    by_points = detect_signed(readings, series=PEAK_SERIES).selectExpr(*reading, "false AS by_table")
+    by_points = detect_signed(readings, series=PEAK_SERIES).selectExpr(
+        *reading, "false AS by_table"
+    )
     tallies = (
         by_table.unionByName(by_points)
         .groupBy(*reading)

@@ -56,7 +56,8 @@ def attach_frequency(
     """
     lookups = profiles.withColumn("histogram", F.map_from_entries("histogram"))
     occurrences = F.expr(f"try_element_at(histogram, bigint({column}))")
-    return changes.attach(lookups, how=how).with_columns({"occurrences": occurrences}).drop("histogram")
+    joined = changes.attach(lookups, how=how)
+    return joined.with_columns({"occurrences": occurrences}).drop("histogram")
 
 
 def keep_rare(

@@ -84,7 +84,8 @@ def with_elapsed(history: DataFrame, series: Series = READING_SERIES) -> DataFra
 def with_trend(history: DataFrame, depth: int = 3) -> DataFrame:
     """Add ``slope``, ``intercept`` and ``r2`` of the earlier values; the row's own is not used."""
     summed = history.withColumn("sums", F.expr(history_sums_sql(history_columns(depth))))
-    return summed.withColumns({name: F.expr(fit) for name, fit in LINE_FIT_SQL.items()}).drop("sums")
+    fit = {name: F.expr(formula) for name, formula in LINE_FIT_SQL.items()}
+    return summed.withColumns(fit).drop("sums")
 
 
 def signed_changes(rows: DataFrame, series: Series = READING_SERIES) -> DataFrame:

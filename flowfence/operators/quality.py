@@ -42,7 +42,7 @@ def audit_readings(readings: DataFrame, hole: timedelta = HOLE) -> DataFrame:
 
 
 def distinct_gaps(readings: DataFrame) -> DataFrame:
-    """Each detector's distinct sampling intervals, numbered ascending with the first row's null last.
+    """Each detector's distinct sampling intervals, numbered ascending, the first row's null last.
 
     Distinct gaps add up to at most the time covered, so even ten years allow under 26 million per
     detector, however many readings there are. That bounds the window that numbers them.

@@ -24,7 +24,8 @@ def first_n_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FIRST_N_SERIES_SQL = """
-SELECT DISTINCT detector_id FROM traffic WHERE detector_id IS NOT NULL ORDER BY detector_id LIMIT 300
+SELECT DISTINCT detector_id FROM traffic WHERE detector_id IS NOT NULL
+ORDER BY detector_id LIMIT 300
 """
 
 
@@ -38,7 +39,9 @@ HIGH_WATER_MARK_SQL = "SELECT max(checked_detector_id) AS high_water_mark FROM r
 
 def pending_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every detector's status, and the batch that will take it."""
-    return reports.pending_report(spark, path_of(data_dir, "traffic"), path_of(data_dir, "run_ledger"))
+    return reports.pending_report(
+        spark, path_of(data_dir, "traffic"), path_of(data_dir, "run_ledger")
+    )
 
 
 PENDING_SERIES_SQL = f"""
@@ -72,7 +75,7 @@ GROUP BY detector_id
 
 
 def detect_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The findings table after a batch stopped before its ledger entry and a restart did the rest."""
+    """The findings after one batch stopped short of its ledger entry and a restart did the rest."""
     source, output = path_of(data_dir, "traffic"), scratch_folder(spark)
     results = detection.Results(spark, output)
     results.findings.start_from(path_of(data_dir, "past_findings"))
@@ -91,7 +94,8 @@ def detect_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DETECT_AFTER_STOP_SQL = f"""
 WITH {FINDINGS}, {PENDING}
-SELECT detector_id, starttime, abs_diff, true AS is_new FROM findings JOIN pending USING (detector_id)
+SELECT detector_id, starttime, abs_diff, true AS is_new
+FROM findings JOIN pending USING (detector_id)
 UNION ALL
 SELECT checked_detector_id, measurement_start_time, traffic_difference, false FROM past_findings
 """

@@ -27,11 +27,14 @@ def rounded(column: str, fraction: float | str) -> str:
     return f"round_even(quantile_cont({column}::DOUBLE, {fraction}), 0)::BIGINT"
 
 
-def fences_of(rows: str, column: str = "abs_diff", by: str = "detector_id", name: str = "fences") -> str:
+def fences_of(
+    rows: str, column: str = "abs_diff", by: str = "detector_id", name: str = "fences"
+) -> str:
     """The rounded quartiles of a column per group, their fences and the number ``n`` of values."""
     return f"""
 {name} AS (
-    SELECT *, q1 - 1.5::DOUBLE * (q3 - q1) AS lower_fence, q3 + 1.5::DOUBLE * (q3 - q1) AS upper_fence
+    SELECT *,
+        q1 - 1.5::DOUBLE * (q3 - q1) AS lower_fence, q3 + 1.5::DOUBLE * (q3 - q1) AS upper_fence
     FROM (
         SELECT {by}, count(*) AS n, {rounded(column, 0.25)} AS q1, {rounded(column, 0.75)} AS q3
         FROM {rows} WHERE detector_id IS NOT NULL AND {column} IS NOT NULL GROUP BY {by}

@@ -13,7 +13,9 @@ from flowfence.queries.inputs import load, path_of
 from flowfence.schemas import READINGS
 from flowfence.series import REPORTING_TIMES
 
-_LABEL = "CASE WHEN abs_diff > upper_fence THEN 'POSITIVE' WHEN abs_diff <= lower_fence THEN 'NEGATIVE' END"
+_LABEL = """CASE
+    WHEN abs_diff > upper_fence THEN 'POSITIVE' WHEN abs_diff <= lower_fence THEN 'NEGATIVE'
+END"""
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,8 @@ FROM judged WHERE abs_diff > upper_fence
 
 def detect_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored alerts on unusually large and unusually small changes, without their wording."""
-    return report_outliers(spark, path_of(data_dir, "traffic"), scratch_folder(spark)).drop("message")
+    alerts = report_outliers(spark, path_of(data_dir, "traffic"), scratch_folder(spark))
+    return alerts.drop("message")
 
 
 DETECT_IQR_SQL = f"""

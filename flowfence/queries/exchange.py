@@ -32,7 +32,7 @@ def _parsed_sql(lines: str, separator: str, null: str, **fields: tuple[str, str]
     for place, (name, (pattern, convert)) in enumerate(fields.items(), start=1):
         text = f"f[{place}]"
         values.append(
-            f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN {convert.format(text)} END AS {name}"
+            f"IF(regexp_full_match({text}, '{pattern}'), {convert.format(text)}, NULL) AS {name}"
         )
         checks.append(f"({text} = '{null}' OR {name} IS NOT NULL)")
     return f"""
@@ -51,7 +51,7 @@ def load_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOAD_DUMP_SQL = _parsed_sql(
     r"""
-    SELECT * FROM (SELECT *, line_text LIKE 'COPY %' OR line_text = '\.' AS is_marker FROM dump_lines)
+    SELECT *, line_text LIKE 'COPY %' OR line_text = '\.' AS is_marker FROM dump_lines
     QUALIFY NOT is_marker AND last_value(CASE WHEN is_marker THEN line_text END IGNORE NULLS)
         OVER (PARTITION BY file_name ORDER BY line_id) LIKE 'COPY public.traffic %'
     """,
@@ -65,7 +65,9 @@ LOAD_DUMP_SQL = _parsed_sql(
 
 def dump_to_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the dump to delivered files, and read the findings back from them."""
-    delivered = exchange.dump_to_findings(spark, path_of(data_dir, "dump_lines"), scratch_folder(spark))
+    delivered = exchange.dump_to_findings(
+        spark, path_of(data_dir, "dump_lines"), scratch_folder(spark)
+    )
     return delivered.select("detector_id", "starttime", "abs_diff", "r2", "is_potential")
 
 
@@ -114,7 +116,8 @@ EXPORT_FINDINGS_CSV_SQL = f"""
 SELECT checked_detector_id, strftime(measurement_start_time, '{_MICROS_FORMAT}') AS time_text,
     traffic_difference, r2_fit, is_potential::VARCHAR AS flag_text,
     CASE WHEN gap_micros >= 0 THEN printf('0 years 0 mons %d days %d hours %d mins %d.%02d secs',
-        s // 86400, s // 3600 % 24, s // 60 % 60, s % 60, gap_micros // 10000 % 100) END AS gap_text,
+        s // 86400, s // 3600 % 24, s // 60 % 60, s % 60, gap_micros // 10000 % 100)
+    END AS gap_text,
     strftime(insert_dt, '{_MICROS_FORMAT}') AS insert_text
 FROM (SELECT *, gap_micros // 1000000 AS s FROM past_findings)
 """

@@ -25,7 +25,9 @@ SCAN_READINGS_SQL = "SELECT detector_id, starttime, vehicle_count FROM traffic"
 def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of detector 8, of ids 1 to 100, and of the detectors that have settings."""
     readings = load(spark, data_dir, "traffic")
-    choices = {"one": 8, "range": IdRange(1, 100), "list": load(spark, data_dir, "detector_settings")}
+    choices = {
+        "one": 8, "range": IdRange(1, 100), "list": load(spark, data_dir, "detector_settings")
+    }
     selections = [
         selection.select_series(readings, ids).select(F.lit(name).alias("selection"), "*")
         for name, ids in choices.items()
@@ -48,7 +50,9 @@ def ordered_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("detector_id", "row_no", "starttime", "vehicle_count")
 
 
-ORDERED_SERIES_SQL = f"WITH {HISTORY} SELECT detector_id, row_no, starttime, vehicle_count FROM history"
+ORDERED_SERIES_SQL = f"""
+WITH {HISTORY} SELECT detector_id, row_no, starttime, vehicle_count FROM history
+"""
 
 
 def previous_value(spark: SparkSession, data_dir: str) -> DataFrame:

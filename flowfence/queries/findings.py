@@ -66,7 +66,8 @@ def finding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FINDING_EPISODES_SQL = """
 WITH marked AS (
-    SELECT *, measurement_start_time - lag(measurement_start_time) OVER w > INTERVAL 15 MINUTE AS is_new
+    SELECT *,
+        measurement_start_time - lag(measurement_start_time) OVER w > INTERVAL 15 MINUTE AS is_new
     FROM past_findings WHERE measurement_start_time IS NOT NULL
     WINDOW w AS (PARTITION BY checked_detector_id ORDER BY measurement_start_time)
 ),

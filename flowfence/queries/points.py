@@ -83,7 +83,9 @@ MIGRATE_AND_DETECT_SQL = f"WITH {MIGRATED_POINTS}, {SIGNED} SELECT * FROM signed
 
 def downsample_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly and daily tables of the point series."""
-    buckets = jobs.downsample_points(spark, path_of(data_dir, "sensor_points"), scratch_folder(spark))
+    buckets = jobs.downsample_points(
+        spark, path_of(data_dir, "sensor_points"), scratch_folder(spark)
+    )
     return buckets.selectExpr("detector_id", "grain", "* EXCEPT (detector_id, grain)")
 
 
@@ -133,7 +135,9 @@ def signed_diff_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequencies.value_counts(changes, DETECTOR, "diff")
 
 
-SIGNED_DIFF_FREQUENCY_SQL = f"WITH {_STORED} SELECT DISTINCT detector_id, diff, occurrences FROM diffs"
+SIGNED_DIFF_FREQUENCY_SQL = f"""
+WITH {_STORED} SELECT DISTINCT detector_id, diff, occurrences FROM diffs
+"""
 
 
 def approx_common_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +167,8 @@ FROM ({SIGNED_DIFF_FREQUENCY_SQL}) GROUP BY detector_id
 
 def keep_rare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that pass the rarity test alone, whether or not they lie outside the fences."""
-    changes = history.sliced_history(_traffic(spark, data_dir), POINT_SERIES).where("diff IS NOT NULL")
+    series = history.sliced_history(_traffic(spark, data_dir), POINT_SERIES)
+    changes = series.where("diff IS NOT NULL")
     counts = frequencies.value_counts(changes.result(), DETECTOR, "diff")
     rare = frequencies.keep_rare(changes, counts, "diff").result()
     return rare.select("detector_id", "point_time", "diff")

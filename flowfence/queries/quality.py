@@ -70,7 +70,8 @@ def stuck_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 STUCK_RUNS_SQL = f"""
 WITH {HISTORY},
 runs AS (
-    SELECT *, row_no - row_number() OVER (PARTITION BY detector_id, vehicle_count ORDER BY row_no) AS run
+    SELECT *,
+        row_no - row_number() OVER (PARTITION BY detector_id, vehicle_count ORDER BY row_no) AS run
     FROM history WHERE vehicle_count IS NOT NULL
 )
 SELECT detector_id, min(starttime) AS first_time, max(starttime) AS last_time, vehicle_count,

@@ -8,7 +8,7 @@ from flowfence.sql import register_scalar_functions, register_table_functions
 
 _SETTINGS = """
 settings AS (
-    SELECT *, CASE WHEN isfinite(multiplier) THEN multiplier ELSE 1.5 END AS m FROM detector_settings
+    SELECT *, IF(isfinite(multiplier), multiplier, 1.5) AS m FROM detector_settings
 )"""
 
 
@@ -94,8 +94,10 @@ SQL_TABLE_FUNCTIONS_SQL = f"""
 WITH {FINDINGS}, {_SETTINGS}
 SELECT detector_id, count(h.row_no) AS window_rows,
     count(*) FILTER (h.diff > coalesce(jump_threshold, 5)) AS jumps,
-    count(*) FILTER (h.abs_diff > q3 + m * (q3 - q1) OR h.abs_diff <= q1 - m * (q3 - q1)) AS outliers,
-    count(*) FILTER (h.abs_diff > q3 + m * (q3 - q1) AND occurrences < 100 AND h.r2 < 0.9) AS findings
+    count(*) FILTER (h.abs_diff > q3 + m * (q3 - q1) OR h.abs_diff <= q1 - m * (q3 - q1))
+        AS outliers,
+    count(*) FILTER (h.abs_diff > q3 + m * (q3 - q1) AND occurrences < 100 AND h.r2 < 0.9)
+        AS findings
 FROM settings
 LEFT JOIN history h USING (detector_id)
 LEFT JOIN judged USING (detector_id, row_no)

@@ -45,7 +45,9 @@ VALUE_PERCENTILE_SQL = _percentiles_sql("traffic", "vehicle_count", "count_at")
 
 def value_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fences of each detector's raw counts, and how many counts lie outside them."""
-    fences = quantiles.rounded_fences(_count_frequencies(spark, data_dir), DETECTOR, "vehicle_count")
+    fences = quantiles.rounded_fences(
+        _count_frequencies(spark, data_dir), DETECTOR, "vehicle_count"
+    )
     return quantiles.with_outlier_counts(fences).select(*_FENCES, "below", "above")
 
 
@@ -64,7 +66,8 @@ def diff_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DIFF_HISTOGRAM_SQL = f"""
-WITH {HISTORY} SELECT detector_id, abs_diff, count(abs_diff) AS occurrences FROM history GROUP BY ALL
+WITH {HISTORY}
+SELECT detector_id, abs_diff, count(abs_diff) AS occurrences FROM history GROUP BY ALL
 """
 
 

@@ -30,7 +30,9 @@ def ingest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     pace = Pace(files_per_batch=spark.sparkContext.defaultParallelism)
     rows = load(spark, data_dir, "traffic").count()
     rows_per_file = math.ceil(1.1 * rows / (_INGEST_CHUNKS * pace.files_per_batch))
-    source = landing.split_into_files(spark, path_of(data_dir, "traffic"), f"{work}/files", rows_per_file)
+    source = landing.split_into_files(
+        spark, path_of(data_dir, "traffic"), f"{work}/files", rows_per_file
+    )
     writes = landing.ingest_readings(spark, source, f"{work}/points", f"{work}/checkpoint", pace)
     return (
         resolve_overwrites(from_points(writes), POINT_SERIES)
@@ -41,7 +43,8 @@ def ingest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INGEST_BATCHES_SQL = f"""
 WITH {MIGRATED_POINTS}
-SELECT detector_id, point_time::DATE AS point_day, count(*) AS points, sum(value)::BIGINT AS count_sum
+SELECT detector_id, point_time::DATE AS point_day,
+    count(*) AS points, sum(value)::BIGINT AS count_sum
 FROM points GROUP BY ALL
 """
 
@@ -127,7 +130,9 @@ QUALIFY starttime = max(starttime) OVER (PARTITION BY detector_id)
 
 def stream_window_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detector's volume in hours that start at every quarter of the clock."""
-    return aggregates.track_window_volumes(spark, path_of(data_dir, "traffic"), scratch_folder(spark))
+    return aggregates.track_window_volumes(
+        spark, path_of(data_dir, "traffic"), scratch_folder(spark)
+    )
 
 
 STREAM_WINDOW_VOLUME_SQL = """

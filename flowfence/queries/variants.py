@@ -31,7 +31,8 @@ FROM judged WHERE abs_diff > upper_fence AND occurrences * 1000 <= n AND r2 < 0.
 
 def detect_wide_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Findings with the trend judged over ten earlier readings."""
-    return detect_anomalies(load(spark, data_dir, "traffic"), Limits(history=10)).select(*_CHANGE, "r2")
+    found = detect_anomalies(load(spark, data_dir, "traffic"), Limits(history=10))
+    return found.select(*_CHANGE, "r2")
 
 
 DETECT_WIDE_TREND_SQL = f"""
@@ -188,12 +189,13 @@ costs_{depth} AS (
         head AS (PARTITION BY detector_id, segment ORDER BY row_no)
 ),
 cuts_{depth} AS (
-    SELECT detector_id, segment, row_no AS cut, (n * head_total - k * total) ** 2 / (k * (n - k)) AS gain
+    SELECT detector_id, segment, row_no AS cut,
+        (n * head_total - k * total) ** 2 / (k * (n - k)) AS gain
     FROM costs_{depth} WHERE k >= 40 AND n - k >= 40 AND gain > (n * squares - total * total) / 10
     QUALIFY row_number() OVER (PARTITION BY detector_id, segment ORDER BY gain DESC, row_no) = 1
 ),
 level_{depth + 1} AS (
-    SELECT detector_id, starttime, x, row_no, 2 * segment + coalesce(row_no > cut, false)::INT AS segment
+    SELECT detector_id, starttime, x, row_no, 2 * segment + IF(row_no > cut, 1, 0) AS segment
     FROM level_{depth} LEFT JOIN cuts_{depth} USING (detector_id, segment)
 )"""
 
@@ -205,7 +207,8 @@ WITH level_0 AS (
     FROM traffic
     WHERE detector_id IS NOT NULL AND starttime IS NOT NULL AND vehicle_count BETWEEN 0 AND 254
 ), {",".join(map(_cut_once_sql, range(4)))}
-SELECT detector_id, row_number() OVER (PARTITION BY detector_id ORDER BY segment)::INT AS segment_no,
+SELECT detector_id,
+    row_number() OVER (PARTITION BY detector_id ORDER BY segment)::INT AS segment_no,
     min(starttime) AS first_time, count(*) AS readings, avg(x) AS mean_count
 FROM level_4 GROUP BY detector_id, segment
 """

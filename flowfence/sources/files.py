@@ -57,7 +57,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 class TemporaryFolder:
-    """A folder with a new name under ``parent``. It goes on ``close``, or when the application ends."""
+    """A new folder under ``parent`` that goes on ``close``, or else when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent.rstrip('/')}/flowfence-{uuid.uuid4().hex}"

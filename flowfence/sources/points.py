@@ -62,11 +62,14 @@ def to_points(rows: DataFrame, roles: Roles = TRAFFIC) -> DataFrame:
 
 
 def from_points(points: DataFrame, roles: Roles = TRAFFIC) -> DataFrame:
-    """The writes of one measurement as flat rows: tags, ``point_time``, fields and ``write_seq``."""
+    """One measurement's writes as flat rows: tags, ``point_time``, fields and ``write_seq``."""
     return points.where(F.expr("measurement") == roles.measurement).select(
         *[F.expr(f"tag_set['{tag}'] AS {tag}") for tag in roles.tags],
         "point_time",
-        *[F.try_element_at("field_set", F.lit(name)).alias(column) for name, column in roles.fields],
+        *[
+            F.try_element_at("field_set", F.lit(name)).alias(column)
+            for name, column in roles.fields
+        ],
         "write_seq",
     )
 
@@ -74,14 +77,16 @@ def from_points(points: DataFrame, roles: Roles = TRAFFIC) -> DataFrame:
 def tag_values(points: DataFrame, tag: str = DETECTOR_TAG) -> DataFrame:
     """The distinct values of one tag across all measurements."""
     key = F.lit(tag)
-    values = points.select(key.alias("tag_key"), F.try_element_at("tag_set", key).alias("tag_value"))
+    values = points.select(
+        key.alias("tag_key"), F.try_element_at("tag_set", key).alias("tag_value")
+    )
     return values.where("tag_value IS NOT NULL").distinct()
 
 
 class PointStore(Table):
     """A table of point writes, in which the highest ``write_seq`` of a series and time counts.
 
-    Overwriting is therefore an append: its cost follows the delivery, and no other point is touched.
+    Overwriting is therefore an append: its cost follows the delivery, and nothing else is touched.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -105,4 +110,6 @@ class PointStore(Table):
         and time wins however the readings are divided into loads, and no correction is undone.
         """
         write_seq = F.expr(f"field_set['count'] - {2**15}")
-        self.append(to_points(greatest_per_point(readings)).withColumn("write_seq", write_seq), label)
+        self.append(
+            to_points(greatest_per_point(readings)).withColumn("write_seq", write_seq), label
+        )

@@ -105,7 +105,9 @@ class Table:
         if len(recent) == count and len(kinds) == 1:
             folder, writes = self._log.new_folder(before), count * recent[0].writes
             rows = self._combine(recent, self._layout(before))
-            self._store(replace(before, parts=older), rows, Part(folder, None, recent[0].key, writes))
+            self._store(
+                replace(before, parts=older), rows, Part(folder, None, recent[0].key, writes)
+            )
             self.merge_recent(count)
 
     def _layout(self, commit: Commit) -> T.StructType | None:

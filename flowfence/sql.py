@@ -23,7 +23,10 @@ _MULTIPLIER_ARGUMENT = f"multiplier DOUBLE DEFAULT {MULTIPLIER}"
 _MULTIPLIER = f"IF(abs(multiplier) < double('infinity'), multiplier, {MULTIPLIER})"
 _FENCES = "STRUCT<lower_fence: DOUBLE, upper_fence: DOUBLE>"
 _PROFILE = """STRUCT<
-    total: BIGINT, histogram: ARRAY<STRUCT<value: BIGINT, occurrences: BIGINT>>, q1: BIGINT, q3: BIGINT
+    total: BIGINT,
+    histogram: ARRAY<STRUCT<value: BIGINT, occurrences: BIGINT>>,
+    q1: BIGINT,
+    q3: BIGINT
 >"""
 
 
@@ -60,7 +63,9 @@ def register_scalar_functions(readings: DataFrame) -> None:
         "BIGINT",
         f"IF(fraction BETWEEN 0 AND 1, {percentile}, NULL)",
     )
-    lower, upper = (fence(_MULTIPLIER, "p.q1", "p.q3") for fence in (lower_fence_sql, upper_fence_sql))
+    lower, upper = (
+        fence(_MULTIPLIER, "p.q1", "p.q3") for fence in (lower_fence_sql, upper_fence_sql)
+    )
     _define(
         spark,
         f"flowfence_fences(p {_PROFILE}, multiplier DOUBLE)",

@@ -12,7 +12,9 @@ from flowfence.sources.tables import Table
 from flowfence.streaming.runner import Pace, read_stream, run_stream
 
 
-def _keep_current(changes: DataFrame, key: list[str], output: str, name: str, pace: Pace) -> DataFrame:
+def _keep_current(
+    changes: DataFrame, key: list[str], output: str, name: str, pace: Pace
+) -> DataFrame:
     table = Table(changes.sparkSession, f"{output}/{name}", changes.schema)
     run_stream(
         changes,

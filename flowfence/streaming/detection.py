@@ -1,4 +1,4 @@
-"""Streams whose results depend on neighbouring readings, and are revised when messages come late."""
+"""Streams whose results depend on neighbouring readings, and change when messages come late."""
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -52,7 +52,7 @@ def track_jumps(
     threshold: int = JUMP_THRESHOLD,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep the rises above the threshold in the table ``findings``, and withdraw overturned ones."""
+    """Keep the rises above the threshold in the table ``findings``, withdrawing overturned ones."""
     findings = Table(
         spark, f"{output}/findings", per_block_schema("starttime TIMESTAMP_NTZ, diff BIGINT")
     )

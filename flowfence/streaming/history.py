@@ -90,14 +90,12 @@ class FeedHistory:
             .agg(F.expr("max(is_touched) AS is_touched"), F.expr("NOT min(is_touched) AS is_known"))
         )
         in_order = Window.partitionBy("detector_id").orderBy("block")
-        any_touched = F.max("is_touched")
-        return (
-            blocks.select(
-                *BLOCK,
-                "is_known",
-                any_touched.over(in_order.rowsBetween(-self._depth, 0)).alias("is_revised"),
-                any_touched.over(in_order.rowsBetween(-self._depth, self._depth)).alias("is_needed"),
-            )
-            .where("is_needed")
-            .drop("is_needed")
+        behind = in_order.rowsBetween(-self._depth, 0)
+        around = in_order.rowsBetween(-self._depth, self._depth)
+        flagged = blocks.select(
+            *BLOCK,
+            "is_known",
+            F.max("is_touched").over(behind).alias("is_revised"),
+            F.max("is_touched").over(around).alias("is_needed"),
         )
+        return flagged.where("is_needed").drop("is_needed")

@@ -1,4 +1,4 @@
-"""A small data folder full of odd rows. All of it, the corrupted lines too, is made up for tests."""
+"""A small data folder full of odd rows. All of it, corrupted lines too, is made up for tests."""
 
 import math
 from datetime import datetime, timedelta
@@ -38,7 +38,9 @@ def readings(random: Random) -> list[tuple]:
         steps = range(0, 8700, 8 if detector == 20 else 37)
         rhythm = [(step, 12 + 9 * math.sin(step / 960 * math.tau + detector % 3)) for step in steps]
         rows += [(detector, at(step + 9000), _count(random, level)) for step, level in rhythm]
-    rows += series_rows(30, [level + random.randint(0, 2) for level in (3, 20, 9, 30) for _ in range(70)])
+    rows += series_rows(
+        30, [level + random.randint(0, 2) for level in (3, 20, 9, 30) for _ in range(70)]
+    )
     rows += series_rows(31, [0] * 400 + [None] + [0] * 20 + [4] * 19 + [5] * 20 + [None] * 25)
     rows += series_rows(32, [1] * 40 + [9] * 40 + [1] * 40)
     rows += series_rows(33, [None] * 4) + series_rows(34, [7]) + series_rows(35, [7, 9])
@@ -90,9 +92,20 @@ def _dump_lines(random: Random) -> list[tuple]:
         for row in _irregular(random, detector, 250, at(0))
     ]
     time = "2025-03-09 02:30:00"
-    odd = ["", "\t\t", "\\N\t\\N\t\\N", f"1\t{time}\t5\n", f"1\t{time}\t5\r", "\\. ", "COPY", "x" * 20000]
+    odd = [
+        "",
+        "\t\t",
+        "\\N\t\\N\t\\N",
+        f"1\t{time}\t5\n",
+        f"1\t{time}\t5\r",
+        "\\. ",
+        "COPY",
+        "x" * 20000,
+    ]
     odd += [f"{id_}\t{time}\t1" for id_ in ("007", "-1", " 1", "9" * 18, "9" * 19, "١", "\\n", "")]
-    odd += [f"1\t{time}\t{c}" for c in ("32768", "-32768", "-32769", "-0", "+1", "1.0", "000001", "1\t")]
+    odd += [
+        f"1\t{time}\t{c}" for c in ("32768", "-32768", "-32769", "-0", "+1", "1.0", "000001", "1\t")
+    ]
     days = ("2025-02-29", "2024-02-29", "2025-13-01", "2025-3-9")
     clocks = ("24:00:00", "23:59:60", "02:30", "02:30:00.", "02:30:00.1", "02:30:00.1234567")
     odd += [f"1\t{day} 00:00:00\t1" for day in days] + [f"1\t2025-03-09 {c}\t1" for c in clocks]
@@ -123,20 +136,28 @@ def _findings(random: Random) -> list[tuple]:
         flag = random.choice([None] * 20 + [True, False])
         gap = random.choice([None, -1, 0, 180_000_000, 86_399_999_999, 618_480_019_999])
         r2 = random.choice([0.0, 0.25, 3 / 28, 1e-12])
-        rows.append((detector, time, random.randint(5, 7), r2, flag, gap, at(random.choice([20, 30.001]))))
+        rows.append(
+            (detector, time, random.randint(5, 7), r2, flag, gap, at(random.choice([20, 30.001])))
+        )
     return rows + rows[:20]
 
 
 def _ledger(random: Random) -> list[tuple]:
     ids = [-101, -100, -7, 0, 1, 8, 8, 30, 100, 101, None, None]
     rows = [(id_, random.uniform(0, 9), at(random.choice([20, 21])), id_ is None) for id_ in ids]
-    return rows + rows[:3] + [(None, 1e-7, at(22), True), (5, 3e12, at(23), True), (None, 1.0, at(23), False)]
+    return rows + rows[:3] + [
+        (None, 1e-7, at(22), True), (5, 3e12, at(23), True), (None, 1.0, at(23), False)
+    ]
 
 
 def _result_lines() -> list[tuple]:
     time, gap = "2025-03-09 02:30:00.000001", "0 years 0 mons 99999 days 25 hours 61 mins 7.05 secs"
-    spoiled = ["", " ", "TRUE", "-1", "1e3", ".5", "1.", "1,5", "9" * 10, "9" * 19, '"1"', "２", "false"]
-    spoiled += ["2025-02-30 00:00:00.000000", time[:19], gap.replace("0 mons", "1 mons"), time + "\n"]
+    spoiled = [
+        "", " ", "TRUE", "-1", "1e3", ".5", "1.", "1,5", "9" * 10, "9" * 19, '"1"', "２", "false"
+    ]
+    spoiled += [
+        "2025-02-30 00:00:00.000000", time[:19], gap.replace("0 mons", "1 mons"), time + "\n"
+    ]
     files = {
         "findings_1.csv": ["8", time, "18", "0.10714286", "true", gap, time],
         "ledger_1.csv": ["8", "4.131494", time, "false"],
@@ -146,7 +167,9 @@ def _result_lines() -> list[tuple]:
     for name, fields in files.items():
         lines += [(name, ",".join(fields))] * 2 + [(name, ""), (name, "," * (len(fields) - 1))]
         for place in range(len(fields)):
-            lines += [(name, ",".join([*fields[:place], text, *fields[place + 1 :]])) for text in spoiled]
+            lines += [
+                (name, ",".join([*fields[:place], text, *fields[place + 1 :]])) for text in spoiled
+            ]
     return [(line_id, *line) for line_id, line in enumerate(lines)]
 
 
@@ -156,7 +179,13 @@ def _settings(random: Random) -> list[tuple]:
     lists = [None, [], [None], [1, 1, None, -2], list(range(-500, 0))]
     ids = [BUSY, -7, 0, 8, 9, 100, 101, 999, *range(20, 26), *range(30, 37)]
     return [
-        (id_, multipliers[n % 8], random.choice([None, -1, 0, 20]), fractions[n % 9], lists[(n + 3) % 5])
+        (
+            id_,
+            multipliers[n % 8],
+            random.choice([None, -1, 0, 20]),
+            fractions[n % 9],
+            lists[(n + 3) % 5],
+        )
         for n, id_ in enumerate(ids)
     ]
 

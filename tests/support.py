@@ -32,10 +32,14 @@ def series_rows(detector_id: int | None, counts: Iterable[int | None]) -> list[t
 
 def arrow_table(rows: Sequence[tuple], schema: T.StructType) -> pa.Table:
     """Rows as an Arrow table."""
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return pa.Table.from_pylist(
+        [dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema)
+    )
 
 
-def frame(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType | str = READINGS) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Sequence[tuple], schema: T.StructType | str = READINGS
+) -> DataFrame:
     """Rows as a DataFrame."""
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(arrow_table(rows, schema), schema)
@@ -68,7 +72,9 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
 
 def _comparable(table: pa.Table) -> pa.Table:
     columns = [
-        pa.array(map(str, column.to_pylist()), pa.string()) if pa.types.is_list(column.type) else column
+        pa.array(map(str, column.to_pylist()), pa.string())
+        if pa.types.is_list(column.type)
+        else column
         for column in table.columns
     ]
     table = pa.table(columns, names=table.column_names)

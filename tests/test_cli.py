@@ -18,7 +18,9 @@ def test_options_reach_the_job(spark, tmp_path, capsys):
 def test_column_roles_can_be_given(spark, tmp_path):
     source = write_rows(tmp_path / "traffic.parquet", series_rows(8, [4]))
     store = str(tmp_path / "store")
-    cli.main(["migrate-to-points", source, store, "--measurement", "cars", "--fields", "n=vehicle_count"])
+    cli.main(
+        ["migrate-to-points", source, store, "--measurement", "cars", "--fields", "n=vehicle_count"]
+    )
     assert bag(read_table(spark, store), "measurement", "field_set['n']") == bag([("cars", 4)])
 
 

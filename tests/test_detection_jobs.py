@@ -55,7 +55,9 @@ def test_a_stopped_batch_is_neither_lost_nor_doubled(spark, source, output):
     run_next_batch(spark, source, output, batch_size=1)
     start_next_batch(spark, source, output, batch_size=3)
     pending = reports.pending_report(spark, source, results.ledger.path, batch_size=3)
-    assert bag(pending, "detector_id", "batch_no") == bag([(1, None), (2, 1), (3, 1), (4, 1), (7, 2), (9, 2)])
+    assert bag(pending, "detector_id", "batch_no") == bag(
+        [(1, None), (2, 1), (3, 1), (4, 1), (7, 2), (9, 2)]
+    )
 
     run_next_batch(spark, source, output, batch_size=2)
     run_next_batch(spark, source, output, batch_size=None)
@@ -94,16 +96,24 @@ def test_compacting_twice_removes_nothing_more(spark, source, output):
 
 
 def test_alerts_are_worded(spark, tmp_path, output):
-    rows = [*series_rows(1, CALM), (1, at(18.01), 30), *series_rows(8, [5, 5]), *series_rows(9, [5, 5])]
+    rows = [
+        *series_rows(1, CALM), (1, at(18.01), 30), *series_rows(8, [5, 5]), *series_rows(9, [5, 5])
+    ]
     source = write_rows(tmp_path / "keyed.parquet", rows)
-    single = write_rows(tmp_path / "single.parquet", [row[1:] for row in rows[:17]], UNKEYED_READINGS)
+    single = write_rows(
+        tmp_path / "single.parquet", [row[1:] for row in rows[:17]], UNKEYED_READINGS
+    )
 
     def messages(stored):
         return sorted(row.message for row in stored.collect())
 
     spike = "at 2025-03-09 02:12:00"
-    assert messages(alerts.report_jumps(spark, single, output, unkeyed=True)) == [f"{spike}: rise of 18 to 30"]
-    assert messages(alerts.report_jumps(spark, source, output)) == [f"detector 1 {spike}: rise of 18 to 30"]
+    assert messages(alerts.report_jumps(spark, single, output, unkeyed=True)) == [
+        f"{spike}: rise of 18 to 30"
+    ]
+    assert messages(alerts.report_jumps(spark, source, output)) == [
+        f"detector 1 {spike}: rise of 18 to 30"
+    ]
     assert messages(alerts.report_outliers(spark, source, output, ids=IdRange(1, 8))) == [
         f"detector 1 {spike}: unusually large change of 18",
         "detector 8 at 2025-03-09 01:46:30: unusually small change of 0",

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from flowfence.operators import detectors, quantiles
 from flowfence.operators.frequencies import value_counts
-from flowfence.operators.history import non_negative_changes, sliced_history, with_history, with_trend
+from flowfence.operators.history import (
+    non_negative_changes,
+    sliced_history,
+    with_history,
+    with_trend,
+)
 from flowfence.series import PEAK_SERIES, Limits, Series
 from tests.support import at, bag, frame, series_rows
 
@@ -41,7 +46,8 @@ OUTLIERS = [*SPIKES, (5, at(16)), (6, at(2)), *RISES, *DROPS]
 
 def test_main_detector(readings):
     found = detectors.detect_anomalies(readings)
-    assert bag(found, "detector_id", "starttime", "abs_diff", "r2", "is_potential", "gap_micros") == bag(
+    columns = ("detector_id", "starttime", "abs_diff", "r2", "is_potential", "gap_micros")
+    assert bag(found, *columns) == bag(
         [
             (1, at(16), 18, 0.25, None, None),
             (2, at(17), 18, 0.25, True, 180_000_000),
@@ -111,8 +117,12 @@ def test_signed_outliers(readings, limit, expected):
 def test_both_kinds_of_fences(readings):
     columns = ("detector_id", "lower_fence", "upper_fence")
     absolute = detectors.change_fences(sliced_history(readings))
-    assert bag(absolute, *columns) == bag([(8, 0, 0)] + [(d, -0.5, 3.5) for d in (1, 2, 3, 4, 5, 6, 9)])
-    signed = quantiles.nearest_rank_fences(value_counts(with_history(readings), KEY, "diff"), KEY, "diff")
+    assert bag(absolute, *columns) == bag(
+        [(8, 0, 0)] + [(d, -0.5, 3.5) for d in (1, 2, 3, 4, 5, 6, 9)]
+    )
+    signed = quantiles.nearest_rank_fences(
+        value_counts(with_history(readings), KEY, "diff"), KEY, "diff"
+    )
     usual = [(d, -5.5, 6.5) for d in (1, 2, 3, 4, 9)]
     assert bag(signed, *columns) == bag([*usual, (5, -6.5, 5.5), (6, -8, 8), (8, 0, 0)])
 

@@ -22,7 +22,9 @@ HEADER = "COPY public.traffic (detector_id, starttime, count) FROM stdin;"
 
 
 def _lines(folder: str) -> list[str]:
-    return sorted(line for path in Path(folder).glob("*.csv") for line in path.read_text().splitlines())
+    return sorted(
+        line for path in Path(folder).glob("*.csv") for line in path.read_text().splitlines()
+    )
 
 
 def _dump_text(rows: list[tuple]) -> list[str]:
@@ -39,16 +41,27 @@ def small_splits(spark):
 def test_a_text_dump_is_loaded_across_splits(spark, tmp_path, small_splits):
     rows = series_rows(8, [None, *range(-5, 600)])
     # Corrupted on purpose, made up for this test.
-    bad = ["", "8\t2025-02-30 00:00:00\t1", "8\t0000-01-01 00:00:00\t1", "8\t2025-03-01 00:00:00\t32768"]
-    other_table = ["COPY public.traffic_extract (a, b, c) FROM stdin;", *_dump_text(rows[:200]), "\\."]
-    text = ["-- dump", *other_table, HEADER, *_dump_text(rows), *bad, "\\.", *_dump_text(rows[:100])]
+    bad = [
+        "",
+        "8\t2025-02-30 00:00:00\t1",
+        "8\t0000-01-01 00:00:00\t1",
+        "8\t2025-03-01 00:00:00\t32768",
+    ]
+    other_table = [
+        "COPY public.traffic_extract (a, b, c) FROM stdin;", *_dump_text(rows[:200]), "\\."
+    ]
+    text = [
+        "-- dump", *other_table, HEADER, *_dump_text(rows), *bad, "\\.", *_dump_text(rows[:100])
+    ]
     dump, target, quarantine = tmp_path / "dump.sql", str(tmp_path / "t"), str(tmp_path / "q")
     dump.write_text("\n".join(text))
     for _ in range(2):
         exchange.load_dump(spark, str(dump), target, quarantine, plain_text=True)
         assert bag(read_table(spark, target)) == bag(rows)
         set_aside = read_table(spark, quarantine)
-        assert bag(set_aside, "endswith(file_name, 'dump.sql')", "line_text") == bag((True, x) for x in bad)
+        assert bag(set_aside, "endswith(file_name, 'dump.sql')", "line_text") == bag(
+            (True, x) for x in bad
+        )
 
 
 def test_dump_to_findings_writes_every_output(spark, tmp_path):
@@ -65,7 +78,10 @@ def test_dump_to_findings_writes_every_output(spark, tmp_path):
 
 
 def test_findings_survive_export_and_import(spark, tmp_path):
-    rows = [(8, at(20), 18, 0.25, True, 618_480_500_000, at(0.001)), (9, None, 1, 1e-5, None, None, at(0))]
+    rows = [
+        (8, at(20), 18, 0.25, True, 618_480_500_000, at(0.001)),
+        (9, None, 1, 1e-5, None, None, at(0)),
+    ]
     source = write_rows(tmp_path / "findings.parquet", rows, FINDINGS)
     stale = write_rows(tmp_path / "stale.parquet", rows * 2, FINDINGS)
     exchange.export_findings(spark, stale, str(tmp_path / "export"))
@@ -76,7 +92,9 @@ def test_findings_survive_export_and_import(spark, tmp_path):
         "0 years 0 mons 7 days 3 hours 48 mins 0.50 secs,2025-03-09 01:45:00.090000",
         "9,,1,0.00001,,,2025-03-09 01:45:00.000000",
     ]
-    exchange.import_findings(spark, folder, str(tmp_path / "t"), str(tmp_path / "q"), True, prefix="")
+    exchange.import_findings(
+        spark, folder, str(tmp_path / "t"), str(tmp_path / "q"), True, prefix=""
+    )
     assert bag(read_table(spark, str(tmp_path / "t"))) == bag(read_table(spark, source))
 
 
@@ -91,8 +109,14 @@ def test_the_ledger_survives_export_and_import(spark, tmp_path):
 
 @pytest.mark.parametrize("kind", ["FLOAT", "DOUBLE"])
 def test_decimals_have_no_exponent_and_read_back(spark, kind):
-    numbers = [digits * 10.0**power for digits in (0, 1, -1.5, 3.14159265358979) for power in range(-44, 38)]
-    texts = frame(spark, [(n,) for n in numbers], f"x {kind}").selectExpr("x", f"{decimal_text_sql('x')} AS text")
+    numbers = [
+        digits * 10.0**power
+        for digits in (0, 1, -1.5, 3.14159265358979)
+        for power in range(-44, 38)
+    ]
+    texts = frame(spark, [(n,) for n in numbers], f"x {kind}").selectExpr(
+        "x", f"{decimal_text_sql('x')} AS text"
+    )
     for number, text, read_back in texts.selectExpr("*", f"CAST(text AS {kind})").collect():
         assert re.fullmatch(r"-?[0-9]+\.[0-9]+", text)
         assert read_back == number
@@ -107,7 +131,9 @@ def test_replay_files_hold_the_rows_in_name_order(spark, awkward_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("first", "last", "parts"), [(at(0), at(8), 8), (at(3), at(3), 4), (at(0), at(8), 1), (None, None, 4)]
+    ("first", "last", "parts"), [
+        (at(0), at(8), 8), (at(3), at(3), 4), (at(0), at(8), 1), (None, None, 4)
+    ]
 )
 def test_every_row_belongs_to_exactly_one_database_read(first, last, parts):
     times = [None, datetime.min, datetime.max, *(at(half / 2) for half in range(-2, 20))]

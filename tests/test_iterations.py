@@ -26,7 +26,11 @@ def _segments(values: list[int], depth: int, shortest: int) -> list[list[int]]:
     if depth and cuts:
         cost, cut = min((_cost(values[:cut]) + _cost(values[cut:]), cut) for cut in cuts)
         if cost < _cost(values) * Fraction(9, 10):
-            return [s for half in (values[:cut], values[cut:]) for s in _segments(half, depth - 1, shortest)]
+            return [
+                s
+                for half in (values[:cut], values[cut:])
+                for s in _segments(half, depth - 1, shortest)
+            ]
     return [values]
 
 
@@ -34,7 +38,9 @@ def test_level_shifts(spark):
     random = Random(5)
     series = [[5] * 30, [1] * 4 + [9] * 4 + [1] * 4, [0] * 3 + [254] * 4]
     for longest in [6] * 60 + [90] * 3:
-        levels = [(random.randint(0, 5), random.randint(1, longest)) for _ in range(random.randint(1, 20))]
+        levels = [
+            (random.randint(0, 5), random.randint(1, longest)) for _ in range(random.randint(1, 20))
+        ]
         series.append([level + random.randint(0, 1) for level, size in levels for _ in range(size)])
     rows = [row for key, values in enumerate(series) for row in series_rows(key, values)]
     rows += [(0, at(2), 255), (0, at(3), -1), (0, at(4), None), (0, None, 9), (None, at(0), 9)]
@@ -50,7 +56,9 @@ def test_level_shifts(spark):
 
 def test_trimmed_fences(spark):
     random = Random(6)
-    series = [[int(random.paretovariate(0.6)) % 30000 for _ in range(size)] for size in range(1, 120)]
+    series = [
+        [int(random.paretovariate(0.6)) % 30000 for _ in range(size)] for size in range(1, 120)
+    ]
     rows = [row for key, values in enumerate(series) for row in series_rows(key, values)]
 
     expected = []
@@ -66,7 +74,9 @@ def test_trimmed_fences(spark):
     assert max(row[1] for row in expected) > 4
 
     keys = ["detector_id"]
-    fences = rounded_fences(value_counts(frame(spark, rows), keys, "vehicle_count"), keys, "vehicle_count")
+    fences = rounded_fences(
+        value_counts(frame(spark, rows), keys, "vehicle_count"), keys, "vehicle_count"
+    )
     assert bag(trim_fences(fences, keys)) == bag(expected)
 
 
@@ -81,7 +91,8 @@ def test_components_of_a_long_chain(spark):
 def test_linked_groups(spark, detectors, instants):
     random = Random(detectors)
     rows = [(random.randrange(detectors), at(random.randrange(instants)), None) for _ in range(300)]
-    rows += rows[:50] + [(d, t, True) for d in (1, 2) for t in (at(-1), at(-2))] + [(999, None, None)]
+    potential = [(detector, at(step), True) for detector in (1, 2) for step in (-1, -2)]
+    rows += [*rows[:50], *potential, (999, None, None)]
 
     seen = {d: {t for other, t, flag in rows if other == d and t and not flag} for d, _, _ in rows}
     groups = {detector: {detector} for detector in seen}

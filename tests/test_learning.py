@@ -44,9 +44,15 @@ def _area_under_curve(scored: pd.DataFrame) -> float:
 def _shapes(data_dir) -> dict[int, np.ndarray]:
     sql = f"""
     WITH {PLAUSIBLE} SELECT detector_id, list(mean ORDER BY hour)
-    FROM (SELECT detector_id, hour(starttime) AS hour, avg(vehicle_count) AS mean FROM plausible GROUP BY ALL)
+    FROM (
+        SELECT detector_id, hour(starttime) AS hour, avg(vehicle_count) AS mean
+        FROM plausible GROUP BY ALL
+    )
     GROUP BY detector_id HAVING count(*) = 24 AND sum(mean) > 0"""
-    return {key: np.divide(means, sum(means)) for key, means in zip(*run_sql(data_dir, sql).to_pydict().values())}
+    return {
+        key: np.divide(means, sum(means))
+        for key, means in zip(*run_sql(data_dir, sql).to_pydict().values())
+    }
 
 
 def test_incident_scores_separate_later_labels(spark, medium_dir):
@@ -66,7 +72,9 @@ def test_later_labels_do_not_reach_the_incident_model(spark, awkward_dir, tmp_pa
         for id_, detector, time, verdict in load(spark, awkward_dir, "reading_reviews").collect()
     ]
     verdicts = write_rows(tmp_path / "flipped.parquet", flipped, VERDICTS)
-    again = learn_incident_scores(spark, path_of(awkward_dir, "traffic"), verdicts, str(tmp_path / "model"))
+    again = learn_incident_scores(
+        spark, path_of(awkward_dir, "traffic"), verdicts, str(tmp_path / "model")
+    )
     assert_same_rows(again.drop("is_incident").toArrow(), scored.drop_columns("is_incident"))
 
 
@@ -79,8 +87,10 @@ def test_surprise_finds_incidents_without_labels(spark, medium_dir):
 
 def test_every_change_gets_a_finite_surprise(spark, awkward_dir):
     scores = learned.learn_unlabelled_scores(spark, awkward_dir).toArrow()
-    changes = "SELECT detector_id, starttime, vehicle_count, diff FROM history WHERE diff IS NOT NULL"
-    assert_same_rows(scores.drop_columns("score"), run_sql(awkward_dir, f"WITH {HISTORY} {changes}"))
+    changes = "SELECT detector_id, starttime, vehicle_count, diff FROM history WHERE diff NOT NULL"
+    assert_same_rows(
+        scores.drop_columns("score"), run_sql(awkward_dir, f"WITH {HISTORY} {changes}")
+    )
     assert all(0 <= score < 10 for score in scores["score"].to_pylist())
 
 
@@ -98,7 +108,8 @@ def test_next_count_reaches_the_least_squares_error(spark, tmp_path):
     rows += [row for key, counts in patterns.items() for row in series_rows(key, counts)]
     write_rows(tmp_path / "traffic.parquet", rows)
     plausible = " AND ".join(f"{c} BETWEEN 0 AND 254" for c in ("vehicle_count", "p1", "p2", "p3"))
-    sql = f"WITH {HISTORY} SELECT detector_id, 1, p1, p2, p3, vehicle_count FROM history WHERE {plausible}"
+    columns = "detector_id, 1, p1, p2, p3, vehicle_count"
+    sql = f"WITH {HISTORY} SELECT {columns} FROM history WHERE {plausible}"
     groups = run_sql(tmp_path, sql).to_pandas().groupby("detector_id")
     examples = {key: group.to_numpy(float)[:, 1:] for key, group in groups if len(group) >= 100}
 
@@ -119,10 +130,20 @@ def test_forecast_keeps_up_with_the_hourly_mean(spark, request, folder):
         data_dir,
         f"""
         WITH {PLAUSIBLE},
-        split AS (SELECT *, hour(starttime) AS h, starttime::DATE = max(starttime::DATE) OVER () AS tested FROM plausible),
-        overall AS (SELECT detector_id, avg(vehicle_count) AS mean FROM split WHERE NOT tested GROUP BY 1 HAVING count(*) >= 960),
-        hourly AS (SELECT detector_id, h, avg(vehicle_count) AS mean FROM split WHERE NOT tested GROUP BY ALL)
-        SELECT detector_id, date_trunc('hour', starttime) AS hour_start, avg(vehicle_count) AS actual,
+        split AS (
+            SELECT *, hour(starttime) AS h, starttime::DATE = max(starttime::DATE) OVER () AS tested
+            FROM plausible
+        ),
+        overall AS (
+            SELECT detector_id, avg(vehicle_count) AS mean
+            FROM split WHERE NOT tested GROUP BY ALL HAVING count(*) >= 960
+        ),
+        hourly AS (
+            SELECT detector_id, h, avg(vehicle_count) AS mean
+            FROM split WHERE NOT tested GROUP BY ALL
+        )
+        SELECT detector_id, date_trunc('hour', starttime) AS hour_start,
+            avg(vehicle_count) AS actual,
             coalesce(hourly.mean, overall.mean) AS forecast
         FROM split JOIN overall USING (detector_id) LEFT JOIN hourly USING (detector_id, h)
         WHERE tested GROUP BY ALL
@@ -150,16 +171,26 @@ def test_the_test_day_does_not_reach_the_forecast(spark):
 
 def test_clusters_are_near_the_best_possible(spark, tmp_path):
     random = Random(9)
-    hourly = [[random.randint(0, 9) + 40 * (hour == key % 5) for hour in range(24)] for key in range(7)]
+    hourly = [
+        [random.randint(0, 9) + 40 * (hour == key % 5) for hour in range(24)] for key in range(7)
+    ]
     hourly += [hourly[0], [0] * 24, [1] * 23]
-    rows = [(key, at(40 * hour), n) for key, counts in enumerate(hourly) for hour, n in enumerate(counts)]
+    rows = [
+        (key, at(40 * hour), n)
+        for key, counts in enumerate(hourly)
+        for hour, n in enumerate(counts)
+    ]
     source = write_rows(tmp_path / "traffic.parquet", [*rows, (0, at(0), 255), (None, at(0), 1)])
     shapes = _shapes(tmp_path)
-    members = learn_daily_shapes(spark, source, str(tmp_path / "means")).orderBy("detector_id").toPandas()
+    clustered = learn_daily_shapes(spark, source, str(tmp_path / "means"))
+    members = clustered.orderBy("detector_id").toPandas()
     assert list(members["detector_id"]) == sorted(shapes) == list(range(8))
     assert members["cluster_id"][7] == members["cluster_id"][0]
 
-    means = {row.cluster_id: row.mean_shape for row in read_table(spark, str(tmp_path / "means")).collect()}
+    means = {
+        row.cluster_id: row.mean_shape
+        for row in read_table(spark, str(tmp_path / "means")).collect()
+    }
     points = np.array([shapes[key] for key in range(8)])
     assert len(means) <= 4
     for cluster_id, cluster in members.groupby("cluster_id"):
@@ -169,7 +200,10 @@ def test_clusters_are_near_the_best_possible(spark, tmp_path):
         np.testing.assert_allclose(cluster["distance"], distances, atol=1e-12)
 
     def cost(assignment):
-        return sum(points[assignment == c].var(axis=0).sum() * (assignment == c).sum() for c in set(assignment))
+        return sum(
+            points[assignment == c].var(axis=0).sum() * (assignment == c).sum()
+            for c in set(assignment)
+        )
 
     best = min(cost(np.array([0, *rest, 0])) for rest in product(range(4), repeat=6))
     assert (members["distance"] ** 2).sum() <= best + cost(np.zeros(8)) / 10
@@ -199,15 +233,21 @@ def test_peers_of_stored_detectors(spark, request, folder):
 
 
 @pytest.mark.parametrize(("options", "share"), [({}, 0.95), ({"reach": 1.0}, 1.0)])
-def test_peers_across_many_cells(spark, options, share):
+def test_peers_across_many_cells_and_tiles(spark, monkeypatch, options, share):
+    monkeypatch.setattr("flowfence.learning.peers.TILE_SIDE", 100)
     random = np.random.default_rng(10)
-    points = random.random((4, 24))[random.integers(4, size=2400)] + random.normal(0, 0.05, (2400, 24))
+    patterns = random.random((4, 24))[random.integers(4, size=2400)]
+    points = patterns + random.normal(0, 0.05, patterns.shape)
     points[::3] = points[0]
     shapes = dict(enumerate(points))
-    rows = frame(spark, [(k, list(s)) for k, s in shapes.items()], "detector_id BIGINT, shape ARRAY<DOUBLE>")
-    assert _share_of_true_peers(nearest_peers(rows, cell_size=40, **options).toPandas(), shapes) >= share
+    rows = frame(
+        spark, [(k, list(s)) for k, s in shapes.items()], "detector_id BIGINT, shape ARRAY<DOUBLE>"
+    )
+    assert _share_of_true_peers(nearest_peers(rows, **options).toPandas(), shapes) >= share
 
 
 def test_two_detectors_have_one_peer_each(spark):
-    rows = frame(spark, [(1, [0.0, 1.0]), (2, [0.0, 0.5])], "detector_id BIGINT, shape ARRAY<DOUBLE>")
+    rows = frame(
+        spark, [(1, [0.0, 1.0]), (2, [0.0, 0.5])], "detector_id BIGINT, shape ARRAY<DOUBLE>"
+    )
     assert bag(nearest_peers(rows)) == bag([(1, 1, 2, 0.5), (2, 1, 1, 0.5)])

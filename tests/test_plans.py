@@ -35,7 +35,9 @@ def test_main_detector_scans_and_shuffles_the_readings_once(readings):
 
 
 def test_every_window_over_readings_is_split_by_slice(readings):
-    windows = re.findall(r"windowspecdefinition\(detector_id#\w+, (\w+)#", _final_plan(detect_anomalies(readings)))
+    windows = re.findall(
+        r"windowspecdefinition\(detector_id#\w+, (\w+)#", _final_plan(detect_anomalies(readings))
+    )
     assert set(windows) == {"_slice"}
 
 

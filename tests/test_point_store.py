@@ -27,8 +27,15 @@ def store(spark, tmp_path):
 
 
 def test_migration_follows_the_roles_and_replaces_the_store(spark, store, tmp_path):
-    layout = T.StructType.fromDDL("detector_id INT, lane STRING, seen TIMESTAMP_NTZ, cars INT, note STRING")
-    rows = [(1, "left", at(0), 4, "x"), (1, "left", at(0), 6, "y"), (1, None, at(0), 9, ""), (2, "left", at(0), 9, "")]
+    layout = T.StructType.fromDDL(
+        "detector_id INT, lane STRING, seen TIMESTAMP_NTZ, cars INT, note STRING"
+    )
+    rows = [
+        (1, "left", at(0), 4, "x"),
+        (1, "left", at(0), 6, "y"),
+        (1, None, at(0), 9, ""),
+        (2, "left", at(0), 9, ""),
+    ]
     source = write_rows(tmp_path / "lanes.parquet", rows, layout)
     roles = Roles("lanes", "seen", ("detector_id", "lane"), (("n", "cars"),))
     jobs.migrate_to_points(spark, source, store.path, roles, IdRange(last_id=1))
@@ -48,10 +55,12 @@ def test_upserting_twice_stores_the_same_values(spark, store, tmp_path):
     messages = [(1, 7, at(0), 20, at(30)), (2, 7, at(0), None, at(31)), (3, 8, at(0), 5, at(30))]
     delivery = write_rows(tmp_path / "delivery.parquet", messages, MESSAGES)
     first = jobs.upsert_points(spark, delivery, store.path)
-    assert bag(first.where(f"point_time = '{at(0)}'"), "detector_id", "vehicle_count", "action") == bag(
+    earliest = first.where(f"point_time = TIMESTAMP_NTZ '{at(0)}'")
+    assert bag(earliest, "detector_id", "vehicle_count", "action") == bag(
         [("7", 20, "updated"), ("07", 1, "kept"), ("8", 5, "inserted")]
     )
-    assert bag(jobs.upsert_points(spark, delivery, store.path).drop("action")) == bag(first.drop("action"))
+    second = jobs.upsert_points(spark, delivery, store.path)
+    assert bag(second.drop("action")) == bag(first.drop("action"))
     others = store.read().where("measurement <> 'traffic'")
     assert bag(others, "write_seq") == bag([(51,), (52,), (53,)])
 

@@ -43,7 +43,9 @@ def _assert_common(estimates, truth: Counter) -> None:
 
 
 def test_quartiles_of_changes(spark, data_dir):
-    sql = f"WITH {HISTORY} SELECT detector_id, list(abs_diff) FROM history WHERE abs_diff >= 0 GROUP BY 1"
+    sql = f"""
+    WITH {HISTORY}
+    SELECT detector_id, list(abs_diff) FROM history WHERE abs_diff IS NOT NULL GROUP BY ALL"""
     series = dict(zip(*run_sql(data_dir, sql).to_pydict().values()))
     _assert_quartiles(statistics.approx_diff_fences(spark, data_dir), series)
 
@@ -83,7 +85,8 @@ def test_coverage(spark, data_dir):
 
 def test_coverage_of_a_crowded_hour(spark):
     readings = spark.range(600_000).selectExpr(
-        "id % 100000 AS detector_id", "TIMESTAMP_NTZ '2025-03-09' + id % 3 * INTERVAL 1 SECOND AS starttime"
+        "id % 100000 AS detector_id",
+        "TIMESTAMP_NTZ '2025-03-09' + id % 3 * INTERVAL 1 SECOND AS starttime",
     )
     for row in approx_coverage(readings).collect():
         assert (row.detectors, row.readings) == pytest.approx((100_000, 300_000), rel=0.05)

@@ -95,7 +95,9 @@ def test_running_totals_carry_across_slices(spark):
     assert sliced.cuts.most_marks > 10
 
     def running(combine):
-        return accumulate(amounts, lambda a, b: b if a is None else a if b is None else combine((a, b)))
+        return accumulate(
+            amounts, lambda a, b: b if a is None else a if b is None else combine((a, b))
+        )
 
     totals = sliced.running_sums(total=F.col("amount")).running_maxima(peak=F.col("amount"))
     expected = zip(range(len(amounts)), running(sum), running(max))

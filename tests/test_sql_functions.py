@@ -3,7 +3,11 @@
 import pytest
 
 from flowfence.operators import detectors
-from flowfence.sql import publish_previous_values, register_scalar_functions, register_table_functions
+from flowfence.sql import (
+    publish_previous_values,
+    register_scalar_functions,
+    register_table_functions,
+)
 from tests.support import at, bag, frame, series_rows
 
 CALM = [10, 11, 10, 12] * 4
@@ -11,7 +15,9 @@ CALM = [10, 11, 10, 12] * 4
 
 @pytest.fixture(scope="module")
 def readings(spark):
-    rows = frame(spark, [*series_rows(1, [*CALM, 30, *CALM]), (1, at(40), 2), *series_rows(2, [None])])
+    rows = frame(
+        spark, [*series_rows(1, [*CALM, 30, *CALM]), (1, at(40), 2), *series_rows(2, [None])]
+    )
     register_scalar_functions(rows)
     register_table_functions(rows)
     return rows
@@ -43,7 +49,8 @@ def test_table_functions_default_to_the_operators_results(spark, readings, name)
 def test_the_trend_fit_applies_to_the_feature_table(spark, readings):
     fits = spark.sql(
         """
-        SELECT fit.* FROM analytic_window(1) w, LATERAL trend_fit(previous_1, previous_2, previous_3) fit
+        SELECT fit.*
+        FROM analytic_window(1) w, LATERAL trend_fit(previous_1, previous_2, previous_3) fit
         WHERE w.vehicle_count = 30
         """
     )
@@ -53,4 +60,5 @@ def test_the_trend_fit_applies_to_the_feature_table(spark, readings):
 def test_a_view_can_be_redefined(spark):
     for counts in ([1, 2], [7, 8]):
         publish_previous_values(frame(spark, series_rows(1, counts)), "lagged")
-        assert spark.sql("SELECT previous_count FROM lagged WHERE row_no = 2").first()[0] == counts[0]
+        second = spark.sql("SELECT previous_count FROM lagged WHERE row_no = 2").first()
+        assert second.previous_count == counts[0]

@@ -1,4 +1,4 @@
-"""Streams give the batch result after every delivery, in any order of arrival and across crashes."""
+"""Streams give the batch result after each delivery, in any order of arrival and after crashes."""
 
 from datetime import timedelta
 from random import Random
@@ -48,14 +48,18 @@ def _score(spark, folder):
 
 def _windows(spark, folder, **options):
     source = f"{folder}/traffic.parquet"
-    return aggregates.track_window_volumes(spark, source, f"{folder}/output", pace=ONE_FILE, **options)
+    return aggregates.track_window_volumes(
+        spark, source, f"{folder}/output", pace=ONE_FILE, **options
+    )
 
 
 def _ingest(spark, folder):
     source, store = f"{folder}/traffic.parquet", f"{folder}/points"
     writes = landing.ingest_readings(spark, source, store, f"{folder}/checkpoint", ONE_FILE)
     points = resolve_overwrites(from_points(writes), POINT_SERIES)
-    return points.selectExpr("'traffic' AS measurement", "detector_id", "point_time", "vehicle_count")
+    return points.selectExpr(
+        "'traffic' AS measurement", "detector_id", "point_time", "vehicle_count"
+    )
 
 
 def _crash_after_writing(monkeypatch, table_name: str) -> None:
@@ -76,8 +80,12 @@ CASES = {
     "jumps/findings": (_deliver, _on_feed(detection.track_jumps), streams.STREAM_JUMPS_SQL),
     "scores/findings": (_deliver, _score, streams.STREAM_SCORE_FEED_SQL),
     "fences": (_deliver, _on_feed(detection.track_fences), streams.STREAM_FENCES_SQL),
-    "sessions": (_deliver, _on_feed(detection.track_sessions), streams.STREAM_REPORTING_SESSIONS_SQL),
-    "status": (_deliver, _on_feed(aggregates.track_latest_readings), streams.STREAM_LATEST_READING_SQL),
+    "sessions": (
+        _deliver, _on_feed(detection.track_sessions), streams.STREAM_REPORTING_SESSIONS_SQL
+    ),
+    "status": (
+        _deliver, _on_feed(aggregates.track_latest_readings), streams.STREAM_LATEST_READING_SQL
+    ),
     "windows": (_deliver_readings, _windows, streams.STREAM_WINDOW_VOLUME_SQL),
     "points": (_deliver_readings, _ingest, MIGRATE_TO_POINTS_SQL),
 }
@@ -130,7 +138,9 @@ def test_a_late_reading_unites_two_sessions(spark, tmp_path):
 
 def test_a_batch_revises_only_the_blocks_around_it(spark, tmp_path):
     history = FeedHistory(spark, str(tmp_path), depth=1)
-    hourly = [(100 * d + hour, d, at(10 + 40 * hour), 1, at(0)) for d in (1, 2) for hour in range(100)]
+    hourly = [
+        (100 * d + hour, d, at(10 + 40 * hour), 1, at(0)) for d in (1, 2) for hour in range(100)
+    ]
     with history.absorb(frame(spark, hourly, MESSAGES), "first"):
         pass
     with history.absorb(frame(spark, [(1, 1, at(2011), 1, at(1))], MESSAGES), "late") as revision:

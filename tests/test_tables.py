@@ -71,7 +71,9 @@ def test_a_table_remembers_how_it_is_partitioned(spark, table):
     assert bag(table.read()) == bag(FIRST + SECOND)
 
 
-@pytest.mark.parametrize("write", [Table.append, Table.replace, lambda t, rows: t.upsert(rows, KEY)])
+@pytest.mark.parametrize(
+    "write", [Table.append, Table.replace, lambda t, rows: t.upsert(rows, KEY)]
+)
 def test_a_failed_write_leaves_the_earlier_table(spark, table, write):
     table.append(frame(spark, FIRST))
     failing = spark.range(0, 100, 1, 4).selectExpr(
