@@ -48,6 +48,7 @@ JOBS = (
     published_folder,
     superseded_folders,
     landing.land_feed,
+    landing.split_into_files,
     landing.ingest_readings,
     live.track_jumps,
     live.freeze_profiles,

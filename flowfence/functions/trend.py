@@ -19,11 +19,7 @@ LINE_FIT_SQL = {
 
 
 def history_sums_sql(history: Sequence[str]) -> str:
-    """The struct of sums that a fit needs, from columns given newest first; nulls are left out.
-
-    It comes out of a one-row generator. Spark cannot push a filter on the fit through that, so the
-    sums are computed once, and only for rows that have passed the cheaper tests before it.
-    """
+    """The struct of sums that a fit needs, from columns given newest first; nulls are left out."""
     terms = {
         "n": "nvl2({x}, 1D, 0D)",
         "y": "nvl2({x}, {y}D, 0D)",
@@ -36,4 +32,4 @@ def history_sums_sql(history: Sequence[str]) -> str:
         " + ".join(term.format(x=x, y=y) for y, x in enumerate(history, start=1)) + f" AS {name}"
         for name, term in terms.items()
     ]
-    return f"explode(array(struct({', '.join(sums)})))"
+    return f"struct({', '.join(sums)})"

@@ -83,7 +83,10 @@ def with_elapsed(history: DataFrame, series: Series = READING_SERIES) -> DataFra
 
 def with_trend(history: DataFrame, depth: int = 3) -> DataFrame:
     """Add ``slope``, ``intercept`` and ``r2`` of the earlier values; the row's own is not used."""
-    summed = history.withColumn("sums", F.expr(history_sums_sql(history_columns(depth))))
+    # Spark cannot push a filter on the fit through this one-row generator. So the sums are computed
+    # once, and only for the rows that have passed the cheaper tests before it.
+    sums = f"explode(array({history_sums_sql(history_columns(depth))}))"
+    summed = history.withColumn("sums", F.expr(sums))
     fit = {name: F.expr(formula) for name, formula in LINE_FIT_SQL.items()}
     return summed.withColumns(fit).drop("sums")
 

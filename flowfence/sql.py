@@ -75,8 +75,10 @@ def register_scalar_functions(readings: DataFrame) -> None:
     for subject, profile in profiles.items():
         view = f"flowfence_{subject}_profiles"
         materialize(profile).createOrReplaceTempView(view)
-        # Only the id takes part in the lookup, which keeps it an equi-join.
-        lookup = f"(SELECT struct(total, histogram, q1, q3) FROM {view} WHERE detector_id = id)"
+        # An aggregate that depends on the id alone is planned as an ordinary outer join.
+        lookup = f"""(
+            SELECT any_value(struct(total, histogram, q1, q3)) FROM {view} WHERE detector_id = id
+        )"""
         _define(
             spark,
             f"{subject}_percentile(id BIGINT, fraction DOUBLE)",
@@ -106,41 +108,31 @@ def register_table_functions(readings: DataFrame, limits: Limits = Limits()) ->
     gap = micros_between_sql("previous_time", "starttime")
     materialize(features).selectExpr("*", f"{gap} AS gap_micros").createOrReplaceTempView(view)
 
-    def define_rows(signature: str, columns: str, condition: str = "true") -> None:
-        rows = f"SELECT starttime, vehicle_count, {columns} FROM {view}"
-        _define(spark, signature, "TABLE", f"{rows} WHERE detector_id = id AND {condition}")
-
     upper, lower = upper_fence_sql(_MULTIPLIER), lower_fence_sql(_MULTIPLIER)
-    label = outlier_label_sql("abs_diff", lower, upper)
-    define_rows("analytic_window(id BIGINT)", f"{', '.join(history)}, diff, abs_diff, gap_micros")
-    define_rows(
-        f"detect_jumps(id BIGINT, threshold INT DEFAULT {JUMP_THRESHOLD})",
-        "diff",
-        f"diff > coalesce(threshold, {JUMP_THRESHOLD})",
-    )
-    define_rows(
-        f"detect_outliers(id BIGINT, {_MULTIPLIER_ARGUMENT})",
-        f"abs_diff, {label} AS label",
-        f"{label} IS NOT NULL",
-    )
     after_hole = f"gap_micros >= {to_micros(limits.gap_limit)}"
-    _define(
-        spark,
-        f"detect_anomalies(id BIGINT, {_MULTIPLIER_ARGUMENT})",
-        "TABLE",
-        f"""SELECT starttime, vehicle_count, abs_diff, {LINE_FIT_SQL["r2"]} AS r2,
-            IF({after_hole}, true, NULL) AS is_potential,
-            IF({after_hole}, gap_micros, NULL) AS gap_micros
-        FROM (
-            SELECT *, {history_sums_sql(history)} AS sums FROM {view}
+    # Arguments stand only in WHERE clauses. One in a select list would make Spark pair every
+    # reading with every distinct argument before the join.
+    bodies = {
+        "analytic_window(id BIGINT)": f"""
+            SELECT starttime, vehicle_count, {", ".join(history)}, diff, abs_diff, gap_micros
+            FROM {view} WHERE detector_id = id""",
+        f"detect_jumps(id BIGINT, threshold INT DEFAULT {JUMP_THRESHOLD})": f"""
+            SELECT starttime, vehicle_count, diff FROM {view}
+            WHERE detector_id = id AND diff > coalesce(threshold, {JUMP_THRESHOLD})""",
+        f"detect_outliers(id BIGINT, {_MULTIPLIER_ARGUMENT})": f"""
+            SELECT starttime, vehicle_count, abs_diff, label
+            FROM (SELECT *, explode(array('POSITIVE', 'NEGATIVE')) AS label FROM {view})
+            WHERE detector_id = id AND label = {outlier_label_sql("abs_diff", lower, upper)}""",
+        f"detect_anomalies(id BIGINT, {_MULTIPLIER_ARGUMENT})": f"""
+            SELECT starttime, vehicle_count, abs_diff, {LINE_FIT_SQL["r2"]} AS r2,
+                IF({after_hole}, true, NULL) AS is_potential,
+                IF({after_hole}, gap_micros, NULL) AS gap_micros
+            FROM (SELECT *, explode(array({history_sums_sql(history)})) AS sums FROM {view})
             WHERE detector_id = id AND abs_diff > {upper} AND occurrences < {limits.frequency_limit}
-        )
-        WHERE {LINE_FIT_SQL["r2"]} < {float(limits.r2_limit)}D""",
-    )
-    _define(
-        spark,
-        "trend_fit(newest BIGINT, middle BIGINT, oldest BIGINT)",
-        "TABLE",
-        f"""SELECT {", ".join(f"{fit} AS {name}" for name, fit in LINE_FIT_SQL.items())}
-        FROM (SELECT {history_sums_sql(["newest", "middle", "oldest"])} AS sums)""",
-    )
+                AND {LINE_FIT_SQL["r2"]} < {float(limits.r2_limit)}D""",
+        "trend_fit(newest BIGINT, middle BIGINT, oldest BIGINT)": f"""
+            SELECT {", ".join(f"{fit} AS {name}" for name, fit in LINE_FIT_SQL.items())}
+            FROM (SELECT {history_sums_sql(["newest", "middle", "oldest"])} AS sums)""",
+    }
+    for signature, body in bodies.items():
+        _define(spark, signature, "TABLE", body)

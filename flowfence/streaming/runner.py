@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from flowfence.functions.times import duration
 from flowfence.sources import files
+from flowfence.sources.commits import CommitLog
 from flowfence.sources.tables import Table
 
 # So many batches' writes to a table are merged into one, and so many of those again.
@@ -35,6 +36,8 @@ class Pace:
 
 def read_stream(spark: SparkSession, source: str, schema: T.StructType, pace: Pace) -> DataFrame:
     """Stream the Parquet files of a folder, oldest first, or a single file."""
+    if CommitLog(spark, source).latest().number:
+        raise ValueError(f"{source} also holds replaced files; use split_into_files first")
     if files.is_file(spark, source):
         # The file source wants a folder or a pattern.
         folder, name = files.qualified(spark, source).rsplit("/", 1)

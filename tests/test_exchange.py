@@ -16,7 +16,7 @@ from flowfence.schemas import FINDINGS, LEDGER
 from flowfence.sources.commits import published_folder
 from flowfence.sources.database import time_predicates
 from flowfence.sources.tables import read_table
-from tests.support import at, bag, frame, series_rows, write_rows
+from tests.support import at, bag, configured, frame, series_rows, write_rows
 
 HEADER = "COPY public.traffic (detector_id, starttime, count) FROM stdin;"
 
@@ -33,9 +33,8 @@ def _dump_text(rows: list[tuple]) -> list[str]:
 
 @pytest.fixture
 def small_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with configured(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        yield
 
 
 def test_a_text_dump_is_loaded_across_splits(spark, tmp_path, small_splits):

@@ -8,7 +8,7 @@ from flowfence.sql import (
     register_scalar_functions,
     register_table_functions,
 )
-from tests.support import at, bag, frame, series_rows
+from tests.support import at, bag, configured, frame, series_rows
 
 CALM = [10, 11, 10, 12] * 4
 
@@ -57,6 +57,23 @@ def test_the_trend_fit_applies_to_the_feature_table(spark, readings):
     assert bag(fits) == bag([(-0.5, 7.5, 0.25)])
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        "SELECT count_percentile(id, id / 9), diff_fences(id, id / 9) FROM range(9)",
+        "SELECT * FROM range(9) r, LATERAL detect_jumps(r.id, int(r.id))",
+        "SELECT * FROM range(9) r, LATERAL detect_outliers(r.id, r.id / 9)",
+        "SELECT * FROM range(9) r, LATERAL detect_anomalies(r.id, r.id / 9)",
+        "SELECT * FROM range(9) r, LATERAL trend_fit(r.id, 2, 7)",
+    ],
+)
+def test_calls_per_row_never_pair_all_rows(spark, readings, query):
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = spark.sql(f"EXPLAIN {query}").first().plan
+    assert "Physical Plan" in plan
+    assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
 def test_a_view_can_be_redefined(spark):
     for counts in ([1, 2], [7, 8]):
         publish_previous_values(frame(spark, series_rows(1, counts)), "lagged")
