@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowfence.plans.slices import Sliced
@@ -67,10 +67,15 @@ def keep_rare(
 
     Rarity tells nothing in a series where no value is rare, so such a series keeps all its rows.
     """
-    rarest = F.min("occurrences").over(Window.partitionBy(*changes.keys))
     common = (
         counts.where("occurrences > 0")
-        .withColumn("rarest", rarest)
-        .where(f"occurrences > {limit} AND rarest <= {limit}")
+        .groupBy(*changes.keys)
+        .agg(
+            F.expr(f"collect_list({column}) FILTER (WHERE occurrences > {limit}) AS common"),
+            F.expr("min(occurrences) AS rarest"),
+        )
+        .where(f"size(common) > 0 AND rarest <= {limit}")
+        .drop("rarest")
     )
-    return changes.attach(common.select(*changes.keys, column), on=[column], how="left_anti")
+    is_rare = f"common IS NULL OR NOT array_contains(common, {column})"
+    return changes.attach(common, how="left").where(is_rare).drop("common")

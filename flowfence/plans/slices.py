@@ -73,18 +73,18 @@ class Sliced:
         """Add the maximum of each amount from the start of the whole series up to each row."""
         return self._running(F.max, "greatest({0}, {1})", amounts)
 
-    def attach(self, per_series: DataFrame, on: Sequence[str] = (), how: str = "inner") -> "Sliced":
-        """Join a table that describes whole series, on the keys and the columns ``on``.
+    def attach(self, per_series: DataFrame, how: str = "inner") -> "Sliced":
+        """Join a table that has one row per series.
 
-        Its rows are repeated for each slice of their series. Nothing that grows with the number
-        of series is broadcast, a long series stays spread out, and without ``on`` the rows are
-        neither shuffled nor sorted again.
+        Its rows are repeated for each slice of their series and merged with the sliced rows, which
+        are neither shuffled nor sorted again. So a long series stays spread out, and nothing that
+        grows with the number of series is broadcast.
         """
         slices = f"sequence({_slice_at(PASSED)}, {_slice_at(END)})"
         per_slice = self.cuts.with_span(per_series).selectExpr(
             *per_series.columns, f"explode({slices}) AS {SLICE}"
         )
-        joined = self.rows.join(per_slice.hint("merge"), [*self.keys, SLICE, *on], how)
+        joined = self.rows.join(per_slice.hint("merge"), [*self.keys, SLICE], how)
         return replace(self, rows=joined)
 
     def own_rows(self) -> DataFrame:
