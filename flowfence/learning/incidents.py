@@ -2,16 +2,17 @@
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowfence.functions.times import interval_sql
 from flowfence.learning.labels import READING, latest_verdicts
-from flowfence.operators.history import history_columns, sliced_history
+from flowfence.operators.history import history_columns, with_history
+from flowfence.operators.selection import is_plausible_sql
 from flowfence.plans.scratch import materialize
 from flowfence.plans.slices import cut_into_slices
 from flowfence.schemas import READINGS, VERDICTS
-from flowfence.series import HOLE, PLAUSIBLE_COUNTS, Series
+from flowfence.series import HOLE, Series
 from flowfence.sources.commits import publish, published_folder
 from flowfence.sources.tables import read_table
 
@@ -19,40 +20,34 @@ HISTORY = 8
 # One row per time, so that a verdict has one example; a time without any count keeps its row.
 _ONE_PER_TIME = Series(winner=("vehicle_count",))
 
-_PLAUSIBLE = "BETWEEN {} AND {}".format(*PLAUSIBLE_COUNTS)
 # Counts scatter with the square root of their level, so square roots compare across roads.
-_FEATURES = (
-    "sqrt(count) - sqrt(level)",
-    "abs(sqrt(count) - sqrt(level))",
-    "least(sqrt(count) - sqrt(level), 1.5)",
-    "sqrt(count) - sqrt(get(history, 0))",
-    "sqrt(count) - sqrt(array_max(history))",
-    "sqrt(level)",
-    "double(count IS NULL)",
-    f"double(starttime - previous_time >= {interval_sql(HOLE)})",
-)
+FEATURES = {
+    "rise": "sqrt(count) - sqrt(level)",
+    "size_of_change": "abs(sqrt(count) - sqrt(level))",
+    "rise_beyond_doubt": "greatest(sqrt(count) - sqrt(level) - 1.5, 0)",
+    "rise_over_last": "sqrt(count) - sqrt(get(history, 0))",
+    "rise_over_peak": "sqrt(count) - sqrt(array_max(history))",
+    "busy_road": "sqrt(level)",
+    "cannot_compare": "double(count IS NULL OR level IS NULL)",
+    "after_hole": f"double(starttime - previous_time >= {interval_sql(HOLE)})",
+}
 
 
-def incident_features(readings: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """An array of ``features`` for each detector and time, or only for those in ``wanted``.
+def incident_features(readings: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Add ``features`` to those detectors and times of ``subjects`` that have a reading.
 
-    They describe how far a count stands out from the plausible counts before it.
+    They describe how far the count stands out from the plausible counts before it.
     """
-    rows = sliced_history(readings, _ONE_PER_TIME, HISTORY).result()
-    if wanted is not None:
-        rows = rows.join(wanted, READING)
-    history = f"filter(array({', '.join(history_columns(HISTORY))}), c -> c {_PLAUSIBLE})"
-    features = ", ".join(f"coalesce({feature}, 0D)" for feature in _FEATURES)
+    earlier = ", ".join(history_columns(HISTORY))
+    level = "try_divide(aggregate(history, 0, (total, count) -> total + count), size(history))"
+    features = F.array(*[F.expr(f"coalesce({formula}, 0D)") for formula in FEATURES.values()])
     return (
-        rows.selectExpr("*", f"{history} AS history")
-        .selectExpr(
-            "*",
-            f"IF(vehicle_count {_PLAUSIBLE} AND size(history) > 0, vehicle_count, NULL) AS count",
-            "try_divide(aggregate(history, 0, (total, c) -> total + c), size(history)) AS level",
-        )
-        .selectExpr(
-            *(READING if wanted is None else wanted.columns), f"array({features}) AS features"
-        )
+        with_history(readings, _ONE_PER_TIME, HISTORY)
+        .join(subjects, READING)
+        .withColumn("count", F.expr(f"IF({is_plausible_sql()}, vehicle_count, NULL)"))
+        .withColumn("history", F.expr(f"filter(array({earlier}), c -> {is_plausible_sql('c')})"))
+        .withColumn("level", F.expr(level))
+        .select(*subjects.columns, features.alias("features"))
     )
 
 
@@ -60,10 +55,11 @@ def train_incident_model(examples: DataFrame, model: str) -> None:
     """Fit a logistic regression of ``is_incident`` on ``features``, and publish it at ``model``."""
     spark = examples.sparkSession
     # One blank example of each kind is a prior that keeps the fit defined without both kinds.
-    prior = spark.sql(f"SELECT array_repeat(0D, {len(_FEATURES)}), explode(array(false, true))")
-    training = examples.select("features", "is_incident").union(prior)
-    training = training.select(
-        array_to_vector("features").alias("features"), F.expr("double(is_incident) AS label")
+    prior = spark.sql(f"SELECT array_repeat(0D, {len(FEATURES)}), explode(array(false, true))")
+    training = (
+        examples.select("features", "is_incident")
+        .union(prior)
+        .withColumns({"features": array_to_vector("features"), "label": F.expr("int(is_incident)")})
     )
     fitted = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(training)
     publish(spark, model, fitted.save)
@@ -83,12 +79,15 @@ def learn_incident_scores(
     """Train on the earliest labelled readings, store the model, and score the later ones."""
     labels = materialize(latest_verdicts(read_table(spark, verdicts, VERDICTS)))
     examples = materialize(incident_features(read_table(spark, source, READINGS), labels))
-
-    rank = -(-examples.count() * training_percent // 100)
-    in_time_order = cut_into_slices(examples.select(*READING), [], ["starttime", "detector_id"])
-    ranked = in_time_order.running_sums(rank=F.lit(1)).result()
-    cutoff = ranked.agg(F.expr(f"string(max(IF(rank <= {rank}, starttime, NULL)))")).first()[0]
-    is_later = F.col("starttime") > F.lit(cutoff).cast("timestamp_ntz")
-
+    is_later = F.col("starttime") > _time_at_percent(examples, training_percent)
     train_incident_model(examples.where(~is_later), model)
     return score_incidents(examples.where(is_later), model)
+
+
+def _time_at_percent(examples: DataFrame, percent: int) -> Column:
+    """The earliest time by which ``percent`` of the examples have occurred."""
+    wanted_rank = (examples.count() * percent + 99) // 100
+    in_order = cut_into_slices(examples.select(*READING), [], ["starttime", "detector_id"])
+    early = in_order.running_sums(rank=F.lit(1)).result().where(f"rank <= {wanted_rank}")
+    # Passed as text, since a Python time would come back with the session's zone.
+    return F.lit(early.selectExpr("string(max(starttime))").first()[0]).cast("timestamp_ntz")

@@ -1,20 +1,21 @@
 """A linear model per detector that predicts a count from the three before it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowfence.operators.history import history_columns, with_history
+from flowfence.operators.selection import is_plausible_sql
 from flowfence.schemas import READINGS
-from flowfence.series import PLAUSIBLE_COUNTS
 from flowfence.sources.tables import Table, read_table
 
-DEPTH = 3
-# The predictors, then the count to predict.
-_VARIABLES = [*history_columns(DEPTH), "vehicle_count"]
-_PAIRS = [(i, j) for i in range(DEPTH + 1) for j in range(i, DEPTH + 1)]
-# A predictor with less than this share of its variance unexplained by earlier ones is redundant.
-_REDUNDANT = 1e-13
-_NEGLIGIBLE_ERROR = 1e-4
+PREDICTORS = history_columns(3)
+TARGET = "vehicle_count"
+# A predictor is redundant if earlier ones leave less than this share of the variance unexplained.
+REDUNDANT = 1e-13
+# A smaller error is rounding noise, and reported as 0.
+NEGLIGIBLE_ERROR = 1e-4
 
 
 def fit_next_count(readings: DataFrame, fewest_examples: int = 100) -> DataFrame:
@@ -24,53 +25,56 @@ def fit_next_count(readings: DataFrame, fewest_examples: int = 100) -> DataFrame
     normal equations are solved within each detector's single row. A redundant predictor, as in a
     constant series, gets weight 0.
     """
-    low, high = PLAUSIBLE_COUNTS
-    sums = [f"sum({name}) AS s{i}" for i, name in enumerate(_VARIABLES)]
-    sums += [f"sum(int({_VARIABLES[i]}) * {_VARIABLES[j]}) AS s{i}{j}" for i, j in _PAIRS]
-    moments = (
-        with_history(readings, depth=DEPTH)
-        .where(" AND ".join(f"{name} BETWEEN {low} AND {high}" for name in _VARIABLES))
-        .groupBy("detector_id")
-        .agg(F.expr("count(*) AS examples"), *map(F.expr, sums))
-        .where(f"examples >= {fewest_examples}")
-    )
-    # Covariances times examples squared, exact until the last cast.
-    exact = "CAST({} AS DECIMAL(18)) * CAST({} AS DECIMAL(19))".format
-    covariances = {
-        f"c{i}{j}": F.expr(f"double({exact('examples', f's{i}{j}')} - {exact(f's{i}', f's{j}')})")
-        for i, j in _PAIRS
-    }
-    weights = [f"weight_{i + 1}" for i in range(DEPTH)]
-    explained = " + ".join(f"{weight} * s{i}" for i, weight in enumerate(weights))
-    rmse = f"sqrt(greatest(c{DEPTH}{DEPTH}, 0)) / examples"
-    return _solve(moments.withColumns(covariances)).selectExpr(
+    names = [*PREDICTORS, TARGET]
+    history = with_history(readings, depth=len(PREDICTORS))
+    examples = history.where(" AND ".join(map(is_plausible_sql, names)))
+    moments = _moments(examples, names).where(f"examples >= {fewest_examples}")
+
+    covariances = [[F.expr(_covariance_name(a, b)) for b in names] for a in names]
+    noise = F.greatest(*[_covariance_name(name, name) for name in PREDICTORS]) * REDUNDANT
+    weights, unexplained = _regress(covariances, noise)
+    predicted_mean = sum(weight * F.col(f"mean_{p}") for weight, p in zip(weights, PREDICTORS))
+    return moments.select(
         "detector_id",
         "examples",
-        f"(s{DEPTH} - ({explained})) / examples AS intercept",
-        *weights,
-        f"IF({rmse} < {_NEGLIGIBLE_ERROR}, 0D, {rmse}) AS rmse",
+        (F.col(f"mean_{TARGET}") - predicted_mean).alias("intercept"),
+        *[weight.alias(f"weight_{place}") for place, weight in enumerate(weights, start=1)],
+        F.when(unexplained < NEGLIGIBLE_ERROR**2, 0).otherwise(F.sqrt(unexplained)).alias("rmse"),
     )
 
 
-def _solve(systems: DataFrame) -> DataFrame:
-    """Gaussian elimination on the columns ``c<i><j>``; the last one ends as the residual."""
-    systems = systems.withColumns({f"variance{i}": F.expr(f"c{i}{i}") for i in range(DEPTH)})
-    for k in range(DEPTH):
-        inverse = f"IF(c{k}{k} > {_REDUNDANT} * variance{k}, 1 / c{k}{k}, 0D)"
-        reduced = {
-            f"c{i}{j}": F.expr(f"c{i}{j} - c{k}{i} * c{k}{j} * inverse{k}")
-            for i, j in _PAIRS
-            if i > k
-        }
-        systems = systems.withColumn(f"inverse{k}", F.expr(inverse)).withColumns(reduced)
-    for k in reversed(range(DEPTH)):
-        later = "".join(f" - c{k}{j} * weight_{j + 1}" for j in range(k + 1, DEPTH))
-        systems = systems.withColumn(
-            f"weight_{k + 1}", F.expr(f"(c{k}{DEPTH}{later}) * inverse{k}")
-        )
-    return systems
-
-
 def learn_next_count(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Fit each detector's model of its next count, and store the coefficients."""
     return Table(spark, target).replace(fit_next_count(read_table(spark, source, READINGS)))
+
+
+def _covariance_name(a: str, b: str) -> str:
+    return f"covariance_{min(a, b)}_{max(a, b)}"
+
+
+def _moments(examples: DataFrame, names: list[str]) -> DataFrame:
+    """Means and covariances. The latter are exact in decimals up to the last division."""
+    measures = ["count(*) AS examples", *(f"sum({n}) / count(*) AS mean_{n}" for n in names)]
+    for a, b in combinations_with_replacement(names, 2):
+        of_products = f"CAST(count(*) AS DECIMAL(17)) * sum(int({a}) * {b})"
+        of_sums = f"CAST(sum({a}) AS DECIMAL(17)) * sum({b})"
+        covariance = f"double({of_products} - {of_sums}) / count(*) / count(*)"
+        measures.append(f"{covariance} AS {_covariance_name(a, b)}")
+    return examples.groupBy("detector_id").agg(*map(F.expr, measures))
+
+
+def _regress(covariances: list[list[Column]], noise: Column) -> tuple[list[Column], Column]:
+    """The weights of all variables but the last, and the variance of the last that they leave.
+
+    This is Gaussian elimination: take out of every other variable what the first one explains,
+    solve for the rest, and give the first what remains.
+    """
+    (variance, *with_others), *other_rows = covariances
+    if not other_rows:
+        return [], variance
+    inverse = F.when(variance > noise, 1 / variance).otherwise(0)
+    slopes = [covariance * inverse for covariance in with_others]
+    reduced = [[c - row[0] * slope for c, slope in zip(row[1:], slopes)] for row in other_rows]
+    weights, unexplained = _regress(reduced, noise)
+    own_weight = slopes[-1] - sum(slope * weight for slope, weight in zip(slopes, weights))
+    return [own_weight, *weights], unexplained

@@ -6,7 +6,7 @@ score is minus the decimal logarithm of the chance of departing at least as far,
 means one in a thousand. Short series are judged as well as long ones, because all roads share it.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowfence.operators.history import history_columns, with_history
@@ -14,59 +14,52 @@ from flowfence.schemas import READINGS
 from flowfence.series import CADENCE
 from flowfence.sources.tables import Table, read_table
 
+HISTORY = 3
+CONTEXT = ["level_band", "spread_band", "gap_band", "day_part"]
 # How many readings the distribution of a whole level counts for within each of its contexts.
 PRIOR_READINGS = 20
 
-_HISTORY = history_columns(3)
-_HISTORY_TOTAL = " + ".join(f"double(coalesce({name}, previous_1))" for name in _HISTORY)
-_LEVEL = f"(({_HISTORY_TOTAL}) / {len(_HISTORY)})"
-_SPREAD = f"(double(greatest({', '.join(_HISTORY)})) - least({', '.join(_HISTORY)}))"
-_MISSED = f"bigint(starttime - previous_time) div {int(CADENCE.total_seconds())}"
 
-
-def _band(amount: str, per_doubling: float, bands: int) -> str:
-    return f"int(least(floor({per_doubling}D * log2(1 + abs({amount}))), {bands - 1}))"
+def learn_surprise(spark: SparkSession, source: str, model: str) -> DataFrame:
+    """Learn and store the model, then give every reading that has a change its ``score``."""
+    banded = _with_bands(read_table(spark, source, READINGS))
+    stored = Table(spark, model).replace(_fit(banded))
+    # The bands bound the model to 12 * 6 * 4 * 6 * 48 rows.
+    scored = banded.join(F.broadcast(stored), [*CONTEXT, "departure_band"])
+    return scored.select(*READINGS.names, "diff", "score")
 
 
-# Logarithmic bands. They bound the model to 12 * 6 * 4 * 6 * 48 rows, so it can be broadcast.
-_CONTEXT = {
-    "level_band": _band(_LEVEL, 1.5, 12),
-    "spread_band": _band(_SPREAD, 1, 6),
-    "gap_band": _band(_MISSED, 0.65, 4),
-    "day_part": "int(hour(starttime) div 4)",
-}
-_DEPARTURE = _band(f"vehicle_count - {_LEVEL}", 4, 48)
+def _band(amount: Column, per_doubling: float, bands: int) -> Column:
+    """A logarithmic scale from 0, whose last band takes everything beyond it."""
+    return F.least(F.floor(F.log2(F.abs(amount) + 1) * per_doubling), F.lit(bands - 1)).cast("byte")
 
 
-def _banded(readings: DataFrame) -> DataFrame:
-    changes = with_history(readings, depth=len(_HISTORY)).where("diff IS NOT NULL")
-    bands = [f"{band} AS {name}" for name, band in _CONTEXT.items()]
-    return changes.selectExpr(*READINGS.names, "diff", *bands, f"{_DEPARTURE} AS departure_band")
+def _with_bands(readings: DataFrame) -> DataFrame:
+    history = [F.expr(f"double(coalesce({name}, previous_1))") for name in history_columns(HISTORY)]
+    level = sum(history) / HISTORY
+    intervals = F.expr(f"bigint(starttime - previous_time) div {CADENCE.seconds}")
+    changes = with_history(readings, depth=HISTORY).where("diff IS NOT NULL")
+    return changes.withColumns(
+        {
+            "level_band": _band(level, per_doubling=1.5, bands=12),
+            "spread_band": _band(F.greatest(*history) - F.least(*history), per_doubling=1, bands=6),
+            "gap_band": _band(intervals, per_doubling=0.65, bands=4),
+            "day_part": F.expr("tinyint(hour(starttime) div 4)"),
+            "departure_band": _band(F.col("vehicle_count") - level, per_doubling=4, bands=48),
+        }
+    )
 
 
 def _fit(banded: DataFrame) -> DataFrame:
-    counts = banded.groupBy(*_CONTEXT, "departure_band").agg(F.expr("count(*) AS readings"))
+    counts = banded.groupBy(*CONTEXT, "departure_band").agg(F.count("*").alias("readings"))
 
-    def tail_and_total(prefix: str, *context: str) -> dict:
+    def tail_and_total(*context: str) -> tuple[Column, Column]:
         group = Window.partitionBy(*context)
-        return {
-            f"{prefix}_tail": F.sum("readings").over(group.orderBy(F.desc("departure_band"))),
-            f"{prefix}_total": F.sum("readings").over(group),
-        }
+        at_least_as_far = group.orderBy(F.desc("departure_band"))
+        return F.sum("readings").over(at_least_as_far), F.sum("readings").over(group)
 
+    own_tail, own_total = tail_and_total(*CONTEXT)
+    level_tail, level_total = tail_and_total("level_band")
     # A context with few readings leans on all readings of its level.
-    prior_tail = f"{PRIOR_READINGS} * level_tail / level_total"
-    chance = f"(own_tail + {prior_tail}) / (own_total + {PRIOR_READINGS})"
-    return (
-        counts.withColumns(tail_and_total("level", "level_band"))
-        .withColumns(tail_and_total("own", *_CONTEXT))
-        .selectExpr(*_CONTEXT, "departure_band", "readings", f"abs(log10({chance})) AS score")
-    )
-
-
-def learn_surprise(spark: SparkSession, source: str, model: str) -> DataFrame:
-    """Learn and store the model, then give every reading that has a change its ``score``."""
-    banded = _banded(read_table(spark, source, READINGS))
-    stored = Table(spark, model).replace(_fit(banded))
-    scored = banded.join(F.broadcast(stored), [*_CONTEXT, "departure_band"])
-    return scored.select(*READINGS.names, "diff", "score")
+    chance = (own_tail + PRIOR_READINGS * level_tail / level_total) / (own_total + PRIOR_READINGS)
+    return counts.withColumn("score", F.abs(F.log10(chance)))

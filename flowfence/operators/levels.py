@@ -1,6 +1,11 @@
-"""Lasting changes of level, found by binary segmentation."""
+"""Lasting changes of level, found by binary segmentation.
 
-from pyspark.sql import DataFrame, Window
+A *border* lies before a reading and holds that reading's time and the number, total and squares of
+all earlier counts of the series. A segment is a pair of borders, ``low`` and ``high``, so its mean,
+its cost and the worth of any cut follow from borders alone, without ordering the readings again.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowfence.operators.history import sliced_series
@@ -8,8 +13,8 @@ from flowfence.operators.selection import plausible_readings
 from flowfence.plans.scratch import materialize
 from flowfence.series import READING_SERIES
 
-# A segment meets its readings in bands of this many, so that a long one is spread over tasks.
-_BAND_ROWS = 2**15
+# A segment meets its borders in bands of this many, so that a long one is spread over tasks.
+BAND_ROWS = 2**15
 
 
 def level_shifts(
@@ -17,73 +22,83 @@ def level_shifts(
 ) -> DataFrame:
     """Split each series into segments of different mean count.
 
-    Every segment is cut where that lowers its squared deviations most, ``depth`` times over. With
-    running totals stored once, the worth of any cut follows from its own row and the two ends of
-    its segment, so each level is one join and one aggregate over all series.
+    Every segment is cut where that lowers its squared deviations from the mean most, ``depth``
+    times over. Each level is one join and one aggregate over all series.
 
     Args:
         shortest: The fewest readings that a cut may leave on either side.
         gain_one_in: A cut must save more than one part in this many of its segment's cost.
     """
     borders = materialize(_borders(plausible_readings(readings)))
-    segments = borders.groupBy("detector_id").agg(
-        F.expr("struct(0L AS n, 0L AS total, 0L AS squares, min(time) AS time) AS low"),
-        F.expr(
-            """struct(
-                count(*) AS n, sum(value) AS total, sum(value * value) AS squares, max(time) AS time
-            ) AS high"""
-        ),
-        F.expr("true AS is_open"),
-    )
+    segments = materialize(_whole_series(borders))
+    chosen = segments.selectExpr("detector_id", "explode(array(low, high)) AS border")
     for _ in range(depth):
-        segments = _split(materialize(segments), borders, shortest, gain_one_in)
-    in_order = Window.partitionBy("detector_id").orderBy("low.n")
-    return segments.withColumn("segment_no", F.row_number().over(in_order)).selectExpr(
-        "detector_id",
-        "segment_no",
-        "low.time AS first_time",
-        "high.n - low.n AS readings",
-        "(high.total - low.total) / (high.n - low.n) AS mean_count",
-    )
+        cuts = materialize(_best_cuts(segments, borders, shortest, gain_one_in))
+        if cuts.isEmpty():
+            break
+        chosen = chosen.union(cuts.select("detector_id", "border"))
+        halves = "stack(2, low, border, border, high) AS (low, high)"
+        segments = cuts.selectExpr("detector_id", halves)
+    return _segments_between(chosen)
 
 
 def _borders(readings: DataFrame) -> DataFrame:
-    """Per reading the number, total and squares of all counts before it."""
-    value = "bigint(vehicle_count)"
-    totals = sliced_series(readings, READING_SERIES).running_sums(
-        n=F.lit(1), total=F.expr(value), squares=F.expr(f"{value} * {value}")
+    count = F.col("vehicle_count").cast("long")
+    sums = sliced_series(readings, READING_SERIES).running_sums(
+        n=F.lit(1), total=count, squares=count * count
     )
-    return totals.result().selectExpr(
-        "detector_id",
-        "n - 1 AS n",
-        f"total - {value} AS total",
-        f"squares - {value} * {value} AS squares",
-        "starttime AS time",
-        f"{value} AS value",
+    border = F.struct(
+        (F.col("n") - 1).alias("n"),
+        (F.col("total") - count).alias("total"),
+        (F.col("squares") - count * count).alias("squares"),
+        "starttime",
     )
+    return sums.result().select("detector_id", border.alias("border"), count.alias("count"))
+
+
+def _whole_series(borders: DataFrame) -> DataFrame:
+    first = "0L AS n, 0L AS total, 0L AS squares, min(border.starttime) AS starttime"
+    last = """count(*) AS n, sum(count) AS total, sum(count * count) AS squares,
+        max(border.starttime) AS starttime"""
+    ends = F.expr(f"struct({first}) AS low"), F.expr(f"struct({last}) AS high")
+    return borders.groupBy("detector_id").agg(*ends)
+
 
+def _between(earlier: str, later: str, field: str) -> Column:
+    return F.expr(f"double({later}.{field} - {earlier}.{field})")
 
-def _split(segments: DataFrame, borders: DataFrame, shortest: int, gain_one_in: int) -> DataFrame:
-    """Cut each open segment at its best border, and close those that are not worth cutting."""
-    size, total = "double(high.n - low.n)", "double(high.total - low.total)"
-    left, right = "double(n - low.n)", "double(high.n - n)"
+
+def _best_cuts(
+    segments: DataFrame, borders: DataFrame, shortest: int, gain_one_in: int
+) -> DataFrame:
+    """The best ``border`` of each segment that is worth cutting, the earliest among equals."""
+    size, total = _between("low", "high", "n"), _between("low", "high", "total")
+    left, right = _between("low", "border", "n"), _between("border", "high", "n")
     # Gain and cost are both scaled by the segment's size, which keeps their terms whole numbers.
-    imbalance = f"({size} * (total - low.total) - {left} * {total})"
-    gain = f"try_divide({imbalance} * {imbalance}, {left} * {right})"
-    cost = f"({size} * (high.squares - low.squares) - {total} * {total})"
-    bands = f"explode(sequence(low.n div {_BAND_ROWS}, high.n div {_BAND_ROWS})) AS band"
-    cuttable = segments.where(f"is_open AND {size} >= {2 * shortest}").selectExpr("*", bands)
-    best = (
-        borders.selectExpr("*", f"n div {_BAND_ROWS} AS band")
-        .join(cuttable, ["detector_id", "band"])
-        .where(f"least({left}, {right}) >= {shortest} AND {gain} > {cost} / {gain_one_in}")
-        .groupBy("detector_id", "low")
-        .agg(F.expr(f"max_by(struct(n, total, squares, time), struct({gain}, -n)) AS cut"))
+    imbalance = size * _between("low", "border", "total") - left * total
+    gain = F.try_divide(imbalance * imbalance, left * right)
+    cost = size * _between("low", "high", "squares") - total * total
+
+    bands = f"explode(sequence(low.n div {BAND_ROWS}, high.n div {BAND_ROWS})) AS band"
+    long_enough = segments.where(size >= 2 * shortest).selectExpr("*", bands)
+    return (
+        borders.selectExpr("*", f"border.n div {BAND_ROWS} AS band")
+        .join(long_enough, ["detector_id", "band"])
+        .where((F.least(left, right) >= shortest) & (gain > cost / gain_one_in))
+        .groupBy("detector_id", "low", "high")
+        .agg(F.max_by("border", F.struct(gain, right)).alias("border"))
+    )
+
+
+def _segments_between(borders: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("detector_id").orderBy("border.n")
+    pairs = borders.withColumns(
+        {"segment_no": F.row_number().over(in_order), "next": F.lead("border").over(in_order)}
     )
-    halves = """IF(
-        cut IS NULL,
-        array(struct(low, high)),
-        array(struct(low, cut AS high), struct(cut AS low, high)))"""
-    return segments.join(best, ["detector_id", "low"], "left").selectExpr(
-        "detector_id", f"inline({halves})", "cut IS NOT NULL AS is_open"
+    return pairs.where("next IS NOT NULL").selectExpr(
+        "detector_id",
+        "segment_no",
+        "border.starttime AS first_time",
+        "next.n - border.n AS readings",
+        "(next.total - border.total) / (next.n - border.n) AS mean_count",
     )

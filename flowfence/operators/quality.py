@@ -50,9 +50,8 @@ def distinct_gaps(readings: DataFrame) -> DataFrame:
     gaps = with_elapsed(with_history(readings, REPORTING_TIMES))
     ascending = Window.partitionBy("detector_id").orderBy(F.asc_nulls_last("gap_micros"))
     gap_no = F.row_number().over(ascending).cast("long").alias("gap_no")
-    return gaps.select("detector_id", "gap_micros").distinct().select(
-        "detector_id", gap_no, "gap_micros"
-    )
+    distinct = gaps.select("detector_id", "gap_micros").distinct()
+    return distinct.select("detector_id", gap_no, "gap_micros")
 
 
 def concurrent_outages(readings: DataFrame, hole: timedelta = HOLE) -> DataFrame:

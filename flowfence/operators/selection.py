@@ -24,13 +24,16 @@ def select_series(
     return rows.where(F.col(key).isin([ids] if isinstance(ids, int) else list(ids)))
 
 
+def is_plausible_sql(count: str = "vehicle_count") -> str:
+    """Whether a count is a number of vehicles rather than a fault code."""
+    low, high = PLAUSIBLE_COUNTS
+    return f"{count} BETWEEN {low} AND {high}"
+
+
 def plausible_readings(readings: DataFrame) -> DataFrame:
     """Readings that have an id, a time, and a count that is not a fault code."""
-    low, high = PLAUSIBLE_COUNTS
-    return readings.where(
-        "detector_id IS NOT NULL AND starttime IS NOT NULL "
-        f"AND vehicle_count BETWEEN {low} AND {high}"
-    )
+    placed = readings.where("detector_id IS NOT NULL AND starttime IS NOT NULL")
+    return placed.where(is_plausible_sql())
 
 
 def keep_wanted_changes(

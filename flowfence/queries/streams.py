@@ -1,7 +1,5 @@
 """The streaming jobs, each run until its source is exhausted."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,17 +19,17 @@ from flowfence.streaming import aggregates, detection, landing
 from flowfence.streaming.runner import Pace
 
 _FEED = f"{LATEST_MESSAGES}, {history_of('latest', 'feed')}"
-_INGEST_CHUNKS = 3
+_MAX_FILE_ROWS = 4_000_000
 
 
 def ingest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the readings into a point store chunk by chunk, and sum it up per detector and day."""
-    work = scratch_folder(spark)
+    work, readings = scratch_folder(spark), path_of(data_dir, "traffic")
+    # A chunk is one file for each core, and even a small table makes more than two chunks.
     pace = Pace(files_per_batch=spark.sparkContext.defaultParallelism)
-    rows = load(spark, data_dir, "traffic").count()
-    rows_per_file = math.ceil(1.1 * rows / (_INGEST_CHUNKS * pace.files_per_batch))
+    file_rows = load(spark, data_dir, "traffic").count() // (2 * pace.files_per_batch + 1)
     source = landing.split_into_files(
-        spark, path_of(data_dir, "traffic"), f"{work}/files", rows_per_file
+        spark, readings, f"{work}/files", min(max(file_rows, 1), _MAX_FILE_ROWS)
     )
     writes = landing.ingest_readings(spark, source, f"{work}/points", f"{work}/checkpoint", pace)
     return (

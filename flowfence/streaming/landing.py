@@ -69,7 +69,5 @@ def split_into_files(spark: SparkSession, source: str, target: str, rows_per_fil
     try:
         return published_folder(spark, target)
     except FileNotFoundError:
-        writer = read_table(spark, source, READINGS).write.option(
-            "maxRecordsPerFile", rows_per_file
-        )
-        return publish(spark, target, writer.parquet)
+        writer = read_table(spark, source, READINGS).write
+        return publish(spark, target, writer.option("maxRecordsPerFile", rows_per_file).parquet)

@@ -90,6 +90,12 @@ def test_findings_ignore_order_offset_and_other_detectors(readings):
     assert bag(detectors.detect_anomalies(moved), *columns) == bag(expected, *columns)
 
 
+def test_a_series_without_key_is_judged_like_a_detector(readings):
+    alone = readings.where("detector_id = 9").drop("detector_id")
+    found = detectors.detect_anomalies(alone, series=Series(keys=()))
+    assert bag(found, "9", "starttime") == bag(DROPS)
+
+
 def test_jumps_are_rises_only(readings):
     assert bag(detectors.detect_jumps(readings), "detector_id", "starttime") == bag(SPIKES + RISES)
     assert bag(detectors.detect_jumps(readings, 20), "detector_id", "diff") == bag([(4, 26)])

@@ -34,7 +34,8 @@ def _segments(values: list[int], depth: int, shortest: int) -> list[list[int]]:
     return [values]
 
 
-def test_level_shifts(spark):
+def test_level_shifts(spark, monkeypatch):
+    monkeypatch.setattr("flowfence.operators.levels.BAND_ROWS", 16)
     random = Random(5)
     series = [[5] * 30, [1] * 4 + [9] * 4 + [1] * 4, [0] * 3 + [254] * 4]
     for longest in [6] * 60 + [90] * 3:
