@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from flowfence.jobs.detection import Results, run_detection
 from flowfence.plans.scratch import materialize
-from flowfence.plans.slices import SLICE, cut_into_slices
+from flowfence.plans.slices import cut_into_slices
 from flowfence.schemas import FINDINGS, LEDGER, LINES, READINGS
 from flowfence.series import IdRange, Limits
 from flowfence.sources.commits import publish
@@ -78,7 +78,7 @@ def import_findings(
 ) -> DataFrame:
     """Load findings from the CSV files whose names start with ``prefix``.
 
-    Returns the outcome of each line.
+    They take the place of an earlier load. Returns the outcome of each line.
     """
     lines = read_lines(spark, source, plain_text, prefix)
     return _store_lines(FINDINGS_LINE.parse(lines), FINDINGS, target, quarantine)
@@ -94,7 +94,7 @@ def import_ledger(
 ) -> DataFrame:
     """Load ledger rows from the CSV files whose names start with ``prefix``.
 
-    Returns the outcome of each line.
+    They take the place of an earlier load. Returns the outcome of each line.
     """
     lines = read_lines(spark, source, plain_text, prefix)
     return _store_lines(LEDGER_LINE.parse(lines), LEDGER, target, quarantine)
@@ -115,23 +115,16 @@ def export_in_time_order(
 ) -> DataFrame:
     """Export all detectors' readings in one order of time, numbered in rows and chunks.
 
-    Each slice of the order becomes a numbered folder, so the files, taken in the order of their
-    paths, hold the rows in order, and no second shuffle is needed.
+    Each slice of the order is written by the task of its number. So the files, taken in the order
+    of their names, hold the rows in order, and no second shuffle is needed.
     """
+    readings = read_table(spark, source, READINGS)
     order = ["starttime", "detector_id", "vehicle_count"]
-    sliced = cut_into_slices(
-        read_table(spark, source, READINGS), [], order, required=["detector_id"]
-    )
-    numbered = sliced.running_sums(row_no=F.lit(1)).own_rows()
-    export = numbered.selectExpr(
-        "row_no",
-        f"(row_no - 1) div {chunk_rows} + 1 AS chunk_no",
-        *READINGS.names,
-        f"lpad({SLICE}, 6, '0') AS part",
-    )
-    writer = export.sortWithinPartitions("part", "row_no").write.partitionBy("part")
-    folder = publish(spark, target, writer.parquet)
-    return spark.read.schema(export.schema).parquet(folder).drop("part")
+    sliced = cut_into_slices(readings, [], order, required=["detector_id"])
+    chunk_no = f"(row_no - 1) div {chunk_rows} + 1 AS chunk_no"
+    export = sliced.globally_numbered("row_no").selectExpr("row_no", chunk_no, *READINGS.names)
+    folder = publish(spark, target, export.write.parquet)
+    return spark.read.schema(export.schema).parquet(folder)
 
 
 def dump_to_findings(

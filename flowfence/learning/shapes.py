@@ -66,6 +66,7 @@ def learn_daily_shapes(
         )
     )
     squares = "zip_with(shape, mean_shape, (own, mean) -> (own - mean) * (own - mean))"
+    # There is one mean per cluster, which bounds the broadcast.
     return members.join(F.broadcast(means), "cluster").selectExpr(
         "detector_id", "cluster_id", f"sqrt(aggregate({squares}, 0D, (a, b) -> a + b)) AS distance"
     )

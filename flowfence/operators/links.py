@@ -1,10 +1,14 @@
 """Groups of detectors that keep having findings at the same instant, as on one road.
 
-Two detectors that share two instants form a four-cycle in the graph of detectors and instants.
 Listing the pairs of each instant would be quadratic in a network-wide event, and listing the pairs
-of each detector would be quadratic in a noisy detector. So every cycle is found only from its
-busiest corner (Chiba and Nishizeki, "Arboricity and Subgraph Listing Algorithms", 1985). An edge
-then costs the smaller of its two degrees, and a busy instant or detector only its own edges.
+of each detector would be quadratic in a noisy detector. Links are found in two exact steps instead.
+
+1. Each detector is paired only with the *hub* of each of its instants, the lowest detector there.
+   An instant whose detectors all prove linked to its hub can connect nothing more, and is dropped.
+   This settles large groups with many common events in linear time.
+2. Two detectors that share two of the other instants form a four-cycle in the graph of detectors
+   and instants. Each cycle is found only from its busiest corner, so that an edge costs the smaller
+   of its two degrees (Chiba and Nishizeki, "Arboricity and Subgraph Listing Algorithms", 1985).
 """
 
 from pyspark.sql import DataFrame
@@ -21,7 +25,7 @@ def linked_detector_groups(findings: DataFrame) -> DataFrame:
     Detectors are linked by two or more common instants of confirmed findings, and a group is
     everything connected by links.
     """
-    roots = connected_components(_links(_sightings(findings)))
+    roots = connected_components(_links(findings))
     members = (
         findings.select("checked_detector_id")
         .distinct()
@@ -34,34 +38,37 @@ def linked_detector_groups(findings: DataFrame) -> DataFrame:
     )
 
 
-def _sightings(findings: DataFrame) -> DataFrame:
-    """Distinct ``(detector, instant)`` edges that can lie on a cycle, with both degrees."""
-    edges = (
+def _links(findings: DataFrame) -> DataFrame:
+    """Pairs of linked detectors: not all of them, but enough to connect every group."""
+    sightings = materialize(
         findings.where("measurement_start_time IS NOT NULL AND is_potential IS NOT TRUE")
         .selectExpr("checked_detector_id AS detector", "measurement_start_time AS instant")
         .distinct()
     )
-    for side in ("instant", "detector"):
-        degree = f"{side}_degree"
-        edges = with_group_aggregates(
-            materialize(edges), [side], f"count(*) AS {degree}", having=f"{degree} > 1"
-        )
-    return materialize(edges)
-
-
-def _wedges(edges: DataFrame, end: str, middle: str, end_is_busier: str) -> DataFrame:
-    """Paths ``busiest - middle - other`` whose first node outranks the two others."""
-    first = edges.where(end_is_busier).selectExpr(
-        middle, f"{end} AS busiest", f"{end}_degree AS busiest_degree"
+    with_hubs = with_group_aggregates(
+        sightings,
+        ["instant"],
+        "count(*) AS instant_degree",
+        "min(detector) AS hub",
+        having="instant_degree > 1",
     )
-    second = edges.selectExpr(middle, f"{end} AS other", f"{end}_degree AS other_degree")
-    return first.join(second, middle).where(
-        "busiest_degree > other_degree OR (busiest_degree = other_degree AND busiest > other)"
+    paired = materialize(
+        with_group_aggregates(with_hubs, ["detector", "hub"], "count(*) > 1 AS is_linked")
+    )
+    unsettled = with_group_aggregates(
+        paired, ["instant"], "every(is_linked) AS is_settled", having="NOT is_settled"
+    )
+    edges = with_group_aggregates(
+        materialize(unsettled),
+        ["detector"],
+        "count(*) AS detector_degree",
+        having="detector_degree > 1",
     )
+    hub_links = paired.where("is_linked").select("detector", "hub")
+    return hub_links.union(_cycle_links(materialize(edges)))
 
 
-def _links(edges: DataFrame) -> DataFrame:
-    """Pairs of linked detectors: not all of them, but enough to connect every group."""
+def _cycle_links(edges: DataFrame) -> DataFrame:
     ends = ["busiest", "other"]
     from_detectors = (
         _wedges(edges, "detector", "instant", "detector_degree >= instant_degree")
@@ -73,6 +80,17 @@ def _links(edges: DataFrame) -> DataFrame:
     # All detectors between the same two instants are linked; a star to the lowest connects them.
     between = _wedges(edges, "instant", "detector", "instant_degree > detector_degree")
     from_instants = with_group_aggregates(
-        between, ends, "min(detector) AS hub", "count(*) AS shared", having="shared > 1"
+        between, ends, "min(detector) AS lowest", "count(*) AS shared", having="shared > 1"
+    )
+    return from_detectors.union(from_instants.select("detector", "lowest"))
+
+
+def _wedges(edges: DataFrame, end: str, middle: str, end_is_busier: str) -> DataFrame:
+    """Paths ``busiest - middle - other`` whose first node outranks the two others."""
+    first = edges.where(end_is_busier).selectExpr(
+        middle, f"{end} AS busiest", f"{end}_degree AS busiest_degree"
+    )
+    second = edges.selectExpr(middle, f"{end} AS other", f"{end}_degree AS other_degree")
+    return first.join(second, middle).where(
+        "busiest_degree > other_degree OR (busiest_degree = other_degree AND busiest > other)"
     )
-    return from_detectors.union(from_instants.select("detector", "hub"))

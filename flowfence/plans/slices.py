@@ -67,11 +67,16 @@ class Sliced:
 
     def running_sums(self, **amounts: Column) -> "Sliced":
         """Add the sum of each amount from the start of the whole series up to each row."""
-        return self._running(F.sum, "coalesce({0} + {1}, {0}, {1})", amounts)
+        return self._running(self.rows, F.sum, _add, amounts)
 
     def running_maxima(self, **amounts: Column) -> "Sliced":
         """Add the maximum of each amount from the start of the whole series up to each row."""
-        return self._running(F.max, "greatest({0}, {1})", amounts)
+        return self._running(self.rows, F.max, F.greatest, amounts)
+
+    def globally_numbered(self, name: str) -> DataFrame:
+        """Number a series without keys, and lay it out so that its partitions are in order too."""
+        one_per_slice = self.rows.repartitionById(self.cuts.most_marks // 2 + 2, SLICE)
+        return self._running(one_per_slice, F.sum, _add, {name: F.lit(1)}).result()
 
     def attach(self, per_series: DataFrame, how: str = "inner") -> "Sliced":
         """Join a table that has one row per series.
@@ -95,11 +100,18 @@ class Sliced:
         """Every row once, with no trace of the slices."""
         return self.own_rows().drop(SLICE)
 
-    def _running(self, aggregate: Aggregate, merge: str, amounts: dict[str, Column]) -> "Sliced":
+    def _running(
+        self,
+        rows: DataFrame,
+        aggregate: Aggregate,
+        merge: Callable[[str, str], Column],
+        amounts: dict[str, Column],
+    ) -> "Sliced":
+        """Aggregate within each slice, and merge in what the earlier slices carry over."""
         is_own = F.expr(f"NOT {LEAD_IN}")
         totals = {name: aggregate(F.when(is_own, amount)) for name, amount in amounts.items()}
         so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = self.rows.withColumns({name: total.over(so_far) for name, total in totals.items()})
+        rows = rows.withColumns({name: total.over(so_far) for name, total in totals.items()})
 
         # One row per slice of a cut series, so the bound on cuts also bounds this broadcast.
         earlier = Window.partitionBy(END).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -111,7 +123,7 @@ class Sliced:
         )
         rows = (
             rows.join(F.broadcast(carried), SLICE, "left")
-            .withColumns({n: F.expr(merge.format(n, f"_carried_{n}")) for n in amounts})
+            .withColumns({name: merge(name, f"_carried_{name}") for name in amounts})
             .drop(*[f"_carried_{name}" for name in amounts])
         )
         return replace(self, rows=rows)
@@ -161,5 +173,10 @@ def cut_into_slices(
     return Sliced(rows.drop(SERIES_NO, PASSED), cuts)
 
 
+def _add(a: str, b: str) -> Column:
+    """Add as ``sum`` does, skipping nulls."""
+    return F.expr(f"coalesce({a} + {b}, {a}, {b})")
+
+
 def _slice_at(marks_passed: str) -> str:
     return f"{SERIES_NO} + shiftright({marks_passed}, 1)"

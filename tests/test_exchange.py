@@ -123,7 +123,7 @@ def test_decimals_have_no_exponent_and_read_back(spark, kind):
 
 def test_replay_files_hold_the_rows_in_name_order(spark, awkward_dir, tmp_path):
     exported = exchange.export_in_time_order(spark, path_of(awkward_dir, "traffic"), str(tmp_path))
-    paths = sorted(Path(published_folder(spark, str(tmp_path))).rglob("*.parquet"))
+    paths = sorted(Path(published_folder(spark, str(tmp_path))).glob("*.parquet"))
     numbers = [n for path in paths for n in pq.ParquetFile(path).read()["row_no"].to_pylist()]
     assert len(paths) > 8
     assert numbers == list(range(1, exported.count() + 1))

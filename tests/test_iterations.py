@@ -107,13 +107,16 @@ def test_linked_groups(spark, detectors, instants):
 
 
 def test_network_wide_events_and_noisy_detectors_are_not_paired_up(spark):
-    """Either half would make billions of pairs."""
+    """Pairing by instant or by detector would make hundreds of millions of rows of these."""
     everywhere = spark.range(100_000).selectExpr("id div 2 AS detector", "id % 2 AS second")
     noisy = spark.range(100_000).selectExpr("-1 - id % 2 AS detector", "10 + id div 2 AS second")
-    findings = everywhere.union(noisy).selectExpr(
+    dense = spark.range(600**2).selectExpr(
+        "-10 - id % 600 AS detector", "-1 - id div 600 AS second"
+    )
+    findings = everywhere.union(noisy).union(dense).selectExpr(
         "detector AS checked_detector_id",
         "TIMESTAMP_NTZ '2025-03-09' + second * INTERVAL 1 SECOND AS measurement_start_time",
         "false AS is_potential",
     )
     groups = linked_detector_groups(findings).groupBy("group_id", "group_size").count()
-    assert bag(groups) == bag([(0, 50_000, 50_000), (-2, 2, 2)])
+    assert bag(groups) == bag([(0, 50_000, 50_000), (-2, 2, 2), (-609, 600, 600)])
