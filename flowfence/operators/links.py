@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowfence.plans.components import connected_components
-from flowfence.plans.joins import with_group_aggregates
+from flowfence.plans.joins import aggregate_for_join, with_group_aggregates
 from flowfence.plans.scratch import materialize
 
 
@@ -32,7 +32,7 @@ def linked_detector_groups(findings: DataFrame) -> DataFrame:
         .join(roots, F.expr("checked_detector_id = node"), "left")
         .selectExpr("checked_detector_id", "coalesce(root, checked_detector_id) AS group_id")
     )
-    sizes = materialize(roots.groupBy("root").agg(F.expr("count(*) + 1 AS size")))
+    sizes = aggregate_for_join(roots, ["root"], "count(*) + 1 AS size")
     return members.join(sizes, F.expr("group_id = root"), "left").selectExpr(
         "checked_detector_id", "group_id", "coalesce(size, 1) AS group_size"
     )

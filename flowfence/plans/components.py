@@ -33,7 +33,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's greater neighbours on the lowest node around it."""
-    around = with_group_aggregates(_both_ways(edges), ["node"], "least(node, min(other)) AS lowest")
+    around = with_group_aggregates(_both_ways(edges), ["node"], "min(least(node, other)) AS lowest")
     return around.where("other > node").selectExpr("other AS node", "lowest AS root")
 
 

@@ -5,7 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowfence.plans.scratch import materialize
+
+def aggregate_for_join(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """Aggregate by ``keys``, for a join with rows among which one key may be very common.
+
+    Adaptive execution splits such a key only if both sides of the join come straight from a
+    shuffle. Grouping by a struct hides the partitioning, so the join shuffles this small side anew.
+    """
+    groups = rows.groupBy(F.struct(*keys).alias("_group")).agg(*map(F.expr, aggregates))
+    return groups.selectExpr("_group.*", "* EXCEPT (_group)")
 
 
 def with_group_aggregates(
@@ -13,11 +21,9 @@ def with_group_aggregates(
 ) -> DataFrame:
     """Give each row some aggregates of its group, and keep the groups that meet ``having``.
 
-    A window would put a whole group into one task. So would a join straight onto the aggregate,
-    because adaptive execution splits a skewed join only if both sides come from plain shuffles.
+    Unlike a window, this never puts a whole group into one task. It reads ``rows`` twice.
     """
-    groups = rows.groupBy(*keys).agg(*map(F.expr, aggregates)).where(having)
-    return rows.join(materialize(groups), list(keys))
+    return rows.join(aggregate_for_join(rows, keys, *aggregates).where(having), list(keys))
 
 
 def keys_present(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowfence.plans.joins import aggregate_for_join
 from flowfence.schemas import conform
 from flowfence.sources import files
 from flowfence.sources.commits import Commit, CommitLog, Part
@@ -152,14 +153,8 @@ class Table:
             for place, part in enumerate(parts)
         ]
         upserts = [scan for scan, part in zip(scans[1:], parts[1:]) if part.key]
-        # Grouped by a struct, so that the join shuffles this small side anew. Only then can
-        # adaptive execution split a key that holds a large share of the stored rows.
-        newest = (
-            reduce(DataFrame.union, upserts)
-            .groupBy(F.struct(*key).alias("key"))
-            .agg(F.expr("max(_place) AS _new_place"))
-            .selectExpr(*[f"key.{name} AS _new_{name}" for name in key], "_new_place")
-        )
+        newest = aggregate_for_join(reduce(DataFrame.union, upserts), key, "max(_place) AS _place")
+        newest = newest.toDF(*[f"_new_{name}" for name in key], "_new_place")
         replaced = " AND ".join([*[f"{name} = _new_{name}" for name in key], "_place < _new_place"])
         return reduce(DataFrame.union, scans).join(newest, F.expr(replaced), "left_anti")
 
