@@ -37,13 +37,14 @@ def nearest_peers(shapes: DataFrame, count: int = 3, reach: float = 0.4) -> Data
     copy_no = F.row_number().over(Window.partitionBy("shape").orderBy("detector_id"))
     candidates = materialize(shapes.withColumn("copy_no", copy_no).where(f"copy_no <= {wanted}"))
     visits = materialize(_visit_cells(candidates, _sample_pivots(candidates), wanted, reach))
-    by_distance = Window.partitionBy("shape").orderBy("distance", "peer_id")
+    by_distance = Window.partitionBy("seeker_id").orderBy("distance", "peer_id")
     nearest = (
         _search_tiles(_tiles(visits), wanted)
         .withColumn("rank", F.row_number().over(by_distance))
         .where(f"rank <= {wanted}")
-        .groupBy("shape")
+        .groupBy("seeker_id")
         .agg(F.expr("sort_array(collect_list(struct(distance, peer_id))) AS nearest"))
+        .join(candidates.selectExpr("detector_id AS seeker_id", "shape"), "seeker_id")
     )
     others = f"slice(filter(nearest, peer -> peer.peer_id <> detector_id), 1, {count})"
     return (
@@ -118,20 +119,20 @@ def _search_tiles(tiles: DataFrame, wanted: int) -> DataFrame:
 
     def search(tile: pd.DataFrame) -> pd.DataFrame:
         stored = tile[tile["role"] == "stored"].sort_values("detector_id")
-        seekers = tile.loc[tile["role"] == "seeker", "shape"].to_numpy()
-        if stored.empty or len(seekers) == 0:
+        seekers = tile[tile["role"] == "seeker"]
+        if stored.empty or seekers.empty:
             return pd.DataFrame()
-        axes = zip(np.stack(seekers).T, np.stack(stored["shape"]).T)
+        axes = zip(np.stack(seekers["shape"]).T, np.stack(stored["shape"]).T)
         distances = np.sqrt(sum(np.subtract.outer(own, other) ** 2 for own, other in axes))
         nearest = distances.argsort(axis=1, kind="stable")[:, :wanted]
         return pd.DataFrame(
             {
-                "shape": seekers.repeat(nearest.shape[1]),
+                "seeker_id": seekers["detector_id"].to_numpy().repeat(nearest.shape[1]),
                 "peer_id": stored["detector_id"].to_numpy()[nearest].ravel(),
                 "distance": np.take_along_axis(distances, nearest, axis=1).ravel(),
             }
         )
 
     return tiles.groupBy("cell", "seeker_block", "stored_block").applyInPandas(
-        search, "shape ARRAY<DOUBLE>, peer_id BIGINT, distance DOUBLE"
+        search, "seeker_id BIGINT, peer_id BIGINT, distance DOUBLE"
     )

@@ -34,18 +34,22 @@ class Ordering:
     Attributes:
         keys: Columns that tell series apart; null is a key like any other.
         order: Columns that give a row's position in its series, each ascending with nulls last.
-        not_null: Columns known to hold no nulls, which makes them cheaper to compare.
+        required: A row with a null in any of these columns belongs to no series.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    not_null: tuple[str, ...] = ()
+    required: tuple[str, ...] = ()
+
+    def usable(self, frame: DataFrame) -> DataFrame:
+        """The rows that belong to a series."""
+        return frame.where(" AND ".join(f"{name} IS NOT NULL" for name in self.required) or "true")
 
     def position_sql(self, owner: str = "") -> str:
         """A struct that compares like the position of a row, or of the struct ``owner``."""
         fields = []
         for name in self.order:
-            if name not in self.not_null:
+            if name not in self.required:
                 fields.append(f"{owner}{name} IS NULL AS no_{name}")
             fields.append(f"{owner}{name} AS {name}")
         return f"struct({', '.join(fields)})"
@@ -70,11 +74,11 @@ class Cuts:
 
     def with_span(self, frame: DataFrame) -> DataFrame:
         """Give each row the number and the range of marks of its series; all 0 if it is uncut."""
-        keys, not_null = self.ordering.keys, self.ordering.not_null
+        keys, required = self.ordering.keys, self.ordering.required
         if not keys:
             span = {SERIES_NO: F.lit(1), PASSED: F.lit(0), END: F.size(self.marks)}
             return frame.withColumns(span)
-        same = [f"{key} {'=' if key in not_null else '<=>'} _cut_{key}" for key in keys]
+        same = [f"{key} {'=' if key in required else '<=>'} _cut_{key}" for key in keys]
         joined = frame.join(F.broadcast(self.spans), F.expr(" AND ".join(same)), "left")
         span = {name: F.expr(f"coalesce({name}, 0)") for name in (SERIES_NO, PASSED, END)}
         return joined.withColumns(span).drop(*[f"_cut_{key}" for key in keys])
@@ -92,16 +96,14 @@ class Cuts:
         return rows.drop("_position")
 
 
-def choose_cuts(frame: DataFrame, ordering: Ordering, lead_in: int, row_count: int) -> Cuts:
+def choose_cuts(frame: DataFrame, ordering: Ordering, lead_in: int) -> Cuts:
     """Cut every series that is longer than a fraction of one shuffle partition.
 
     Args:
         lead_in: How many distinct positions before each cut the lead-in must hold at least.
-        row_count: The number of rows in ``frame``, or an upper bound of it.
     """
-    positions = frame.selectExpr(*ordering.keys, *ordering.order)
     stride = max(SAMPLES_PER_SLICE, 16 * lead_in)
-    sample = _sorted_sample(positions, stride, row_count)
+    sample = _sorted_sample(frame, ordering, stride)
 
     # Every stride-th sampled position is a cut, if its series also holds the one before.
     starts = np.arange(0, len(sample), stride)
@@ -117,44 +119,47 @@ def choose_cuts(frame: DataFrame, ordering: Ordering, lead_in: int, row_count: i
     copies_per_stride = np.add.reduceat(sample["count_all"].to_numpy(), starts)
     return Cuts(
         ordering,
-        marks=_marks_array(positions, ordering, sample.take(marked)),
-        spans=_spans(positions, ordering, sizes),
+        marks=_marks_array(frame, ordering, sample.take(marked)),
+        spans=_spans(frame, ordering, sizes),
         most_marks=max(sizes.values(), default=0),
         crowded=bool(np.any(copies_per_stride > CROWDING * stride)),
     )
 
 
-def _sorted_sample(positions: DataFrame, stride: int, row_count: int) -> pa.Table:
+def _sorted_sample(frame: DataFrame, ordering: Ordering, stride: int) -> pa.Table:
     """Distinct sampled positions in order, with their copies; ``stride`` of them per slice."""
-    conf = positions.sparkSession.conf
+    conf = frame.sparkSession.conf
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
     slices = min(SLICES_PER_PARTITION * partitions, MAX_SAMPLE_ROWS // stride)
     smallest = int(conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    # Unusable rows are counted too, which lets Parquet answer from its footers.
+    row_count = frame.count()
     slice_rows = max(row_count / slices, smallest, stride)
-    if row_count <= slice_rows:
-        sample = positions.limit(0).toArrow()
-    else:
-        sample = positions.sample(stride / slice_rows, seed=0).toArrow()
-    distinct = sample.group_by(positions.columns, use_threads=False).aggregate([([], "count_all")])
-    return distinct.sort_by([(name, "ascending") for name in positions.columns])
+    fits_one_slice = row_count <= slice_rows
+    sampled = frame.limit(0) if fits_one_slice else frame.sample(stride / slice_rows, seed=0)
+
+    columns = [*ordering.keys, *ordering.order]
+    sample = ordering.usable(sampled).selectExpr(*columns).toArrow()
+    distinct = sample.group_by(columns, use_threads=False).aggregate([([], "count_all")])
+    return distinct.sort_by([(name, "ascending") for name in columns])
 
 
-def _marks_array(positions: DataFrame, ordering: Ordering, marks: pa.Table) -> Column:
+def _marks_array(frame: DataFrame, ordering: Ordering, marks: pa.Table) -> Column:
     """The marks as a scalar subquery, which a task holds once and never copies into its rows."""
     fields = [marks[name].combine_chunks() for name in ordering.order]
     structs = pa.StructArray.from_arrays(fields, ordering.order)
     table = pa.table({"marks": pa.ListArray.from_arrays([0, len(marks)], structs)})
-    mark = T.StructType([positions.schema[name] for name in ordering.order]).toNullable()
+    mark = T.StructType([frame.schema[name] for name in ordering.order]).toNullable()
     schema = T.StructType().add("marks", T.ArrayType(mark))
     comparable = f"transform(marks, mark -> {ordering.position_sql('mark.')}) AS marks"
-    return positions.sparkSession.createDataFrame(table, schema).selectExpr(comparable).scalar()
+    return frame.sparkSession.createDataFrame(table, schema).selectExpr(comparable).scalar()
 
 
-def _spans(positions: DataFrame, ordering: Ordering, sizes: dict[tuple, int]) -> DataFrame:
+def _spans(frame: DataFrame, ordering: Ordering, sizes: dict[tuple, int]) -> DataFrame:
     edges = np.cumsum([0, *sizes.values()])
     columns = {SERIES_NO: np.arange(1, len(edges)), PASSED: edges[:-1], END: edges[1:]}
     schema = T.StructType([T.StructField(name, T.IntegerType()) for name in columns])
     for place, key in enumerate(ordering.keys):
         columns[f"_cut_{key}"] = [series[place] for series in sizes]
-        schema.add(f"_cut_{key}", positions.schema[key].dataType)
-    return positions.sparkSession.createDataFrame(pa.table(columns), schema)
+        schema.add(f"_cut_{key}", frame.schema[key].dataType)
+    return frame.sparkSession.createDataFrame(pa.table(columns), schema)

@@ -150,18 +150,15 @@ def cut_into_slices(
             too many rows for a slice. Without it such a pile is split among several slices.
     """
     ordering = Ordering(tuple(keys), tuple(order), tuple(required))
-    # Counted before the filter, which lets Parquet answer from its footers.
-    row_count = frame.count()
-    if required:
-        frame = frame.where(" AND ".join(f"{name} IS NOT NULL" for name in required))
-    cuts = choose_cuts(frame, ordering, lead_in, row_count)
+    cuts = choose_cuts(frame, ordering, lead_in)
+    frame = ordering.usable(frame)
     if cuts.crowded and collapse:
         frame = collapse(frame)
     elif cuts.crowded:
         # Stored, so that every later pass and every retried task sees the same tie-breakers.
         frame = materialize(frame.withColumn(_TIE_BREAKER, F.monotonically_increasing_id()))
         ordering = replace(ordering, order=(*order, _TIE_BREAKER))
-        cuts = choose_cuts(frame, ordering, lead_in, row_count)
+        cuts = choose_cuts(frame, ordering, lead_in)
 
     # An odd number of marks means that a lead-in has begun and its cut is still ahead.
     copies = f"explode(IF({PASSED} % 2 = 1, array(false, true), array(false)))"
