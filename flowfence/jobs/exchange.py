@@ -133,7 +133,7 @@ def dump_to_findings(
     """Load a dump, detect, and deliver the run as CSV. Returns the findings as delivered.
 
     ``output`` receives the tables readings, quarantine, catalog, findings and ledger, and the
-    folders findings_csv and ledger_csv.
+    exports findings_csv, with this run's findings, and ledger_csv, with the whole ledger.
     """
     load_dump(spark, dump, f"{output}/readings", f"{output}/quarantine", plain_text)
     found = run_detection(spark, f"{output}/readings", output, limits)

@@ -18,22 +18,24 @@ from flowfence.plans.scratch import materialize
 
 # Bounds what is collected and broadcast: 65,536 shapes take 12 MB.
 MAX_PIVOTS = 2**16
-# A task compares about this many shapes with as many others at a time.
-TILE_SIDE = 1024
+# One group of rows holds about this many shapes that seek and as many that are stored, at most.
+TILE_SIDE = 2**15
+# Distances are computed in blocks of about this many.
+BLOCK_SIZE = 2**18
 
 
-def nearest_peers(shapes: DataFrame, count: int = 3, reach: float = 0.4) -> DataFrame:
+def nearest_peers(shapes: DataFrame, count: int = 3, reach: float = 0.3) -> DataFrame:
     """For each shape ``count`` others: ``place``, ``peer_id`` and the true Euclidean ``distance``.
 
     Args:
         reach: A cell is searched if its border is nearer than this share of a distance within
-            which enough peers are known to lie. At 1 the result is exact. Less is nearly exact,
-            because a peer seldom lies straight across a border.
+            which enough peers are known to lie. At 1 the result is exact. The default misses
+            about one peer in fifty, because a peer seldom lies straight across a border.
     """
     shapes = materialize(shapes)
     # A shape also finds itself.
     wanted = count + 1
-    # Among equal shapes only the lowest ids can be anyone's peers, and one can search for all.
+    # Among equal shapes a few are enough as anyone's peers, and one can search for all.
     copy_no = F.row_number().over(Window.partitionBy("shape").orderBy("detector_id"))
     candidates = materialize(shapes.withColumn("copy_no", copy_no).where(f"copy_no <= {wanted}"))
     visits = materialize(_visit_cells(candidates, _sample_pivots(candidates), wanted, reach))
@@ -66,7 +68,7 @@ def _visit_cells(candidates: DataFrame, pivots: np.ndarray, wanted: int, reach:
     if len(pivots) <= wanted:
         return candidates.selectExpr("*", "0 AS cell", "true AS is_home")
     shared = candidates.sparkSession.sparkContext.broadcast(pivots)
-    block_rows = max(1, TILE_SIDE**2 // len(pivots))
+    block_rows = max(1, BLOCK_SIZE // len(pivots))
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         centres = shared.value
@@ -122,14 +124,21 @@ def _search_tiles(tiles: DataFrame, wanted: int) -> DataFrame:
         seekers = tile[tile["role"] == "seeker"]
         if stored.empty or seekers.empty:
             return pd.DataFrame()
-        axes = zip(np.stack(seekers["shape"]).T, np.stack(stored["shape"]).T)
-        distances = np.sqrt(sum(np.subtract.outer(own, other) ** 2 for own, other in axes))
-        nearest = distances.argsort(axis=1, kind="stable")[:, :wanted]
+        own, others = np.stack(seekers["shape"]), np.stack(stored["shape"])
+        count = min(wanted, len(others))
+
+        # A matrix product ranks the shapes; centring them first keeps it precise.
+        centre = others.mean(axis=0)
+        centred = others - centre
+        half_norms = (centred**2).sum(axis=1) / 2
+        blocks = np.array_split(own - centre, 1 + len(own) * len(others) // BLOCK_SIZE)
+        ranked = ((half_norms - block @ centred.T).argpartition(count - 1) for block in blocks)
+        nearest = np.concatenate([order[:, :count].copy() for order in ranked])
         return pd.DataFrame(
             {
-                "seeker_id": seekers["detector_id"].to_numpy().repeat(nearest.shape[1]),
+                "seeker_id": seekers["detector_id"].to_numpy().repeat(count),
                 "peer_id": stored["detector_id"].to_numpy()[nearest].ravel(),
-                "distance": np.take_along_axis(distances, nearest, axis=1).ravel(),
+                "distance": np.linalg.norm(others[nearest] - own[:, None], axis=2).ravel(),
             }
         )
 

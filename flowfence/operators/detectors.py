@@ -86,6 +86,9 @@ def detect_anomalies(
 
     Fences and frequencies come from the whole series, later readings included, so new data can
     change old verdicts. The readings are shuffled once.
+
+    A finding keeps its reading's columns and gains the evidence: its history and ``abs_diff``, the
+    series' fences, ``occurrences``, the trend's ``r2``, ``is_potential`` and ``gap_micros``.
     """
     changes = sliced_history(readings, series, limits.history)
     return judge_candidates(above_fence(changes, limits.multiplier), limits, series)

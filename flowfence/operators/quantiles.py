@@ -41,7 +41,9 @@ def _nearest_ranks(
     return ranked.groupBy(*keys).agg(F.expr(f"array({', '.join(picks)}) AS picked"))
 
 
-def _one_row_per_percent(picked: DataFrame, keys: Sequence[str], percents: Sequence[int]):
+def _one_row_per_percent(
+    picked: DataFrame, keys: Sequence[str], percents: Sequence[int]
+) -> DataFrame:
     pairs = ", ".join(f"{percent}, picked[{place}]" for place, percent in enumerate(percents))
     return picked.selectExpr(*keys, f"stack({len(percents)}, {pairs}) AS (pct, percentile)")
 

@@ -1,8 +1,10 @@
 """The point store: a log of writes to time series that are named by measurement and tags."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowfence.schemas import POINTS, require_columns
@@ -49,37 +51,32 @@ def greatest_per_point(rows: DataFrame, roles: Roles = TRAFFIC) -> DataFrame:
     return complete_rows(rows, roles).groupBy(*roles.tags, roles.time).agg(*greatest)
 
 
+def _map_of(columns: Iterable[tuple[str, str]], kind: str) -> Column:
+    entries = [(F.lit(name), F.col(column).cast(kind)) for name, column in columns]
+    return F.create_map(*chain(*entries)).cast(f"map<string, {kind}>")
+
+
 def to_points(rows: DataFrame, roles: Roles = TRAFFIC) -> DataFrame:
     """Reshape complete rows into points. Columns without a role are dropped."""
-    tags = ", ".join(f"'{tag}', string({tag})" for tag in roles.tags)
-    fields = [part for name, column in roles.fields for part in (F.lit(name), F.expr(column))]
     return complete_rows(rows, roles).select(
         F.lit(roles.measurement).alias("measurement"),
-        F.expr(f"CAST(map({tags}) AS MAP<STRING, STRING>) AS tag_set"),
-        F.expr(f"{roles.time} AS point_time"),
-        F.create_map(*fields).cast("map<string,bigint>").alias("field_set"),
+        _map_of([(tag, tag) for tag in roles.tags], "string").alias("tag_set"),
+        F.col(roles.time).alias("point_time"),
+        _map_of(roles.fields, "bigint").alias("field_set"),
     )
 
 
 def from_points(points: DataFrame, roles: Roles = TRAFFIC) -> DataFrame:
     """One measurement's writes as flat rows: tags, ``point_time``, fields and ``write_seq``."""
-    return points.where(F.expr("measurement") == roles.measurement).select(
-        *[F.expr(f"tag_set['{tag}'] AS {tag}") for tag in roles.tags],
-        "point_time",
-        *[
-            F.try_element_at("field_set", F.lit(name)).alias(column)
-            for name, column in roles.fields
-        ],
-        "write_seq",
-    )
+    tags = [F.col("tag_set")[tag].alias(tag) for tag in roles.tags]
+    fields = [F.col("field_set")[name].alias(column) for name, column in roles.fields]
+    writes = points.where(F.col("measurement") == roles.measurement)
+    return writes.select(*tags, "point_time", *fields, "write_seq")
 
 
 def tag_values(points: DataFrame, tag: str = DETECTOR_TAG) -> DataFrame:
     """The distinct values of one tag across all measurements."""
-    key = F.lit(tag)
-    values = points.select(
-        key.alias("tag_key"), F.try_element_at("tag_set", key).alias("tag_value")
-    )
+    values = points.select(F.lit(tag).alias("tag_key"), F.col("tag_set")[tag].alias("tag_value"))
     return values.where("tag_value IS NOT NULL").distinct()
 
 
@@ -109,7 +106,5 @@ class PointStore(Table):
         Their ``write_seq`` is negative and rises with the count. So the greatest count of a series
         and time wins however the readings are divided into loads, and no correction is undone.
         """
-        write_seq = F.expr(f"field_set['count'] - {2**15}")
-        self.append(
-            to_points(greatest_per_point(readings)).withColumn("write_seq", write_seq), label
-        )
+        points = to_points(greatest_per_point(readings))
+        self.append(points.withColumn("write_seq", F.expr(f"field_set['count'] - {2**15}")), label)

@@ -19,7 +19,12 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # The tests run thousands of tiny jobs, so planning and compiling cost more than the rows.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         # A zone with daylight saving, so that any shift of a wall-clock time shows.
         .config("spark.sql.session.timeZone", "America/New_York")
         # Tiny slices, so that even the tests' short series are cut.
