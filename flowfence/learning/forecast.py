@@ -52,10 +52,5 @@ def forecast_last_day(
             }
         )
         .where(f"hour_start IS NOT NULL AND overall_n >= {max(fewest_readings, 1)}")
-        .selectExpr(
-            "detector_id",
-            "hour_start",
-            "actual",
-            f"{blended} AS forecast",
-        )
+        .selectExpr("detector_id", "hour_start", "actual", f"{blended} AS forecast")
     )

@@ -5,11 +5,12 @@ the start of the lead-in. Sampled rows are real rows, so a lead-in that spans k
 to hold at least k distinct positions. The sample therefore affects balance, never results.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,15 +127,21 @@ def choose_cuts(frame: DataFrame, ordering: Ordering, lead_in: int) -> Cuts:
     )
 
 
+def _slice_rows(spark: SparkSession, row_count: int, stride: int) -> float:
+    """The intended number of rows in a slice."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(SLICES_PER_PARTITION * partitions, MAX_SAMPLE_ROWS // stride)
+    # Below the square root, sorting the sample would be more work than sorting a slice.
+    worthwhile = max(MIN_SLICE_ROWS, math.isqrt(stride * row_count))
+    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(worthwhile)))
+    return max(row_count / slices, smallest, stride)
+
+
 def _sorted_sample(frame: DataFrame, ordering: Ordering, stride: int) -> pa.Table:
     """Distinct sampled positions in order, with their copies; ``stride`` of them per slice."""
-    conf = frame.sparkSession.conf
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
-    slices = min(SLICES_PER_PARTITION * partitions, MAX_SAMPLE_ROWS // stride)
-    smallest = int(conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
     # Unusable rows are counted too, which lets Parquet answer from its footers.
     row_count = frame.count()
-    slice_rows = max(row_count / slices, smallest, stride)
+    slice_rows = _slice_rows(frame.sparkSession, row_count, stride)
     fits_one_slice = row_count <= slice_rows
     sampled = frame.limit(0) if fits_one_slice else frame.sample(stride / slice_rows, seed=0)
 

@@ -115,6 +115,7 @@ def track_fences(
     def revise(revision: Revision, label: str) -> None:
         detectors = series_catalog(revision.blocks)
         lost = per_block.read().join(revision.blocks, BLOCK, "left_semi")
+        # A block without any change still has a row, for null, which replaces its old counts.
         recounted = value_counts(revision.changes().result(), BLOCK, "abs_diff")
         gained = per_block.upsert(recounted, BLOCK, label)
         adjustments = gained.unionByName(lost.withColumn("occurrences", F.expr("-occurrences")))

@@ -56,7 +56,8 @@ def ingest_readings(
     """
     points = PointStore(spark, store)
     stream = read_stream(spark, source, READINGS, pace)
-    run_stream(stream, points.backfill, [points], checkpoint, pace)
+    # A bulk load's chunks are large, and merging them would only write everything again.
+    run_stream(stream, points.backfill, [points], checkpoint, pace, merge=pace.every is not None)
     return points.read()
 
 

@@ -52,19 +52,24 @@ def run_stream(
     tables: Sequence[Table],
     checkpoint: str,
     pace: Pace,
+    merge: bool = True,
 ) -> None:
     """Call ``write_batch(rows, label)`` for each batch, and wait for the stream to end.
 
     ``write_batch`` must label its writes to ``tables``. Whatever an interrupted attempt wrote is
-    taken back first, so it always sees the tables as the previous batch left them.
+    taken back first, so it always sees the tables as the previous batch left them. With ``merge``
+    the writes of earlier batches are merged as they pile up.
     """
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
+        # The query's id lasts as long as its checkpoint, so no other stream has the same labels.
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        label = f"{query_id or checkpoint}/{batch_id}"
         for table in tables:
             table.discard(label)
-            table.merge_recent(MERGE_FACTOR)
+            if merge:
+                table.merge_recent(MERGE_FACTOR)
         write_batch(batch, label)
 
     trigger = {"processingTime": duration(pace.every)} if pace.every else {"availableNow": True}

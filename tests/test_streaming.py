@@ -11,13 +11,14 @@ from flowfence.queries import streams
 from flowfence.queries.points import MIGRATE_TO_POINTS_SQL
 from flowfence.schemas import MESSAGES
 from flowfence.series import POINT_SERIES
+from flowfence.sources.commits import CommitLog
 from flowfence.sources.points import from_points
 from flowfence.sources.tables import Table
 from flowfence.streaming import aggregates, detection, landing, runner
 from flowfence.streaming.history import FeedHistory
 from flowfence.streaming.runner import Pace
 from tests import awkward
-from tests.support import assert_same_rows, at, bag, frame, run_sql, write_rows
+from tests.support import assert_same_rows, at, bag, frame, run_sql, series_rows, write_rows
 
 ONE_FILE = Pace(files_per_batch=1)
 
@@ -112,6 +113,27 @@ def test_shuffled_deliveries_with_a_crash(spark, tmp_path, monkeypatch, table):
     assert_same_rows(run(spark, tmp_path).toArrow(), expected)
 
 
+def test_two_loads_into_one_store_keep_each_others_points(spark, tmp_path):
+    for detector in (1, 2):
+        source = write_rows(tmp_path / f"{detector}.parquet", [(detector, at(0), 5)])
+        checkpoint = f"{tmp_path}/checkpoint_{detector}"
+        writes = landing.ingest_readings(spark, source, f"{tmp_path}/points", checkpoint)
+    assert bag(from_points(writes), "detector_id") == bag([("1",), ("2",)])
+
+
+def test_a_table_is_ingested_in_chunks_of_bounded_size(spark, tmp_path):
+    table, store = Table(spark, f"{tmp_path}/readings"), f"{tmp_path}/points"
+    table.replace(frame(spark, series_rows(1, range(25))).coalesce(1))
+    with pytest.raises(ValueError, match="split_into_files"):
+        landing.ingest_readings(spark, table.path, store, f"{tmp_path}/checkpoint")
+
+    files = landing.split_into_files(spark, table.path, f"{tmp_path}/files", rows_per_file=10)
+    assert landing.split_into_files(spark, table.path, f"{tmp_path}/files", 10) == files
+    writes = landing.ingest_readings(spark, files, store, f"{tmp_path}/checkpoint", ONE_FILE)
+    assert writes.count() == 25
+    assert len(CommitLog(spark, store).latest().parts) == 3
+
+
 def test_a_late_message_overturns_a_jump_days_later(spark, tmp_path):
     run = _on_feed(detection.track_jumps)
     _deliver(tmp_path, 1, [(1, 8, at(0), 1, at(0)), (2, 8, at(9000), 20, at(9000))])
