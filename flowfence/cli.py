@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowfence.jobs import alerts, detection, exchange, points, reports, upkeep
 from flowfence.learning import incidents, next_count, shapes, surprise
+from flowfence.queries.by_name import all_queries, run_query
 from flowfence.sources.commits import published_folder, superseded_folders
 from flowfence.streaming import aggregates, landing
 from flowfence.streaming import detection as live
@@ -61,6 +62,7 @@ JOBS = (
     incidents.learn_incident_scores,
     shapes.learn_daily_shapes,
     surprise.learn_surprise,
+    run_query,
 )
 
 
@@ -117,6 +119,11 @@ def _arguments(target: Callable, given: argparse.Namespace) -> dict:
     }
 
 
+def _list_of_queries() -> str:
+    entries = [f"  {name}\n      {inspect.getdoc(query)}" for name, query in all_queries().items()]
+    return "\n".join(["analyses:", *entries])
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(
@@ -129,6 +136,7 @@ def build_parser() -> argparse.ArgumentParser:
             job.__name__.replace("_", "-"),
             help=text.splitlines()[0],
             description=text,
+            epilog=_list_of_queries() if job is run_query else None,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)

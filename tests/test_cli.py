@@ -24,6 +24,14 @@ def test_column_roles_can_be_given(spark, tmp_path):
     assert bag(read_table(spark, store), "measurement", "field_set['n']") == bag([("cars", 4)])
 
 
+def test_an_analysis_can_be_run_by_name(spark, tmp_path):
+    write_rows(tmp_path / "traffic.parquet", series_rows(8, [4] * 20))
+    cli.main(["run-query", "stuck_runs", str(tmp_path), f"{tmp_path}/stuck"])
+    assert bag(read_table(spark, f"{tmp_path}/stuck"), "detector_id", "readings") == bag([(8, 20)])
+    with pytest.raises(ValueError, match="no analysis"):
+        cli.main(["run-query", "stuck", str(tmp_path), f"{tmp_path}/stuck"])
+
+
 def test_every_job_explains_itself(capsys):
     for job in cli.JOBS:
         with pytest.raises(SystemExit) as stop:

@@ -1,24 +1,18 @@
 """Every query that has a statement in plain SQL gives the same rows as that statement."""
 
-import importlib
-import pkgutil
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import flowfence.queries
+from flowfence.queries.by_name import all_queries
 from tests.support import assert_same_rows, run_sql
 
-
-def _stated_queries() -> list:
-    cases = []
-    for found in pkgutil.iter_modules(flowfence.queries.__path__, "flowfence.queries."):
-        module = importlib.import_module(found.name)
-        for constant, sql in vars(module).items():
-            if constant.endswith("_SQL"):
-                name = constant.removesuffix("_SQL").lower()
-                cases.append(pytest.param(getattr(module, name), sql, id=name))
-    return cases
+STATED_QUERIES = [
+    pytest.param(query, sql, id=name)
+    for name, query in all_queries().items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +21,7 @@ def sessions(spark, small_dir, awkward_dir, empty_dir):
     return {data_dir: spark.newSession() for data_dir in (small_dir, awkward_dir, empty_dir)}
 
 
-@pytest.mark.parametrize(("query", "sql"), _stated_queries())
+@pytest.mark.parametrize(("query", "sql"), STATED_QUERIES)
 def test_on_sample_awkward_and_empty_tables(sessions, awkward_dir, query, sql):
     with ThreadPoolExecutor() as pool:
         results = pool.map(lambda data_dir: query(sessions[data_dir], data_dir).toArrow(), sessions)
