@@ -12,7 +12,7 @@ from flowfence.jobs import alerts, detection, exchange, points, reports, upkeep
 from flowfence.learning import incidents, next_count, shapes, surprise
 from flowfence.queries.by_name import all_queries, run_query
 from flowfence.sources.commits import published_folder, superseded_folders
-from flowfence.streaming import aggregates, landing
+from flowfence.streaming import aggregates, landing, sessions
 from flowfence.streaming import detection as live
 
 JOBS = (
@@ -55,7 +55,7 @@ JOBS = (
     live.freeze_profiles,
     live.score_feed,
     live.track_fences,
-    live.track_sessions,
+    sessions.track_sessions,
     aggregates.track_latest_readings,
     aggregates.track_window_volumes,
     next_count.learn_next_count,

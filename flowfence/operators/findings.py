@@ -36,7 +36,7 @@ def finding_episodes(findings: DataFrame, within: timedelta = QUARTER_HOUR) -> D
         pause=within + timedelta(microseconds=1),
         measures={"findings": F.sum, "max_difference": F.max, "is_confirmed": F.max},
     )
-    return episodes.of_times(times, [_ID], _TIME)
+    return episodes.join(episodes.cells(times, [_ID], _TIME), [_ID])
 
 
 def network_bursts(

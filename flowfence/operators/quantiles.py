@@ -26,6 +26,7 @@ def _interpolated(column: str, percents: Sequence[int]) -> Column:
 def _nearest_ranks(
     counts: DataFrame, keys: Sequence[str], column: str, percents: Sequence[int]
 ) -> DataFrame:
+    """The window orders a series' distinct values, not its rows, so a long series is no burden."""
     ascending = Window.partitionBy(*keys).orderBy(column)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = counts.where("occurrences > 0").withColumns(

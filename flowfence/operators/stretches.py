@@ -24,25 +24,26 @@ class Stretches:
     pause: timedelta
     measures: dict[str, Aggregate]
 
-    def of_times(self, rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-        """The stretches of each key.
+    def cells(self, rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+        """Reduce times to one piece per key and span of the clock that is as long as a pause.
 
-        No pause fits inside a cell of the clock that is as long as a pause. Rows are therefore
-        aggregated per cell first, and the calendar bounds what one task sees of the busiest key.
+        No pause fits inside such a span. So nothing is lost, and however many rows the busiest key
+        has, the calendar bounds how many pieces of it one task has to join.
         """
-        cells = (
+        return (
             rows.selectExpr("*", f"{time} AS first_time", f"{time} AS last_time")
             .groupBy(*keys, bucket_start(time, self.pause).alias("cell"))
             .agg(*self._aggregates())
+            .drop("cell")
         )
-        return self.of_pieces(cells, keys)
 
-    def of_pieces(self, pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Join stretches that do not overlap wherever no pause lies between them."""
+    def join(self, pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Join the pieces of each key that overlap or have no pause between them."""
         in_order = Window.partitionBy(*keys).orderBy("first_time")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         pauses = F.expr(f"count_if(first_time - time_before >= {interval_sql(self.pause)})")
         return (
-            pieces.withColumn("time_before", F.lag("last_time").over(in_order))
+            pieces.withColumn("time_before", F.max("last_time").over(earlier))
             .withColumn("stretch_no", pauses.over(in_order))
             .groupBy(*keys, "stretch_no")
             .agg(*self._aggregates())

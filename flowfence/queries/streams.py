@@ -15,7 +15,7 @@ from flowfence.queries.definitions import (
 from flowfence.queries.inputs import load, path_of
 from flowfence.series import POINT_SERIES
 from flowfence.sources.points import from_points
-from flowfence.streaming import aggregates, detection, landing
+from flowfence.streaming import aggregates, detection, landing, sessions
 from flowfence.streaming.runner import Pace
 
 _FEED = f"{LATEST_MESSAGES}, {history_of('latest', 'feed')}"
@@ -99,7 +99,7 @@ SELECT detector_id, n AS diffs, lower_fence, upper_fence FROM fences
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detector's stretches of unbroken reporting in the feed."""
-    return detection.track_sessions(spark, path_of(data_dir, "traffic_feed"), scratch_folder(spark))
+    return sessions.track_sessions(spark, path_of(data_dir, "traffic_feed"), scratch_folder(spark))
 
 
 STREAM_REPORTING_SESSIONS_SQL = f"""

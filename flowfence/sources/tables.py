@@ -38,12 +38,12 @@ class Table:
         self,
         spark: SparkSession,
         path: str,
-        schema: T.StructType | None = None,
+        schema: T.StructType | str | None = None,
         partition_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
-        self._schema = schema
+        self._schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = partition_by
         self._log = CommitLog(spark, path)
 

@@ -1,22 +1,19 @@
 """Streams whose results depend on neighbouring readings, and change when messages come late."""
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flowfence.operators.detectors import judge_candidates, outlier_profiles
 from flowfence.operators.frequencies import attach_frequency, value_counts
 from flowfence.operators.history import sliced_history
 from flowfence.operators.quantiles import rounded_fences
 from flowfence.operators.selection import select_series, series_catalog
-from flowfence.operators.stretches import Stretches
 from flowfence.schemas import MESSAGES, READINGS
-from flowfence.series import HOLE, JUMP_THRESHOLD, MULTIPLIER, Limits
+from flowfence.series import JUMP_THRESHOLD, MULTIPLIER, Limits
 from flowfence.sources.tables import Table, read_table
-from flowfence.streaming.history import BLOCK, FeedHistory, Revision, per_block_schema
+from flowfence.streaming.history import BLOCK, BLOCK_COLUMNS, FeedHistory, Revision
 from flowfence.streaming.runner import Pace, read_stream, run_stream
 
 _DETECTOR = ["detector_id"]
@@ -41,10 +38,6 @@ def _follow_feed(
     run_stream(stream, write_batch, [*history.tables, *tables], f"{output}/checkpoint", pace)
 
 
-def _per_detector_schema(columns: str) -> T.StructType:
-    return T.StructType.fromDDL(f"detector_id BIGINT, {columns}")
-
-
 def track_jumps(
     spark: SparkSession,
     feed: str,
@@ -53,9 +46,8 @@ def track_jumps(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the rises above the threshold in the table ``findings``, withdrawing overturned ones."""
-    findings = Table(
-        spark, f"{output}/findings", per_block_schema("starttime TIMESTAMP_NTZ, diff BIGINT")
-    )
+    columns = "starttime TIMESTAMP_NTZ, diff BIGINT"
+    findings = Table(spark, f"{output}/findings", f"{BLOCK_COLUMNS}, {columns}")
 
     def revise(revision: Revision, label: str) -> None:
         jumps = revision.changes().result().where(f"diff > {threshold}")
@@ -87,7 +79,7 @@ def score_feed(
     """
     frozen = read_table(spark, profiles)
     columns = "starttime TIMESTAMP_NTZ, abs_diff BIGINT, r2 DOUBLE, is_potential BOOLEAN"
-    findings = Table(spark, f"{output}/findings", per_block_schema(columns))
+    findings = Table(spark, f"{output}/findings", f"{BLOCK_COLUMNS}, {columns}")
 
     def revise(revision: Revision, label: str) -> None:
         scored = attach_frequency(revision.changes(), frozen, "abs_diff").result()
@@ -107,10 +99,10 @@ def track_fences(
     rest of its series is not read again.
     """
     counts = "abs_diff BIGINT, occurrences BIGINT"
-    per_block = Table(spark, f"{output}/block_counts", per_block_schema(counts))
-    per_detector = Table(spark, f"{output}/counts", _per_detector_schema(counts))
+    per_block = Table(spark, f"{output}/block_counts", f"{BLOCK_COLUMNS}, {counts}")
+    per_detector = Table(spark, f"{output}/counts", f"detector_id BIGINT, {counts}")
     columns = "diffs BIGINT, lower_fence DOUBLE, upper_fence DOUBLE"
-    fences = Table(spark, f"{output}/fences", _per_detector_schema(columns))
+    fences = Table(spark, f"{output}/fences", f"detector_id BIGINT, {columns}")
 
     def revise(revision: Revision, label: str) -> None:
         detectors = series_catalog(revision.blocks)
@@ -131,25 +123,3 @@ def track_fences(
 
     _follow_feed(spark, feed, output, pace, 1, [per_block, per_detector, fences], revise)
     return fences.read()
-
-
-def track_sessions(
-    spark: SparkSession, feed: str, output: str, hole: timedelta = HOLE, pace: Pace = Pace()
-) -> DataFrame:
-    """Keep each detector's stretches of unbroken reporting in the table ``sessions``.
-
-    Sessions are joined from their pieces per block, so a late reading can unite two of them.
-    """
-    columns = "first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ, readings BIGINT"
-    pieces = Table(spark, f"{output}/block_sessions", per_block_schema(columns))
-    sessions = Table(spark, f"{output}/sessions", _per_detector_schema(columns))
-    unbroken = Stretches(hole, {"readings": F.sum})
-
-    def revise(revision: Revision, label: str) -> None:
-        times = revision.messages.selectExpr(*BLOCK, "starttime", "1 AS readings").distinct()
-        pieces.upsert(unbroken.of_times(times, BLOCK, "starttime"), BLOCK, label)
-        affected = select_series(pieces.read(), series_catalog(revision.blocks))
-        sessions.upsert(unbroken.of_pieces(affected, _DETECTOR), _DETECTOR, label)
-
-    _follow_feed(spark, feed, output, pace, 0, [pieces, sessions], revise)
-    return sessions.read()

@@ -24,12 +24,16 @@ from flowfence.series import MESSAGE_SERIES
 from flowfence.sources.tables import Table
 
 BLOCK = ["detector_id", "block"]
+BLOCK_COLUMNS = "detector_id BIGINT, block TIMESTAMP_NTZ"
 BLOCK_LENGTH = timedelta(hours=1)
 
 
-def per_block_schema(columns: str = "") -> T.StructType:
-    """The layout of a table that is kept per block, given the DDL of its other columns."""
-    return T.StructType.fromDDL(f"detector_id BIGINT, block TIMESTAMP_NTZ, {columns}".rstrip(", "))
+def on_days_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The part of a table laid out by ``day`` that has the days of ``rows``.
+
+    The days are collected, at most one per day of the calendar, so that they prune its folders.
+    """
+    return stored.where(F.col("day").isin(rows.agg(F.collect_set("day")).first()[0]))
 
 
 @dataclass(frozen=True)
@@ -61,7 +65,7 @@ class FeedHistory:
     def __init__(self, spark: SparkSession, output: str, depth: int):
         layout = T.StructType([*MESSAGES]).add("block", T.TimestampNTZType()).add("day", "date")
         self._messages = Table(spark, f"{output}/messages", layout, partition_by="day")
-        self._index = Table(spark, f"{output}/blocks", per_block_schema())
+        self._index = Table(spark, f"{output}/blocks", BLOCK_COLUMNS)
         self._depth = depth
         self.tables = [self._messages, self._index]
 
@@ -74,9 +78,8 @@ class FeedHistory:
         arrived = self._messages.append(usable.withColumn("day", F.expr("date(block)")), label)
         with materialized(self._blocks_near(arrived.select(*BLOCK).distinct())) as blocks:
             self._index.append(blocks.where("NOT is_known"), label)
-            # At most one entry per calendar day; as literals they prune the table's folders.
-            days = blocks.agg(F.expr("collect_set(date(block))")).first()[0]
-            stored = self._messages.read().where(F.col("day").isin(days)).drop("day")
+            days = blocks.selectExpr("date(block) AS day")
+            stored = on_days_of(self._messages.read(), days).drop("day")
             with materialized(stored.join(blocks.drop("is_known"), BLOCK)) as messages:
                 yield Revision(blocks.where("is_revised").select(*BLOCK), messages, self._depth)
 

@@ -14,7 +14,7 @@ from flowfence.series import POINT_SERIES
 from flowfence.sources.commits import CommitLog
 from flowfence.sources.points import from_points
 from flowfence.sources.tables import Table
-from flowfence.streaming import aggregates, detection, landing, runner
+from flowfence.streaming import aggregates, detection, landing, runner, sessions
 from flowfence.streaming.history import FeedHistory
 from flowfence.streaming.runner import Pace
 from tests import awkward
@@ -82,7 +82,7 @@ CASES = {
     "scores/findings": (_deliver, _score, streams.STREAM_SCORE_FEED_SQL),
     "fences": (_deliver, _on_feed(detection.track_fences), streams.STREAM_FENCES_SQL),
     "sessions": (
-        _deliver, _on_feed(detection.track_sessions), streams.STREAM_REPORTING_SESSIONS_SQL
+        _deliver, _on_feed(sessions.track_sessions), streams.STREAM_REPORTING_SESSIONS_SQL
     ),
     "status": (
         _deliver, _on_feed(aggregates.track_latest_readings), streams.STREAM_LATEST_READING_SQL
@@ -151,7 +151,7 @@ def test_a_withdrawn_count_removes_a_detectors_fences(spark, tmp_path):
 
 
 def test_a_late_reading_unites_two_sessions(spark, tmp_path):
-    run = _on_feed(detection.track_sessions)
+    run = _on_feed(sessions.track_sessions)
     _deliver(tmp_path, 1, [(1, 8, at(9), 1, at(9)), (2, 8, at(11), 1, at(11))])
     assert bag(run(spark, tmp_path)) == bag([(8, at(9), at(9), 1), (8, at(11), at(11), 1)])
     _deliver(tmp_path, 2, [(3, 8, at(10), None, at(50))])
