@@ -18,6 +18,8 @@ from flowfence.plans.scratch import materialize
 
 # Bounds what is collected and broadcast: 65,536 shapes take 12 MB.
 MAX_PIVOTS = 2**16
+# A shape searches at least this many cells, which makes the search exact in a small network.
+MIN_CELLS = 8
 # One group of rows holds about this many shapes that seek and as many that are stored, at most.
 TILE_SIDE = 2**15
 # Distances are computed in blocks of about this many.
@@ -68,6 +70,7 @@ def _visit_cells(candidates: DataFrame, pivots: np.ndarray, wanted: int, reach:
     if len(pivots) <= wanted:
         return candidates.selectExpr("*", "0 AS cell", "true AS is_home")
     shared = candidates.sparkSession.sparkContext.broadcast(pivots)
+    always = min(max(MIN_CELLS, wanted), len(pivots))
     block_rows = max(1, BLOCK_SIZE // len(pivots))
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -82,13 +85,14 @@ def _visit_cells(candidates: DataFrame, pivots: np.ndarray, wanted: int, reach:
                 block = batch.iloc[start : start + block_rows]
                 squared = squared_distances(np.stack(block["shape"]))
                 home = squared.argmin(axis=1)
+                ascending = np.partition(squared, [0, wanted - 1, always - 1], axis=1)
                 # Pivots are shapes themselves, so enough peers lie within this radius.
-                radius = np.sqrt(np.partition(squared, wanted - 1, axis=1)[:, [wanted - 1]])
+                radius = np.sqrt(ascending[:, [wanted - 1]])
                 # The border to another cell is excess / (2 * spacing) away.
-                excess = squared - squared.min(axis=1, keepdims=True)
+                excess = squared - ascending[:, [0]]
                 spacing = np.sqrt(squared_distances(centres[home]))
                 within_reach = excess <= 2 * spacing * reach * radius
-                rows, cells = np.nonzero(within_reach | (np.sqrt(squared) <= radius))
+                rows, cells = np.nonzero(within_reach | (squared <= ascending[:, [always - 1]]))
                 yield block.iloc[rows].assign(cell=cells, is_home=cells == home[rows])
 
     return candidates.mapInPandas(visit, f"{candidates.schema.toDDL()}, cell INT, is_home BOOLEAN")
