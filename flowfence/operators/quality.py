@@ -44,14 +44,13 @@ def audit_readings(readings: DataFrame, hole: timedelta = HOLE) -> DataFrame:
 def distinct_gaps(readings: DataFrame) -> DataFrame:
     """Each detector's distinct sampling intervals, numbered ascending, the first row's null last.
 
-    Distinct gaps add up to at most the time covered, so even ten years allow under 26 million per
-    detector, however many readings there are. That bounds the window that numbers them.
+    A busy detector with irregular times has millions of them, so they are numbered in slices too.
     """
     gaps = with_elapsed(with_history(readings, REPORTING_TIMES))
-    ascending = Window.partitionBy("detector_id").orderBy(F.asc_nulls_last("gap_micros"))
-    gap_no = F.row_number().over(ascending).cast("long").alias("gap_no")
-    distinct = gaps.select("detector_id", "gap_micros").distinct()
-    return distinct.select("detector_id", gap_no, "gap_micros")
+    distinct = materialize(gaps.select("detector_id", "gap_micros").distinct())
+    ascending = cut_into_slices(distinct, ["detector_id"], ["gap_micros"])
+    numbered = ascending.running_sums(gap_no=F.lit(1)).result()
+    return numbered.select("detector_id", "gap_no", "gap_micros")
 
 
 def concurrent_outages(readings: DataFrame, hole: timedelta = HOLE) -> DataFrame:
