@@ -43,19 +43,8 @@ def publish_previous_values(
     ).createOrReplaceTempView(view)
 
 
-def register_scalar_functions(readings: DataFrame) -> None:
-    """Define percentiles and fences of a detector's counts and of its absolute changes.
-
-    ``count_percentile(id, fraction)`` and ``diff_percentile(id, fraction)`` are null for a fraction
-    outside 0 to 1. ``count_fences(id, multiplier)`` and ``diff_fences(id, multiplier)`` return a
-    struct of ``lower_fence`` and ``upper_fence``. All are null for a detector without values.
-    """
-    spark, keys = readings.sparkSession, READING_SERIES.keys
-    counts = value_counts(readings, keys, "vehicle_count")
-    profiles = {
-        "count": rounded_fences(counts, keys, "vehicle_count"),
-        "diff": change_fences(sliced_history(readings)),
-    }
+def _define_profile_functions(spark: SparkSession) -> None:
+    """Define the percentile and the fences of one detector's profile."""
     percentile = rounded_percentile_sql("p.histogram", "p.total", "fraction")
     _define(
         spark,
@@ -63,15 +52,30 @@ def register_scalar_functions(readings: DataFrame) -> None:
         "BIGINT",
         f"IF(fraction BETWEEN 0 AND 1, {percentile}, NULL)",
     )
-    lower, upper = (
-        fence(_MULTIPLIER, "p.q1", "p.q3") for fence in (lower_fence_sql, upper_fence_sql)
-    )
+    lower = lower_fence_sql(_MULTIPLIER, "p.q1", "p.q3")
+    upper = upper_fence_sql(_MULTIPLIER, "p.q1", "p.q3")
     _define(
         spark,
         f"flowfence_fences(p {_PROFILE}, multiplier DOUBLE)",
         _FENCES,
         f"IF(p IS NULL, NULL, struct({lower} AS lower_fence, {upper} AS upper_fence))",
     )
+
+
+def register_scalar_functions(readings: DataFrame) -> None:
+    """Define percentiles and fences of a detector's counts and of its absolute changes.
+
+    ``count_percentile(id, fraction)`` and ``diff_percentile(id, fraction)`` are null for a fraction
+    outside 0 to 1. ``count_fences(id, multiplier)`` and ``diff_fences(id, multiplier)`` return a
+    struct of ``lower_fence`` and ``upper_fence``. All are null for a detector without values.
+    """
+    spark, keys = readings.sparkSession, READING_SERIES.keys
+    counts = value_counts(readings, keys, "vehicle_count")
+    profiles = {
+        "count": rounded_fences(counts, keys, "vehicle_count"),
+        "diff": change_fences(sliced_history(readings)),
+    }
+    _define_profile_functions(spark)
     for subject, profile in profiles.items():
         view = f"flowfence_{subject}_profiles"
         materialize(profile).createOrReplaceTempView(view)

@@ -88,6 +88,17 @@ def test_no_slice_holds_a_large_share(spark, detector, second, count):
     assert sliced.result().count() == ROWS
 
 
+def test_a_pile_is_numbered_alike_after_shuffle_output_is_lost(spark):
+    pile = _readings(spark, "7L", "IF(id % 3 = 0, 5, id)", "0").repartition(5)
+    numbered = with_history(pile, numbered=True).select("row_no", "starttime", "previous_time")
+    first = numbered.collect()
+    assert sorted(row.row_no for row in first) == list(range(1, ROWS + 1))
+
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert bag(numbered) == bag(first)
+
+
 def test_running_totals_carry_across_slices(spark):
     amounts = [None] * 200 + [(place * 37) % 101 - 50 for place in range(800)] + [None] * 200
     rows = frame(spark, list(enumerate(amounts)), "place BIGINT, amount BIGINT")
