@@ -28,13 +28,13 @@ def merge_delivery(spark: SparkSession, delivery: str, table: str, quarantine: s
     Messages without id or time go to ``quarantine``. Returns the merged table with each row's
     ``action``: inserted, updated or kept.
     """
-    readings = Table(spark, table, READINGS)
+    before = read_table(spark, table, READINGS)
     messages = read_table(spark, delivery, MESSAGES)
     unusable = messages.where("detector_id IS NULL OR starttime IS NULL")
     Table(spark, quarantine, MESSAGES).upsert(unusable.distinct(), ["message_id"])
 
-    before = readings.read()
-    merged = readings.upsert(resolve_overwrites(messages, MESSAGE_SERIES), _READING)
+    latest = resolve_overwrites(messages, MESSAGE_SERIES)
+    merged = Table(spark, table, READINGS).upsert(latest, _READING)
     known = keys_present(before, merged, _READING).withColumn("is_known", F.lit(True))
     delivered = merged.join(known, _READING, "left").selectExpr(
         *READINGS.names, "IF(is_known, 'updated', 'inserted') AS action"
@@ -68,9 +68,8 @@ def compact_findings(spark: SparkSession, table: str) -> DataFrame:
     Returns the kept rows with the number of ``copies`` that each had. Do not run it between a
     stopped batch and its restart, which could no longer take that batch's findings back.
     """
-    findings = Table(spark, table, FINDINGS)
-    kept = materialize(newest_verdicts(findings.read()))
-    findings.replace(kept)
+    kept = materialize(newest_verdicts(read_table(spark, table, FINDINGS)))
+    Table(spark, table, FINDINGS).replace(kept)
     return kept
 
 

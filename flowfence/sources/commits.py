@@ -72,12 +72,18 @@ class CommitLog:
         stored = json.loads(files.read_text(self.spark, self._entry(number)))
         return Commit(**{**stored, "parts": tuple(Part(**part) for part in stored["parts"])})
 
+    def refuse_other_files(self) -> None:
+        """Raise if the path holds files that were not written through this log."""
+        names = files.list_names(self.spark, self.path)
+        if not all(name.startswith((_LOG, _FOLDER_PREFIX)) for name in names):
+            raise FileExistsError(
+                f"{self.path} holds other files; choose an empty folder, or start a table from them"
+            )
+
     def new_folder(self, after: Commit) -> str:
         """An unused folder name for the commit that follows ``after``."""
         if after.number == 0:
-            names = files.list_names(self.spark, self.path)
-            if not all(name.startswith((_LOG, _FOLDER_PREFIX)) for name in names):
-                raise FileExistsError(f"{self.path} holds other files; choose an empty folder")
+            self.refuse_other_files()
         return f"{_FOLDER_PREFIX}{after.number + 1:08d}-{uuid.uuid4().hex[:8]}"
 
     def commit(self, after: Commit, **changes) -> None:

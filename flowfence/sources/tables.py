@@ -50,6 +50,8 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
         commit = self._log.latest()
+        if commit.number == 0:
+            self._log.refuse_other_files()
         stored = self._layout(commit)
         if stored is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
@@ -57,6 +59,7 @@ class Table:
 
     def start_from(self, source: str) -> None:
         """Take the Parquet files at ``source`` as the content, without copying or changing them."""
+        self._log.refuse_other_files()
         rows = self.spark.read.parquet(source)
         schema = conform(rows, self._schema or rows.schema).schema
         adopted = Part(files.qualified(self.spark, source))

@@ -1,6 +1,7 @@
 """What the detection and upkeep jobs store, also when they are stopped or repeated."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from flowfence.jobs import alerts, reports, upkeep
 from flowfence.jobs.detection import Results, run_detection, run_next_batch, start_next_batch
@@ -95,6 +96,11 @@ def test_compacting_twice_removes_nothing_more(spark, source, output):
         assert bag(reports.findings_report(spark, f"{output}/findings")) == newest
 
 
+def test_a_mistyped_table_is_an_error_and_not_an_empty_result(spark, output):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        upkeep.compact_findings(spark, f"{output}/fnidings")
+
+
 def test_alerts_are_worded(spark, tmp_path, output):
     rows = [
         *series_rows(1, CALM), (1, at(18.01), 30), *series_rows(8, [5, 5]), *series_rows(9, [5, 5])

@@ -1,12 +1,15 @@
 """The physical plans keep the shape that makes them scale."""
 
 import re
+from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from flowfence.operators.detectors import detect_anomalies, detect_signed
 from flowfence.operators.selection import select_series
-from flowfence.plans.scratch import CHECKPOINT_SETTING, materialize
+from flowfence.plans.scratch import CHECKPOINT_SETTING, materialize, materialized, scratch_folder
 from flowfence.queries import features, points
 from flowfence.queries.inputs import load
 from flowfence.series import IdRange
@@ -65,3 +68,16 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3))
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_scratch_table_of_one_block_goes_with_it(spark):
+    with materialized(spark.range(3)) as stored:
+        path = Path(urlparse(stored.inputFiles()[0]).path)
+        assert path.exists()
+    assert not path.exists()

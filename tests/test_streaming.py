@@ -1,6 +1,9 @@
 """Streams give the batch result after each delivery, in any order of arrival and after crashes."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -142,6 +145,25 @@ def test_a_late_message_overturns_a_jump_days_later(spark, tmp_path):
     assert bag(run(spark, tmp_path)) == bag([(8, at(3000), 17)])
 
 
+def test_an_endless_stream_takes_files_as_they_come(spark, tmp_path):
+    feed, output = f"{tmp_path}/traffic_feed.parquet", f"{tmp_path}/output"
+    _deliver(tmp_path, 1, [(1, 8, at(0), 1, at(0))])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(landing.land_feed, spark, feed, output, Pace(every=timedelta(seconds=1)))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            # Written elsewhere and then moved, so that the stream never sees half a file.
+            later = write_rows(tmp_path / "later.parquet", [(2, 8, at(1), 1, at(1))], MESSAGES)
+            Path(later).rename(f"{feed}/2.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert bag(job.result(), "message_id") == bag([(1,), (2,)])
+
+
 def test_a_withdrawn_count_removes_a_detectors_fences(spark, tmp_path):
     run = _on_feed(detection.track_fences)
     _deliver(tmp_path, 1, [(1, 8, at(0), 1, at(0)), (2, 8, at(100), 4, at(100))])

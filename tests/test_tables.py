@@ -99,10 +99,15 @@ def test_adopted_files_are_neither_copied_nor_changed(spark, table, tmp_path):
     assert source.read_bytes() == content
 
 
-def test_a_folder_with_other_files_is_not_written_to(spark, tmp_path):
-    write_rows(tmp_path / "precious.parquet", FIRST)
+def test_a_folder_with_other_files_is_not_taken_for_an_empty_table(spark, tmp_path):
+    source = write_rows(tmp_path / "precious.parquet", FIRST)
+    mistaken = Table(spark, str(tmp_path), READINGS)
     with pytest.raises(FileExistsError):
-        Table(spark, str(tmp_path), READINGS).replace(frame(spark, SECOND))
+        mistaken.read()
+    with pytest.raises(FileExistsError):
+        mistaken.replace(frame(spark, SECOND))
+    with pytest.raises(FileExistsError):
+        mistaken.start_from(source)
 
 
 def test_the_slower_of_two_writers_fails(spark, table):
