@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowfence.plans.joins import with_group_aggregates
-from flowfence.plans.scratch import materialize
+from flowfence.plans.scratch import materialize, supersede
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges given as two columns, the lowest ``root`` that each ``node`` is connected to.
 
-    The roots themselves have no row.
+    The roots themselves have no row. The result is a scratch table.
     """
     stars = materialize(
         edges.toDF("a", "b")
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _is_settled(stars):
-        stars = materialize(_small_star(_large_star(stars)))
+        stars = supersede(stars, _small_star(_large_star(stars)))
     return stars
 
 

@@ -2,13 +2,18 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowfence.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -16,34 +21,70 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="flowfence-"))
+    context.setCheckpointDir(TemporaryFolder(spark, Path(tempfile.gettempdir()).as_uri()).path)
     return context.getCheckpointDir()
 
 
-def _store(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(f"{folder}/rows")
-    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+def new_scratch(spark: SparkSession) -> TemporaryFolder:
+    """A new, empty folder on shared storage; it goes when closed or when the application ends."""
+    return TemporaryFolder(spark, _shared_folder(spark))
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder on shared storage that lasts as long as the application."""
-    return TemporaryFolder(spark, _shared_folder(spark)).path
+    """The path of a new, empty folder on shared storage that lasts as long as the application."""
+    return new_scratch(spark).path
+
+
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each write in this block as soon as it has finished.
+
+    Otherwise they fill the executors' disks until the JVM happens to collect its garbage.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table and read it from there.
 
     The result survives the loss of executors. Its size is known, so Spark broadcasts it in a
-    join only if it is really small.
+    join only if it is really small. It stays until it is released or the application ends.
     """
-    return _store(frame, scratch_folder(frame.sparkSession))
+    spark = frame.sparkSession
+    folder = new_scratch(spark)
+    with dropping_shuffles(spark):
+        frame.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(frame.schema).parquet(f"{folder.path}/rows")
+    _folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove spent results of ``materialize``. Any other frame is left alone."""
+    for table in tables:
+        if table in _folders:
+            _folders.pop(table).close()
+
+
+def supersede(spent: DataFrame, frame: DataFrame) -> DataFrame:
+    """One step of an iteration: store ``frame``, then release the table that it was made from."""
+    stored = materialize(frame)
+    release(spent)
+    return stored
 
 
 @contextmanager
 def materialized(frame: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for one block of code, so that an endless stream leaves no tables behind."""
-    spark = frame.sparkSession
-    with closing(TemporaryFolder(spark, _shared_folder(spark))) as folder:
-        yield _store(frame, folder.path)
+    """``materialize`` for one block of code."""
+    stored = materialize(frame)
+    try:
+        yield stored
+    finally:
+        release(stored)
