@@ -29,6 +29,7 @@ from flowfence.llm.arrays import (
     from_lists,
     item_sums,
     mix,
+    offsets_of,
     owners_of,
     ranges,
     run_starts,
@@ -98,10 +99,10 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 35) -> DataFrame:
 
 
 def _stretches_with_shared_anchor(texts: DataFrame, min_words: int) -> DataFrame:
-    schema = f"doc {KEY_TYPE}, start long, n_words long, anchor long, content long"
+    schema = f"doc {KEY_TYPE}, start long, n_words long, anchor long, content long, hits long"
     with materialized(texts.mapInArrow(partial(_stretches, width=min_words), schema)) as every:
-        shared = with_group_aggregates(every, ["anchor"], "count(*) AS n", having="n > 1")
-        return materialize(shared.drop("n"))
+        shared = with_group_aggregates(every, ["anchor"], "sum(hits) AS n", having="n > 1")
+        return materialize(shared.drop("hits", "n"))
 
 
 def _references(texts: DataFrame, stretches: DataFrame) -> DataFrame:
@@ -131,27 +132,32 @@ def _factor_windows(references: DataFrame, min_words: int) -> DataFrame:
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """``hits`` counts the anchor's occurrences in a stretch; with several it may repeat itself."""
     anchor_words = min(_ANCHOR_WORDS, (width + 1) // 2)
     for batch in in_chunks(batches):
         words = Words.of(batch["text"])
         hashes = words.hashes()
         windows, counts = gram_starts(words.offsets, width)
         rows = owners_of(counts)
-        least = _sliding_minima(gram_hashes(hashes, anchor_words), width - anchor_words + 1)
-        anchors = least[windows]
+        grams = gram_hashes(hashes, anchor_words)
+        anchors = _sliding_minima(grams, width - anchor_words + 1)[windows]
 
         runs = run_starts(rows, anchors)
         place = ranges(0, np.diff(runs, append=len(windows))) % _STRETCH_WINDOWS
         firsts = np.flatnonzero(place == 0)
         bounds = np.append(firsts, len(windows))
         placed_windows = mix(gram_hashes(hashes, width)[windows] + place.view(np.uint64))
+        n_words = np.diff(bounds) + width - 1
+        n_grams = n_words - anchor_words + 1
+        is_hit = grams[ranges(windows[firsts], n_grams)] == np.repeat(anchors[firsts], n_grams)
         yield pa.record_batch(
             {
                 "doc": batch["doc"].take(rows[firsts]),
                 "start": windows[firsts] - words.offsets[rows[firsts]],
-                "n_words": np.diff(bounds) + width - 1,
+                "n_words": n_words,
                 "anchor": anchors[firsts].view(np.int64),
                 "content": item_sums(placed_windows, bounds).view(np.int64),
+                "hits": item_sums(is_hit, offsets_of(n_grams)),
             }
         )
 
