@@ -29,7 +29,7 @@ _ENTRIES = "line binary, n_docs long, keeper long"
 
 @dataclass(frozen=True)
 class Run:
-    """One sorted run; a run of level ``n`` holds ``fanout ** n`` batches."""
+    """One sorted run. A batch makes one of level 0, and two of a level make one of the next."""
 
     name: str
     level: int
@@ -46,13 +46,10 @@ class LineLedger:
     Args:
         buckets: Files per run, and so the parallelism of all work on the ledger. It is fixed by
             the first batch, by default at the session's number of shuffle partitions.
-        fanout: So many runs of one level are compacted into one run of the next.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None, fanout: int = 4):
-        if fanout < 2:
-            raise ValueError(f"the fanout must be at least 2, not {fanout}")
-        self.spark, self.path, self.fanout = spark, files.qualified(spark, path), fanout
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        self.spark, self.path = spark, files.qualified(spark, path)
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.runs: list[Run] = []
         self._tables: dict[Run, DataFrame] = {}
@@ -72,9 +69,8 @@ class LineLedger:
         entries = tallied.drop("keeper").join(claims.drop("n_docs").hint("merge"), "line", "left")
 
         runs = [*self.runs, self._write(entries, level=0)]
-        while len(runs) >= self.fanout and runs[-self.fanout].level == runs[-1].level:
-            merged = self._write(self._merge(runs[-self.fanout :]), runs[-1].level + 1)
-            runs[-self.fanout :] = [merged]
+        while len(runs) > 1 and runs[-2].level == runs[-1].level:
+            runs[-2:] = [self._write(self._merge(runs[-2:]), runs[-1].level + 1)]
         manifest = {"buckets": self.buckets, "runs": [asdict(run) for run in runs]}
         files.create_text(self.spark, self._manifest(self.batches + 1), json.dumps(manifest))
         self.runs, self.batches = runs, self.batches + 1
@@ -84,11 +80,7 @@ class LineLedger:
         return self._merge(self.runs) if self.runs else self.spark.createDataFrame([], _ENTRIES)
 
     def _merge(self, runs: list[Run]) -> DataFrame:
-        if len(runs) == 1:
-            return self._read(runs[0])
-        together = reduce(DataFrame.union, map(self._read, runs))
-        by_line = together.repartition(self.buckets, "line").groupBy("line")
-        return by_line.agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
+        return reduce(_merge_two, map(self._read, runs))
 
     def _write(self, entries: DataFrame, level: int) -> Run:
         run = Run(f"line_run_{uuid.uuid4().hex}", level)
@@ -171,6 +163,16 @@ def dedup_lines(
         return drop_common_lines(docs, lines, ledger, min_docs)
 
 
+def _merge_two(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Merge two runs bucket by bucket. Only the run that claimed a line has its keeper."""
+    both = older.join(newer.toDF("line", "more_docs", "claimant").hint("merge"), "line", "full")
+    return both.selectExpr(
+        "line",
+        "coalesce(n_docs, 0) + coalesce(more_docs, 0) AS n_docs",
+        "coalesce(keeper, claimant) AS keeper",
+    )
+
+
 def _id_ranges(lines: DataFrame, count: int) -> list[Column]:
     """Conditions that split the lines about evenly by falling document id, with nulls last."""
     doc_id = F.col("doc.id")
