@@ -75,9 +75,17 @@ def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame])
     return operator(docs.toDF(*hidden)).select(*hidden).toDF(*docs.columns)
 
 
+def join_texts(texts: DataFrame, details: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join small rows onto documents by hashing them, so that no text has to be sorted.
+
+    Their number grows with the corpus, so they are never broadcast.
+    """
+    return texts.join(details.hint("shuffle_hash"), key, how)
+
+
 def _join_by_key(docs: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:
     """The key is a column of its own, so that the text is shuffled only if it is needed later."""
-    return docs.withColumn(key, document_key()).join(other, key, how).drop(key)
+    return join_texts(docs.withColumn(key, document_key()), other, key, how).drop(key)
 
 
 def _unpacked(frame: DataFrame, name: str) -> DataFrame:

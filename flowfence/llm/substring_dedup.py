@@ -35,7 +35,7 @@ from flowfence.llm.arrays import (
     run_starts,
     to_lists,
 )
-from flowfence.llm.columns import KEY_TYPE, keyed_texts, with_fields, with_results
+from flowfence.llm.columns import KEY_TYPE, join_texts, keyed_texts, with_fields, with_results
 from flowfence.llm.factors import long_factors
 from flowfence.llm.words import Words, chunk_slices, gram_hashes, gram_starts, in_chunks
 from flowfence.plans.joins import aggregate_for_join, with_group_aggregates
@@ -114,7 +114,7 @@ def _references(texts: DataFrame, stretches: DataFrame) -> DataFrame:
     request = F.struct(*_STRETCH, "copies", "variants", "first.start", "first.n_words")
     by_doc = wanted.groupBy("first.doc").agg(F.collect_list(request).alias("requests"))
     schema = "anchor long, content long, copies long, variants long, text string"
-    return texts.join(by_doc, "doc").drop("doc").mapInArrow(_excerpts, schema)
+    return join_texts(texts, by_doc, "doc").drop("doc").mapInArrow(_excerpts, schema)
 
 
 def _factor_blocks(references: DataFrame, min_words: int) -> DataFrame:
