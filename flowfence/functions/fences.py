@@ -1,6 +1,11 @@
 """Interquartile fences and the tests against them."""
 
 
+def finite_or_sql(multiplier: str, default: float) -> str:
+    """The default in place of null, an infinity or NaN, which sorts above infinity."""
+    return f"IF(abs({multiplier}) < double('infinity'), {multiplier}, {float(default)}D)"
+
+
 def lower_fence_sql(multiplier: float | str, q1: str = "q1", q3: str = "q3") -> str:
     """``multiplier`` interquartile ranges below the first quartile."""
     return f"({q1} - double({multiplier}) * ({q3} - {q1}))"

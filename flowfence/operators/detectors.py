@@ -1,12 +1,15 @@
 """The four detectors of sudden changes, and the tests they are made of."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowfence.functions.fences import outlier_label_sql
+from flowfence.functions.fences import lower_fence_sql, outlier_label_sql, upper_fence_sql
 from flowfence.functions.times import to_micros
 from flowfence.operators.frequencies import attach_frequency, keep_rare, value_counts
 from flowfence.operators.history import (
+    Rows,
     history_columns,
     sliced_history,
     with_elapsed,
@@ -26,13 +29,24 @@ from flowfence.series import (
 )
 
 
-def change_fences(changes: Sliced, multiplier: float = MULTIPLIER) -> DataFrame:
-    """The fences of each series' absolute changes, as ``rounded_fences`` gives them."""
+def change_fences(changes: Sliced, multiplier: float | DataFrame = MULTIPLIER) -> DataFrame:
+    """The fences of each series' absolute changes, as ``rounded_fences`` gives them.
+
+    Args:
+        multiplier: One for all, or a table with each series' keys and its own ``multiplier``.
+    """
     counts = value_counts(changes.result(), changes.keys, "abs_diff")
-    return rounded_fences(counts, changes.keys, "abs_diff", multiplier)
+    if not isinstance(multiplier, DataFrame):
+        return rounded_fences(counts, changes.keys, "abs_diff", multiplier)
+    own = {
+        "lower_fence": F.expr(lower_fence_sql("multiplier")),
+        "upper_fence": F.expr(upper_fence_sql("multiplier")),
+    }
+    quartiles = rounded_fences(counts, changes.keys, "abs_diff")
+    return quartiles.join(multiplier, list(changes.keys)).withColumns(own).drop("multiplier")
 
 
-def outlier_profiles(changes: Sliced, multiplier: float = MULTIPLIER) -> DataFrame:
+def outlier_profiles(changes: Sliced, multiplier: float | DataFrame = MULTIPLIER) -> DataFrame:
     """``change_fences`` with the histogram cut down to the changes above the upper fence."""
     outliers = F.expr("filter(histogram, bin -> bin.value > upper_fence)")
     return change_fences(changes, multiplier).withColumn("histogram", outliers)
@@ -80,7 +94,7 @@ def judge_candidates(
 
 
 def detect_anomalies(
-    readings: DataFrame, limits: Limits = Limits(), series: Series = READING_SERIES
+    readings: Rows, limits: Limits = Limits(), series: Series = READING_SERIES
 ) -> DataFrame:
     """The main detector: large, rare changes that do not follow a straight or flat run.
 
@@ -94,8 +108,35 @@ def detect_anomalies(
     return judge_candidates(above_fence(changes, limits.multiplier), limits, series)
 
 
+def screen_series(
+    readings: DataFrame,
+    limits: Limits = Limits(),
+    multipliers: DataFrame | None = None,
+    series: Series = READING_SERIES,
+) -> DataFrame:
+    """The main detector's findings, and a row of every series, from one pass over the readings.
+
+    ``is_first`` marks one row of each series, even of one in which no reading has a time, so a job
+    learns here which series it has checked. The other rows are those of ``detect_anomalies``.
+
+    Args:
+        multipliers: Each series' keys and its own ``multiplier``, in place of that of ``limits``.
+    """
+    # Without a value, a row that has no time adds no change to the end of its series.
+    timed_value = F.expr(f"IF({series.time} IS NULL, NULL, {series.value})")
+    rows = readings.withColumn(series.value, timed_value)
+    changes = sliced_history(rows, replace(series, keep_untimed=True), limits.history)
+    profiles = outlier_profiles(changes, limits.multiplier if multipliers is None else multipliers)
+
+    marked = changes.with_columns({"is_first": F.lag(F.lit(False), 1, True).over(changes.window)})
+    is_candidate = f"abs_diff > upper_fence AND occurrences < {limits.frequency_limit}"
+    looked_up = attach_frequency(marked, profiles, "abs_diff", how="left").result()
+    fitted = with_trend(looked_up.where(f"is_first OR {is_candidate}"), limits.history)
+    return flag_gaps(fitted.where(f"is_first OR r2 < {float(limits.r2_limit)}D"), limits, series)
+
+
 def explain_candidates(
-    readings: DataFrame, limits: Limits = Limits(), series: Series = READING_SERIES
+    readings: Rows, limits: Limits = Limits(), series: Series = READING_SERIES
 ) -> DataFrame:
     """Every change above the fence, with the ``verdict`` that the main detector reaches on it."""
     changes = sliced_history(readings, series, limits.history)
@@ -113,7 +154,7 @@ def explain_candidates(
 
 
 def detect_jumps(
-    readings: DataFrame, threshold: int = JUMP_THRESHOLD, series: Series = READING_SERIES
+    readings: Rows, threshold: int = JUMP_THRESHOLD, series: Series = READING_SERIES
 ) -> DataFrame:
     """Rises of more than ``threshold`` from one reading to the next. Drops are not reported."""
     return with_history(readings, series).where(f"diff > {threshold}")
@@ -126,7 +167,7 @@ def label_outliers(fenced: DataFrame) -> DataFrame:
 
 
 def detect_outliers(
-    readings: DataFrame, multiplier: float = MULTIPLIER, series: Series = READING_SERIES
+    readings: Rows, multiplier: float = MULTIPLIER, series: Series = READING_SERIES
 ) -> DataFrame:
     """Absolute changes outside either fence of their series, with their ``label``."""
     fenced = attach_fences(sliced_history(readings, series), multiplier)
@@ -134,7 +175,7 @@ def detect_outliers(
 
 
 def detect_signed(
-    points: DataFrame,
+    points: Rows,
     frequency_limit: int = SIGNED_FREQUENCY_LIMIT,
     multiplier: float = MULTIPLIER,
     series: Series = POINT_SERIES,

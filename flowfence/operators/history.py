@@ -1,13 +1,19 @@
 """Each reading beside those before it: lags, changes, elapsed time and trend."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowfence.functions.times import micros_between_sql
 from flowfence.functions.trend import LINE_FIT_SQL, history_sums_sql
+from flowfence.plans.cuts import Ordering
 from flowfence.plans.slices import Sliced, cut_into_slices
 from flowfence.series import READING_SERIES, Series
 
+# Operators take a table, or the result of ``sliced_series`` so that several can share its cuts.
+Rows = DataFrame | Sliced
+
 
 def history_columns(depth: int) -> list[str]:
     """Names of the earlier values, newest first."""
@@ -15,7 +21,8 @@ def history_columns(depth: int) -> list[str]:
 
 
 def _required(series: Series) -> list[str]:
-    return [*series.keys, series.time, *([series.value] if series.skip_nulls else [])]
+    time = [] if series.keep_untimed else [series.time]
+    return [*series.keys, *time, *([series.value] if series.skip_nulls else [])]
 
 
 def resolve_overwrites(rows: DataFrame, series: Series) -> DataFrame:
@@ -26,24 +33,26 @@ def resolve_overwrites(rows: DataFrame, series: Series) -> DataFrame:
     return rows.dropna(subset=_required(series)).groupBy(*position).agg(*winners)
 
 
-def sliced_series(rows: DataFrame, series: Series, lead_in: int = 0) -> Sliced:
-    """The rows that count in each series, ready for windows that look ``lead_in`` rows back."""
+def sliced_series(rows: Rows, series: Series = READING_SERIES, lead_in: int = 0) -> Sliced:
+    """The rows that count in each series, ready for windows that look ``lead_in`` rows back.
+
+    This samples a table. Rows that are already sliced this way are passed through.
+    """
+    order = (series.time, series.value) if series.value and not series.winner else (series.time,)
+    if isinstance(rows, Sliced):
+        wanted = Ordering(series.keys, order, tuple(_required(series)))
+        if not rows.suits(wanted, lead_in) or rows.greatest_first != series.winner:
+            raise ValueError("the rows were sliced as another series or with a shorter lead-in")
+        return rows
     if not series.winner:
-        order = [series.time, series.value] if series.value else [series.time]
         return cut_into_slices(rows, series.keys, order, lead_in, _required(series))
-    sliced = cut_into_slices(
-        rows,
-        series.keys,
-        [series.time],
-        lead_in,
-        _required(series),
-        collapse=lambda crowded: resolve_overwrites(crowded, series),
-    )
+    collapse = partial(resolve_overwrites, series=series)
+    sliced = cut_into_slices(rows, series.keys, order, lead_in, _required(series), collapse)
     return sliced.keep_greatest(series.winner)
 
 
 def sliced_history(
-    rows: DataFrame, series: Series = READING_SERIES, depth: int = 1, numbered: bool = False
+    rows: Rows, series: Series = READING_SERIES, depth: int = 1, numbered: bool = False
 ) -> Sliced:
     """``with_history`` for callers that go on to join per-series tables onto the rows."""
     sliced = sliced_series(rows, series, depth)
@@ -65,7 +74,7 @@ def with_changes(sliced: Sliced, series: Series) -> Sliced:
 
 
 def with_history(
-    rows: DataFrame, series: Series = READING_SERIES, depth: int = 1, numbered: bool = False
+    rows: Rows, series: Series = READING_SERIES, depth: int = 1, numbered: bool = False
 ) -> DataFrame:
     """Add ``previous_1`` to ``previous_<depth>``, ``previous_time``, ``diff`` and ``abs_diff``.
 
@@ -91,12 +100,12 @@ def with_trend(history: DataFrame, depth: int = 3) -> DataFrame:
     return summed.withColumns(fit).drop("sums")
 
 
-def signed_changes(rows: DataFrame, series: Series = READING_SERIES) -> DataFrame:
+def signed_changes(rows: Rows, series: Series = READING_SERIES) -> DataFrame:
     """The rows that have a change, with it."""
     return with_history(rows, series).where("diff IS NOT NULL")
 
 
-def non_negative_changes(rows: DataFrame, series: Series = READING_SERIES) -> DataFrame:
+def non_negative_changes(rows: Rows, series: Series = READING_SERIES) -> DataFrame:
     """Rises and unchanged values. A drop is left out, but the next change is measured from it."""
     return with_history(rows, series).where("diff >= 0")
 

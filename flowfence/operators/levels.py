@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowfence.operators.history import sliced_series
 from flowfence.operators.selection import plausible_readings
-from flowfence.plans.scratch import materialize
+from flowfence.plans.scratch import materialize, release
 from flowfence.series import READING_SERIES
 
 # A segment meets its borders in bands of this many, so that a long one is spread over tasks.
@@ -39,6 +39,7 @@ def level_shifts(
         chosen = chosen.union(cuts.select("detector_id", "border"))
         halves = "stack(2, low, border, border, high) AS (low, high)"
         segments = cuts.selectExpr("detector_id", halves)
+    release(borders)
     return _segments_between(chosen)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flowfence.plans.components import connected_components
 from flowfence.plans.joins import aggregate_for_join, with_group_aggregates
-from flowfence.plans.scratch import materialize
+from flowfence.plans.scratch import materialize, materialized, release, supersede
 
 
 def linked_detector_groups(findings: DataFrame) -> DataFrame:
@@ -25,7 +25,9 @@ def linked_detector_groups(findings: DataFrame) -> DataFrame:
     Detectors are linked by two or more common instants of confirmed findings, and a group is
     everything connected by links.
     """
-    roots = connected_components(_links(findings))
+    links = _links(findings)
+    roots = connected_components(links)
+    release(links)
     members = (
         findings.select("checked_detector_id")
         .distinct()
@@ -52,20 +54,20 @@ def _links(findings: DataFrame) -> DataFrame:
         "min(detector) AS hub",
         having="instant_degree > 1",
     )
-    paired = materialize(
-        with_group_aggregates(with_hubs, ["detector", "hub"], "count(*) > 1 AS is_linked")
-    )
+    by_hub = with_group_aggregates(with_hubs, ["detector", "hub"], "count(*) > 1 AS is_linked")
+    paired = supersede(sightings, by_hub)
     unsettled = with_group_aggregates(
         paired, ["instant"], "every(is_linked) AS is_settled", having="NOT is_settled"
     )
-    edges = with_group_aggregates(
-        materialize(unsettled),
-        ["detector"],
-        "count(*) AS detector_degree",
-        having="detector_degree > 1",
-    )
+    with materialized(unsettled) as stored:
+        degree = "count(*) AS detector_degree"
+        edges = materialize(
+            with_group_aggregates(stored, ["detector"], degree, having="detector_degree > 1")
+        )
     hub_links = paired.where("is_linked").select("detector", "hub")
-    return hub_links.union(_cycle_links(materialize(edges)))
+    links = materialize(hub_links.union(_cycle_links(edges)))
+    release(paired, edges)
+    return links
 
 
 def _cycle_links(edges: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from flowfence.plans.slices import cut_into_slices
 from flowfence.series import PEAK_SERIES, PLAUSIBLE_COUNTS, IdRange, Series
 
 BATCH_SIZE = 300
+# A list of up to this many ids, 8 MB, is sent to every task.
+BROADCAST_IDS = 2**20
 
 
 def select_series(
@@ -24,6 +26,19 @@ def select_series(
     return rows.where(F.col(key).isin([ids] if isinstance(ids, int) else list(ids)))
 
 
+def select_listed(readings: DataFrame, ids: DataFrame) -> DataFrame:
+    """The readings of the detectors in another table, without gathering any detector in one task.
+
+    A short list is broadcast. A longer one is joined slice by slice.
+    """
+    listed = series_catalog(ids)
+    count, *ends = listed.selectExpr("count(*)", "min(detector_id)", "max(detector_id)").first()
+    in_range = select_series(readings, IdRange(*ends))
+    if count <= BROADCAST_IDS:
+        return in_range.join(F.broadcast(listed), "detector_id", "left_semi")
+    return cut_into_slices(in_range, ["detector_id"], ["starttime"]).attach(listed).result()
+
+
 def is_plausible_sql(count: str = "vehicle_count") -> str:
     """Whether a count is a number of vehicles rather than a fault code."""
     low, high = PLAUSIBLE_COUNTS

@@ -13,7 +13,7 @@ from flowfence.operators.history import (
     with_changes,
 )
 from flowfence.operators.quantiles import rounded_fences
-from flowfence.plans.slices import Sliced
+from flowfence.plans.slices import SLICE, Sliced
 from flowfence.series import MULTIPLIER, READING_SERIES, Limits, Series
 
 
@@ -75,15 +75,14 @@ def detect_with_trailing_fences(
 
 
 def _above_period_fence(changes: Sliced, counts: DataFrame, multiplier: float) -> DataFrame:
-    """Look fences up in one map per series, which has an entry per hour or per calendar day."""
-    fences = rounded_fences(counts, [*changes.keys, "period"], "abs_diff", multiplier)
-    per_series = fences.groupBy(*changes.keys).agg(
-        F.expr("map_from_entries(collect_list(struct(period, upper_fence))) AS fences")
-    )
-    return (
-        changes.attach(per_series)
-        .result()
-        .withColumn("upper_fence", F.expr("try_element_at(fences, period)"))
-        .where("abs_diff > upper_fence")
-        .drop("fences", "period")
-    )
+    """Join the fences by series, slice and period.
+
+    Only the few changes above their series' lowest fence are shuffled for that.
+    """
+    period = [*changes.keys, "period"]
+    fences = rounded_fences(counts, period, "abs_diff", multiplier).select(*period, "upper_fence")
+    lowest = fences.groupBy(*changes.keys).agg(F.min("upper_fence").alias("lowest"))
+    large = changes.attach(lowest).where("abs_diff > lowest").own_rows().drop("lowest")
+    per_slice = large.select(*period, SLICE).distinct().join(fences, period)
+    fenced = large.join(per_slice, [*period, SLICE])
+    return fenced.where("abs_diff > upper_fence").drop("period", SLICE)

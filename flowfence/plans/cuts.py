@@ -6,7 +6,7 @@ to hold at least k distinct positions. The sample therefore affects balance, nev
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,10 @@ SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 64
 # Bounds the sample, and with it the number of cuts (65,536) and all that is broadcast here.
 MAX_SAMPLE_ROWS = 2**22
+# About what a reading takes in Parquet. It gives a first guess at a table's rows without a scan.
+_BYTES_PER_ROW = 6
+# A sample that turns out this many times too thin is drawn again.
+_TOO_THIN = 4
 # A slice this many times its intended size holds a pile of rows at one position.
 CROWDING = 3
 
@@ -42,6 +46,11 @@ class Ordering:
     order: tuple[str, ...]
     required: tuple[str, ...] = ()
 
+    @property
+    def columns(self) -> list[str]:
+        """The keys, then the order."""
+        return [*self.keys, *self.order]
+
     def usable(self, frame: DataFrame) -> DataFrame:
         """The rows that belong to a series."""
         return frame.where(" AND ".join(f"{name} IS NOT NULL" for name in self.required) or "true")
@@ -64,14 +73,14 @@ class Cuts:
         marks: One array with the marks of all cut series, series by series.
         spans: Per cut series its number from 1, and where its marks begin and end.
         most_marks: The greatest number of marks in one series.
-        crowded: Whether so many rows share a position that the slices cannot be even.
+        lead_in: How many distinct positions before each cut the lead-in holds at least.
     """
 
     ordering: Ordering
     marks: Column
     spans: DataFrame
     most_marks: int
-    crowded: bool
+    lead_in: int
 
     def with_span(self, frame: DataFrame) -> DataFrame:
         """Give each row the number and the range of marks of its series; all 0 if it is uncut."""
@@ -97,18 +106,59 @@ class Cuts:
         return rows.drop("_position")
 
 
-def choose_cuts(frame: DataFrame, ordering: Ordering, lead_in: int) -> Cuts:
-    """Cut every series that is longer than a fraction of one shuffle partition.
+@dataclass(frozen=True)
+class Sample:
+    """Positions drawn from a table's rows; ``stride`` of them make a slice.
 
-    Args:
-        lead_in: How many distinct positions before each cut the lead-in must hold at least.
+    Attributes:
+        positions: The distinct positions in order, with how often each was drawn as ``count_all``.
+        fraction: The chance of each row to be drawn.
     """
-    stride = max(SAMPLES_PER_SLICE, 16 * lead_in)
-    sample = _sorted_sample(frame, ordering, stride)
+
+    ordering: Ordering
+    positions: pa.Table
+    fraction: float
+    stride: int
+
+    def is_piled(self) -> np.ndarray:
+        """Which positions hold so many rows that their slices could not be even."""
+        copies = self.positions["count_all"].to_numpy()
+        per_slice = np.add.reduceat(copies, np.arange(0, len(copies), self.stride))
+        in_large_slice = np.repeat(per_slice > CROWDING * self.stride, self.stride)
+        return in_large_slice[: len(copies)] & (copies > CROWDING)
+
+    def with_tie_breaker(self, name: str, piled_rows: DataFrame) -> "Sample":
+        """The sample once a further column, 0 elsewhere, orders the rows within each pile."""
+        ordering = replace(self.ordering, order=(*self.ordering.order, name))
+        others = self.positions.filter(~self.is_piled()).select(self.ordering.columns)
+        others = others.append_column(name, pa.array(np.zeros(len(others), np.int64)))
+        drawn = [others, _draw(piled_rows, ordering, self.fraction)]
+        positions = _distinct(pa.concat_tables(drawn, promote_options="default"))
+        return replace(self, ordering=ordering, positions=positions)
+
+
+def take_sample(frame: DataFrame, ordering: Ordering, lead_in: int) -> Sample:
+    """Sample so that a slice is a fraction of one shuffle partition, as a rule in one scan."""
+    spark, stride = frame.sparkSession, max(SAMPLES_PER_SLICE, 16 * lead_in)
+    fraction = stride / _slice_rows(spark, _guess_rows(frame), stride)
+    drawn = _draw(frame, ordering, fraction)
+
+    overflowed = len(drawn) == MAX_SAMPLE_ROWS
+    row_count = frame.count() if overflowed else round(len(drawn) / fraction)
+    slice_rows = _slice_rows(spark, row_count, stride)
+    if overflowed or row_count > slice_rows and stride / slice_rows > _TOO_THIN * fraction:
+        fraction = stride / slice_rows
+        drawn = _draw(frame, ordering, fraction)
+    return Sample(ordering, _distinct(drawn), fraction, stride)
+
+
+def choose_cuts(frame: DataFrame, sample: Sample, lead_in: int) -> Cuts:
+    """Cut every series that has more sampled positions than one slice."""
+    ordering, positions = sample.ordering, sample.positions
 
     # Every stride-th sampled position is a cut, if its series also holds the one before.
-    starts = np.arange(0, len(sample), stride)
-    key_values = [sample[key].take(starts).to_pylist() for key in ordering.keys]
+    starts = np.arange(0, len(positions), sample.stride)
+    key_values = [positions[key].take(starts).to_pylist() for key in ordering.keys]
     series = list(zip(*key_values)) if ordering.keys else [()] * len(starts)
     marks: dict[tuple, list[int]] = {}
     for start, before, current in zip(starts[1:], series, series[1:]):
@@ -117,38 +167,40 @@ def choose_cuts(frame: DataFrame, ordering: Ordering, lead_in: int) -> Cuts:
 
     marked = pa.array([row for rows in marks.values() for row in rows], pa.int64())
     sizes = {key: len(rows) for key, rows in marks.items()}
-    copies_per_stride = np.add.reduceat(sample["count_all"].to_numpy(), starts)
     return Cuts(
         ordering,
-        marks=_marks_array(frame, ordering, sample.take(marked)),
+        marks=_marks_array(frame, ordering, positions.take(marked)),
         spans=_spans(frame, ordering, sizes),
         most_marks=max(sizes.values(), default=0),
-        crowded=bool(np.any(copies_per_stride > CROWDING * stride)),
+        lead_in=lead_in,
     )
 
 
+def _guess_rows(frame: DataFrame) -> int:
+    """From the size of the frame's largest source; counted only where Spark does not know that."""
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = max(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    return frame.count() if size >= 2**63 - 1 else size // _BYTES_PER_ROW
+
+
 def _slice_rows(spark: SparkSession, row_count: int, stride: int) -> float:
     """The intended number of rows in a slice."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(SLICES_PER_PARTITION * partitions, MAX_SAMPLE_ROWS // stride)
+    slices = min(SLICES_PER_PARTITION * partitions, MAX_SAMPLE_ROWS // (2 * stride))
     # Below the square root, sorting the sample would be more work than sorting a slice.
     worthwhile = max(MIN_SLICE_ROWS, math.isqrt(stride * row_count))
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(worthwhile)))
     return max(row_count / slices, smallest, stride)
 
 
-def _sorted_sample(frame: DataFrame, ordering: Ordering, stride: int) -> pa.Table:
-    """Distinct sampled positions in order, with their copies; ``stride`` of them per slice."""
-    # Unusable rows are counted too, which lets Parquet answer from its footers.
-    row_count = frame.count()
-    slice_rows = _slice_rows(frame.sparkSession, row_count, stride)
-    fits_one_slice = row_count <= slice_rows
-    sampled = frame.limit(0) if fits_one_slice else frame.sample(stride / slice_rows, seed=0)
+def _draw(frame: DataFrame, ordering: Ordering, fraction: float) -> pa.Table:
+    drawn = ordering.usable(frame.sample(fraction, seed=0)).selectExpr(*ordering.columns)
+    return drawn.limit(MAX_SAMPLE_ROWS).toArrow()
+
 
-    columns = [*ordering.keys, *ordering.order]
-    sample = ordering.usable(sampled).selectExpr(*columns).toArrow()
-    distinct = sample.group_by(columns, use_threads=False).aggregate([([], "count_all")])
-    return distinct.sort_by([(name, "ascending") for name in columns])
+def _distinct(drawn: pa.Table) -> pa.Table:
+    counted = drawn.group_by(drawn.column_names, use_threads=False).aggregate([([], "count_all")])
+    return counted.sort_by([(name, "ascending") for name in drawn.column_names])
 
 
 def _marks_array(frame: DataFrame, ordering: Ordering, marks: pa.Table) -> Column:

@@ -12,7 +12,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flowfence.plans.cuts import END, PASSED, SERIES_NO, Cuts, Ordering, choose_cuts
+from flowfence.plans.cuts import (
+    END,
+    PASSED,
+    SERIES_NO,
+    Cuts,
+    Ordering,
+    Sample,
+    choose_cuts,
+    take_sample,
+)
 from flowfence.plans.scratch import materialize
 
 SLICE = "_slice"
@@ -20,6 +29,7 @@ LEAD_IN = "_lead_in"
 _TIE_BREAKER = "_tie_breaker"
 
 Aggregate = Callable[[Column | str], Column]
+Collapse = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -42,6 +52,12 @@ class Sliced:
         order += [F.desc(name) for name in self.greatest_first]
         return Window.partitionBy(*self.keys, SLICE).orderBy(*order)
 
+    def suits(self, ordering: Ordering, lead_in: int) -> bool:
+        """Whether the rows are cut as work in this order, looking so far back, needs them."""
+        own = self.cuts.ordering
+        order = tuple(name for name in own.order if name != _TIE_BREAKER)
+        return replace(own, order=order) == ordering and self.cuts.lead_in >= lead_in
+
     def with_columns(self, columns: dict[str, Column]) -> "Sliced":
         """Add or replace columns."""
         return replace(self, rows=self.rows.withColumns(columns))
@@ -135,30 +151,24 @@ def cut_into_slices(
     order: Sequence[str],
     lead_in: int = 0,
     required: Sequence[str] = (),
-    collapse: Callable[[DataFrame], DataFrame] | None = None,
+    collapse: Collapse | None = None,
 ) -> Sliced:
     """Prepare ``frame`` for windows over its series.
 
-    This counts and samples ``frame`` at once, so materialize one that is costly to compute.
+    This samples ``frame`` at once, so materialize one that is costly to compute.
 
     Args:
         keys: Columns that tell series apart; null is a key like any other.
         order: Columns that order a series, each ascending with nulls last.
         lead_in: How many rows back a window must be able to look.
         required: Rows with a null in any of these columns are left out.
-        collapse: Reduces the rows of each position to one. It is used only if a position holds
+        collapse: Reduces the rows of each position to one. It is applied to the positions that hold
             too many rows for a slice. Without it such a pile is split among several slices.
     """
     ordering = Ordering(tuple(keys), tuple(order), tuple(required))
-    cuts = choose_cuts(frame, ordering, lead_in)
-    frame = ordering.usable(frame)
-    if cuts.crowded and collapse:
-        frame = collapse(frame)
-    elif cuts.crowded:
-        # Stored, so that every later pass and every retried task sees the same tie-breakers.
-        frame = materialize(frame.withColumn(_TIE_BREAKER, F.monotonically_increasing_id()))
-        ordering = replace(ordering, order=(*order, _TIE_BREAKER))
-        cuts = choose_cuts(frame, ordering, lead_in)
+    sample = take_sample(frame, ordering, lead_in)
+    frame, sample = _without_piles(ordering.usable(frame), sample, collapse)
+    cuts = choose_cuts(frame, sample, lead_in)
 
     # An odd number of marks means that a lead-in has begun and its cut is still ahead.
     copies = f"explode(IF({PASSED} % 2 = 1, array(false, true), array(false)))"
@@ -170,6 +180,27 @@ def cut_into_slices(
     return Sliced(rows.drop(SERIES_NO, PASSED), cuts)
 
 
+def _without_piles(
+    frame: DataFrame, sample: Sample, collapse: Collapse | None
+) -> tuple[DataFrame, Sample]:
+    """Collapse or order the rows of overfull positions. No other row is touched or stored."""
+    columns = sample.ordering.columns
+    piles = sample.positions.filter(sample.is_piled()).select(columns)
+    if not len(piles):
+        return frame, sample
+    places = frame.sparkSession.createDataFrame(piles, frame.select(*columns).schema)
+    places = F.broadcast(places.toDF(*[f"_pile_{name}" for name in columns]))
+    is_there = F.expr(" AND ".join(f"{name} <=> _pile_{name}" for name in columns))
+    piled, others = (frame.join(places, is_there, how) for how in ("left_semi", "left_anti"))
+    if collapse:
+        return others.unionByName(materialize(collapse(piled))), sample
+
+    # Stored, so that every later pass and every retried task sees the same tie-breakers.
+    piled = materialize(piled.withColumn(_TIE_BREAKER, F.monotonically_increasing_id()))
+    others = others.withColumn(_TIE_BREAKER, F.lit(0).cast("long"))
+    return others.union(piled), sample.with_tie_breaker(_TIE_BREAKER, piled)
+
+
 def _add(a: str, b: str) -> Column:
     """Add as ``sum`` does, skipping nulls."""
     return F.expr(f"coalesce({a} + {b}, {a}, {b})")

@@ -29,6 +29,7 @@ class Series:
         winner: If given, one row counts per time: the greatest by these columns.
             Otherwise all rows stay, and those of equal time are ordered by value.
         skip_nulls: Whether rows without a value are left out.
+        keep_untimed: Whether rows without a time stay after all, at the end of their series.
     """
 
     keys: tuple[str, ...] = ("detector_id",)
@@ -36,6 +37,7 @@ class Series:
     value: str | None = "vehicle_count"
     winner: tuple[str, ...] = ()
     skip_nulls: bool = False
+    keep_untimed: bool = False
 
     def __post_init__(self) -> None:
         for name in filter(None, (*self.keys, self.time, self.value, *self.winner)):
