@@ -7,11 +7,13 @@ from flowfence.operators.detectors import (
     detect_signed,
     explain_candidates,
 )
-from flowfence.operators.history import with_history
+from flowfence.operators.history import sliced_series, with_history
 from flowfence.series import IdRange, Limits, Series
+from flowfence.sources.readings import Columns
 from flowfence.sources.tables import Table, read_table
 
 __all__ = [
+    "Columns",
     "IdRange",
     "Limits",
     "Series",
@@ -22,5 +24,6 @@ __all__ = [
     "detect_signed",
     "explain_candidates",
     "read_table",
+    "sliced_series",
     "with_history",
 ]

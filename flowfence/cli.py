@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowfence.jobs import alerts, detection, exchange, points, reports, upkeep
 from flowfence.learning import incidents, next_count, shapes, surprise
 from flowfence.queries.by_name import all_queries, run_query
+from flowfence.series import IdRange
 from flowfence.sources.commits import published_folder, superseded_folders
 from flowfence.streaming import aggregates, landing, sessions
 from flowfence.streaming import detection as live
@@ -32,11 +33,15 @@ JOBS = (
     exchange.import_ledger,
     exchange.export_in_time_order,
     points.migrate_to_points,
+    points.database_to_points,
+    points.verify_migration,
+    points.read_measurements,
     points.upsert_points,
     points.mark_signed_outliers,
     points.migrate_and_detect,
     points.downsample_points,
     reports.findings_report,
+    reports.list_ledger_rows,
     reports.ledger_report,
     reports.duration_report,
     reports.pending_report,
@@ -44,6 +49,7 @@ JOBS = (
     upkeep.start_table,
     upkeep.merge_delivery,
     upkeep.redetect_changed,
+    upkeep.clear_detector_results,
     upkeep.compact_findings,
     upkeep.compact_table,
     published_folder,
@@ -79,6 +85,7 @@ _PARSERS = {
     timedelta: (_seconds, "SECONDS"),
     timedelta | None: (_seconds, "SECONDS"),
     int | None: (lambda text: None if text == "none" else int(text), "N|none"),
+    str | None: (str, None),
     tuple[str, ...]: (lambda text: tuple(text.split(",")), "A,B"),
     tuple[tuple[str, str], ...]: (_pairs, "A=X,B=Y"),
     Mapping[str, str] | None: (lambda text: dict(_pairs(text)), "A=X,B=Y"),
@@ -86,7 +93,12 @@ _PARSERS = {
 
 
 def _parameters(target: Callable) -> list[inspect.Parameter]:
-    return [p for p in inspect.signature(target).parameters.values() if p.name != "spark"]
+    """Those that the command line supplies. It gives a single id as a range."""
+    return [
+        p.replace(annotation=IdRange) if p.annotation == int | IdRange else p
+        for p in inspect.signature(target).parameters.values()
+        if p.name != "spark"
+    ]
 
 
 def _add_arguments(parser: argparse.ArgumentParser, target: Callable) -> None:

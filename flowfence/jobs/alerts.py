@@ -10,8 +10,7 @@ from flowfence.operators.detectors import (
     outlier_profiles,
 )
 from flowfence.operators.history import sliced_history
-from flowfence.operators.selection import select_series
-from flowfence.schemas import READINGS, UNKEYED_READINGS
+from flowfence.schemas import READINGS, UNKEYED_READINGS, conform
 from flowfence.series import (
     JUMP_THRESHOLD,
     MULTIPLIER,
@@ -20,6 +19,7 @@ from flowfence.series import (
     IdRange,
     Limits,
 )
+from flowfence.sources.readings import Columns, read_readings
 from flowfence.sources.tables import Table, read_table
 
 
@@ -29,11 +29,17 @@ def report_jumps(
     target: str,
     threshold: int = JUMP_THRESHOLD,
     unkeyed: bool = False,
+    ids: IdRange = IdRange(),
+    columns: Columns = Columns(),
 ) -> DataFrame:
     """Store every rise above the threshold. An ``unkeyed`` source is one series without ids."""
-    series, schema = (UNKEYED_SERIES, UNKEYED_READINGS) if unkeyed else (READING_SERIES, READINGS)
-    jumps = detect_jumps(read_table(spark, source, schema), threshold, series)
-    alerts = jumps.select(*schema.names, "diff", jump_message(series).alias("message"))
+    if unkeyed:
+        rows = read_table(spark, source).select(columns.time_column, columns.value_column)
+        series, rows = UNKEYED_SERIES, conform(rows.toDF(*UNKEYED_READINGS.names), UNKEYED_READINGS)
+    else:
+        series, rows = READING_SERIES, read_readings(spark, source, columns, ids)
+    jumps = detect_jumps(rows, threshold, series)
+    alerts = jumps.select(*rows.columns, "diff", jump_message(series).alias("message"))
     return Table(spark, target).replace(alerts)
 
 
@@ -43,9 +49,10 @@ def report_outliers(
     target: str,
     multiplier: float = MULTIPLIER,
     ids: IdRange = IdRange(),
+    columns: Columns = Columns(),
 ) -> DataFrame:
     """Store every change that is unusually large or unusually small for its detector."""
-    outliers = detect_outliers(select_series(read_table(spark, source, READINGS), ids), multiplier)
+    outliers = detect_outliers(read_readings(spark, source, columns, ids), multiplier)
     alerts = outliers.select(
         "detector_id", "starttime", "abs_diff", "label", outlier_message().alias("message")
     )
@@ -53,18 +60,27 @@ def report_outliers(
 
 
 def report_anomalies(
-    spark: SparkSession, source: str, target: str, limits: Limits = Limits()
+    spark: SparkSession,
+    source: str,
+    target: str,
+    limits: Limits = Limits(),
+    ids: IdRange = IdRange(),
+    columns: Columns = Columns(),
 ) -> DataFrame:
     """Store each finding of the main detector as an alert with its history and its gap."""
-    anomalies = detect_anomalies(read_table(spark, source, READINGS), limits)
+    anomalies = detect_anomalies(read_readings(spark, source, columns, ids), limits)
     alerts = anomalies.select(*READINGS.names, anomaly_message().alias("message"))
     return Table(spark, target).replace(alerts)
 
 
 def store_outlier_frequencies(
-    spark: SparkSession, source: str, target: str, multiplier: float = MULTIPLIER
+    spark: SparkSession,
+    source: str,
+    target: str,
+    multiplier: float = MULTIPLIER,
+    columns: Columns = Columns(),
 ) -> DataFrame:
     """Store how often each change above the upper fence occurs, in place of stale counts."""
-    profiles = outlier_profiles(sliced_history(read_table(spark, source, READINGS)), multiplier)
+    profiles = outlier_profiles(sliced_history(read_readings(spark, source, columns)), multiplier)
     frequencies = profiles.selectExpr("detector_id", "inline(histogram) AS (abs_diff, occurrences)")
     return Table(spark, target).replace(frequencies)

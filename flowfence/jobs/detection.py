@@ -7,17 +7,21 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowfence.operators.detectors import detect_anomalies
+from flowfence.functions.fences import finite_or_sql
+from flowfence.operators.detectors import detect_anomalies, screen_series
 from flowfence.operators.selection import (
     BATCH_SIZE,
     first_series,
     high_water_mark,
+    select_listed,
     select_series,
     series_catalog,
 )
-from flowfence.plans.scratch import materialize
-from flowfence.schemas import CATALOG, FINDINGS, LEDGER, READINGS
+from flowfence.plans.scratch import materialize, release
+from flowfence.schemas import CATALOG, FINDINGS, LEDGER
 from flowfence.series import IdRange, Limits
+from flowfence.sources.commits import version_of
+from flowfence.sources.readings import Columns, read_readings
 from flowfence.sources.tables import Table, read_table
 
 
@@ -44,15 +48,21 @@ class RunClock:
 
 @dataclass(frozen=True)
 class Run:
-    """A run whose findings are stored. Its detectors count as finished only after ``finish``."""
+    """A run whose findings are stored. Its detectors count as finished only after ``finish``.
+
+    Attributes:
+        findings: The rows that it added to the findings table, read back.
+        precise: If the run kept them, the same rows with the fit in full precision as ``r2``.
+    """
 
     results: Results
     clock: RunClock
     detectors: DataFrame
     findings: DataFrame
+    precise: DataFrame | None = None
 
-    def finish(self) -> None:
-        """Append a ledger row per detector and the total row, all in one commit.
+    def finish(self) -> DataFrame:
+        """Append a ledger row per detector and the total row, all in one commit, and return them.
 
         Detectors are processed together, so each is charged an equal share of the run's seconds.
         """
@@ -64,7 +74,9 @@ class Run:
         total = self.detectors.sparkSession.sql(
             f"SELECT NULL, float({seconds}), {self.clock.insert_dt_sql}, true"
         )
-        self.results.ledger.append(per_detector.union(total).toDF(*LEDGER.names))
+        entries = self.results.ledger.append(per_detector.union(total).toDF(*LEDGER.names))
+        self.results.findings.settle()
+        return entries
 
     def summary(self) -> DataFrame:
         """Per detector of the run, its number of ``findings`` and how many are ``potential``."""
@@ -88,27 +100,79 @@ def as_findings_rows(anomalies: DataFrame, clock: RunClock, *extra: str) -> Data
     )
 
 
-def store_catalog(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Store the distinct detector ids of the readings, in place of an earlier catalog."""
-    catalog = series_catalog(read_table(spark, source, READINGS))
-    return Results(spark, output).catalog.replace(catalog)
+def store_catalog(
+    spark: SparkSession, source: str, output: str, columns: Columns = Columns()
+) -> DataFrame:
+    """Store the distinct detector ids of the readings, unless these are unchanged since last time."""
+    catalog = Results(spark, output).catalog
+    version = f"{columns.key_column} of {version_of(spark, source)}"
+    if catalog.is_made_from(version):
+        return catalog.read()
+    return catalog.replace(series_catalog(read_readings(spark, source, columns)), version)
 
 
 def run_detection(
-    spark: SparkSession, source: str, output: str, limits: Limits = Limits()
+    spark: SparkSession,
+    source: str,
+    output: str,
+    limits: Limits = Limits(),
+    ids: int | IdRange = IdRange(),
+    chosen: str | None = None,
+    columns: Columns = Columns(),
 ) -> DataFrame:
-    """Check all detectors, and append their findings and ledger rows. A rerun appends again.
+    """Check all detectors or some, and append their findings and ledger rows.
+
+    A rerun appends again. A run over all detectors also stores their catalog. Batches continue
+    above the highest id in the ledger, so after a run over some they skip the ids below those.
 
     Returns the run's findings rows with one more column, ``r2``: the fit in full precision.
+
+    Args:
+        ids: One id or a range. A single id gets its ledger row even if it has no readings.
+        chosen: A table with the ``detector_id`` of each detector to check, readings or not, and
+            perhaps its own ``multiplier``; the least if it has several.
     """
+    run = start_run(spark, source, output, limits, ids, chosen, columns)
+    run.finish()
+    return run.precise
+
+
+def start_run(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    limits: Limits = Limits(),
+    ids: int | IdRange = IdRange(),
+    chosen: str | None = None,
+    columns: Columns = Columns(),
+) -> Run:
+    """Store the findings of ``run_detection``, but no ledger rows yet."""
     clock, results = RunClock(), Results(spark, output)
-    readings = read_table(spark, source, READINGS)
-    anomalies = detect_anomalies(readings, limits)
-    found = materialize(as_findings_rows(anomalies, clock, "r2"))
-    catalog = results.catalog.replace(series_catalog(readings))
-    detectors = catalog.where("detector_id IS NOT NULL")
-    Run(results, clock, detectors, results.findings.append(found)).finish()
-    return found
+    results.findings.require_settled()
+    ids = IdRange(ids, ids) if isinstance(ids, int) else ids
+    readings, named = read_readings(spark, source, columns, ids), None
+    if chosen:
+        named = materialize(select_series(_own_multipliers(read_table(spark, chosen), limits), ids))
+        readings = select_listed(readings, named)
+    screened = screen_series(readings, limits, multipliers=named)
+    stored = materialize(as_findings_rows(screened, clock, "r2", "is_first"))
+
+    detectors = stored.where("is_first").selectExpr("checked_detector_id AS detector_id")
+    if chosen:
+        detectors = named
+    elif ids == IdRange():
+        results.catalog.replace(detectors)
+    elif ids.first_id == ids.last_id:
+        detectors = spark.sql(f"SELECT bigint({ids.first_id}) AS detector_id")
+    found = stored.where("NOT is_first").drop("is_first")
+    return Run(results, clock, detectors, results.findings.append(found), precise=found)
+
+
+def _own_multipliers(settings: DataFrame, limits: Limits) -> DataFrame:
+    given = "multiplier" if "multiplier" in settings.columns else "double(NULL)"
+    by_id = settings.where("detector_id IS NOT NULL").groupBy(F.expr("bigint(detector_id)"))
+    least = by_id.agg(F.expr(f"min({finite_or_sql(given, limits.multiplier)})"))
+    return least.toDF("detector_id", "multiplier")
 
 
 def start_next_batch(
@@ -117,29 +181,32 @@ def start_next_batch(
     output: str,
     batch_size: int | None = BATCH_SIZE,
     limits: Limits = Limits(),
+    columns: Columns = Columns(),
 ) -> Run:
     """Store the findings of the next detectors above the ledger's highest id; None takes all.
 
     The findings are labelled with that id. If the run stops before ``finish``, the next one starts
     from the same id, so its findings take the place of the stopped run's instead of doubling them.
+    Until then, jobs that would prevent this refuse to run.
     """
+    if batch_size is not None and batch_size < 1:
+        raise ValueError("batch_size must be at least 1")
     clock, results = RunClock(), Results(spark, output)
-    readings = read_table(spark, source, READINGS)
-    catalog = results.catalog.replace(series_catalog(readings))
+    catalog = store_catalog(spark, source, output, columns).dropna()
     mark = high_water_mark(results.ledger.read()).first()[0]
-    is_pending = "detector_id IS NOT NULL" if mark is None else f"detector_id > {mark}"
-    pending = catalog.where(is_pending)
 
     # A batch is a range of ids, so the scan can skip the other detectors without a join.
-    batch = IdRange()
-    if batch_size is not None:
-        if batch_size < 1:
-            raise ValueError("batch_size must be at least 1")
-        last_id = first_series(pending, batch_size).agg(F.max("detector_id")).first()[0]
-        batch = IdRange(last_id=last_id)
-    anomalies = detect_anomalies(select_series(readings.where(is_pending), batch), limits)
-    stored = results.findings.append(as_findings_rows(anomalies, clock), label=f"above {mark}")
-    return Run(results, clock, select_series(pending, batch), stored)
+    batch = IdRange(None if mark is None else mark + 1)
+    if batch_size is None:
+        readings = read_readings(spark, source, columns, batch)
+    else:
+        taken = first_series(select_series(catalog, batch), batch_size)
+        batch = IdRange(batch.first_id, taken.agg(F.max("detector_id")).first()[0])
+        readings = materialize(read_readings(spark, source, columns, batch))
+    found = as_findings_rows(detect_anomalies(readings, limits), clock)
+    stored = results.findings.append(found, label=f"above {mark}")
+    release(readings)
+    return Run(results, clock, select_series(catalog, batch), stored)
 
 
 def run_next_batch(
@@ -148,8 +215,9 @@ def run_next_batch(
     output: str,
     batch_size: int | None = BATCH_SIZE,
     limits: Limits = Limits(),
+    columns: Columns = Columns(),
 ) -> DataFrame:
     """Check the next batch of detectors and record them as finished. Returns counts for each."""
-    run = start_next_batch(spark, source, output, batch_size, limits)
+    run = start_next_batch(spark, source, output, batch_size, limits, columns)
     run.finish()
     return run.summary()

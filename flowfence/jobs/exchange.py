@@ -1,7 +1,5 @@
 """Getting readings and results in and out: dumps, databases, CSV files and replay files."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,10 +9,11 @@ from flowfence.plans.scratch import materialize
 from flowfence.plans.slices import cut_into_slices
 from flowfence.schemas import FINDINGS, LEDGER, LINES, READINGS
 from flowfence.series import IdRange, Limits
-from flowfence.sources.commits import publish
-from flowfence.sources.database import read_database
+from flowfence.sources.database import DatabaseTable
 from flowfence.sources.dump import READINGS_TABLE, parse_dump
+from flowfence.sources.exports import export
 from flowfence.sources.lines import read_lines
+from flowfence.sources.readings import Columns
 from flowfence.sources.result_files import (
     FINDINGS_LINE,
     LEDGER_LINE,
@@ -25,19 +24,22 @@ from flowfence.sources.tables import Table, read_table
 
 CHUNK_ROWS = 1000
 
-_DELIVERED_FINDINGS = """detector_id BIGINT, starttime TIMESTAMP_NTZ, abs_diff BIGINT, r2 DOUBLE,
+_DELIVERED_FINDINGS = """detector_id BIGINT, starttime TIMESTAMP_NTZ, abs_diff BIGINT, r2 FLOAT,
     is_potential BOOLEAN, gap_text STRING, insert_dt TIMESTAMP_NTZ"""
 
 
 def _store_lines(
     parsed: DataFrame, schema: T.StructType, target: str, quarantine: str
 ) -> DataFrame:
-    """Replace ``target`` by the valid rows and ``quarantine`` by the other lines, parsing once."""
+    """Replace ``target`` by the valid rows and ``quarantine`` by the other lines, parsing once.
+
+    Returns each line's outcome; ``file_name`` and ``line_id`` together identify the line.
+    """
     spark = parsed.sparkSession
     checked = materialize(parsed.withColumn("line_text", F.expr("IF(is_valid, NULL, line_text)")))
     Table(spark, quarantine, LINES).replace(checked.where("NOT is_valid"))
     Table(spark, target, schema).replace(checked.where("is_valid"))
-    return checked.select("line_id", "is_valid", *schema.names)
+    return checked.select("file_name", "line_id", "is_valid", *schema.names)
 
 
 def load_dump(
@@ -55,17 +57,13 @@ def load_dump(
 
 def load_database(
     spark: SparkSession,
-    url: str,
-    table: str,
+    database: DatabaseTable,
     target: str,
     ids: IdRange = IdRange(),
-    connections: int = 8,
-    count_column: str = "vehicle_count",
-    properties: Mapping[str, str] | None = None,
+    columns: Columns = Columns(),
 ) -> DataFrame:
     """Load the readings table from a relational database."""
-    readings = read_database(spark, url, table, ids, connections, count_column, properties)
-    return Table(spark, target, READINGS).replace(readings)
+    return Table(spark, target, READINGS).replace(database.readings(spark, columns, ids))
 
 
 def import_findings(
@@ -100,14 +98,14 @@ def import_ledger(
     return _store_lines(LEDGER_LINE.parse(lines), LEDGER, target, quarantine)
 
 
-def export_findings(spark: SparkSession, source: str, target: str) -> str:
-    """Deliver a findings table as headerless CSV. Returns the folder of the files."""
-    return write_result_files(read_table(spark, source, FINDINGS), target)
+def export_findings(spark: SparkSession, source: str, target: str) -> None:
+    """Deliver a findings table as headerless CSV files, in place of an earlier export."""
+    write_result_files(read_table(spark, source, FINDINGS), target)
 
 
-def export_ledger(spark: SparkSession, source: str, target: str) -> str:
-    """Deliver a ledger as headerless CSV. Returns the folder of the files."""
-    return write_result_files(read_table(spark, source, LEDGER), target)
+def export_ledger(spark: SparkSession, source: str, target: str) -> None:
+    """Deliver a ledger as headerless CSV files, in place of an earlier export."""
+    write_result_files(read_table(spark, source, LEDGER), target)
 
 
 def export_in_time_order(
@@ -122,9 +120,9 @@ def export_in_time_order(
     order = ["starttime", "detector_id", "vehicle_count"]
     sliced = cut_into_slices(readings, [], order, required=["detector_id"])
     chunk_no = f"(row_no - 1) div {chunk_rows} + 1 AS chunk_no"
-    export = sliced.globally_numbered("row_no").selectExpr("row_no", chunk_no, *READINGS.names)
-    folder = publish(spark, target, export.write.parquet)
-    return spark.read.schema(export.schema).parquet(folder)
+    rows = sliced.globally_numbered("row_no").selectExpr("row_no", chunk_no, *READINGS.names)
+    export(spark, target, rows.write.parquet)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def dump_to_findings(
@@ -137,7 +135,6 @@ def dump_to_findings(
     """
     load_dump(spark, dump, f"{output}/readings", f"{output}/quarantine", plain_text)
     found = run_detection(spark, f"{output}/readings", output, limits)
-    precise = found.withColumn("r2_fit", F.col("r2")).select(*FINDINGS.names)
-    write_result_files(precise, f"{output}/findings_csv")
+    write_result_files(found.select(*FINDINGS.names), f"{output}/findings_csv")
     write_result_files(Results(spark, output).ledger.read(), f"{output}/ledger_csv")
     return read_result_files(spark, f"{output}/findings_csv", _DELIVERED_FINDINGS)

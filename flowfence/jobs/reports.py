@@ -9,8 +9,9 @@ from flowfence.jobs.detection import Results, run_detection
 from flowfence.jobs.points import mark_signed_outliers, migrate_to_points
 from flowfence.operators.ledger import seconds_by_id_range, summarize_runs
 from flowfence.operators.selection import BATCH_SIZE, plan_batches, select_series, series_catalog
-from flowfence.schemas import FINDINGS, LEDGER, READINGS
+from flowfence.schemas import FINDINGS, LEDGER
 from flowfence.series import IdRange
+from flowfence.sources.readings import Columns, read_readings
 from flowfence.sources.tables import read_table
 
 
@@ -19,10 +20,14 @@ def findings_report(spark: SparkSession, findings: str, ids: IdRange = IdRange()
     return select_series(read_table(spark, findings, FINDINGS), ids, "checked_detector_id")
 
 
+def list_ledger_rows(spark: SparkSession, ledger: str, ids: IdRange = IdRange()) -> DataFrame:
+    """The ledger rows of a range of detectors; without a range all rows, the totals included."""
+    return select_series(read_table(spark, ledger, LEDGER), ids, "checked_detector_id")
+
+
 def ledger_report(spark: SparkSession, ledger: str, ids: IdRange = IdRange()) -> DataFrame:
     """The recorded runs. A range of ids leaves out the total rows, which have no id."""
-    rows = select_series(read_table(spark, ledger, LEDGER), ids, "checked_detector_id")
-    return summarize_runs(rows)
+    return summarize_runs(list_ledger_rows(spark, ledger, ids))
 
 
 def duration_report(spark: SparkSession, ledger: str, width: int = 100) -> DataFrame:
@@ -31,10 +36,14 @@ def duration_report(spark: SparkSession, ledger: str, width: int = 100) -> DataF
 
 
 def pending_report(
-    spark: SparkSession, source: str, ledger: str, batch_size: int = BATCH_SIZE
+    spark: SparkSession,
+    source: str,
+    ledger: str,
+    batch_size: int = BATCH_SIZE,
+    columns: Columns = Columns(),
 ) -> DataFrame:
     """The batches that are still to run, and the detectors that they will skip."""
-    catalog = series_catalog(read_table(spark, source, READINGS))
+    catalog = series_catalog(read_readings(spark, source, columns))
     return plan_batches(catalog, read_table(spark, ledger, LEDGER), batch_size)
 
 

@@ -1,5 +1,7 @@
 """Keeping the readings and findings tables right as corrections and reruns come in."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,18 +9,20 @@ from flowfence.jobs.detection import Results, RunClock, as_findings_rows
 from flowfence.operators.detectors import detect_anomalies
 from flowfence.operators.findings import changed_findings, keep_insert_times, newest_verdicts
 from flowfence.operators.history import resolve_overwrites
-from flowfence.operators.selection import select_series, series_catalog
+from flowfence.operators.selection import select_listed, select_series, series_catalog
 from flowfence.plans.joins import keys_present
-from flowfence.plans.scratch import materialize
-from flowfence.schemas import FINDINGS, MESSAGES, READINGS
+from flowfence.plans.scratch import materialize, materialized
+from flowfence.schemas import CATALOG, FINDINGS, MESSAGES, POINTS, READINGS
 from flowfence.series import MESSAGE_SERIES, Limits
+from flowfence.sources.points import PointStore
 from flowfence.sources.tables import Table, read_table
 
 _READING = ["detector_id", "starttime"]
+_CHECKED = "checked_detector_id"
 
 
 def start_table(spark: SparkSession, source: str, table: str) -> None:
-    """Make a writable table that starts with existing Parquet files, which stay where they are."""
+    """Make a writable table that starts with Parquet files or a table, which stay as they are."""
     Table(spark, table).start_from(source)
 
 
@@ -53,26 +57,53 @@ def redetect_changed(
     """
     merge_delivery(spark, delivery, table, f"{output}/quarantine")
     touched = materialize(series_catalog(read_table(spark, delivery, MESSAGES)).dropna())
-    readings = materialize(select_series(read_table(spark, table, READINGS), touched))
-
-    findings, key = Results(spark, output).findings, "checked_detector_id"
+    findings, key = Results(spark, output).findings, _CHECKED
     before = select_series(findings.read(), touched.toDF(key), key)
-    found = as_findings_rows(detect_anomalies(readings, limits), RunClock())
-    fresh = keep_insert_times(found, before)
-    return changed_findings(before, findings.upsert(fresh, [key], cleared=touched.toDF(key)))
+    with materialized(select_listed(read_table(spark, table, READINGS), touched)) as readings:
+        found = as_findings_rows(detect_anomalies(readings, limits), RunClock())
+        after = findings.upsert(keep_insert_times(found, before), [key], cleared=touched.toDF(key))
+    return changed_findings(before, after)
+
+
+def clear_detector_results(spark: SparkSession, output: str, chosen: str) -> DataFrame:
+    """Delete all findings and ledger rows of some detectors, so that they can be run afresh.
+
+    The ledger goes first, so a failure never leaves a detector finished but without its findings.
+    Returns for each id in either table how many of its rows were removed and how many are left.
+
+    Args:
+        chosen: A table with the ``detector_id`` of each of them.
+    """
+    results = Results(spark, output)
+    results.findings.require_settled()
+    ids = read_table(spark, chosen, CATALOG).dropna().distinct().toDF(_CHECKED)
+    states = {}
+    for name, table in (("ledger", results.ledger), ("findings", results.findings)):
+        states[f"{name}_before"] = before = table.read()
+        table.upsert(before.limit(0), [_CHECKED], cleared=ids)
+        states[f"{name}_left"] = table.read()
+
+    tagged = [rows.select(_CHECKED, F.lit(state).alias("state")) for state, rows in states.items()]
+    counts = [F.count_if(F.col("state") == state).alias(state) for state in states]
+    per_detector = reduce(DataFrame.union, tagged).groupBy(_CHECKED).agg(*counts)
+    removed = [f"{name}_before - {name}_left AS {name}_removed" for name in ("findings", "ledger")]
+    return per_detector.selectExpr(_CHECKED, *removed, "findings_left", "ledger_left")
 
 
 def compact_findings(spark: SparkSession, table: str) -> DataFrame:
     """Rewrite a findings table with only the newest verdict on each reading.
 
-    Returns the kept rows with the number of ``copies`` that each had. Do not run it between a
+    Returns the kept rows with the number of ``copies`` that each had. It refuses to run between a
     stopped batch and its restart, which could no longer take that batch's findings back.
     """
+    findings = Table(spark, table, FINDINGS)
+    findings.require_settled()
     kept = materialize(newest_verdicts(read_table(spark, table, FINDINGS)))
-    Table(spark, table, FINDINGS).replace(kept)
+    findings.replace(kept)
     return kept
 
 
 def compact_table(spark: SparkSession, table: str) -> None:
-    """Rewrite a table as one part, so that readers no longer have to apply its upserts."""
-    Table(spark, table).compact()
+    """Rewrite a table or point store as one part, without what has been overwritten."""
+    is_point_store = read_table(spark, table).columns == POINTS.names
+    (PointStore if is_point_store else Table)(spark, table).compact()

@@ -1,12 +1,22 @@
-"""Detection in resumable batches, and the ledger that records them."""
+"""Detection in resumable batches or for chosen detectors, and the ledger that records the runs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowfence.jobs import detection, reports
+from flowfence.jobs import detection, reports, upkeep
 from flowfence.operators import selection
 from flowfence.plans.scratch import scratch_folder
-from flowfence.queries.definitions import FINDINGS, PENDING
+from flowfence.queries.definitions import FINDINGS, PENDING, SETTINGS
 from flowfence.queries.inputs import load, path_of
+from flowfence.series import IdRange
+
+
+def _earlier_results(spark: SparkSession, data_dir: str) -> str:
+    """A scratch output folder whose findings and ledger start as those of the earlier runs."""
+    output = scratch_folder(spark)
+    results = detection.Results(spark, output)
+    results.findings.start_from(path_of(data_dir, "past_findings"))
+    results.ledger.start_from(path_of(data_dir, "run_ledger"))
+    return output
 
 
 def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,15 +86,11 @@ GROUP BY detector_id
 
 def detect_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings after one batch stopped short of its ledger entry and a restart did the rest."""
-    source, output = path_of(data_dir, "traffic"), scratch_folder(spark)
-    results = detection.Results(spark, output)
-    results.findings.start_from(path_of(data_dir, "past_findings"))
-    results.ledger.start_from(path_of(data_dir, "run_ledger"))
-
+    source, output = path_of(data_dir, "traffic"), _earlier_results(spark, data_dir)
     stopped = detection.start_next_batch(spark, source, output)
     restart = detection.start_next_batch(spark, source, output, batch_size=None)
     restart.finish()
-    return results.findings.read().selectExpr(
+    return restart.results.findings.read().selectExpr(
         "checked_detector_id AS detector_id",
         "measurement_start_time AS starttime",
         "bigint(traffic_difference) AS abs_diff",
@@ -101,6 +107,60 @@ SELECT checked_detector_id, measurement_start_time, traffic_difference, false FR
 """
 
 
+def detect_chosen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a run stores for the detectors that have settings, each with its own multiplier."""
+    source, output = path_of(data_dir, "traffic"), _earlier_results(spark, data_dir)
+    run = detection.start_run(spark, source, output, chosen=path_of(data_dir, "detector_settings"))
+    checked = run.finish().where("NOT is_total_duration").select("checked_detector_id")
+    return checked.join(run.findings, "checked_detector_id", "left").selectExpr(
+        "checked_detector_id AS detector_id",
+        "measurement_start_time AS starttime",
+        "bigint(traffic_difference) AS abs_diff",
+        "r2_fit AS r2",
+        "is_potential",
+        "gap_micros",
+    )
+
+
+DETECT_CHOSEN_SQL = f"""
+WITH {FINDINGS}, {SETTINGS}
+SELECT s.detector_id, starttime, abs_diff, r2::FLOAT AS r2,
+    CASE WHEN gap >= 180000000 THEN true END AS is_potential,
+    CASE WHEN gap >= 180000000 THEN gap END AS gap_micros
+FROM settings s LEFT JOIN judged j ON s.detector_id = j.detector_id
+    AND abs_diff > q3 + m * (q3 - q1) AND occurrences < 100 AND r2 < 0.9
+"""
+
+
+def clear_detector_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows removed and left when the detectors that have settings are cleared for a rerun."""
+    chosen = path_of(data_dir, "detector_settings")
+    return upkeep.clear_detector_results(spark, _earlier_results(spark, data_dir), chosen)
+
+
+CLEAR_DETECTOR_RESULTS_SQL = """
+WITH stored AS (
+    SELECT checked_detector_id, true AS is_finding FROM past_findings
+    UNION ALL SELECT checked_detector_id, false FROM run_ledger
+)
+SELECT checked_detector_id,
+    count(detector_id) FILTER (is_finding) AS findings_removed,
+    count(detector_id) FILTER (NOT is_finding) AS ledger_removed,
+    count(*) FILTER (is_finding AND detector_id IS NULL) AS findings_left,
+    count(*) FILTER (NOT is_finding AND detector_id IS NULL) AS ledger_left
+FROM stored LEFT JOIN detector_settings ON checked_detector_id = detector_id
+GROUP BY checked_detector_id
+"""
+
+
+def list_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger rows of the detectors up to id 100."""
+    return reports.list_ledger_rows(spark, path_of(data_dir, "run_ledger"), IdRange(last_id=100))
+
+
+LIST_LEDGER_ROWS_SQL = "SELECT * FROM run_ledger WHERE checked_detector_id <= 100"
+
+
 def ledger_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recorded run with its detectors and times."""
     return reports.ledger_report(spark, path_of(data_dir, "run_ledger"))

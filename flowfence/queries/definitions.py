@@ -123,3 +123,8 @@ pending AS (
     WHERE detector_id IS NOT NULL
         AND (detector_id <= (SELECT max(checked_detector_id) FROM run_ledger)) IS NOT TRUE
 )"""
+
+SETTINGS = """
+settings AS (
+    SELECT *, IF(isfinite(multiplier), multiplier, 1.5) AS m FROM detector_settings
+)"""

@@ -46,7 +46,8 @@ FROM (
 def load_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the readings from the dump, and give the outcome of each data line."""
     dump = path_of(data_dir, "dump_lines")
-    return exchange.load_dump(spark, dump, scratch_folder(spark), scratch_folder(spark))
+    outcomes = exchange.load_dump(spark, dump, scratch_folder(spark), scratch_folder(spark))
+    return outcomes.drop("file_name")
 
 
 LOAD_DUMP_SQL = _parsed_sql(
@@ -73,7 +74,7 @@ def dump_to_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DUMP_TO_FINDINGS_SQL = f"""
 WITH loaded AS ({LOAD_DUMP_SQL}), {findings_of("loaded")}
-SELECT detector_id, starttime, abs_diff, r2, is_potential FROM findings
+SELECT detector_id, starttime, abs_diff, r2::FLOAT AS r2, is_potential FROM findings
 """
 
 
@@ -141,8 +142,9 @@ FROM run_ledger
 
 def import_findings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load delivered findings, and give the outcome of each line."""
-    source = path_of(data_dir, "result_lines")
-    return exchange.import_findings(spark, source, scratch_folder(spark), scratch_folder(spark))
+    source, work = path_of(data_dir, "result_lines"), scratch_folder(spark)
+    outcomes = exchange.import_findings(spark, source, f"{work}/findings", f"{work}/quarantine")
+    return outcomes.drop("file_name")
 
 
 IMPORT_FINDINGS_CSV_SQL = _parsed_sql(
@@ -161,8 +163,9 @@ IMPORT_FINDINGS_CSV_SQL = _parsed_sql(
 
 def import_ledger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load delivered ledgers, and give the outcome of each line."""
-    source = path_of(data_dir, "result_lines")
-    return exchange.import_ledger(spark, source, scratch_folder(spark), scratch_folder(spark))
+    source, work = path_of(data_dir, "result_lines"), scratch_folder(spark)
+    outcomes = exchange.import_ledger(spark, source, f"{work}/ledger", f"{work}/quarantine")
+    return outcomes.drop("file_name")
 
 
 IMPORT_LEDGER_CSV_SQL = _parsed_sql(

@@ -25,14 +25,13 @@ SCAN_READINGS_SQL = "SELECT detector_id, starttime, vehicle_count FROM traffic"
 def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of detector 8, of ids 1 to 100, and of the detectors that have settings."""
     readings = load(spark, data_dir, "traffic")
-    choices = {
-        "one": 8, "range": IdRange(1, 100), "list": load(spark, data_dir, "detector_settings")
+    selections = {
+        "one": selection.select_series(readings, 8),
+        "range": selection.select_series(readings, IdRange(1, 100)),
+        "list": selection.select_listed(readings, load(spark, data_dir, "detector_settings")),
     }
-    selections = [
-        selection.select_series(readings, ids).select(F.lit(name).alias("selection"), "*")
-        for name, ids in choices.items()
-    ]
-    return reduce(DataFrame.unionByName, selections)
+    named = [rows.select(F.lit(name).alias("selection"), "*") for name, rows in selections.items()]
+    return reduce(DataFrame.unionByName, named)
 
 
 SELECT_SERIES_SQL = """
@@ -115,13 +114,14 @@ ELAPSED_SQL = f"WITH {HISTORY} SELECT detector_id, starttime, gap AS gap_micros
 
 def history_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three counts before each reading in long form, as regression aggregates take them."""
-    points = lags.history_points(lags.with_history(load(spark, data_dir, "traffic"), depth=3))
-    return points.select("detector_id", "starttime", "rows_back", "earlier_value")
+    history = lags.with_history(load(spark, data_dir, "traffic"), depth=3, numbered=True)
+    points = lags.history_points(history)
+    return points.select("detector_id", "row_no", "starttime", "rows_back", "earlier_value")
 
 
 HISTORY_POINTS_SQL = f"""
 WITH {HISTORY}
-SELECT detector_id, starttime, unnest([1, 2, 3]) AS rows_back,
+SELECT detector_id, row_no, starttime, unnest([1, 2, 3]) AS rows_back,
     unnest([p1, p2, p3])::SMALLINT AS earlier_value
 FROM history
 """

@@ -21,9 +21,8 @@ def _traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.from_points(load(spark, data_dir, "sensor_points"))
 
 
-def migrate_to_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of a store that was rebuilt from the readings."""
-    points = jobs.migrate_to_points(spark, path_of(data_dir, "traffic"), scratch_folder(spark))
+def as_readings(points: DataFrame) -> DataFrame:
+    """Migrated points with their tag and their count as columns."""
     return points.selectExpr(
         "measurement",
         "tag_set['detector_id'] AS detector_id",
@@ -32,12 +31,31 @@ def migrate_to_points(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def migrate_to_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of a store that was rebuilt from the readings."""
+    source = path_of(data_dir, "traffic")
+    return as_readings(jobs.migrate_to_points(spark, source, scratch_folder(spark)))
+
+
 MIGRATE_TO_POINTS_SQL = f"""
 WITH {MIGRATED_POINTS}
 SELECT 'traffic' AS measurement, detector_id, point_time, value AS vehicle_count FROM points
 """
 
 
+def read_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current value of every field of every point, in all measurements of the store."""
+    return jobs.read_measurements(spark, path_of(data_dir, "sensor_points")).drop("write_seq")
+
+
+READ_MEASUREMENTS_SQL = """
+SELECT measurement, tag_set['detector_id'] AS detector_id, point_time, field.key AS field_name,
+    arg_max(field.value, write_seq) AS field_value
+FROM (SELECT *, unnest(map_entries(field_set)) AS field FROM sensor_points)
+WHERE field.value IS NOT NULL GROUP BY ALL
+"""
+
+
 def upsert_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the store's traffic after the feed was written into it."""
     copy = writable_copy(spark, data_dir, "sensor_points")

@@ -2,15 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowfence.queries.definitions import FINDINGS, fences_of
+from flowfence.operators.selection import select_listed
+from flowfence.queries.definitions import FINDINGS, SETTINGS, fences_of
 from flowfence.queries.inputs import load
 from flowfence.sql import register_scalar_functions, register_table_functions
 
-_SETTINGS = """
-settings AS (
-    SELECT *, IF(isfinite(multiplier), multiplier, 1.5) AS m FROM detector_settings
-)"""
-
 
 def sql_scalar_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detector's percentiles and fences, at the fraction and multiplier that it asks for."""
@@ -49,7 +45,7 @@ def _at_fraction_sql(rows: str, column: str) -> str:
 
 
 SQL_SCALAR_FUNCTIONS_SQL = f"""
-WITH {FINDINGS}, {_SETTINGS}, {fences_of("traffic", "vehicle_count", name="count_fences")}
+WITH {FINDINGS}, {SETTINGS}, {fences_of("traffic", "vehicle_count", name="count_fences")}
 SELECT detector_id,
     counts.picked AS count_at,
     c.q1 - m * (c.q3 - c.q1) AS count_lower, c.q3 + m * (c.q3 - c.q1) AS count_upper,
@@ -65,18 +61,20 @@ LEFT JOIN {_at_fraction_sql("history", "abs_diff")} diffs USING (detector_id)
 
 def sql_table_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows the feature table and each detector return under a detector's own settings."""
-    register_table_functions(load(spark, data_dir, "traffic"))
+    settings = load(spark, data_dir, "detector_settings")
+    register_table_functions(select_listed(load(spark, data_dir, "traffic"), settings))
     return spark.sql(
         """
-        WITH returned AS (
-            SELECT s.detector_id, 'window_rows' AS kind
-            FROM {settings} s, LATERAL analytic_window(s.detector_id)
-            UNION ALL SELECT s.detector_id, 'jumps'
-            FROM {settings} s, LATERAL detect_jumps(s.detector_id, s.jump_threshold)
-            UNION ALL SELECT s.detector_id, 'outliers'
-            FROM {settings} s, LATERAL detect_outliers(s.detector_id, s.multiplier)
-            UNION ALL SELECT s.detector_id, 'findings'
-            FROM {settings} s, LATERAL detect_anomalies(s.detector_id, s.multiplier)
+        WITH calls AS (SELECT * FROM {settings} s, LATERAL series_parts(s.detector_id)),
+        returned AS (
+            SELECT c.detector_id, 'window_rows' AS kind
+            FROM calls c, LATERAL analytic_window(c.detector_id, c.part)
+            UNION ALL SELECT c.detector_id, 'jumps'
+            FROM calls c, LATERAL detect_jumps(c.detector_id, c.jump_threshold, c.part)
+            UNION ALL SELECT c.detector_id, 'outliers'
+            FROM calls c, LATERAL detect_outliers(c.detector_id, c.multiplier, c.part)
+            UNION ALL SELECT c.detector_id, 'findings'
+            FROM calls c, LATERAL detect_anomalies(c.detector_id, c.multiplier, c.part)
             UNION ALL SELECT detector_id, 'settings' FROM {settings}
         )
         SELECT detector_id,
@@ -86,12 +84,12 @@ def sql_table_functions(spark: SparkSession, data_dir: str) -> DataFrame:
             count_if(kind = 'findings') AS findings
         FROM returned GROUP BY detector_id
         """,
-        settings=load(spark, data_dir, "detector_settings"),
+        settings=settings,
     )
 
 
 SQL_TABLE_FUNCTIONS_SQL = f"""
-WITH {FINDINGS}, {_SETTINGS}
+WITH {FINDINGS}, {SETTINGS}
 SELECT detector_id, count(h.row_no) AS window_rows,
     count(*) FILTER (h.diff > coalesce(jump_threshold, 5)) AS jumps,
     count(*) FILTER (h.abs_diff > q3 + m * (q3 - q1) OR h.abs_diff <= q1 - m * (q3 - q1))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowfence.operators.history import resolve_overwrites
 from flowfence.plans.scratch import scratch_folder
 from flowfence.queries.definitions import (
     FINDINGS,
@@ -13,27 +12,27 @@ from flowfence.queries.definitions import (
     history_of,
 )
 from flowfence.queries.inputs import load, path_of
-from flowfence.series import POINT_SERIES
+from flowfence.sources.files import is_file
 from flowfence.sources.points import from_points
 from flowfence.streaming import aggregates, detection, landing, sessions
 from flowfence.streaming.runner import Pace
 
 _FEED = f"{LATEST_MESSAGES}, {history_of('latest', 'feed')}"
-_MAX_FILE_ROWS = 4_000_000
+_CHUNKS = 3
 
 
 def ingest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the readings into a point store chunk by chunk, and sum it up per detector and day."""
-    work, readings = scratch_folder(spark), path_of(data_dir, "traffic")
-    # A chunk is one file for each core, and even a small table makes more than two chunks.
-    pace = Pace(files_per_batch=spark.sparkContext.defaultParallelism)
-    file_rows = load(spark, data_dir, "traffic").count() // (2 * pace.files_per_batch + 1)
-    source = landing.split_into_files(
-        spark, readings, f"{work}/files", min(max(file_rows, 1), _MAX_FILE_ROWS)
-    )
-    writes = landing.ingest_readings(spark, source, f"{work}/points", f"{work}/checkpoint", pace)
+    work, source = scratch_folder(spark), path_of(data_dir, "traffic")
+    if is_file(spark, source):
+        # A stream takes whole files, so a table that is a single file has to be split first.
+        rows_per_file = load(spark, data_dir, "traffic").count() // _CHUNKS + 1
+        source = landing.split_into_files(spark, source, f"{work}/files", rows_per_file)
+    file_count = len(spark.read.parquet(source).inputFiles())
+    pace = Pace(files_per_batch=min(max(file_count // _CHUNKS, 1), Pace.files_per_batch))
+    points = landing.ingest_readings(spark, source, f"{work}/points", f"{work}/checkpoint", pace)
     return (
-        resolve_overwrites(from_points(writes), POINT_SERIES)
+        from_points(points)
         .groupBy("detector_id", F.expr("date(point_time) AS point_day"))
         .agg(F.expr("count(*) AS points"), F.expr("sum(vehicle_count) AS count_sum"))
     )

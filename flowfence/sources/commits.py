@@ -4,6 +4,9 @@ Spark's own ``overwrite`` deletes the earlier output before the new one exists,
 ``append`` can leave half its files. Here every write goes to a new folder, and counts only once a
 small numbered file in ``_commits`` lists it. Nothing is deleted: ``superseded_folders`` names
 what a retention job may remove. One writer at a time is assumed.
+
+Only the log knows which folders count. So they are hidden from other readers, and a notice file
+makes a plain read of the path an error instead of a mix of old and new rows.
 """
 
 import json
@@ -14,10 +17,13 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import SparkSession
 
-from flowfence.sources import files
+from flowfence.sources import exports, files
 
 _LOG = "_commits"
-_FOLDER_PREFIX = "commit="
+PARTS = "_parts"
+_FOLDER_PREFIX = f"{PARTS}/commit="
+_NOTICE = "READ_WITH_FLOWFENCE.txt"
+_NOTICE_TEXT = "Use flowfence.read_table for a table, or published-folder for anything else.\n"
 
 
 @dataclass(frozen=True)
@@ -45,12 +51,16 @@ class Part:
 
 @dataclass(frozen=True)
 class Commit:
-    """The parts that make up a path's content, oldest first, and for a table their layout."""
+    """The parts that make up a path's content, oldest first, and for a table their layout.
+
+    ``made_from`` is the ``version_of`` the source, if the content is derived from one.
+    """
 
     number: int = 0
     parts: tuple[Part, ...] = ()
     schema: dict | None = None
     partition_by: str | None = None
+    made_from: str | None = None
 
 
 class CommitLog:
@@ -75,7 +85,7 @@ class CommitLog:
     def refuse_other_files(self) -> None:
         """Raise if the path holds files that were not written through this log."""
         names = files.list_names(self.spark, self.path)
-        if not all(name.startswith((_LOG, _FOLDER_PREFIX)) for name in names):
+        if not all(name.startswith((_LOG, PARTS, _NOTICE)) for name in names):
             raise FileExistsError(
                 f"{self.path} holds other files; choose an empty folder, or start a table from them"
             )
@@ -88,6 +98,8 @@ class CommitLog:
 
     def commit(self, after: Commit, **changes) -> None:
         """Record ``after`` with some fields changed. Fails if someone else has committed since."""
+        if after.number == 0 and not files.is_file(self.spark, f"{self.path}/{_NOTICE}"):
+            files.create_text(self.spark, f"{self.path}/{_NOTICE}", _NOTICE_TEXT)
         commit = replace(after, number=after.number + 1, **changes)
         files.create_text(self.spark, self._entry(commit.number), json.dumps(asdict(commit)))
 
@@ -113,7 +125,7 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str
 
 
 def published_folder(spark: SparkSession, path: str) -> str:
-    """The folder that holds the current export or model of ``path``."""
+    """The folder that holds the current model or files of ``path``."""
     log = CommitLog(spark, path)
     parts = log.latest().parts
     if not parts:
@@ -121,14 +133,31 @@ def published_folder(spark: SparkSession, path: str) -> str:
     return log.locate(parts[-1])
 
 
+def version_of(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever the table or the plain files at ``path`` do."""
+    log = CommitLog(spark, path)
+    latest = log.latest()
+    if latest.number == 0:
+        return str(files.fingerprint(spark, path))
+    return " ".join([str(latest.number), *map(log.locate, latest.parts[-1:])])
+
+
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
-    """Folders of replaced content and of failed writes, which new readers no longer open."""
+    """Folders of replaced content and of failed writes, which new readers no longer open.
+
+    For an export, ask only while none is being written.
+    """
     log = CommitLog(spark, path)
     latest = log.latest()
     in_use = {part.folder for part in latest.parts}
     in_progress = f"{_FOLDER_PREFIX}{latest.number + 1:08d}"
+    folders = [
+        f"{hidden}/{name}"
+        for hidden in (PARTS, exports.HIDDEN)
+        for name in files.list_names(spark, f"{path}/{hidden}")
+    ]
     return [
-        f"{log.path}/{name}"
-        for name in files.list_names(spark, path)
-        if name.startswith(_FOLDER_PREFIX) and name < in_progress and name not in in_use
+        f"{log.path}/{folder}"
+        for folder in folders
+        if folder not in in_use and not folder.startswith(in_progress)
     ]

@@ -4,6 +4,8 @@ They go through Hadoop's file system layer, so they work on any path that Spark
 """
 
 import uuid
+from collections.abc import Iterable
+from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +58,28 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
+def move_all(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
+    """Move files to unused paths, in order. If one fails, those before it are moved back."""
+    with ExitStack() as undo:
+        for source, destination in moves:
+            _move(spark, source, destination)
+            undo.callback(_move, spark, destination, source)
+        undo.pop_all()
+
+
+def _move(spark: SparkSession, source: str, destination: str) -> None:
+    (system, old), (_, new) = _resolve(spark, source), _resolve(spark, destination)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"cannot move {source} to {destination}")
+
+
+def fingerprint(spark: SparkSession, path: str) -> int:
+    """A hash of the names, sizes and times of all visible files under a path. None is opened."""
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0
+
+
 class TemporaryFolder:
     """A new folder under ``parent`` that goes on ``close``, or else when the application ends."""
 

@@ -1,6 +1,6 @@
 """The point store: a log of writes to time series that are named by measurement and tags."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -11,6 +11,11 @@ from flowfence.schemas import POINTS, require_columns
 from flowfence.sources.tables import Table
 
 DETECTOR_TAG = "detector_id"
+# Upserts are numbered from here on. Loaded and adopted writes lie below, so the search for the
+# highest number skips their files by the Parquet footers.
+_FIRST_UPSERT = 2**62
+# Unique within one write of up to 2**20 tasks, and far denser than Spark's own row ids.
+_ROW_NUMBER = "shiftleft(monotonically_increasing_id() & 8589934591, 20) + spark_partition_id()"
 
 
 @dataclass(frozen=True)
@@ -80,31 +85,83 @@ def tag_values(points: DataFrame, tag: str = DETECTOR_TAG) -> DataFrame:
     return values.where("tag_value IS NOT NULL").distinct()
 
 
-class PointStore(Table):
-    """A table of point writes, in which the highest ``write_seq`` of a series and time counts.
+def current_fields(writes: DataFrame, tags: Sequence[str] = (DETECTOR_TAG,)) -> DataFrame:
+    """One row per point and field that has a value: the last non-null one, and its ``write_seq``.
 
-    Overwriting is therefore an append: its cost follows the delivery, and nothing else is touched.
+    A point is identified by its measurement, the given tags and its time; a missing tag is null.
+    """
+    values = writes.select(
+        "measurement",
+        *[F.col("tag_set")[tag].alias(tag) for tag in tags],
+        "point_time",
+        F.explode("field_set").alias("field_name", "field_value"),
+        "write_seq",
+    )
+    return _latest_values(values)
+
+
+def _latest_values(values: DataFrame) -> DataFrame:
+    field = values.drop("field_value", "write_seq").columns
+    return (
+        values.where("field_value IS NOT NULL")
+        .groupBy(*field)
+        .agg(
+            F.max_by("field_value", "write_seq").alias("field_value"),
+            F.max("write_seq").alias("write_seq"),
+        )
+    )
+
+
+def _without_overwritten(writes: DataFrame, *apart: str) -> DataFrame:
+    """The values that still count, one row per measurement, whole tag set, time and ``apart``."""
+    point = "measurement", "tags", "point_time"
+    values = writes.withColumn("tags", F.sort_array(F.map_entries("tag_set"))).select(
+        *point, F.explode("field_set").alias("field_name", "field_value"), "write_seq"
+    )
+    fields = "map_from_entries(sort_array(collect_list(struct(field_name, field_value))))"
+    gathered = _latest_values(values).groupBy(*point, *apart)
+    points = gathered.agg(F.expr("max(write_seq) AS latest"), F.expr(f"{fields} AS field_set"))
+    whole = {"write_seq": F.col("latest"), "tag_set": F.map_from_entries("tags")}
+    return points.withColumns(whole).select(*POINTS.names)
+
+
+class PointStore:
+    """Time series with one point per measurement, set of tags and time.
+
+    Underneath is a ``log`` of writes, laid out by measurement, in which the highest ``write_seq``
+    of each field counts. So overwriting is an append, and nothing else is touched until ``compact``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, POINTS)
+        self.path = path
+        self.log = Table(spark, path, POINTS, partition_by="measurement")
+
+    def read(self) -> DataFrame:
+        """Each point once, with the current values of its fields."""
+        return _without_overwritten(self.log.read())
+
+    def compact(self) -> None:
+        """Rewrite the log without its overwritten values."""
+        self.log.require_settled()
+        self.log.replace(_without_overwritten(self.log.read(), "write_seq"))
 
     def rebuild(self, points: DataFrame) -> DataFrame:
         """Make ``points``, which must be distinct in series and time, the whole content."""
-        return self.replace(points.withColumn("write_seq", F.lit(1)))
+        return self.log.replace(points.withColumn("write_seq", F.monotonically_increasing_id()))
 
-    def write(self, points: DataFrame) -> int:
-        """Upsert ``points``, which must be distinct in series and time. Returns their write_seq."""
-        highest = self.read().agg(F.max("write_seq")).first()[0]
-        write_seq = max(highest or 0, 0) + 1
-        self.append(points.withColumn("write_seq", F.lit(write_seq)))
-        return write_seq
+    def write(self, points: DataFrame) -> DataFrame:
+        """Upsert ``points``, which must be distinct in series and time. Returns them as stored."""
+        upserts = self.log.read(f"write_seq >= {_FIRST_UPSERT}")
+        first = (upserts.agg(F.max("write_seq")).first()[0] or _FIRST_UPSERT) + 1
+        return self.log.append(points.withColumn("write_seq", F.expr(f"{first} + {_ROW_NUMBER}")))
 
     def backfill(self, readings: DataFrame, label: str | None = None) -> None:
-        """Load readings beneath all upserts, without reading the store.
+        """Load readings beneath all other writes, without reading the store.
 
-        Their ``write_seq`` is negative and rises with the count. So the greatest count of a series
-        and time wins however the readings are divided into loads, and no correction is undone.
+        Their ``write_seq`` is negative and rises with the count instead of with time. So the
+        greatest count of a series and time wins however the readings are divided into loads, and
+        no correction is undone.
         """
         points = to_points(greatest_per_point(readings))
-        self.append(points.withColumn("write_seq", F.expr(f"field_set['count'] - {2**15}")), label)
+        by_count = F.expr(f"field_set['count'] - {2**15}")
+        self.log.append(points.withColumn("write_seq", by_count), label)

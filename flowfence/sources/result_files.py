@@ -11,7 +11,7 @@ from flowfence.functions.text import (
     micros_text_sql,
 )
 from flowfence.schemas import FINDINGS, LEDGER
-from flowfence.sources.commits import publish, published_folder
+from flowfence.sources.exports import export
 from flowfence.sources.lines import ID_PATTERN, SECONDS_PATTERN, Field, LineFormat
 
 _ID = Field(ID_PATTERN)
@@ -37,12 +37,12 @@ def _field_text(column: T.StructField) -> str:
     return column.name
 
 
-def write_result_files(rows: DataFrame, target: str) -> str:
-    """Deliver findings or ledger rows in place of an earlier export; returns the files' folder."""
+def write_result_files(rows: DataFrame, target: str) -> None:
+    """Deliver findings or ledger rows to a folder, in place of an earlier export."""
     fields = rows.selectExpr(*[f"{_field_text(column)} AS {column.name}" for column in rows.schema])
-    return publish(rows.sparkSession, target, lambda folder: fields.write.csv(folder, nullValue=""))
+    export(rows.sparkSession, target, lambda folder: fields.write.csv(folder, nullValue=""))
 
 
 def read_result_files(spark: SparkSession, target: str, schema: T.StructType | str) -> DataFrame:
-    """Read the current export at ``target``. A line that does not fit ``schema`` is an error."""
-    return spark.read.csv(published_folder(spark, target), schema, mode="FAILFAST")
+    """Read the export at ``target``. A line that does not fit ``schema`` is an error."""
+    return spark.read.csv(target, schema, mode="FAILFAST")

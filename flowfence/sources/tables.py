@@ -15,10 +15,16 @@ from pyspark.sql import types as T
 from flowfence.plans.joins import aggregate_for_join
 from flowfence.schemas import conform
 from flowfence.sources import files
-from flowfence.sources.commits import Commit, CommitLog, Part
+from flowfence.sources.commits import PARTS, Commit, CommitLog, Part
 
 # True on a row of an upsert that only clears its key.
 _CLEARS = "_clears_key"
+# Parquet keeps the extremes of every page, so small pages let a filter skip most of a sorted file.
+_SORTED_PAGE_ROWS = 256
+
+
+class UnfinishedWorkError(RuntimeError):
+    """A table holds a write that a stopped job has to take back when it is started again."""
 
 
 class Table:
@@ -32,6 +38,7 @@ class Table:
         schema: The layout that reads and writes are checked against; by default that of the
             first write.
         partition_by: A column to lay the files out by, so that filters on it skip folders.
+        sort_by: A column to sort each file by, so that filters on it skip pages.
     """
 
     def __init__(
@@ -40,34 +47,50 @@ class Table:
         path: str,
         schema: T.StructType | str | None = None,
         partition_by: str | None = None,
+        sort_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self._schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = partition_by
+        self._sort_by = sort_by
         self._log = CommitLog(spark, path)
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first write."""
+    def read(self, where: str = "true") -> DataFrame:
+        """The current rows; none before the first write.
+
+        Args:
+            where: A condition that is applied to the files, before the upserts are. In a table
+                with upserts it may name only columns of their key.
+        """
         commit = self._log.latest()
         if commit.number == 0:
             self._log.refuse_other_files()
         stored = self._layout(commit)
         if stored is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return conform(self._rows(commit.parts, stored), self._schema or stored)
+        return conform(self._rows(commit.parts, stored, where), self._schema or stored)
 
     def start_from(self, source: str) -> None:
-        """Take the Parquet files at ``source`` as the content, without copying or changing them."""
+        """Take Parquet files or another table as the content, without copying or changing it."""
         self._log.refuse_other_files()
-        rows = self.spark.read.parquet(source)
+        rows = read_table(self.spark, source)
         schema = conform(rows, self._schema or rows.schema).schema
-        adopted = Part(files.qualified(self.spark, source))
-        self._log.commit(self._log.latest(), parts=(adopted,), schema=schema.jsonValue())
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content."""
-        return self._add(replace(self._log.latest(), parts=(), schema=None), rows)
+        origin = CommitLog(self.spark, files.qualified(self.spark, source))
+        if (latest := origin.latest()).number:
+            adopted = tuple(Part(origin.locate(part), key=part.key) for part in latest.parts)
+        else:
+            adopted = (Part(origin.path),)
+        self._log.commit(self._log.latest(), parts=adopted, schema=schema.jsonValue())
+
+    def replace(self, rows: DataFrame, made_from: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole content, and note the version of the source they came from."""
+        emptied = replace(self._log.latest(), parts=(), schema=None, made_from=made_from)
+        return self._add(emptied, rows)
+
+    def is_made_from(self, version: str) -> bool:
+        """Whether the last ``replace`` noted this version of its source."""
+        return self._log.latest().made_from == version
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows``. They take the place of an earlier write with the same label."""
@@ -93,8 +116,23 @@ class Table:
         if kept != before.parts:
             self._log.commit(before, parts=kept)
 
+    def settle(self) -> None:
+        """Declare all labelled writes final, once the job has recorded them as done."""
+        before = self._log.latest()
+        settled = tuple(replace(part, label=None) for part in before.parts)
+        if settled != before.parts:
+            self._log.commit(before, parts=settled)
+
+    def require_settled(self) -> None:
+        """Raise if a stopped job may still have to take a labelled write back."""
+        if any(part.label for part in self._log.latest().parts):
+            raise UnfinishedWorkError(
+                f"a job on {self.path} has not finished; let it run to its end first"
+            )
+
     def compact(self) -> None:
-        """Rewrite the table as one part. Labelled writes can no longer be taken back."""
+        """Rewrite a settled table as one part."""
+        self.require_settled()
         self.replace(self.read())
 
     def merge_recent(self, count: int) -> None:
@@ -137,22 +175,28 @@ class Table:
 
     def _store(self, before: Commit, rows: DataFrame, part: Part) -> None:
         partition_by = before.partition_by or self._partition_by
-        rows.write.parquet(self._log.locate(part), partitionBy=partition_by)
+        writer = rows.write
+        if self._sort_by:
+            writer = rows.sortWithinPartitions(self._sort_by).write
+            writer.option("parquet.page.row.count.limit", _SORTED_PAGE_ROWS)
+        writer.parquet(self._log.locate(part), partitionBy=partition_by)
         self._log.commit(before, parts=(*before.parts, part), partition_by=partition_by)
 
-    def _rows(self, parts: Sequence[Part], schema: T.StructType) -> DataFrame:
-        rows = self._combine(parts, schema)
+    def _rows(self, parts: Sequence[Part], schema: T.StructType, where: str = "true") -> DataFrame:
+        rows = self._combine(parts, schema, where)
         if any(part.key for part in parts):
             rows = rows.where(f"{_CLEARS} IS NULL")
         return rows.drop(_CLEARS)
 
-    def _combine(self, parts: Sequence[Part], schema: T.StructType) -> DataFrame:
+    def _combine(
+        self, parts: Sequence[Part], schema: T.StructType, where: str = "true"
+    ) -> DataFrame:
         """The rows of some parts that no later one of them replaces, those that clear included."""
         key = next((part.key for part in parts[1:] if part.key), None)
         if key is None:
-            return self._scan(parts, schema)
+            return self._scan(parts, schema).where(where)
         scans = [
-            self._scan([part], schema).selectExpr("*", f"{place} AS _place")
+            self._scan([part], schema).where(where).selectExpr("*", f"{place} AS _place")
             for place, part in enumerate(parts)
         ]
         upserts = [scan for scan, part in zip(scans[1:], parts[1:]) if part.key]
@@ -165,7 +209,8 @@ class Table:
         layout = T.StructType([*schema]).add(_CLEARS, T.BooleanType())
         scans = [self.spark.read.schema(layout).parquet(p.folder) for p in parts if p.is_adopted]
         if own := [self._log.locate(part) for part in parts if not part.is_adopted]:
-            scans.append(self.spark.read.schema(layout).option("basePath", self.path).parquet(*own))
+            reader = self.spark.read.schema(layout).option("basePath", f"{self.path}/{PARTS}")
+            scans.append(reader.parquet(*own))
         if not scans:
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in layout]
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")

@@ -5,9 +5,16 @@ are plain SQL over that, so Spark turns calls with a different detector or limit
 ordinary joins. Register again after the readings have changed.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from flowfence.functions.fences import lower_fence_sql, outlier_label_sql, upper_fence_sql
+from flowfence.functions.fences import (
+    finite_or_sql,
+    lower_fence_sql,
+    outlier_label_sql,
+    upper_fence_sql,
+)
 from flowfence.functions.histogram import rounded_percentile_sql
 from flowfence.functions.times import micros_between_sql, to_micros
 from flowfence.functions.trend import LINE_FIT_SQL, history_sums_sql
@@ -15,12 +22,14 @@ from flowfence.operators.detectors import change_fences
 from flowfence.operators.frequencies import attach_frequency, value_counts
 from flowfence.operators.history import history_columns, sliced_history, with_history
 from flowfence.operators.quantiles import rounded_fences
+from flowfence.operators.selection import select_series
 from flowfence.plans.scratch import materialize
-from flowfence.series import JUMP_THRESHOLD, MULTIPLIER, READING_SERIES, Limits, Series
+from flowfence.plans.slices import SLICE
+from flowfence.series import JUMP_THRESHOLD, MULTIPLIER, READING_SERIES, IdRange, Limits, Series
 
 _MULTIPLIER_ARGUMENT = f"multiplier DOUBLE DEFAULT {MULTIPLIER}"
-# NaN sorts above infinity, so this sends null, NaN and both infinities to the default.
-_MULTIPLIER = f"IF(abs(multiplier) < double('infinity'), multiplier, {MULTIPLIER})"
+_MULTIPLIER = finite_or_sql("multiplier", MULTIPLIER)
+_PART_ARGUMENT = "part INT DEFAULT NULL"
 _FENCES = "STRUCT<lower_fence: DOUBLE, upper_fence: DOUBLE>"
 _PROFILE = """STRUCT<
     total: BIGINT,
@@ -97,42 +106,63 @@ def register_scalar_functions(readings: DataFrame) -> None:
         )
 
 
-def register_table_functions(readings: DataFrame, limits: Limits = Limits()) -> None:
+def register_table_functions(
+    readings: DataFrame, limits: Limits = Limits(), ids: int | Collection[int] | IdRange = IdRange()
+) -> None:
     """Define the feature table, the trend fit and the three table detectors as table functions.
 
     They are ``analytic_window(id)``, ``trend_fit(newest, middle, oldest)``,
     ``detect_jumps(id, threshold)``, ``detect_outliers(id, multiplier)`` and
     ``detect_anomalies(id, multiplier)``. A missing or null limit means the default.
+
+    A call for each row of a large table is a join on the id. To spread a busy detector over many
+    tasks, call ``series_parts(id)`` first and pass each ``part`` on as one more argument.
+
+    Args:
+        ids: The detectors that will be asked for; only their features are computed and stored.
     """
     spark, view = readings.sparkSession, "flowfence_features"
     history = history_columns(limits.history)
-    changes = sliced_history(readings, READING_SERIES, limits.history)
+    changes = sliced_history(select_series(readings, ids), READING_SERIES, limits.history)
     profiles = change_fences(changes).select("detector_id", "q1", "q3", "histogram")
-    features = attach_frequency(changes, profiles, "abs_diff", how="left").result()
-    gap = micros_between_sql("previous_time", "starttime")
-    materialize(features).selectExpr("*", f"{gap} AS gap_micros").createOrReplaceTempView(view)
+    # The join leaves each file sorted by detector, so a call for one id skips most pages.
+    features = attach_frequency(changes, profiles, "abs_diff", how="left").own_rows()
+    diff = "bigint(vehicle_count) - previous_1"
+    materialize(features.drop("diff", "abs_diff")).selectExpr(
+        "*",
+        f"{diff} AS diff",
+        f"abs({diff}) AS abs_diff",
+        f"{micros_between_sql('previous_time', 'starttime')} AS gap_micros",
+    ).createOrReplaceTempView(view)
 
     upper, lower = upper_fence_sql(_MULTIPLIER), lower_fence_sql(_MULTIPLIER)
     after_hole = f"gap_micros >= {to_micros(limits.gap_limit)}"
+    is_wanted = f"detector_id = id AND {SLICE} = coalesce(part, {SLICE})"
     # Arguments stand only in WHERE clauses. One in a select list would make Spark pair every
-    # reading with every distinct argument before the join.
+    # reading with every distinct argument before the join. So an outlier is labelled by its side
+    # of the middle between the fences, which no multiplier moves.
+    middle = "(q1 + q3) / 2"
     bodies = {
-        "analytic_window(id BIGINT)": f"""
+        "series_parts(id BIGINT)": f"""
+            SELECT part FROM (
+                SELECT DISTINCT detector_id, coalesce({SLICE}, 0) AS part FROM {view}
+            ) WHERE detector_id = id""",
+        f"analytic_window(id BIGINT, {_PART_ARGUMENT})": f"""
             SELECT starttime, vehicle_count, {", ".join(history)}, diff, abs_diff, gap_micros
-            FROM {view} WHERE detector_id = id""",
-        f"detect_jumps(id BIGINT, threshold INT DEFAULT {JUMP_THRESHOLD})": f"""
+            FROM {view} WHERE {is_wanted}""",
+        f"detect_jumps(id BIGINT, threshold INT DEFAULT {JUMP_THRESHOLD}, {_PART_ARGUMENT})": f"""
             SELECT starttime, vehicle_count, diff FROM {view}
-            WHERE detector_id = id AND diff > coalesce(threshold, {JUMP_THRESHOLD})""",
-        f"detect_outliers(id BIGINT, {_MULTIPLIER_ARGUMENT})": f"""
-            SELECT starttime, vehicle_count, abs_diff, label
-            FROM (SELECT *, explode(array('POSITIVE', 'NEGATIVE')) AS label FROM {view})
-            WHERE detector_id = id AND label = {outlier_label_sql("abs_diff", lower, upper)}""",
-        f"detect_anomalies(id BIGINT, {_MULTIPLIER_ARGUMENT})": f"""
+            WHERE {is_wanted} AND diff > coalesce(threshold, {JUMP_THRESHOLD})""",
+        f"detect_outliers(id BIGINT, {_MULTIPLIER_ARGUMENT}, {_PART_ARGUMENT})": f"""
+            SELECT starttime, vehicle_count, abs_diff,
+                {outlier_label_sql("abs_diff", middle, middle)} AS label
+            FROM {view} WHERE {is_wanted} AND (abs_diff > {upper} OR abs_diff <= {lower})""",
+        f"detect_anomalies(id BIGINT, {_MULTIPLIER_ARGUMENT}, {_PART_ARGUMENT})": f"""
             SELECT starttime, vehicle_count, abs_diff, {LINE_FIT_SQL["r2"]} AS r2,
                 IF({after_hole}, true, NULL) AS is_potential,
                 IF({after_hole}, gap_micros, NULL) AS gap_micros
             FROM (SELECT *, explode(array({history_sums_sql(history)})) AS sums FROM {view})
-            WHERE detector_id = id AND abs_diff > {upper} AND occurrences < {limits.frequency_limit}
+            WHERE {is_wanted} AND abs_diff > {upper} AND occurrences < {limits.frequency_limit}
                 AND {LINE_FIT_SQL["r2"]} < {float(limits.r2_limit)}D""",
         "trend_fit(newest BIGINT, middle BIGINT, oldest BIGINT)": f"""
             SELECT {", ".join(f"{fit} AS {name}" for name, fit in LINE_FIT_SQL.items())}

@@ -1,4 +1,4 @@
-"""Streams that Spark's own stateful aggregation can keep current, whatever the order of arrival."""
+"""Streams of aggregates, which do not depend on the order of arrival."""
 
 from datetime import timedelta
 
@@ -6,24 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowfence.functions.times import duration, interval_sql
+from flowfence.plans.scratch import materialized
 from flowfence.schemas import MESSAGES, READINGS
 from flowfence.series import HOLE
 from flowfence.sources.tables import Table
+from flowfence.streaming.cells import CELL, in_cells_of, table_by_cell, with_cell
 from flowfence.streaming.runner import Pace, read_stream, run_stream
 
-
-def _keep_current(
-    changes: DataFrame, key: list[str], output: str, name: str, pace: Pace
-) -> DataFrame:
-    table = Table(changes.sparkSession, f"{output}/{name}", changes.schema)
-    run_stream(
-        changes,
-        lambda batch, label: table.upsert(batch, key, label),
-        [table],
-        f"{output}/checkpoint",
-        pace,
-    )
-    return table.read()
+_WINDOWS = """detector_id BIGINT, window_start TIMESTAMP_NTZ,
+    readings BIGINT, count_sum BIGINT, count_max SMALLINT"""
+_WINDOW = ["detector_id", "window_start", CELL]
 
 
 def track_latest_readings(
@@ -38,7 +30,13 @@ def track_latest_readings(
         .agg(newest.alias("newest"))
         .select("detector_id", "newest.starttime", "newest.vehicle_count")
     )
-    return status_board(_keep_current(changes, ["detector_id"], output, "status", pace), silence)
+    status = Table(spark, f"{output}/status", changes.schema)
+
+    def write_batch(batch: DataFrame, label: str) -> None:
+        status.upsert(batch, ["detector_id"], label)
+
+    run_stream(changes, write_batch, [status], f"{output}/checkpoint", pace)
+    return status_board(status.read(), silence)
 
 
 def status_board(status: DataFrame, silence: timedelta = HOLE) -> DataFrame:
@@ -56,31 +54,31 @@ def track_window_volumes(
     output: str,
     length: timedelta = timedelta(hours=1),
     slide: timedelta = timedelta(minutes=15),
-    lateness: timedelta | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep each detector's volume over sliding windows in the table ``windows``.
 
-    Args:
-        lateness: By default no reading is too late, and the state holds every window. If given,
-            windows this far behind the newest reading are closed and their state is dropped.
+    No reading is too late, so no window could ever leave Spark's streaming state. There is none
+    instead: each batch is aggregated by itself and added to the stored windows that it touches.
     """
-    readings = read_stream(spark, source, READINGS, pace).dropna()
-    start = "window.start"
-    if lateness is not None:
-        # Watermarks need a time with zone. Going through UTC keeps the wall clock as it is.
-        parts = ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")
-        fields = ", ".join(f"extract({part} FROM starttime)" for part in parts)
-        readings = readings.withColumn("starttime", F.expr(f"make_timestamp_ltz({fields}, 'UTC')"))
-        readings = readings.withWatermark("starttime", duration(lateness))
-        start = "TIMESTAMP_NTZ '1970-01-01' + unix_micros(window.start) * INTERVAL 1 MICROSECOND"
-    changes = (
-        readings.groupBy("detector_id", F.window("starttime", duration(length), duration(slide)))
-        .agg(
-            F.expr("count(*) AS readings"),
-            F.expr("sum(vehicle_count) AS count_sum"),
-            F.expr("max(vehicle_count) AS count_max"),
+    windows = table_by_cell(spark, f"{output}/windows", _WINDOWS)
+    totals = [
+        F.sum("readings").alias("readings"),
+        F.sum("count_sum").alias("count_sum"),
+        F.max("count_max").alias("count_max"),
+    ]
+
+    def write_batch(batch: DataFrame, label: str) -> None:
+        single = batch.dropna().selectExpr(
+            "*", "1 AS readings", "vehicle_count AS count_sum", "vehicle_count AS count_max"
         )
-        .selectExpr("detector_id", f"{start} AS window_start", "readings", "count_sum", "count_max")
-    )
-    return _keep_current(changes, ["detector_id", "window_start"], output, "windows", pace)
+        start = F.window("starttime", duration(length), duration(slide)).start
+        summed = single.groupBy("detector_id", start.alias("window_start")).agg(*totals)
+        with materialized(with_cell(summed, "window_start")) as gains:
+            before = windows.read(in_cells_of(gains)).join(gains, _WINDOW, "left_semi")
+            after = before.unionByName(gains).groupBy(*_WINDOW).agg(*totals)
+            windows.upsert(after, _WINDOW, label)
+
+    stream = read_stream(spark, source, READINGS, pace)
+    run_stream(stream, write_batch, [windows], f"{output}/checkpoint", pace)
+    return windows.read().drop(CELL)

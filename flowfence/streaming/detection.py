@@ -10,9 +10,11 @@ from flowfence.operators.frequencies import attach_frequency, value_counts
 from flowfence.operators.history import sliced_history
 from flowfence.operators.quantiles import rounded_fences
 from flowfence.operators.selection import select_series, series_catalog
-from flowfence.schemas import MESSAGES, READINGS
+from flowfence.schemas import MESSAGES
 from flowfence.series import JUMP_THRESHOLD, MULTIPLIER, Limits
+from flowfence.sources.readings import Columns, read_readings
 from flowfence.sources.tables import Table, read_table
+from flowfence.streaming.cells import CELL, in_cells_of, table_by_cell
 from flowfence.streaming.history import BLOCK, BLOCK_COLUMNS, FeedHistory, Revision
 from flowfence.streaming.runner import Pace, read_stream, run_stream
 
@@ -47,21 +49,25 @@ def track_jumps(
 ) -> DataFrame:
     """Keep the rises above the threshold in the table ``findings``, withdrawing overturned ones."""
     columns = "starttime TIMESTAMP_NTZ, diff BIGINT"
-    findings = Table(spark, f"{output}/findings", f"{BLOCK_COLUMNS}, {columns}")
+    findings = table_by_cell(spark, f"{output}/findings", f"{BLOCK_COLUMNS}, {columns}")
 
     def revise(revision: Revision, label: str) -> None:
         jumps = revision.changes().result().where(f"diff > {threshold}")
         findings.upsert(jumps, BLOCK, label, cleared=revision.blocks)
 
     _follow_feed(spark, feed, output, pace, 1, [findings], revise)
-    return findings.read().drop("block")
+    return findings.read().drop("block", CELL)
 
 
 def freeze_profiles(
-    spark: SparkSession, source: str, target: str, multiplier: float = MULTIPLIER
+    spark: SparkSession,
+    source: str,
+    target: str,
+    multiplier: float = MULTIPLIER,
+    columns: Columns = Columns(),
 ) -> DataFrame:
     """Store each detector's fences and the frequencies of its outliers, for ``score_feed``."""
-    changes = sliced_history(read_table(spark, source, READINGS))
+    changes = sliced_history(read_readings(spark, source, columns))
     return Table(spark, target).replace(outlier_profiles(changes, multiplier))
 
 
@@ -79,7 +85,7 @@ def score_feed(
     """
     frozen = read_table(spark, profiles)
     columns = "starttime TIMESTAMP_NTZ, abs_diff BIGINT, r2 DOUBLE, is_potential BOOLEAN"
-    findings = Table(spark, f"{output}/findings", f"{BLOCK_COLUMNS}, {columns}")
+    findings = table_by_cell(spark, f"{output}/findings", f"{BLOCK_COLUMNS}, {columns}")
 
     def revise(revision: Revision, label: str) -> None:
         scored = attach_frequency(revision.changes(), frozen, "abs_diff").result()
@@ -87,7 +93,7 @@ def score_feed(
         findings.upsert(judge_candidates(candidates, limits), BLOCK, label, cleared=revision.blocks)
 
     _follow_feed(spark, feed, output, pace, limits.history, [findings], revise)
-    return findings.read().drop("block")
+    return findings.read().drop("block", CELL)
 
 
 def track_fences(
@@ -99,21 +105,22 @@ def track_fences(
     rest of its series is not read again.
     """
     counts = "abs_diff BIGINT, occurrences BIGINT"
-    per_block = Table(spark, f"{output}/block_counts", f"{BLOCK_COLUMNS}, {counts}")
+    per_block = table_by_cell(spark, f"{output}/block_counts", f"{BLOCK_COLUMNS}, {counts}")
     per_detector = Table(spark, f"{output}/counts", f"detector_id BIGINT, {counts}")
     columns = "diffs BIGINT, lower_fence DOUBLE, upper_fence DOUBLE"
     fences = Table(spark, f"{output}/fences", f"detector_id BIGINT, {columns}")
 
     def revise(revision: Revision, label: str) -> None:
         detectors = series_catalog(revision.blocks)
-        lost = per_block.read().join(revision.blocks, BLOCK, "left_semi")
+        nearby = per_block.read(in_cells_of(revision.blocks))
+        lost = nearby.join(revision.blocks, BLOCK, "left_semi")
         # A block without any change still has a row, for null, which replaces its old counts.
         recounted = value_counts(revision.changes().result(), BLOCK, "abs_diff")
         gained = per_block.upsert(recounted, BLOCK, label)
         adjustments = gained.unionByName(lost.withColumn("occurrences", F.expr("-occurrences")))
         adjusted = (
             select_series(per_detector.read(), detectors)
-            .unionByName(adjustments.drop("block"))
+            .unionByName(adjustments.drop("block", CELL))
             .groupBy("detector_id", "abs_diff")
             .agg(F.sum("occurrences").alias("occurrences"))
         )

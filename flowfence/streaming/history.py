@@ -3,7 +3,8 @@
 A message may be weeks late and changes the history of the readings after it. Keeping whole series
 in streaming state would tie the busiest detector to one task and grow without end. So messages
 are kept in a table, and results are kept per *block*: one hour of one detector. A batch recomputes
-the blocks it touches and the few after them, from those blocks and the few before them.
+the blocks it touches and the few after them, from those blocks and the few before them. It finds
+them in an index of each detector's runs of consecutive blocks, and reads only their cells.
 """
 
 from collections.abc import Iterator
@@ -13,27 +14,25 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from flowfence.functions.times import bucket_start
+from flowfence.functions.times import bucket_start, interval_sql
 from flowfence.operators.history import sliced_history
+from flowfence.operators.selection import select_series
+from flowfence.operators.stretches import Stretches
 from flowfence.plans.scratch import materialized
 from flowfence.plans.slices import Sliced
 from flowfence.schemas import MESSAGES
 from flowfence.series import MESSAGE_SERIES
 from flowfence.sources.tables import Table
+from flowfence.streaming.cells import CELL, in_cells_of, table_by_cell, with_cell
 
-BLOCK = ["detector_id", "block"]
+BLOCK = ["detector_id", "block", CELL]
 BLOCK_COLUMNS = "detector_id BIGINT, block TIMESTAMP_NTZ"
 BLOCK_LENGTH = timedelta(hours=1)
 
-
-def on_days_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The part of a table laid out by ``day`` that has the days of ``rows``.
-
-    The days are collected, at most one per day of the calendar, so that they prune its folders.
-    """
-    return stored.where(F.col("day").isin(rows.agg(F.collect_set("day")).first()[0]))
+_DETECTOR = ["detector_id"]
+_RUNS = "detector_id BIGINT, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ"
+_CONSECUTIVE = Stretches(2 * BLOCK_LENGTH, {})
 
 
 @dataclass(frozen=True)
@@ -56,18 +55,18 @@ class Revision:
 
 
 class FeedHistory:
-    """The messages received so far, laid out by day, and an index of the blocks that hold any.
+    """The messages received so far, and an index of the blocks that hold any.
 
     Args:
         depth: How many earlier readings a reading's result depends on.
     """
 
     def __init__(self, spark: SparkSession, output: str, depth: int):
-        layout = T.StructType([*MESSAGES]).add("block", T.TimestampNTZType()).add("day", "date")
-        self._messages = Table(spark, f"{output}/messages", layout, partition_by="day")
-        self._index = Table(spark, f"{output}/blocks", BLOCK_COLUMNS)
+        columns = f"{MESSAGES.toDDL()}, block TIMESTAMP_NTZ"
+        self._messages = table_by_cell(spark, f"{output}/messages", columns)
+        self._runs = Table(spark, f"{output}/blocks", _RUNS)
         self._depth = depth
-        self.tables = [self._messages, self._index]
+        self.tables = [self._messages, self._runs]
 
     @contextmanager
     def absorb(self, batch: DataFrame, label: str) -> Iterator[Revision]:
@@ -75,30 +74,43 @@ class FeedHistory:
         usable = batch.where("detector_id IS NOT NULL").select(
             "*", bucket_start("starttime", BLOCK_LENGTH).alias("block")
         )
-        arrived = self._messages.append(usable.withColumn("day", F.expr("date(block)")), label)
-        with materialized(self._blocks_near(arrived.select(*BLOCK).distinct())) as blocks:
-            self._index.append(blocks.where("NOT is_known"), label)
-            days = blocks.selectExpr("date(block) AS day")
-            stored = on_days_of(self._messages.read(), days).drop("day")
-            with materialized(stored.join(blocks.drop("is_known"), BLOCK)) as messages:
+        arrived = self._messages.append(with_cell(usable, "block"), label)
+        touched = arrived.select("detector_id", "block").distinct()
+        pieces = select_series(self._runs.read(), touched).union(touched.select("*", "block"))
+        runs = self._runs.upsert(_CONSECUTIVE.join(pieces, _DETECTOR), _DETECTOR, label)
+        with materialized(self._blocks_near(touched, runs)) as blocks:
+            stored = self._messages.read(in_cells_of(blocks))
+            with materialized(stored.join(blocks, BLOCK)) as messages:
                 yield Revision(blocks.where("is_revised").select(*BLOCK), messages, self._depth)
 
-    def _blocks_near(self, touched: DataFrame) -> DataFrame:
-        """Every block holds a reading, so ``depth`` blocks reach at least ``depth`` readings."""
-        known = self._index.read().join(touched, "detector_id", "left_semi")
-        blocks = (
-            known.withColumn("is_touched", F.lit(False))
-            .unionByName(touched.withColumn("is_touched", F.lit(True)))
-            .groupBy(*BLOCK)
-            .agg(F.expr("max(is_touched) AS is_touched"), F.expr("NOT min(is_touched) AS is_known"))
+    def _blocks_near(self, touched: DataFrame, runs: DataFrame) -> DataFrame:
+        """Every block holds a reading, so ``depth`` blocks reach at least ``depth`` readings.
+
+        Those blocks lie as many hours from a touched one or from an end of a run, at most.
+        """
+        landmarks = touched.selectExpr("*", "true AS is_touched", "NULL AS run_end").union(
+            runs.selectExpr(
+                "detector_id", "stack(2, first_time, false, last_time, last_time, false, NULL)"
+            )
+        )
+        steps = f"explode(sequence({-self._depth}, {self._depth})) AS step"
+        hours = (
+            landmarks.selectExpr("*", steps)
+            .repartition("detector_id")
+            .groupBy("detector_id", F.expr(f"block + step * {interval_sql(BLOCK_LENGTH)} AS block"))
+            .agg(
+                F.expr("max(is_touched AND step = 0) AS is_touched"),
+                F.expr("max(IF(step = 0, run_end, NULL)) AS run_end"),
+            )
         )
         in_order = Window.partitionBy("detector_id").orderBy("block")
+        blocks = hours.withColumn("run_end", F.max("run_end").over(in_order))
         behind = in_order.rowsBetween(-self._depth, 0)
         around = in_order.rowsBetween(-self._depth, self._depth)
-        flagged = blocks.select(
-            *BLOCK,
-            "is_known",
+        flagged = blocks.where("block <= run_end").select(
+            "detector_id",
+            "block",
             F.max("is_touched").over(behind).alias("is_revised"),
             F.max("is_touched").over(around).alias("is_needed"),
         )
-        return flagged.where("is_needed").drop("is_needed")
+        return with_cell(flagged.where("is_needed").drop("is_needed"), "block")

@@ -52,12 +52,13 @@ def ingest_readings(
 ) -> DataFrame:
     """Copy files of readings into the point store, a bounded number of files at a time.
 
-    Where readings collide the greatest count wins, across chunks too. Returns the store's writes.
+    Where readings collide the greatest count wins, across chunks too. Returns the store's points.
     """
     points = PointStore(spark, store)
     stream = read_stream(spark, source, READINGS, pace)
     # A bulk load's chunks are large, and merging them would only write everything again.
-    run_stream(stream, points.backfill, [points], checkpoint, pace, merge=pace.every is not None)
+    is_endless = pace.every is not None
+    run_stream(stream, points.backfill, [points.log], checkpoint, pace, merge=is_endless)
     return points.read()
 
 

@@ -1,5 +1,6 @@
 """Reading a folder as a stream and handing its batches to a writer exactly once."""
 
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -58,14 +59,16 @@ def run_stream(
 
     ``write_batch`` must label its writes to ``tables``. Whatever an interrupted attempt wrote is
     taken back first, so it always sees the tables as the previous batch left them. With ``merge``
-    the writes of earlier batches are merged as they pile up.
+    the writes of earlier batches are merged as they pile up. The tables are settled, and may be
+    compacted, once a stream has ended with its last batch recorded in the checkpoint.
     """
-    spark = stream.sparkSession
+    spark, begun = stream.sparkSession, deque(maxlen=1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The query's id lasts as long as its checkpoint, so no other stream has the same labels.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f"{query_id or checkpoint}/{batch_id}"
+        begun.append(batch_id)
         for table in tables:
             table.discard(label)
             if merge:
@@ -80,6 +83,9 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    if not begun or files.is_file(spark, f"{checkpoint}/commits/{begun[-1]}"):
+        for table in tables:
+            table.settle()
 
 
 @contextmanager

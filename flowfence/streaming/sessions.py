@@ -2,7 +2,7 @@
 
 Spark's session windows need a limit on lateness, and the feed has none. But a time, once seen, is
 never withdrawn, so sessions only grow and unite: each batch merges its new times into the stored
-sessions of the same detectors.
+sessions around them, and rewrites only those that have changed.
 """
 
 from datetime import timedelta
@@ -10,35 +10,54 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowfence.functions.times import interval_sql
 from flowfence.operators.selection import select_series, series_catalog
 from flowfence.operators.stretches import Stretches
+from flowfence.plans.scratch import materialized
 from flowfence.schemas import MESSAGES
 from flowfence.series import HOLE
 from flowfence.sources.tables import Table
-from flowfence.streaming.history import on_days_of
+from flowfence.streaming import cells
 from flowfence.streaming.runner import Pace, read_stream, run_stream
 
-_TIMES = "detector_id BIGINT, starttime TIMESTAMP_NTZ, day DATE"
+_TIMES = "detector_id BIGINT, starttime TIMESTAMP_NTZ"
 _SESSIONS = "detector_id BIGINT, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ, readings BIGINT"
+_SESSION = ["detector_id", "first_time", "last_time"]
 
 
 def track_sessions(
     spark: SparkSession, feed: str, output: str, hole: timedelta = HOLE, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each detector's stretches of unbroken reporting in the table ``sessions``."""
-    seen = Table(spark, f"{output}/times", _TIMES, partition_by="day")
-    sessions = Table(spark, f"{output}/sessions", _SESSIONS)
-    unbroken, detector = Stretches(hole, {"readings": F.sum}), ["detector_id"]
+    seen = cells.table_by_cell(spark, f"{output}/times", _TIMES)
+    sessions = Table(spark, f"{output}/sessions", _SESSIONS, sort_by="last_time")
+    unbroken, detector = Stretches(hole, {"readings": F.sum, "is_new": F.max}), ["detector_id"]
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        times = batch.selectExpr("detector_id", "starttime", "date(starttime) AS day").dropna()
-        unseen = times.distinct().join(on_days_of(seen.read(), times), times.columns, "left_anti")
-        new_times = seen.append(unseen, label).withColumn("readings", F.lit(1))
-        pieces = unbroken.cells(new_times, detector, "starttime").unionByName(
-            select_series(sessions.read(), series_catalog(new_times))
+        times = cells.with_cell(batch.select("detector_id", "starttime").dropna(), "starttime")
+        known = seen.read(cells.in_cells_of(times))
+        new_times = seen.append(times.distinct().join(known, times.columns, "left_anti"), label)
+
+        stored = select_series(sessions.read(_near(new_times, hole)), series_catalog(new_times))
+        counted = new_times.selectExpr("*", "1 AS readings", "true AS is_new")
+        pieces = unbroken.cells(counted, detector, "starttime").unionByName(
+            stored.withColumn("is_new", F.lit(False))
         )
-        sessions.upsert(unbroken.join(pieces, detector), detector, label)
+        with materialized(unbroken.join(pieces, detector)) as merged:
+            absorbed = stored.join(merged, _SESSION, "left_anti")
+            sessions.upsert(merged.where("is_new"), _SESSION, label, cleared=absorbed)
 
     stream = read_stream(spark, feed, MESSAGES, pace)
     run_stream(stream, write_batch, [seen, sessions], f"{output}/checkpoint", pace)
     return sessions.read()
+
+
+def _near(times: DataFrame, hole: timedelta) -> str:
+    """A condition that every session within ``hole`` of one of the times meets."""
+    reach = interval_sql(hole + timedelta(hours=1))
+    tests = [
+        f"last_time >= {cells.EPOCH_SQL} + INTERVAL {first} HOURS - {reach}"
+        f" AND first_time <= {cells.EPOCH_SQL} + INTERVAL {last} HOURS + {reach}"
+        for first, last in cells.covering_ranges(times, cells.hour_number_sql("starttime"))
+    ]
+    return " OR ".join(tests) or "false"

@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -70,6 +71,34 @@ def configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
         spark.conf.unset(setting)
 
 
+@dataclass
+class Work:
+    """Rows that Spark jobs read from and wrote to files, and the most one task took from a shuffle."""
+
+    read: int = 0
+    written: int = 0
+    largest_task: int = 0
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Work]:
+    """The work of all jobs that run during a block; it is filled in when the block ends."""
+    context, work = spark.sparkContext._jsc.sc(), Work()
+    first_stage = context.dagScheduler().nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    store = context.statusStore()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        stage = store.lastStageAttempt(number)
+        work.read += stage.inputRecords()
+        work.written += stage.outputRecords()
+        if stage.shuffleReadRecords() > work.largest_task:
+            tasks = store.taskList(number, stage.attemptId(), stage.numTasks())
+            for place in range(tasks.size()):
+                taken = tasks.apply(place).taskMetrics().get().shuffleReadMetrics().recordsRead()
+                work.largest_task = max(work.largest_task, taken)
+
+
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -2,12 +2,14 @@
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import types as T
 
 from flowfence.jobs import alerts, reports, upkeep
 from flowfence.jobs.detection import Results, run_detection, run_next_batch, start_next_batch
-from flowfence.schemas import MESSAGES, UNKEYED_READINGS
+from flowfence.schemas import MESSAGES, SETTINGS, UNKEYED_READINGS
 from flowfence.series import IdRange
-from flowfence.sources.tables import read_table
+from flowfence.sources.readings import Columns
+from flowfence.sources.tables import Table, UnfinishedWorkError, read_table
 from tests.support import at, bag, series_rows, write_rows
 
 CALM = [10, 11, 10, 12] * 4
@@ -68,6 +70,58 @@ def test_a_stopped_batch_is_neither_lost_nor_doubled(spark, source, output):
     assert bag(finished, "checked_detector_id") == bag((d,) for d in (1, 2, 3, 4, 7, 9))
 
 
+@pytest.mark.parametrize("compact", [upkeep.compact_findings, upkeep.compact_table])
+def test_compacting_has_to_wait_for_a_stopped_batch(spark, source, output, compact):
+    start_next_batch(spark, source, output)
+    with pytest.raises(UnfinishedWorkError):
+        compact(spark, f"{output}/findings")
+    run_next_batch(spark, source, output)
+    compact(spark, f"{output}/findings")
+    assert bag(Results(spark, output).findings.read(), *READING) == FINDINGS
+
+
+def test_a_changed_source_gets_a_new_catalog(spark, source, output, tmp_path):
+    run_next_batch(spark, source, output)
+    write_rows(tmp_path / "traffic.parquet", series_rows(12, CALM))
+    assert bag(run_next_batch(spark, source, output)) == bag([(12, 0, 0)])
+
+
+def test_one_detector_of_a_table_with_other_column_names(spark, output, tmp_path):
+    layout = T.StructType.fromDDL("sensor INT, seen TIMESTAMP_NTZ, count INT")
+    rows = series_rows(7, [*CALM, 30]) + series_rows(8, [*CALM, 70_000])
+    source = write_rows(tmp_path / "counts.parquet", rows, layout)
+    for detector in (8, 5):
+        run_detection(spark, source, output, ids=detector, columns=Columns(*layout.names))
+    assert bag(Results(spark, output).findings.read(), *READING) == bag([(8, at(16))])
+    ledger = reports.list_ledger_rows(spark, f"{output}/ledger")
+    assert bag(ledger, "checked_detector_id") == bag([(8,), (None,), (5,), (None,)])
+
+
+def test_chosen_detectors_have_their_own_multipliers(spark, source, output, tmp_path):
+    settings = [(1, None), (3, 50.0), (4, float("nan")), (11, 1.0)]
+    run_detection(spark, source, output, chosen=write_rows(tmp_path / "chosen", settings, SETTINGS))
+    assert bag(Results(spark, output).findings.read(), *READING) == bag([(1, at(16)), (4, at(16))])
+    ledger = reports.list_ledger_rows(spark, f"{output}/ledger", IdRange(0))
+    assert bag(ledger, "checked_detector_id") == bag([(1,), (3,), (4,), (11,)])
+
+
+def test_cleared_detectors_can_be_run_afresh(spark, source, output, tmp_path, monkeypatch):
+    chosen, upsert = write_rows(tmp_path / "chosen", [(7,), (9,)], SETTINGS), Table.upsert
+    run_next_batch(spark, source, output)
+
+    def fail_on_findings(table, *arguments, **options):
+        assert not table.path.endswith("findings"), "stopped for the test"
+        return upsert(table, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(AssertionError, match="stopped"):
+        patch.setattr(Table, "upsert", fail_on_findings)
+        upkeep.clear_detector_results(spark, output, chosen)
+    counts = upkeep.clear_detector_results(spark, output, chosen)
+    assert bag(counts.where("checked_detector_id > 3")) == bag([(4, 0, 0, 1, 1), (7, 1, 0, 0, 0)])
+    run_next_batch(spark, source, output)
+    assert bag(Results(spark, output).findings.read(), *READING) == FINDINGS
+
+
 def test_redetection_touches_only_the_delivered_detectors(spark, source, output, tmp_path):
     messages = [(1, 1, at(16), 11, at(20)), (2, 2, at(16), 30, at(20)), (3, None, at(0), 1, at(20))]
     delivery = write_rows(tmp_path / "delivery.parquet", messages * 2, MESSAGES)

@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from itertools import groupby
 from pathlib import Path
 
 import duckdb
@@ -13,8 +14,10 @@ from flowfence.functions.text import decimal_text_sql
 from flowfence.jobs import exchange
 from flowfence.queries.inputs import path_of
 from flowfence.schemas import FINDINGS, LEDGER
-from flowfence.sources.commits import published_folder
+from flowfence.sources import files
+from flowfence.sources.commits import superseded_folders
 from flowfence.sources.database import time_predicates
+from flowfence.sources.exports import export
 from flowfence.sources.tables import read_table
 from tests.support import at, bag, configured, frame, series_rows, write_rows
 
@@ -73,7 +76,7 @@ def test_dump_to_findings_writes_every_output(spark, tmp_path):
     assert bag(found, "detector_id", "starttime", "abs_diff", "r2") == bag([(8, at(16), 18, 0.25)])
     sizes = {"readings": 17, "quarantine": 2, "catalog": 1, "findings": 1, "ledger": 2}
     assert {name: read_table(spark, f"{output}/{name}").count() for name in sizes} == sizes
-    assert len(_lines(published_folder(spark, f"{output}/ledger_csv"))) == 2
+    assert len(_lines(f"{output}/ledger_csv")) == 2
 
 
 def test_findings_survive_export_and_import(spark, tmp_path):
@@ -83,9 +86,10 @@ def test_findings_survive_export_and_import(spark, tmp_path):
     ]
     source = write_rows(tmp_path / "findings.parquet", rows, FINDINGS)
     stale = write_rows(tmp_path / "stale.parquet", rows * 2, FINDINGS)
-    exchange.export_findings(spark, stale, str(tmp_path / "export"))
-    folder = exchange.export_findings(spark, source, str(tmp_path / "export"))
-    assert folder == published_folder(spark, str(tmp_path / "export"))
+    folder = str(tmp_path / "export")
+    exchange.export_findings(spark, stale, folder)
+    exchange.export_findings(spark, source, folder)
+    assert [len(row) for row in spark.read.csv(folder).collect()] == [7, 7]
     assert _lines(folder) == [
         "8,2025-03-09 02:15:00.000000,18,0.25,true,"
         "0 years 0 mons 7 days 3 hours 48 mins 0.50 secs,2025-03-09 01:45:00.090000",
@@ -100,7 +104,8 @@ def test_findings_survive_export_and_import(spark, tmp_path):
 def test_the_ledger_survives_export_and_import(spark, tmp_path):
     rows = [(8, 4.131494, at(20), False)] * 2 + [(None, 12345678.0, at(20), True)]
     source = write_rows(tmp_path / "ledger.parquet", rows, LEDGER)
-    folder = exchange.export_ledger(spark, source, str(tmp_path / "export"))
+    folder = str(tmp_path / "export")
+    exchange.export_ledger(spark, source, folder)
     assert _lines(folder)[0] == ",12345678.0,2025-03-09 02:15:00.000000,true"
     exchange.import_ledger(spark, folder, str(tmp_path / "t"), str(tmp_path / "q"), True, prefix="")
     assert bag(read_table(spark, str(tmp_path / "t"))) == bag(read_table(spark, source))
@@ -123,23 +128,63 @@ def test_decimals_have_no_exponent_and_read_back(spark, kind):
 
 def test_replay_files_hold_the_rows_in_name_order(spark, awkward_dir, tmp_path):
     exported = exchange.export_in_time_order(spark, path_of(awkward_dir, "traffic"), str(tmp_path))
-    paths = sorted(Path(published_folder(spark, str(tmp_path))).glob("*.parquet"))
+    paths = sorted(tmp_path.glob("*.parquet"))
     numbers = [n for path in paths for n in pq.ParquetFile(path).read()["row_no"].to_pylist()]
     assert len(paths) > 8
     assert numbers == list(range(1, exported.count() + 1))
 
 
+def test_lines_of_several_text_files_can_be_told_apart(spark, tmp_path):
+    for name in ("a.sql", "b.sql"):
+        (tmp_path / name).write_text("\n".join([HEADER, *_dump_text(series_rows(8, [1, 2]))]))
+    outcomes = exchange.load_dump(spark, f"{tmp_path}/*.sql", f"{tmp_path}/t", f"{tmp_path}/q", True)
+    assert list(bag(outcomes, "file_name", "line_id").values()) == [1] * 4
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path, monkeypatch):
+    target, move = str(tmp_path), files._move
+    export(spark, target, spark.range(3).write.csv)
+    with pytest.raises(Exception, match="disk full"):
+        export(spark, target, spark.range(9).where("id < 8 OR raise_error('disk full')").write.csv)
+
+    def fail_last(spark, source, destination):
+        if source.endswith("new/_SUCCESS"):
+            raise OSError("connection lost")
+        move(spark, source, destination)
+
+    monkeypatch.setattr(files, "_move", fail_last)
+    with pytest.raises(OSError, match="connection lost"):
+        export(spark, target, spark.range(9).write.csv)
+    assert _lines(target) == ["0", "1", "2"] and (tmp_path / "_SUCCESS").exists()
+    assert len(superseded_folders(spark, target)) == 3
+
+
+def test_an_export_does_not_displace_the_files_of_others(spark, tmp_path):
+    spark.range(3).write.csv(f"{tmp_path}/theirs")
+    with pytest.raises(FileExistsError):
+        export(spark, f"{tmp_path}/theirs", spark.range(1).write.csv)
+
+
+def _database_reads(times: list[datetime | None], days: list[tuple], parts: int) -> list[list]:
+    with duckdb.connect() as database:
+        database.register("readings", pa.table({"starttime": times}))
+        plain = [
+            re.sub(r"\{ts ('.*?')\}", r"TIMESTAMP \1", test) for test in time_predicates(days, parts)
+        ]
+        return [database.sql(f"FROM readings WHERE {test}").fetchall() for test in plain]
+
+
 @pytest.mark.parametrize(
-    ("first", "last", "parts"), [
-        (at(0), at(8), 8), (at(3), at(3), 4), (at(0), at(8), 1), (None, None, 4)
-    ]
+    ("days", "parts"),
+    [([(at(0), at(8), 50)], 8), ([(at(3), at(3), 2)], 4), ([(at(0), at(8), 9)], 1), ([], 4)],
 )
-def test_every_row_belongs_to_exactly_one_database_read(first, last, parts):
+def test_every_row_belongs_to_exactly_one_database_read(days, parts):
     times = [None, datetime.min, datetime.max, *(at(half / 2) for half in range(-2, 20))]
-    with duckdb.connect() as database:
-        database.register("readings", pa.table({"starttime": times}))
-        read = []
-        for predicate in time_predicates(first, last, parts):
-            plain = re.sub(r"\{ts ('.*?')\}", r"TIMESTAMP \1", predicate)
-            read += database.sql(f"SELECT * FROM readings WHERE {plain}").fetchall()
-    assert bag(read) == bag((time,) for time in times)
+    assert bag(sum(_database_reads(times, days, parts), [])) == bag((time,) for time in times)
+
+
+def test_a_stray_time_does_not_unbalance_the_database_reads():
+    times = [datetime(1970, 1, 1), *map(at, range(4000))]
+    days = [list(day) for _, day in groupby(times, datetime.date)]
+    reads = _database_reads(times, [(day[0], day[-1], len(day)) for day in days], parts=8)
+    assert list(map(len, reads)) == pytest.approx([500] * 8, abs=5)

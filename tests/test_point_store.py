@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import types as T
 
 from flowfence.jobs import points as jobs
-from flowfence.operators.history import resolve_overwrites
+from flowfence.jobs.upkeep import compact_table
 from flowfence.schemas import MESSAGES, POINTS, SchemaError
-from flowfence.series import POINT_SERIES, IdRange
+from flowfence.series import IdRange
 from flowfence.sources.points import PointStore, Roles, from_points, to_points
+from flowfence.sources.tables import read_table
 from tests.support import at, bag, frame, series_rows, write_rows
 
 
@@ -22,7 +23,7 @@ def store(spark, tmp_path):
     writes += [_point(50, "07", 0, count=1), _point(51, "7", 0, "supply", volts=12)]
     writes += [_point(52, "7", 3, "anomalies", diff=-8), _point(53, "7", 16, "anomalies", diff=1)]
     points = PointStore(spark, str(tmp_path / "store"))
-    points.start_from(write_rows(tmp_path / "points.parquet", writes, POINTS))
+    points.log.start_from(write_rows(tmp_path / "points.parquet", writes, POINTS))
     return points
 
 
@@ -48,7 +49,7 @@ def test_migration_checks_its_columns_before_it_replaces_anything(spark, store,
     source = write_rows(tmp_path / "traffic.parquet", series_rows(1, [1]))
     with pytest.raises(SchemaError, match="speed"):
         jobs.migrate_to_points(spark, source, store.path, Roles(fields=(("speed", "speed"),)))
-    assert store.read().count() == 21
+    assert store.log.read().count() == 21
 
 
 def test_upserting_twice_stores_the_same_values(spark, store, tmp_path):
@@ -61,6 +62,7 @@ def test_upserting_twice_stores_the_same_values(spark, store, tmp_path):
     )
     second = jobs.upsert_points(spark, delivery, store.path)
     assert bag(second.drop("action")) == bag(first.drop("action"))
+    assert store.log.read().count() == store.log.read().select("write_seq").distinct().count() == 23
     others = store.read().where("measurement <> 'traffic'")
     assert bag(others, "write_seq") == bag([(51,), (52,), (53,)])
 
@@ -70,7 +72,7 @@ def test_a_backfill_keeps_the_greatest_count_but_undoes_no_correction(spark, tmp
     store.backfill(frame(spark, series_rows(1, [5, 5, 5])))
     store.write(to_points(frame(spark, series_rows(1, [2]))))
     store.backfill(frame(spark, series_rows(1, [32767, 6, 4])))
-    current = resolve_overwrites(from_points(store.read()), POINT_SERIES)
+    current = from_points(store.read())
     assert bag(current, "point_time", "vehicle_count") == bag([(at(0), 2), (at(1), 6), (at(2), 5)])
 
 
@@ -78,3 +80,35 @@ def test_marking_twice_stores_the_same_marks(spark, store):
     for _ in range(2):
         marks = jobs.mark_signed_outliers(spark, store.path)
         assert bag(marks) == bag([("7", at(3), -8, "kept"), ("7", at(16), 18, "updated")])
+        assert store.log.read().count() == 22
+
+
+def test_compaction_keeps_only_the_values_that_count(spark, tmp_path):
+    writes = [_point(1, "7", 0, count=1, volts=9), _point(2, "7", 0, count=2, volts=None)]
+    writes += [_point(3, "7", 0, count=3), (4, "supply", None, at(0), {"volts": 5})]
+    store = PointStore(spark, str(tmp_path / "store"))
+    store.log.start_from(write_rows(tmp_path / "points.parquet", writes, POINTS))
+    for _ in range(2):
+        assert sorted(map(tuple, store.read().collect())) == [
+            _point(3, "7", 0, count=3, volts=9), writes[3]
+        ]
+        compact_table(spark, store.path)
+    assert bag(store.log.read(), "write_seq", "size(field_set)") == bag([(1, 1), (3, 1), (4, 1)])
+
+
+def test_one_measurement_or_one_series_can_be_read(spark, store):
+    jobs.mark_signed_outliers(spark, store.path)
+    marks = jobs.read_measurements(spark, store.path, "anomalies")
+    assert bag(marks, "point_time", "field_value") == bag([(at(3), -8), (at(16), 18)])
+    padded = jobs.read_measurements(spark, store.path, detector="07")
+    assert bag(padded.drop("write_seq")) == bag([("traffic", "07", at(0), "count", 1)])
+
+
+def test_verification_lists_the_points_that_do_not_match(spark, tmp_path):
+    store, mismatches = str(tmp_path / "store"), str(tmp_path / "mismatches")
+    jobs.migrate_to_points(spark, write_rows(tmp_path / "old", series_rows(1, [5, 6, 7])), store)
+    changed = write_rows(tmp_path / "new", [*series_rows(1, [5, 9, None, 8]), (1, at(0), 2)])
+    assert bag(jobs.verify_migration(spark, changed, store, mismatches)) == bag([("1", 1, 1, 1, 1)])
+    assert bag(read_table(spark, mismatches)) == bag(
+        [("1", at(1), 9, 6), ("1", at(2), None, 7), ("1", at(3), 8, None)]
+    )

@@ -4,7 +4,9 @@ import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
+from flowfence.queries import features
 from flowfence.queries.by_name import all_queries
 from tests.support import assert_same_rows, run_sql
 
@@ -29,3 +31,11 @@ def test_on_sample_awkward_and_empty_tables(sessions, awkward_dir, query, sql):
     assert expected[awkward_dir].num_rows > 0
     for data_dir, result in zip(sessions, results):
         assert_same_rows(result, expected[data_dir])
+
+
+def test_a_regression_over_history_points_equals_the_trend_fit(spark, awkward_dir):
+    reading = "detector_id", "row_no"
+    points = features.history_points(spark, awkward_dir).groupBy(*reading)
+    regressed = points.agg(F.regr_r2("rows_back", "earlier_value").alias("r2"))
+    fitted = features.trend_fit(spark, awkward_dir).select(*reading, "r2")
+    assert_same_rows(regressed.toArrow(), fitted.toArrow())

@@ -9,11 +9,9 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from flowfence.operators.history import resolve_overwrites
 from flowfence.queries import streams
 from flowfence.queries.points import MIGRATE_TO_POINTS_SQL
 from flowfence.schemas import MESSAGES
-from flowfence.series import POINT_SERIES
 from flowfence.sources.commits import CommitLog
 from flowfence.sources.points import from_points
 from flowfence.sources.tables import Table
@@ -21,7 +19,16 @@ from flowfence.streaming import aggregates, detection, landing, runner, sessions
 from flowfence.streaming.history import FeedHistory
 from flowfence.streaming.runner import Pace
 from tests import awkward
-from tests.support import assert_same_rows, at, bag, frame, run_sql, series_rows, write_rows
+from tests.support import (
+    assert_same_rows,
+    at,
+    bag,
+    frame,
+    measured,
+    run_sql,
+    series_rows,
+    write_rows,
+)
 
 ONE_FILE = Pace(files_per_batch=1)
 
@@ -50,18 +57,15 @@ def _score(spark, folder):
     return detection.score_feed(spark, feed, profiles, f"{folder}/output", pace=ONE_FILE).drop("r2")
 
 
-def _windows(spark, folder, **options):
+def _windows(spark, folder):
     source = f"{folder}/traffic.parquet"
-    return aggregates.track_window_volumes(
-        spark, source, f"{folder}/output", pace=ONE_FILE, **options
-    )
+    return aggregates.track_window_volumes(spark, source, f"{folder}/output", pace=ONE_FILE)
 
 
 def _ingest(spark, folder):
     source, store = f"{folder}/traffic.parquet", f"{folder}/points"
-    writes = landing.ingest_readings(spark, source, store, f"{folder}/checkpoint", ONE_FILE)
-    points = resolve_overwrites(from_points(writes), POINT_SERIES)
-    return points.selectExpr(
+    points = landing.ingest_readings(spark, source, store, f"{folder}/checkpoint", ONE_FILE)
+    return from_points(points).selectExpr(
         "'traffic' AS measurement", "detector_id", "point_time", "vehicle_count"
     )
 
@@ -188,14 +192,35 @@ def test_a_batch_revises_only_the_blocks_around_it(spark, tmp_path):
     with history.absorb(frame(spark, hourly, MESSAGES), "first"):
         pass
     with history.absorb(frame(spark, [(1, 1, at(2011), 1, at(1))], MESSAGES), "late") as revision:
-        assert bag(revision.blocks) == bag([(1, at(2010)), (1, at(2050))])
+        assert bag(revision.blocks.drop("cell")) == bag([(1, at(2010)), (1, at(2050))])
         assert bag(revision.messages, "message_id") == bag([(149,), (150,), (1,), (151,)])
 
 
-def test_a_limit_on_lateness_closes_old_windows(spark, tmp_path):
-    on_time = [(1, 8, at(20), 1, None), (2, 8, at(1000), 2, None)]
-    _deliver_readings(tmp_path, 1, on_time)
-    expected = run_sql(tmp_path, streams.STREAM_WINDOW_VOLUME_SQL)
-    _windows(spark, tmp_path, lateness=timedelta(hours=2))
-    _deliver_readings(tmp_path, 2, [(3, 8, at(21), 50, None)])
-    assert_same_rows(_windows(spark, tmp_path, lateness=timedelta(hours=2)).toArrow(), expected)
+def test_a_source_of_many_files_is_ingested_without_a_copy(spark, tmp_path):
+    for number, count in enumerate([5, 9, 7]):
+        _deliver_readings(tmp_path, number, [(0, 8, at(0), count, None)])
+    with measured(spark) as work:
+        stored = streams.ingest_batches(spark, str(tmp_path))
+    assert work.written == 3
+    assert bag(stored, "detector_id", "points", "count_sum") == bag([("8", 1, 9)])
+
+
+@pytest.mark.parametrize("table", ["jumps/findings", "fences", "sessions", "windows"])
+def test_a_batch_costs_the_same_however_much_came_before(spark, tmp_path, table):
+    deliver, run, sql = CASES[table]
+    random, work = Random(4), []
+    for number in range(6):
+        steps = [step for step in range(240 * number, 240 * (number + 1)) if step % 9]
+        places = [(detector, step) for detector in range(60) for step in steps]
+        places += [(random.randrange(60), random.uniform(0, steps[0])) for _ in range(3)]
+        messages = [
+            (10**6 * number + n, detector, at(step), random.randrange(9), at(steps[-1]))
+            for n, (detector, step) in enumerate(places)
+        ]
+        deliver(tmp_path, number, messages)
+        with measured(spark) as batch:
+            stored = run(spark, tmp_path)
+        work.append(batch)
+    assert work[-1].read < 1.15 * work[2].read
+    assert work[-1].written < 1.05 * work[2].written
+    assert_same_rows(stored.toArrow(), run_sql(tmp_path, sql))

@@ -126,3 +126,19 @@ def test_layouts_are_checked(spark, table):
         table.append(narrow.drop("starttime"))
     with pytest.raises(SchemaError, match="vehicle_count is bigint"):
         table.append(narrow.selectExpr("detector_id", "starttime", "70000L AS vehicle_count"))
+
+
+def test_a_table_starts_from_what_another_holds_now(spark, table, tmp_path):
+    table.replace(frame(spark, THIRD))
+    table.replace(frame(spark, FIRST + SECOND))
+    table.upsert(frame(spark, [(2, at(1), 8)]), KEY)
+    copy = Table(spark, str(tmp_path / "copy"))
+    copy.start_from(table.path)
+    assert bag(copy.read()) == bag([*FIRST, (2, at(1), 8)])
+
+
+def test_a_plain_read_of_a_table_is_an_error(spark, table):
+    table.replace(frame(spark, FIRST))
+    for reader in (spark.read, spark.read.schema(READINGS)):
+        with pytest.raises(Exception, match="READ_WITH_FLOWFENCE"):
+            reader.parquet(table.path).collect()
