@@ -1,151 +1,147 @@
 """Each detector's nearest peers by daily pattern, without comparing all pairs.
 
-About the square root of all shapes serve as pivots that divide the space into cells. A shape is
-stored in the cell of its nearest pivot. It looks for peers in the cells of its few nearest pivots,
-and in every other cell whose border is within reach.
+Shapes are sorted by the signs of random projections, and those that end up side by side are
+compared. That gives every shape some neighbours to start from. Then the neighbours of each shape
+are compared with one another, again and again, because a neighbour's neighbour is likely to be near
+too (Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
+Measures", 2011). Every comparison happens within a small group, so a pass costs the same for each
+shape in a network of any size, and the number of passes grows very slowly.
 """
 
-import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowfence.plans.joins import with_group_aggregates
-from flowfence.plans.scratch import materialize
+from flowfence.plans.scratch import materialize, materialized, supersede
+from flowfence.plans.slices import cut_into_slices
 
-# Bounds what is collected and broadcast: 65,536 shapes take 12 MB.
-MAX_PIVOTS = 2**16
-# A shape searches at least this many cells, which makes the search exact in a small network.
-MIN_CELLS = 8
-# One group of rows holds about this many shapes that seek and as many that are stored, at most.
-TILE_SIDE = 2**15
-# Distances are computed in blocks of about this many.
-BLOCK_SIZE = 2**18
+# The shapes are sorted in this many orders, and each order is cut into groups in two staggered ways.
+ORDERS = 3
+CODE_BITS = 48
+GROUP_SIZE = 64
+# The search ends once a pass brings a smaller share of new neighbours than this.
+SETTLED_SHARE = 0.02
 
 
-def nearest_peers(shapes: DataFrame, count: int = 3, reach: float = 0.3) -> DataFrame:
+def nearest_peers(shapes: DataFrame, count: int = 3, breadth: int = 16) -> DataFrame:
     """For each shape ``count`` others: ``place``, ``peer_id`` and the true Euclidean ``distance``.
 
     Args:
-        reach: A cell is searched if its border is nearer than this share of a distance within
-            which enough peers are known to lie. At 1 the result is exact. The default misses
-            about one peer in fifty, because a peer seldom lies straight across a border.
+        breadth: How many neighbours each shape keeps during the search, from ``count`` to half a
+            group. More of them miss fewer true peers, at a cost that grows with their square.
     """
-    shapes = materialize(shapes)
-    # A shape also finds itself.
-    wanted = count + 1
-    # Among equal shapes a few are enough as anyone's peers, and one can search for all.
-    copy_no = F.row_number().over(Window.partitionBy("shape").orderBy("detector_id"))
-    candidates = materialize(shapes.withColumn("copy_no", copy_no).where(f"copy_no <= {wanted}"))
-    visits = materialize(_visit_cells(candidates, _sample_pivots(candidates), wanted, reach))
-    by_distance = Window.partitionBy("seeker_id").orderBy("distance", "peer_id")
-    nearest = (
-        _search_tiles(_tiles(visits), wanted)
-        .withColumn("rank", F.row_number().over(by_distance))
-        .where(f"rank <= {wanted}")
-        .groupBy("seeker_id")
-        .agg(F.expr("sort_array(collect_list(struct(distance, peer_id))) AS nearest"))
-        .join(candidates.selectExpr("detector_id AS seeker_id", "shape"), "seeker_id")
+    if not 0 < count <= breadth < GROUP_SIZE // 2:
+        raise ValueError(f"count and breadth must rise from 1 to under {GROUP_SIZE // 2}")
+    with materialized(shapes.select("detector_id", "shape")) as shapes:
+        with materialized(_sort_codes(shapes)) as codes:
+            first = _compare_in_groups(_neighbours_in_order(codes), shapes, breadth)
+            graph = materialize(_keep_nearest(first, breadth))
+        while _share_of_new(graph) > SETTLED_SHARE:
+            offers = _compare_in_groups(_neighbourhoods(graph, breadth), shapes, breadth)
+            known = _edges(graph).withColumn("is_new", F.lit(False))
+            graph = supersede(graph, _keep_nearest(known.unionByName(offers), breadth))
+
+    ranked = graph.selectExpr("detector_id", f"posexplode(slice(near, 1, {count})) AS (index, peer)")
+    peers = ranked.selectExpr("detector_id", "index + 1 AS place", "peer.peer_id", "peer.distance")
+    return supersede(graph, peers)
+
+
+def _sort_codes(shapes: DataFrame) -> DataFrame:
+    """For each ``ordering``, a ``code`` whose bits tell a shape's side of planes through the mean."""
+    by_hour = shapes.selectExpr("posexplode(shape)").groupBy("pos").avg("col").collect()
+    centre = np.round([mean for _, mean in sorted(by_hour)], 9)
+    planes = np.random.default_rng(0).normal(size=(len(centre), ORDERS * CODE_BITS))
+
+    @F.arrow_udf("array<long>")
+    def encode(column: pa.Array) -> pa.Array:
+        sides = (column.flatten().to_numpy().reshape(len(column), -1) - centre) @ planes > 0
+        codes = sides.reshape(-1, CODE_BITS) @ 2 ** np.arange(CODE_BITS)
+        return pa.ListArray.from_arrays(ORDERS * np.arange(len(column) + 1, dtype=np.int32), codes)
+
+    return shapes.select("detector_id", F.posexplode(encode("shape")).alias("ordering", "code"))
+
+
+def _neighbours_in_order(codes: DataFrame) -> DataFrame:
+    """Groups of consecutive shapes; equal shapes, however many, fill groups like any others."""
+    sliced = cut_into_slices(codes, ["ordering"], ["code", "detector_id"])
+    numbered = sliced.running_sums(place=F.lit(1)).result()
+    run = f"(place - 1 + stagger * {GROUP_SIZE // 2}) DIV {GROUP_SIZE}"
+    return numbered.selectExpr("*", "explode(array(0, 1)) AS stagger").selectExpr(
+        f"(({run}) * 2 + stagger) * {ORDERS} + ordering AS group_no",
+        "detector_id",
+        "true AS is_new",
+        "double('infinity') AS radius",
     )
-    others = f"slice(filter(nearest, peer -> peer.peer_id <> detector_id), 1, {count})"
-    return (
-        shapes.join(materialize(nearest), "shape")
-        .selectExpr("detector_id", f"posexplode({others}) AS (index, peer)")
-        .selectExpr("detector_id", "index + 1 AS place", "peer.peer_id", "peer.distance")
-    )
-
-
-def _sample_pivots(candidates: DataFrame) -> np.ndarray:
-    total = max(candidates.count(), 1)
-    fraction = min(math.sqrt(total), MAX_PIVOTS) / total
-    sample = candidates.where("copy_no = 1").sample(fraction, seed=0).limit(MAX_PIVOTS)
-    return np.array(sample.select("shape").toArrow()["shape"].to_pylist())
 
 
-def _visit_cells(candidates: DataFrame, pivots: np.ndarray, wanted: int, reach: float) -> DataFrame:
-    """One row per shape and ``cell`` to search; ``is_home`` marks the cell it is stored in."""
-    if len(pivots) <= wanted:
-        return candidates.selectExpr("*", "0 AS cell", "true AS is_home")
-    shared = candidates.sparkSession.sparkContext.broadcast(pivots)
-    always = min(max(MIN_CELLS, wanted), len(pivots))
-    block_rows = max(1, BLOCK_SIZE // len(pivots))
+def _neighbourhoods(graph: DataFrame, breadth: int) -> DataFrame:
+    """For each shape, a group of the nearest of its neighbours and of those it is a neighbour of."""
+    both_ways = _edges(graph).selectExpr(
+        "stack(2, detector_id, peer_id, peer_id, detector_id) AS (detector_id, peer_id)",
+        "distance",
+        "is_new",
+    )
+    around = _keep_nearest(both_ways, 2 * breadth).where("exists(near, peer -> peer.is_new)")
+    members = _edges(around).selectExpr("detector_id AS group_no", "peer_id AS detector_id", "is_new")
+    radius = f"coalesce(get(near, {breadth - 1}).distance, double('infinity')) AS radius"
+    return members.join(graph.selectExpr("detector_id", radius), "detector_id")
 
-    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        centres = shared.value
-        norms = (centres**2).sum(axis=1)
 
-        def squared_distances(points: np.ndarray) -> np.ndarray:
-            return np.maximum((points**2).sum(axis=1)[:, None] + norms - 2 * points @ centres.T, 0)
+def _compare_in_groups(members: DataFrame, shapes: DataFrame, breadth: int) -> DataFrame:
+    """Offer each member its group's nearest shapes within its ``radius``, if either of them is new."""
 
+    def offers(groups: pa.RecordBatch) -> pa.RecordBatch:
+        points = groups["shape"].flatten().to_numpy().reshape(len(groups), -1)
+        numbers, ids, is_new, radii = (
+            groups[name].to_numpy(zero_copy_only=False)
+            for name in ("group_no", "detector_id", "is_new", "radius")
+        )
+        found = []
+        for first, end in pairwise([*np.unique(numbers, return_index=True)[1], len(groups)]):
+            own, fresh = points[first:end], is_new[first:end]
+            offsets = own[:, None] - own
+            distances = np.sqrt(np.einsum("abh,abh->ab", offsets, offsets))
+            distances[~(fresh[:, None] | fresh) | np.eye(len(own), dtype=bool)] = np.inf
+            places = distances.argsort(kind="stable").argsort()
+            seekers, peers = np.nonzero((places < breadth) & (distances < radii[first:end, None]))
+            found.append((ids[first + seekers], ids[first + peers], distances[seekers, peers]))
+        columns = [np.concatenate(column) for column in zip(*found)]
+        return pa.record_batch(columns, ["detector_id", "peer_id", "distance"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
         for batch in batches:
-            for start in range(0, len(batch), block_rows):
-                block = batch.iloc[start : start + block_rows]
-                squared = squared_distances(np.stack(block["shape"]))
-                home = squared.argmin(axis=1)
-                ascending = np.partition(squared, [0, wanted - 1, always - 1], axis=1)
-                # Pivots are shapes themselves, so enough peers lie within this radius.
-                radius = np.sqrt(ascending[:, [wanted - 1]])
-                # The border to another cell is excess / (2 * spacing) away.
-                excess = squared - ascending[:, [0]]
-                spacing = np.sqrt(squared_distances(centres[home]))
-                within_reach = excess <= 2 * spacing * reach * radius
-                rows, cells = np.nonzero(within_reach | (squared <= ascending[:, [always - 1]]))
-                yield block.iloc[rows].assign(cell=cells, is_home=cells == home[rows])
-
-    return candidates.mapInPandas(visit, f"{candidates.schema.toDDL()}, cell INT, is_home BOOLEAN")
-
-
-def _tiles(visits: DataFrame) -> DataFrame:
-    """Split each cell's seekers and stored shapes into blocks, so a popular cell is many tasks."""
-    sized = with_group_aggregates(
-        visits,
-        ["cell"],
-        f"count_if(copy_no = 1) div {TILE_SIDE} AS last_seeker_block",
-        f"count_if(is_home) div {TILE_SIDE} AS last_stored_block",
+            rows = pa.concat_batches([*unfinished, batch])
+            numbers = rows["group_no"].to_numpy()
+            if last_group := np.searchsorted(numbers, numbers[-1]):
+                yield offers(rows[:last_group])
+            unfinished = [rows[last_group:]]
+        yield from map(offers, unfinished)
+
+    grouped = members.join(shapes, "detector_id").repartition("group_no")
+    schema = "detector_id BIGINT, peer_id BIGINT, distance DOUBLE"
+    offered = grouped.sortWithinPartitions("group_no", "detector_id").mapInArrow(compare, schema)
+    return offered.withColumn("is_new", F.lit(True))
+
+
+def _keep_nearest(edges: DataFrame, count: int) -> DataFrame:
+    """One row per shape, with its nearest distinct peers in order as ``near``."""
+    distinct = edges.groupBy("detector_id", "peer_id").agg(
+        F.min("distance").alias("distance"), F.min("is_new").alias("is_new")
     )
+    place = F.row_number().over(Window.partitionBy("detector_id").orderBy("distance", "peer_id"))
+    nearest = distinct.withColumn("place", place).where(F.col("place") <= count)
+    near = F.expr("sort_array(collect_list(struct(distance, peer_id, is_new))) AS near")
+    return nearest.groupBy("detector_id").agg(near)
 
-    def side(own: str, other: str, condition: str) -> DataFrame:
-        return sized.where(condition).selectExpr(
-            "cell",
-            "detector_id",
-            "shape",
-            f"'{own}' AS role",
-            f"pmod(xxhash64(detector_id), last_{own}_block + 1) AS {own}_block",
-            f"explode(sequence(0L, last_{other}_block)) AS {other}_block",
-        )
 
-    return side("seeker", "stored", "copy_no = 1").unionByName(side("stored", "seeker", "is_home"))
-
-
-def _search_tiles(tiles: DataFrame, wanted: int) -> DataFrame:
-    """For each seeker in each tile, the nearest shapes stored there."""
-
-    def search(tile: pd.DataFrame) -> pd.DataFrame:
-        stored = tile[tile["role"] == "stored"].sort_values("detector_id")
-        seekers = tile[tile["role"] == "seeker"]
-        if stored.empty or seekers.empty:
-            return pd.DataFrame()
-        own, others = np.stack(seekers["shape"]), np.stack(stored["shape"])
-        count = min(wanted, len(others))
-
-        # A matrix product ranks the shapes; centring them first keeps it precise.
-        centre = others.mean(axis=0)
-        centred = others - centre
-        half_norms = (centred**2).sum(axis=1) / 2
-        blocks = np.array_split(own - centre, 1 + len(own) * len(others) // BLOCK_SIZE)
-        ranked = ((half_norms - block @ centred.T).argpartition(count - 1) for block in blocks)
-        nearest = np.concatenate([order[:, :count].copy() for order in ranked])
-        return pd.DataFrame(
-            {
-                "seeker_id": seekers["detector_id"].to_numpy().repeat(count),
-                "peer_id": stored["detector_id"].to_numpy()[nearest].ravel(),
-                "distance": np.linalg.norm(others[nearest] - own[:, None], axis=2).ravel(),
-            }
-        )
+def _edges(graph: DataFrame) -> DataFrame:
+    return graph.selectExpr("detector_id", "inline(near)")
 
-    return tiles.groupBy("cell", "seeker_block", "stored_block").applyInPandas(
-        search, "seeker_id BIGINT, peer_id BIGINT, distance DOUBLE"
-    )
+
+def _share_of_new(graph: DataFrame) -> float:
+    return _edges(graph).selectExpr("avg(int(is_new))").first()[0] or 0.0

@@ -232,9 +232,7 @@ def test_peers_of_stored_detectors(spark, request, folder):
     assert _share_of_true_peers(peers, _shapes(Path(data_dir))) >= 0.95
 
 
-@pytest.mark.parametrize(("options", "share"), [({}, 0.95), ({"reach": 1.0}, 1.0)])
-def test_peers_across_many_cells_and_tiles(spark, monkeypatch, options, share):
-    monkeypatch.setattr("flowfence.learning.peers.TILE_SIDE", 100)
+def test_peers_among_noisy_shapes_and_many_equal_ones(spark):
     random = np.random.default_rng(10)
     patterns = random.random((4, 24))[random.integers(4, size=2400)]
     points = patterns + random.normal(0, 0.05, patterns.shape)
@@ -243,7 +241,7 @@ def test_peers_across_many_cells_and_tiles(spark, monkeypatch, options, share):
     rows = frame(
         spark, [(k, list(s)) for k, s in shapes.items()], "detector_id BIGINT, shape ARRAY<DOUBLE>"
     )
-    assert _share_of_true_peers(nearest_peers(rows, **options).toPandas(), shapes) >= share
+    assert _share_of_true_peers(nearest_peers(rows).toPandas(), shapes) >= 0.95
 
 
 def test_two_detectors_have_one_peer_each(spark):
