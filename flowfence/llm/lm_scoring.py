@@ -1,7 +1,7 @@
 """Scoring documents by the cross-entropy difference of two n-gram models (Moore and Lewis, 2010).
 
-One model is counted on the target documents and the other on the background. They have the same
-vocabulary, order and smoothing, so the difference of their losses shows only where a text belongs.
+One model is counted on the target documents and the other on all, the background. They have the
+same vocabulary, order and smoothing, so their losses differ only by where a text belongs.
 
 The n-gram counts are exact and unpruned, and no machine holds them all. Documents are grouped into
 blocks, and n-grams into shards. Each block sends every shard its distinct n-grams with their counts
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowfence.llm.arrays import (
@@ -29,6 +29,7 @@ from flowfence.llm.arrays import (
     ranges,
     to_lists,
 )
+from flowfence.llm.columns import join_texts
 from flowfence.llm.count_exchange import MESSAGE, collect_totals, exchange_totals, send_counts
 from flowfence.llm.words import Words, chunk_slices, in_chunks
 from flowfence.plans.scratch import materialize, materialized
@@ -46,8 +47,7 @@ _SCORES = "doc_id long, n_tokens long, target_entropy double, background_entropy
 
 def score_documents(
     docs: DataFrame,
-    in_target: Column,
-    in_background: Column | None = None,
+    target: DataFrame,
     order: int = 2,
     prior_weight: float = 1000.0,
     min_word_share: float = MIN_WORD_SHARE,
@@ -62,13 +62,12 @@ def score_documents(
     Repeated rows count as separate documents. Other columns are not returned.
 
     Args:
-        in_target: Which rows the target model counts; null is false. If there are none, all words
-            are unknown and that model is uniform.
-        in_background: Which rows the background model counts; by default all.
+        target: The ``doc_id`` of each target document; a null id names none. Without any, the
+            target model is uniform.
         order: The longest n-grams, from 1 to 3.
         prior_weight: Each order is smoothed with the one below, as if that had been seen so often.
-        min_word_share: The vocabulary has the words that occur twice or more in the target and make
-            up at least this share of it. All other words are one unknown word to both models.
+        min_word_share: The vocabulary has the words that occur twice or more and make up at least
+            this share of the corpus. All other words are one unknown word to both models.
         block_bytes: The text per block. Larger blocks need more memory and shuffle less.
     """
     if not 1 <= order <= MAX_ORDER or min_word_share < MIN_WORD_SHARE or prior_weight <= 0:
@@ -76,20 +75,19 @@ def score_documents(
             f"the order must be from 1 to {MAX_ORDER}, the word share at least {MIN_WORD_SHARE}"
             " and the prior weight positive"
         )
-    memberships = in_target, F.lit(True) if in_background is None else in_background
-    counted_in = F.array(*[F.when(member, 1).otherwise(0) for member in memberships])
-    rows = docs.select(F.col("doc_id").cast("long"), counted_in.alias("counted_in"), "text")
-    vocabulary = _vocabulary(docs.where(in_target).select("text"), min_word_share)
-
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    vocabulary = _vocabulary(rows.select("text"), min_word_share)
     encode = partial(_encode, vocabulary=vocabulary, block_bytes=block_bytes)
-    schema = "doc_id long, counted_in array<int>, block long, tokens array<int>"
-    with materialized(rows.mapInArrow(encode, schema)) as encoded:
-        weights = "1", "counted_in[0]", "counted_in[1]"
-        sums = [f"coalesce(sum(size(tokens) * {weight}), 0)" for weight in weights]
-        n_tokens, *totals = encoded.selectExpr(*sums).first()
+    schema = "doc_id long, block long, n_tokens long, tokens array<int>"
+    with (
+        materialized(rows.mapInArrow(encode, schema)) as tokenized,
+        materialized(tokenized.drop("tokens").join(target, "doc_id", "left_semi")) as members,
+    ):
+        totals = [part.agg(F.sum("n_tokens")).first()[0] or 0 for part in (members, tokenized)]
         models = _Models(prior_weight, len(vocabulary) + 2, np.array(totals))
+        encoded = _marked(tokenized, members)
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        shards = max(n_tokens // _TOKENS_PER_SHARD, partitions)
+        shards = max(totals[-1] // _TOKENS_PER_SHARD, partitions)
 
         def count(block: pa.Table) -> pa.Table:
             return send_counts(block["block"][0].as_py(), *_Block(block, order).counts(), shards)
@@ -103,6 +101,14 @@ def score_documents(
         return materialize(paired.applyInArrow(score, _SCORES).withColumn("score", difference))
 
 
+def _marked(tokenized: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``in_target``. The ids travel to the blocks, so the tokens are shuffled by block only."""
+    per_block = members.groupBy("block").agg(F.collect_set("doc_id").alias("ids"))
+    joined = join_texts(tokenized, per_block, "block", "left")
+    in_target = "coalesce(array_contains(ids, doc_id), false) AS in_target"
+    return joined.selectExpr("doc_id", "block", "tokens", in_target)
+
+
 def _vocabulary(texts: DataFrame, min_share: float) -> np.ndarray:
     """The sorted hashes of the words that get a token of their own."""
     counts = texts.mapInArrow(_count_words, "word long, n long").groupBy("word")
@@ -135,7 +141,8 @@ def _encode(
         places = known.find(hashes)
         tokens = np.where(places < 0, _UNKNOWN, _FIRST_WORD + places)
         ended = to_lists(np.insert(tokens, np.cumsum(counts), _BOUNDARY), offsets_of(counts + 1))
-        yield extended(batch.drop_columns("text"), block=np.full(len(batch), block), tokens=ended)
+        blocks = np.full(len(batch), block)
+        yield extended(batch.drop_columns("text"), block=blocks, n_tokens=counts + 1, tokens=ended)
 
 
 class _Block:
@@ -145,7 +152,7 @@ class _Block:
         tokens, self.offsets = from_lists(rows["tokens"].combine_chunks())
         self.doc_ids, self.sizes = rows["doc_id"], np.diff(self.offsets)
         # One row for each model, with a 1 for each document that it counts.
-        self.counted_in = rows["counted_in"].combine_chunks().flatten().to_numpy().reshape(-1, 2).T
+        self.counted_in = np.stack([rows["in_target"].to_numpy(), np.ones(len(rows), np.int8)])
         self._weights = np.repeat(self.counted_in, self.sizes, axis=1)
 
         tokens, places = tokens.to_numpy().astype(np.int64), ranges(0, self.sizes)
@@ -189,7 +196,10 @@ class _Models:
         by_order = block.counts_elsewhere(totals)
         lower = next(by_order)
         others = self.n_tokens[:, None] - block.counted_in * block.sizes
-        chances = (lower + 1) / np.repeat(others + self.vocabulary_size, block.sizes, axis=1)
+        # Each word is seen once more in the background, and in proportion in the smaller target.
+        others = np.repeat(others, block.sizes, axis=1)
+        unseen = (others + 1) / (others[-1] + 1)
+        chances = (lower + unseen) / (others + unseen * self.vocabulary_size)
         # Every document starts once, as it ends once.
         firsts, n_starts = block.offsets[:-1], lower[:, block.offsets[1:] - 1]
         for counts in by_order:

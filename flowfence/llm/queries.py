@@ -36,10 +36,8 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_against_approved(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document is like those labelled good and harmless than like the corpus."""
-    labels = load(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
-    approved = labels.selectExpr("doc_id", "true AS approved").distinct()
-    docs = load(spark, data_dir).select("doc_id", "text").join(approved, "doc_id", "left")
-    return score_documents(docs, in_target=F.col("approved"))
+    approved = load(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
+    return score_documents(load(spark, data_dir), target=approved)
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

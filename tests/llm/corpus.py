@@ -38,9 +38,9 @@ def prose(rng: random.Random, count: int, vocabulary: int = 5000) -> list[str]:
     return [f"{'w' * (1 + n % 17)}{n}" for n in rng.choices(range(vocabulary), k=count)]
 
 
-def edited(rng: random.Random, original: list[str], edits: int, vocabulary: int = 5000) -> list[str]:
+def edited(rng: random.Random, text: list[str], edits: int, vocabulary: int = 5000) -> list[str]:
     """The words with some of them replaced, dropped or added to."""
-    copy = list(original)
+    copy = list(text)
     for _ in range(edits):
         place = rng.randrange(len(copy) + 1)
         copy[place : place + rng.randrange(2)] = prose(rng, rng.randrange(3), vocabulary)

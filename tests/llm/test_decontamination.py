@@ -71,7 +71,8 @@ def test_all_pairs_with_enough_coverage_are_found(spark, monkeypatch, filter_bit
 def test_case_and_punctuation_hide_nothing(spark):
     item = "Which river flows through the old town of Évora?"
     benchmark = frame(spark, [(5, item), (5, item), (2, item), (None, None), (3, "")], ITEMS)
-    rows = [(1, "THE OLD TOWN OF ÉVORA — “which river, flows\nthrough”"), (2, "old town"), (3, None)]
+    reworded = "THE OLD TOWN OF ÉVORA — “which river, flows\nthrough”"
+    rows = [(1, reworded), (2, "old town"), (3, None)]
     flagged = flag_contamination(documents(spark, rows), benchmark)
     assert bag(flagged, "doc_id", "contaminated", "n_items", "item_id", "coverage") == bag(
         [(1, True, 2, 2, 1.0), (2, False, 0, None, 0.0), (3, False, 0, None, 0.0)]

@@ -55,4 +55,5 @@ def test_each_script_of_a_language_gets_a_centroid(spark):
 def test_a_model_without_languages_rejects_only_texts_without_letters(spark):
     docs = frame(spark, [(1, "words", None), (2, "123", None)], LAYOUT)
     found = identify_languages(docs, fit_language_model(docs))
-    assert bag(found, "doc_id", "lang_pred", "rejected") == bag([(1, "und", False), (2, "und", True)])
+    verdicts = bag(found, "doc_id", "lang_pred", "rejected")
+    assert verdicts == bag([(1, "und", False), (2, "und", True)])

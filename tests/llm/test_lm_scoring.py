@@ -7,7 +7,6 @@ from statistics import mean
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from flowfence.llm import count_exchange
 from flowfence.llm.lm_scoring import score_documents
@@ -15,7 +14,7 @@ from flowfence.llm.queries import score_against_approved
 from tests.llm.corpus import documents, prose, read_rows, words
 
 
-def entropy(tokens: list, others: list[list], order: int, size: int, prior: float) -> float:
+def entropy(tokens: list, others: list[list], order: int, size: int, everything: int) -> float:
     def events(sequence):
         padded = [None] * order + sequence
         for end in range(order, len(padded)):
@@ -23,11 +22,11 @@ def entropy(tokens: list, others: list[list], order: int, size: int, prior: floa
 
     seen = Counter(event for other in others for by_order in events(other) for event in by_order)
     contexts = Counter(context for context, _ in seen.elements())
-    bits = 0.0
+    bits, unseen = 0.0, (contexts[()] + 1) / (everything + 1)
     for single, *longer in events(tokens):
-        chance = (seen[single] + 1) / (contexts[()] + size)
+        chance = (seen[single] + unseen) / (contexts[()] + unseen * size)
         for event in longer:
-            chance = (seen[event] + prior * chance) / (contexts[event[0]] + prior)
+            chance = (seen[event] + PRIOR * chance) / (contexts[event[0]] + PRIOR)
         bits -= math.log2(chance)
     return bits / len(tokens)
 
@@ -39,26 +38,26 @@ def test_entropies_equal_those_of_models_without_the_document(spark, order):
     texts += [None, "", texts[0], texts[3].upper(), "once"]
     scored = score_documents(
         documents(spark, list(enumerate(texts))),
-        in_target=F.expr("doc_id % 3 = 0"),
-        in_background=F.expr("nullif(doc_id % 4, 0) > 0"),
+        target=spark.range(0, 100, 3).toDF("doc_id"),
         order=order,
-        prior_weight=5.0,
-        min_word_share=0.07,
+        prior_weight=PRIOR,
+        min_word_share=0.02,
         block_bytes=1500,
     )
 
     split = [words((text or "").lower()) for text in texts]
-    counts = Counter(word for text in split[::3] for word in text)
-    known = {word for word, n in counts.items() if n >= max(2, 0.07 * counts.total())}
+    counts = Counter(word for text in split for word in text)
+    known = {word for word, n in counts.items() if n >= max(2, 0.02 * counts.total())}
     assert 0 < len(known) < len(set().union(*split))
     tokens = [[word if word in known else "?" for word in text] + [None] for text in split]
     rows = scored.collect()
     assert sorted(row.doc_id for row in rows) == list(range(len(texts)))
     for row in rows:
         others = [(n, other) for n, other in enumerate(tokens) if n != row.doc_id]
+        everything = sum(len(other) for _, other in others)
         target, background = (
-            entropy(tokens[row.doc_id], corpus, order, len(known) + 2, 5.0)
-            for corpus in ([t for n, t in others if n % 3 == 0], [t for n, t in others if n % 4])
+            entropy(tokens[row.doc_id], corpus, order, len(known) + 2, everything)
+            for corpus in ([t for n, t in others if n % 3 == 0], [t for _, t in others])
         )
         expected = len(tokens[row.doc_id]), target, background, background - target
         assert row[1:] == pytest.approx(expected)
