@@ -1,6 +1,5 @@
 """Reading a folder as a stream and handing its batches to a writer exactly once."""
 
-from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -62,13 +61,12 @@ def run_stream(
     the writes of earlier batches are merged as they pile up. The tables are settled, and may be
     compacted, once a stream has ended with its last batch recorded in the checkpoint.
     """
-    spark, begun = stream.sparkSession, deque(maxlen=1)
+    spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The query's id lasts as long as its checkpoint, so no other stream has the same labels.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f"{query_id or checkpoint}/{batch_id}"
-        begun.append(batch_id)
         for table in tables:
             table.discard(label)
             if merge:
@@ -83,11 +81,15 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    if not begun or files.is_file(spark, f"{checkpoint}/commits/{begun[-1]}"):
+    if _last_batch(spark, f"{checkpoint}/offsets") == _last_batch(spark, f"{checkpoint}/commits"):
         for table in tables:
             table.settle()
 
 
+def _last_batch(spark: SparkSession, log: str) -> int:
+    return max((int(name) for name in files.list_names(spark, log) if name.isdigit()), default=-1)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Start streams with state that can outgrow the heap, unless the session chooses a store."""
