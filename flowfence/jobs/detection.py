@@ -103,7 +103,7 @@ def as_findings_rows(anomalies: DataFrame, clock: RunClock, *extra: str) -> Data
 def store_catalog(
     spark: SparkSession, source: str, output: str, columns: Columns = Columns()
 ) -> DataFrame:
-    """Store the distinct detector ids of the readings, unless these are unchanged since last time."""
+    """Store the distinct detector ids of the readings, unless they have not changed since."""
     catalog = Results(spark, output).catalog
     version = f"{columns.key_column} of {version_of(spark, source)}"
     if catalog.is_made_from(version):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flowfence.plans.scratch import materialize, materialized, supersede
 from flowfence.plans.slices import cut_into_slices
 
-# The shapes are sorted in this many orders, and each order is cut into groups in two staggered ways.
+# The shapes are sorted in this many orders, and each is cut into groups in two staggered ways.
 ORDERS = 3
 CODE_BITS = 48
 GROUP_SIZE = 64
@@ -45,13 +45,13 @@ def nearest_peers(shapes: DataFrame, count: int = 3, breadth: int = 16) -> DataF
             known = _edges(graph).withColumn("is_new", F.lit(False))
             graph = supersede(graph, _keep_nearest(known.unionByName(offers), breadth))
 
-    ranked = graph.selectExpr("detector_id", f"posexplode(slice(near, 1, {count})) AS (index, peer)")
-    peers = ranked.selectExpr("detector_id", "index + 1 AS place", "peer.peer_id", "peer.distance")
+    ranked = graph.selectExpr("detector_id", f"posexplode(slice(near, 1, {count})) AS (pos, peer)")
+    peers = ranked.selectExpr("detector_id", "pos + 1 AS place", "peer.peer_id", "peer.distance")
     return supersede(graph, peers)
 
 
 def _sort_codes(shapes: DataFrame) -> DataFrame:
-    """For each ``ordering``, a ``code`` whose bits tell a shape's side of planes through the mean."""
+    """For each ``ordering``, a ``code`` with a shape's side of random planes through the mean."""
     by_hour = shapes.selectExpr("posexplode(shape)").groupBy("pos").avg("col").collect()
     centre = np.round([mean for _, mean in sorted(by_hour)], 9)
     planes = np.random.default_rng(0).normal(size=(len(centre), ORDERS * CODE_BITS))
@@ -79,20 +79,22 @@ def _neighbours_in_order(codes: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(graph: DataFrame, breadth: int) -> DataFrame:
-    """For each shape, a group of the nearest of its neighbours and of those it is a neighbour of."""
+    """For each shape, a group of the nearest shapes that it lists or that list it."""
     both_ways = _edges(graph).selectExpr(
         "stack(2, detector_id, peer_id, peer_id, detector_id) AS (detector_id, peer_id)",
         "distance",
         "is_new",
     )
     around = _keep_nearest(both_ways, 2 * breadth).where("exists(near, peer -> peer.is_new)")
-    members = _edges(around).selectExpr("detector_id AS group_no", "peer_id AS detector_id", "is_new")
+    members = _edges(around).selectExpr(
+        "detector_id AS group_no", "peer_id AS detector_id", "is_new"
+    )
     radius = f"coalesce(get(near, {breadth - 1}).distance, double('infinity')) AS radius"
     return members.join(graph.selectExpr("detector_id", radius), "detector_id")
 
 
 def _compare_in_groups(members: DataFrame, shapes: DataFrame, breadth: int) -> DataFrame:
-    """Offer each member its group's nearest shapes within its ``radius``, if either of them is new."""
+    """Offer each member its group's nearest shapes within its ``radius``, if either is new."""
 
     def offers(groups: pa.RecordBatch) -> pa.RecordBatch:
         points = groups["shape"].flatten().to_numpy().reshape(len(groups), -1)

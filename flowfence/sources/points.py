@@ -129,7 +129,7 @@ class PointStore:
     """Time series with one point per measurement, set of tags and time.
 
     Underneath is a ``log`` of writes, laid out by measurement, in which the highest ``write_seq``
-    of each field counts. So overwriting is an append, and nothing else is touched until ``compact``.
+    of each field counts. So overwriting is an append, and the old value stays until ``compact``.
     """
 
     def __init__(self, spark: SparkSession, path: str):

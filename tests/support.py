@@ -73,7 +73,7 @@ def configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
 
 @dataclass
 class Work:
-    """Rows that Spark jobs read from and wrote to files, and the most one task took from a shuffle."""
+    """Rows read from and written to files, and the most that one task took from a shuffle."""
 
     read: int = 0
     written: int = 0

@@ -137,8 +137,8 @@ def test_replay_files_hold_the_rows_in_name_order(spark, awkward_dir, tmp_path):
 def test_lines_of_several_text_files_can_be_told_apart(spark, tmp_path):
     for name in ("a.sql", "b.sql"):
         (tmp_path / name).write_text("\n".join([HEADER, *_dump_text(series_rows(8, [1, 2]))]))
-    outcomes = exchange.load_dump(spark, f"{tmp_path}/*.sql", f"{tmp_path}/t", f"{tmp_path}/q", True)
-    assert list(bag(outcomes, "file_name", "line_id").values()) == [1] * 4
+    lines = exchange.load_dump(spark, f"{tmp_path}/*.sql", f"{tmp_path}/t", f"{tmp_path}/q", True)
+    assert list(bag(lines, "file_name", "line_id").values()) == [1] * 4
 
 
 def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path, monkeypatch):
@@ -168,9 +168,8 @@ def test_an_export_does_not_displace_the_files_of_others(spark, tmp_path):
 def _database_reads(times: list[datetime | None], days: list[tuple], parts: int) -> list[list]:
     with duckdb.connect() as database:
         database.register("readings", pa.table({"starttime": times}))
-        plain = [
-            re.sub(r"\{ts ('.*?')\}", r"TIMESTAMP \1", test) for test in time_predicates(days, parts)
-        ]
+        tests = time_predicates(days, parts)
+        plain = [re.sub(r"\{ts ('.*?')\}", r"TIMESTAMP \1", test) for test in tests]
         return [database.sql(f"FROM readings WHERE {test}").fetchall() for test in plain]
 
 
