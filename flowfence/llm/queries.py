@@ -4,10 +4,12 @@ A data folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``label
 quality, toxic) for some of them, and ``benchmark`` (item_id, text), each as ``<table>.parquet``.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowfence.llm.columns import text_or_empty
+from flowfence.llm.columns import WORD_PATTERN, text_or_empty
 from flowfence.llm.decontamination import flag_contamination
 from flowfence.llm.language import fit_language_model, identify_languages
 from flowfence.llm.line_dedup import dedup_lines
@@ -22,6 +24,10 @@ from flowfence.sources.tables import read_table
 
 SHARDS = 16
 
+# Parts of the statements in plain SQL, in DuckDB's dialect, that the tests compare queries with.
+_LOWER = f"translate({{}}, '{ascii_uppercase}', '{ascii_lowercase}')".format
+_WORDS = f"regexp_extract_all(coalesce({{}}, ''), '{WORD_PATTERN}')".format
+
 
 def load(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """One table of a data folder."""
@@ -46,18 +52,80 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", _kept_digest())
 
 
+REMOVE_REPEATED_PASSAGES_SQL = f"""
+WITH split AS (SELECT doc_id, {_WORDS("text")} AS words FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS passage FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 35
+),
+repeated AS (FROM windows QUALIFY count(*) OVER (PARTITION BY passage) > 1),
+removed AS (SELECT doc_id, unnest(range(place, place + 35)) AS place FROM repeated),
+kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM placed ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(text, '')) AS kept_sha256
+FROM split LEFT JOIN kept USING (doc_id)
+"""
+
+
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates: shingles of five words, a similarity of 0.75."""
     grouped = group_near_duplicates(load(spark, data_dir))
     return grouped.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
+GROUP_SIMILAR_DOCUMENTS_SQL = f"""
+WITH RECURSIVE split AS (SELECT doc_id, {_WORDS(_LOWER("text"))} AS words FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(words[place:place + 4], ' ') AS shingle
+    FROM (SELECT *, unnest(range(1, greatest(len(words) - 3, 2))) AS place FROM split)
+    WHERE len(words) > 0
+),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+),
+sized AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 75 * (a.n + b.n - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS origin FROM documents
+    UNION SELECT other, origin FROM reached JOIN links USING (doc_id)
+)
+SELECT doc_id, n AS n_shingles, min(origin) AS component_id, count(*) AS component_size
+FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n
+"""
+
+
 def remove_boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document when long lines that five documents hold stay in only one."""
     cut = dedup_lines(load(spark, data_dir))
     return cut.select("doc_id", "n_lines", "n_dropped", _kept_digest())
 
 
+REMOVE_BOILERPLATE_LINES_SQL = rf"""
+WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+keyed AS (
+    SELECT *, regexp_replace({_LOWER("line")}, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS key
+    FROM (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split)
+),
+judged AS (
+    SELECT *, length(key) >= 40 AND count(DISTINCT doc_id) OVER alike >= 5
+        AND doc_id < max(doc_id) OVER alike AS is_dropped
+    FROM keyed WINDOW alike AS (PARTITION BY key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_dropped), ''))
+        AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards, and its shard once a 17th is appended."""
     content = text_or_empty().cast("binary")
