@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flowfence.llm.arrays import run_starts
 from flowfence.llm.columns import with_fields
 from flowfence.llm.words import code_points
-from flowfence.plans.scratch import materialize
+from flowfence.plans.scratch import materialized
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -67,11 +67,15 @@ def fit_language_model(
     rows = labelled.select("lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
     idf = _inverse_frequencies(rows)
 
-    def fit(sample: pa.Table) -> pa.Table:
-        return _fit_language(sample, idf, centroids)
+    def fit(texts: pa.Table) -> pa.Table:
+        return _fit_language(texts, idf, centroids)
 
     schema = "name string, centroids array<float>, lengths array<double>, scores array<double>"
-    fitted = _sample(rows, sample_per_language).groupBy("lang").applyInArrow(fit, schema)
+    hashed = rows.withColumn("hash", F.xxhash64("text"))
+    # Stored, one row per language is seen to be small, and only the chosen texts are shuffled.
+    with materialized(_hash_limits(hashed, sample_per_language).repartition(1)) as limits:
+        sample = hashed.join(limits, "lang").where("hash <= highest").distinct()
+        fitted = sample.groupBy("lang").applyInArrow(fit, schema).toArrow()
     languages = [
         Language(
             row["name"].as_py(),
@@ -79,7 +83,7 @@ def fit_language_model(
             row["lengths"].values.to_numpy(),
             row["scores"].values.to_numpy(),
         )
-        for batch in fitted.toArrow().sort_by("name").to_batches()
+        for batch in fitted.sort_by("name").to_batches()
         for row in batch.to_struct_array()
     ]
     return LanguageModel(idf, tuple(languages))
@@ -164,15 +168,11 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"feature": held, "n": holders[held]})
 
 
-def _sample(rows: DataFrame, size: int) -> DataFrame:
-    """The ``size`` distinct texts of each language that have the lowest hashes."""
-    hashed = rows.withColumn("hash", F.xxhash64("text"))
+def _hash_limits(hashed: DataFrame, size: int) -> DataFrame:
+    """For each language, the ``highest`` of its ``size`` lowest distinct hashes."""
     place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
     ranked = hashed.select("lang", "hash").distinct().withColumn("place", place)
-    highest = ranked.where(F.col("place") <= size).groupBy("lang").agg(F.max("hash").alias("limit"))
-    # Stored, one row per language is seen to be small, and only the chosen texts are shuffled.
-    chosen = hashed.join(materialize(highest.repartition(1)), "lang").where("hash <= limit")
-    return chosen.drop("limit").distinct()
+    return ranked.where(F.col("place") <= size).groupBy("lang").agg(F.max("hash").alias("highest"))
 
 
 def _fit_language(sample: pa.Table, idf: np.ndarray, count: int) -> pa.Table:
