@@ -19,8 +19,8 @@ MAX_RANGES = 128
 
 
 def hour_number_sql(time: str) -> str:
-    """The whole hours between 1970 and a wall-clock time."""
-    return f"(({time} - {EPOCH_SQL}) DIV INTERVAL 1 HOUR)"
+    """The hours from 1970 to a wall-clock time, rounded down from whole seconds."""
+    return f"floor(CAST({time} - {EPOCH_SQL} AS BIGINT) / 3600)"
 
 
 def with_cell(rows: DataFrame, time: str) -> DataFrame:

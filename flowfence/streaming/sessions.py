@@ -22,7 +22,8 @@ from flowfence.streaming.runner import Pace, read_stream, run_stream
 
 _TIMES = "detector_id BIGINT, starttime TIMESTAMP_NTZ"
 _SESSIONS = "detector_id BIGINT, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ, readings BIGINT"
-_SESSION = ["detector_id", "first_time", "last_time"]
+_DETECTOR = ["detector_id"]
+_SESSION = [*_DETECTOR, "first_time", "last_time"]
 
 
 def track_sessions(
@@ -31,7 +32,8 @@ def track_sessions(
     """Keep each detector's stretches of unbroken reporting in the table ``sessions``."""
     seen = cells.table_by_cell(spark, f"{output}/times", _TIMES)
     sessions = Table(spark, f"{output}/sessions", _SESSIONS, sort_by="last_time")
-    unbroken, detector = Stretches(hole, {"readings": F.sum, "is_new": F.max}), ["detector_id"]
+    gains = Stretches(hole, {"readings": F.sum})
+    unions = Stretches(hole, {"readings": F.sum, "is_new": F.max, "earlier": F.collect_list})
 
     def write_batch(batch: DataFrame, label: str) -> None:
         times = cells.with_cell(batch.select("detector_id", "starttime").dropna(), "starttime")
@@ -39,13 +41,12 @@ def track_sessions(
         new_times = seen.append(times.distinct().join(known, times.columns, "left_anti"), label)
 
         stored = select_series(sessions.read(_near(new_times, hole)), series_catalog(new_times))
-        counted = new_times.selectExpr("*", "1 AS readings", "true AS is_new")
-        pieces = unbroken.cells(counted, detector, "starttime").unionByName(
-            stored.withColumn("is_new", F.lit(False))
+        new = gains.cells(new_times.withColumn("readings", F.lit(1)), _DETECTOR, "starttime")
+        pieces = new.withColumn("is_new", F.lit(True)).unionByName(
+            stored.withColumn("earlier", F.struct(*_SESSION)), allowMissingColumns=True
         )
-        with materialized(unbroken.join(pieces, detector)) as merged:
-            absorbed = stored.join(merged, _SESSION, "left_anti")
-            sessions.upsert(merged.where("is_new"), _SESSION, label, cleared=absorbed)
+        with materialized(unions.join(pieces, _DETECTOR).where("is_new")) as changed:
+            sessions.upsert(changed, _SESSION, label, cleared=changed.selectExpr("inline(earlier)"))
 
     stream = read_stream(spark, feed, MESSAGES, pace)
     run_stream(stream, write_batch, [seen, sessions], f"{output}/checkpoint", pace)
@@ -54,10 +55,10 @@ def track_sessions(
 
 def _near(times: DataFrame, hole: timedelta) -> str:
     """A condition that every session within ``hole`` of one of the times meets."""
-    reach = interval_sql(hole + timedelta(hours=1))
+    reach = interval_sql(hole + timedelta(seconds=1))
     tests = [
         f"last_time >= {cells.EPOCH_SQL} + INTERVAL {first} HOURS - {reach}"
-        f" AND first_time <= {cells.EPOCH_SQL} + INTERVAL {last} HOURS + {reach}"
+        f" AND first_time <= {cells.EPOCH_SQL} + INTERVAL {last + 1} HOURS + {reach}"
         for first, last in cells.covering_ranges(times, cells.hour_number_sql("starttime"))
     ]
     return " OR ".join(tests) or "false"
