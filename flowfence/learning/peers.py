@@ -4,10 +4,11 @@ Shapes are sorted by the signs of random projections, and those that end up side
 compared. That gives every shape some neighbours to start from. Then the neighbours of each shape
 are compared with one another, again and again, because a neighbour's neighbour is likely to be near
 too (Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
-Measures", 2011). Every comparison happens within a small group, so a pass costs the same for each
-shape in a network of any size, and the number of passes grows very slowly.
+Measures", 2011). Every comparison happens within a small group. The size of the groups and the number
+of passes grow only with the logarithm of the network's size.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -27,16 +28,17 @@ GROUP_SIZE = 64
 SETTLED_SHARE = 0.02
 
 
-def nearest_peers(shapes: DataFrame, count: int = 3, breadth: int = 16) -> DataFrame:
+def nearest_peers(shapes: DataFrame, count: int = 3, effort: float = 1.5) -> DataFrame:
     """For each shape ``count`` others: ``place``, ``peer_id`` and the true Euclidean ``distance``.
 
     Args:
-        breadth: How many neighbours each shape keeps during the search, from ``count`` to half a
-            group. More of them miss fewer true peers, at a cost that grows with their square.
+        effort: How many more neighbours each shape keeps during the search for every doubling of
+            the shapes. More of them miss fewer true peers, at a cost that grows with their square.
     """
-    if not 0 < count <= breadth < GROUP_SIZE // 2:
-        raise ValueError(f"count and breadth must rise from 1 to under {GROUP_SIZE // 2}")
+    if not 0 < count < GROUP_SIZE // 2:
+        raise ValueError(f"count must be from 1 to {GROUP_SIZE // 2 - 1}")
     with materialized(shapes.select("detector_id", "shape")) as shapes:
+        breadth = count + round(effort * math.log2(1 + shapes.count()))
         with materialized(_sort_codes(shapes)) as codes:
             first = _compare_in_groups(_neighbours_in_order(codes), shapes, breadth)
             graph = materialize(_keep_nearest(first, breadth))
