@@ -1,11 +1,13 @@
 """Helpers that the tests share: small tables, and comparing results with plain SQL."""
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import numpy as np
@@ -82,21 +84,30 @@ class Work:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Work]:
-    """The work of all jobs that run during a block; it is filled in when the block ends."""
-    context, work = spark.sparkContext._jsc.sc(), Work()
-    first_stage = context.dagScheduler().nextStageId()
-    yield work
-    context.listenerBus().waitUntilEmpty()
-    store = context.statusStore()
-    for number in range(first_stage, context.dagScheduler().nextStageId()):
-        stage = store.lastStageAttempt(number)
-        work.read += stage.inputRecords()
-        work.written += stage.outputRecords()
-        if stage.shuffleReadRecords() > work.largest_task:
-            tasks = store.taskList(number, stage.attemptId(), stage.numTasks())
-            for place in range(tasks.size()):
-                taken = tasks.apply(place).taskMetrics().get().shuffleReadMetrics().recordsRead()
-                work.largest_task = max(work.largest_task, taken)
+    """The work of all jobs during a block, filled in from Spark's event log when it ends."""
+    context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Work()
+    settings = context.getConf()
+    settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        event_log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        event_log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(event_log)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(event_log)
+            event_log.stop()
+        events = map(json.loads, Path(folder, "events").read_text().splitlines())
+
+    for task in filter(None, (event.get("Task Metrics") for event in events)):
+        work.read += task["Input Metrics"]["Records Read"]
+        work.written += task["Output Metrics"]["Records Written"]
+        shuffled = task["Shuffle Read Metrics"]["Total Records Read"]
+        work.largest_task = max(work.largest_task, shuffled)
 
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
