@@ -13,6 +13,8 @@ from flowfence.llm.lm_scoring import score_documents
 from flowfence.llm.queries import score_against_approved
 from tests.llm.corpus import documents, prose, read_rows, words
 
+PRIOR = 5.0
+
 
 def entropy(tokens: list, others: list[list], order: int, size: int, everything: int) -> float:
     def events(sequence):
