@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowfence.llm.arrays import extended, hash_lists, run_starts
-from flowfence.llm.columns import keyed_texts, matching, with_results
+from flowfence.llm.columns import join_texts, keyed_texts, matching, with_results
 from flowfence.llm.set_join import similar_components
 from flowfence.llm.words import Words, gram_hashes, in_chunks
 from flowfence.plans.joins import with_group_aggregates
@@ -63,7 +63,7 @@ def _groups(docs: DataFrame, similarity: float, width: int) -> DataFrame:
     texts = keyed_texts(docs)
     members, suspects = _first_count(texts, threshold, width)
 
-    suspect_texts = texts.join(suspects, "doc").distinct().drop("doc")
+    suspect_texts = join_texts(texts, suspects, "doc").distinct().drop("doc")
     with materialized(_shingled(suspect_texts, width, share=Fraction(1)).drop("digest")) as whole:
         sets = materialize(_with_enough_shared(whole, threshold))
     components = similar_components(sets, threshold)
