@@ -11,7 +11,8 @@ quadratic, so the blocks are laid out such that only one can hold a long match f
 3. Each block is indexed by a suffix array, and each of its stretches is factored greedily against
    all the rest of the block, on the words themselves.
 
-An anchor with too many different stretches for one block is split by window instead.
+The stretches of an anchor that has too many different ones for a block go through the same steps
+again with longer anchors. The last anchor is the window itself, whose stretches are alike.
 """
 
 from collections.abc import Iterator
@@ -59,27 +60,15 @@ def find_repeated_spans(
     half-open. A text with fewer words, or none, has no spans.
 
     Args:
-        stretches_per_anchor: An anchor with more different stretches is split by window. This
+        stretches_per_anchor: An anchor with more different stretches is split up further. This
             bounds the blocks and does not affect the result.
     """
     if min_words < 1:
         raise ValueError(f"a window needs at least one word, not {min_words}")
-    texts = keyed_texts(docs)
-    stretches = _stretches_with_shared_anchor(texts, min_words)
-    references = materialize(_references(texts, stretches))
-    crowded = F.col("variants") > stretches_per_anchor
-    in_blocks = _factor_blocks(references.where(~crowded), min_words)
-    by_window = _factor_windows(references.where(crowded), min_words)
-
-    factors = aggregate_for_join(
-        in_blocks.unionByName(by_window), _STRETCH, "collect_list(struct(skip, length)) AS factors"
-    )
-    spans = stretches.join(factors, _STRETCH).selectExpr("doc", "start", "inline(factors)")
-    span = F.expr("struct(start + skip AS start, start + skip + length AS end)")
-    by_doc = spans.groupBy("doc").agg(F.collect_set(span).alias("spans"))
-    merged = materialize(by_doc.mapInArrow(_merge_spans, by_doc.schema.toNullable()))
-    release(stretches, references)
-    return with_results(docs, merged).withColumn("spans", F.coalesce("spans", F.array()))
+    short = min(_ANCHOR_WORDS, (min_words + 1) // 2)
+    anchor_lengths = sorted({short, (short + min_words + 1) // 2, min_words})
+    found = _spans(keyed_texts(docs), min_words, anchor_lengths, stretches_per_anchor)
+    return with_results(docs, found).withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def remove_repeated_spans(docs: DataFrame, min_words: int = 35) -> DataFrame:
@@ -98,9 +87,38 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 35) -> DataFrame:
     return with_fields(find_repeated_spans(docs, min_words), cut("text", "spans"))
 
 
-def _stretches_with_shared_anchor(texts: DataFrame, min_words: int) -> DataFrame:
+def _spans(texts: DataFrame, min_words: int, anchor_lengths: list[int], limit: int) -> DataFrame:
+    """The stored ``spans`` of each ``doc`` that has any, found with anchors of the first length."""
+    anchor_words, *longer = anchor_lengths
+    stretches = _stretches_with_shared_anchor(texts, min_words, anchor_words)
+    references = materialize(_references(texts, stretches))
+    spent = [stretches, references]
+
+    is_crowded = F.col("variants") > limit if longer else F.lit(False)
+    factors = _factor_blocks(references.where(~is_crowded), min_words)
+    if not (crowded := references.where(is_crowded)).isEmpty():
+        # Each stretch becomes a document, and two if it has a twin.
+        as_texts = crowded.selectExpr(
+            "struct(anchor AS id, content AS digest) AS doc",
+            "explode(array_repeat(text, int(least(copies, 2)))) AS text",
+        )
+        inner = _spans(as_texts, min_words, longer, limit)
+        factors = factors.union(inner.selectExpr("doc.*", "inline(spans)"))
+        spent.append(inner)
+
+    gathered = aggregate_for_join(factors, _STRETCH, "collect_list(struct(low, high)) AS factors")
+    placed = stretches.join(gathered, _STRETCH).selectExpr("doc", "start", "inline(factors)")
+    span = F.expr("struct(start + low AS start, start + high AS end)")
+    by_doc = placed.groupBy("doc").agg(F.collect_set(span).alias("spans"))
+    merged = materialize(by_doc.mapInArrow(_merge_spans, by_doc.schema.toNullable()))
+    release(*spent)
+    return merged
+
+
+def _stretches_with_shared_anchor(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
+    cut = partial(_stretches, width=min_words, anchor_words=anchor_words)
     schema = f"doc {KEY_TYPE}, start long, n_words long, anchor long, content long, hits long"
-    with materialized(texts.mapInArrow(partial(_stretches, width=min_words), schema)) as every:
+    with materialized(texts.mapInArrow(cut, schema)) as every:
         shared = with_group_aggregates(every, ["anchor"], "sum(hits) AS n", having="n > 1")
         return materialize(shared.drop("hits", "n"))
 
@@ -119,21 +137,14 @@ def _references(texts: DataFrame, stretches: DataFrame) -> DataFrame:
 
 def _factor_blocks(references: DataFrame, min_words: int) -> DataFrame:
     by_anchor = references.repartition("anchor").sortWithinPartitions("anchor")
-    schema = "anchor long, content long, skip long, length long"
+    schema = "anchor long, content long, low long, high long"
     return by_anchor.mapInArrow(partial(_parse, min_words=min_words), schema)
 
 
-def _factor_windows(references: DataFrame, min_words: int) -> DataFrame:
-    """A single window is a factor if it has a twin, which a count shows without gathering them."""
-    schema = "anchor long, content long, copies long, skip long, window long"
-    windows = references.mapInArrow(partial(_windows, width=min_words), schema)
-    twins = with_group_aggregates(windows, ["anchor", "window"], "sum(copies) AS n", having="n > 1")
-    return twins.select(*_STRETCH, "skip", F.lit(min_words).cast("long").alias("length"))
-
-
-def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _stretches(
+    batches: Iterator[pa.RecordBatch], width: int, anchor_words: int
+) -> Iterator[pa.RecordBatch]:
     """``hits`` counts the anchor's occurrences in a stretch; with several it may repeat itself."""
-    anchor_words = min(_ANCHOR_WORDS, (width + 1) // 2)
     for batch in in_chunks(batches):
         words = Words.of(batch["text"])
         hashes = words.hashes()
@@ -199,17 +210,8 @@ def _parse(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Rec
         words, offsets = from_lists(pc.ascii_split_whitespace(block["text"]))
         symbols = words.dictionary_encode().indices.to_numpy()
         has_twin = block["copies"].to_numpy() > 1
-        rows, skips, lengths = long_factors(symbols, offsets, has_twin, min_words)
-        yield extended(block.select(_STRETCH).take(rows), skip=skips, length=lengths)
-
-
-def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in in_chunks(batches):
-        words = Words.of(batch["text"])
-        starts, counts = gram_starts(words.offsets, width)
-        hashes = gram_hashes(words.hashes(), width)[starts].view(np.int64)
-        rows = batch.select([*_STRETCH, "copies"]).take(owners_of(counts))
-        yield extended(rows, skip=ranges(0, counts), window=hashes)
+        rows, starts, lengths = long_factors(symbols, offsets, has_twin, min_words)
+        yield extended(block.select(_STRETCH).take(rows), low=starts, high=starts + lengths)
 
 
 def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
