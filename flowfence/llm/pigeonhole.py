@@ -55,10 +55,16 @@ class Partition:
         return np.concatenate([self.subsets[levels > 0], one_more, one_less])
 
     def cheapest_levels(self, total: int, costs: np.ndarray) -> np.ndarray:
-        """Levels that add up to ``total``, chosen greedily from the costs of all ``lookups``."""
+        """Levels that add up to ``total``, chosen greedily from the costs of all ``lookups``.
+
+        Looking up an empty subset is the last resort. Its list holds unrelated sets from all over
+        the corpus, whereas the sets on any other long list are mostly connected already.
+        """
         count = len(self.subsets)
         first, one_more, one_less = np.split(costs, [count, 2 * count])
         second = one_more + np.bincount(self.segments, one_less, count)
+        sizes = np.bincount(self.segments, minlength=count)
+        first, second = np.where(sizes > 0, first, np.inf), np.where(sizes > 1, second, np.inf)
         steps = np.argsort(np.concatenate([first, np.maximum(first, second)]), kind="stable")
         return np.bincount(steps[:total] % count, minlength=count)
 

@@ -132,9 +132,13 @@ def _visits(signatures: DataFrame) -> DataFrame:
 def _remaining_links(
     visits: DataFrame, current: DataFrame, members: DataFrame, sets: DataFrame, threshold: Fraction
 ) -> DataFrame:
-    """Compare each visitor with all members of each host that it is not connected to by now."""
+    """Compare each visitor with all members of each host that it is not connected to by now.
+
+    A host of one set was its own witness, and is done with.
+    """
     apart = (
-        visits.join(current, "node")
+        visits.where("host_weight > 1")
+        .join(current, "node")
         .join(current.toDF("host", "host_component"), "host")
         .where("component <> host_component")
     )

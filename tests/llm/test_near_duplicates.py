@@ -112,3 +112,11 @@ def test_long_lists_are_avoided():
     nothing = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     crowded = signer.probes(*nothing)[:20]
     assert not np.isin(signer.probes(crowded, np.full(20, 1000)), crowded).any()
+
+
+def test_unrelated_sets_stay_apart_even_if_all_their_own_lists_are_long():
+    tokens = np.random.default_rng(0).integers(0, 2**64, (50, 70), np.uint64)
+    crowded, *unrelated = (Signer(own, 93, Fraction(3, 4)) for own in tokens)
+    index = np.concatenate([signer.entries() for signer in unrelated])
+    own_lists = np.setdiff1d(crowded.options(), index)
+    assert not np.isin(crowded.probes(own_lists, np.full(len(own_lists), 1000)), index).any()
