@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowfence.llm.arrays import run_starts
@@ -68,7 +68,7 @@ def fit_language_model(
     idf = _inverse_frequencies(rows)
 
     def fit(texts: pa.Table) -> pa.Table:
-        return _fit_language(texts, idf, centroids)
+        return _fit_language(texts.sort_by("hash")[:sample_per_language], idf, centroids)
 
     schema = "name string, centroids array<float>, lengths array<double>, scores array<double>"
     hashed = rows.withColumn("hash", F.xxhash64("text"))
@@ -169,14 +169,14 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _hash_limits(hashed: DataFrame, size: int) -> DataFrame:
-    """For each language, the ``highest`` of its ``size`` lowest distinct hashes."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    ranked = hashed.select("lang", "hash").distinct().withColumn("place", place)
-    return ranked.where(F.col("place") <= size).groupBy("lang").agg(F.max("hash").alias("highest"))
+    """For each language, a ``highest`` hash that lets about twice ``size`` distinct texts pass."""
+    share = 2 * size / F.approx_count_distinct("hash")
+    highest = F.greatest(2.0**64 * share - 2.0**63, F.min("hash").cast("double"))
+    return hashed.groupBy("lang").agg(highest.alias("highest"))
 
 
 def _fit_language(sample: pa.Table, idf: np.ndarray, count: int) -> pa.Table:
-    vectors = [_vector(text.as_py(), idf) for text in sample.sort_by("hash")["text"]]
+    vectors = [_vector(text.as_py(), idf) for text in sample["text"]]
     centroids, scores = _spherical_k_means(vectors, count)
     lengths = np.sqrt([len(features) for features, _ in vectors])
     bands = np.array_split(np.argsort(lengths), min(_LENGTH_BANDS, len(vectors)))
