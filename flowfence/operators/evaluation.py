@@ -7,9 +7,8 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowfence.operators.detectors import above_fence, detect_anomalies, detect_signed
+from flowfence.operators.detectors import above_fence, detect_signed, screen_series
 from flowfence.operators.history import sliced_history, with_trend
-from flowfence.operators.selection import series_catalog
 from flowfence.series import PEAK_SERIES, READING_SERIES, Limits
 
 SETTING_COLUMNS = ["multiplier_tenths", "frequency_limit", "r2_percent"]
@@ -65,25 +64,19 @@ def sweep_limits(readings: DataFrame, grid: Grid = Grid()) -> DataFrame:
 def compare_detectors(readings: DataFrame) -> DataFrame:
     """Per detector, at how many times the main and the point-store detector agree and differ."""
     reading = ["detector_id", "starttime"]
-    by_table = detect_anomalies(readings).selectExpr(*reading, "true AS by_table")
-    by_points = detect_signed(readings, series=PEAK_SERIES).selectExpr(
-        *reading, "false AS by_table"
-    )
-    tallies = (
-        by_table.unionByName(by_points)
+    # The first row of a series is no finding, but gives a detector without any its row.
+    by_table = screen_series(readings).selectExpr(*reading, "NOT is_first", "false")
+    by_points = detect_signed(readings, series=PEAK_SERIES).selectExpr(*reading, "false", "true")
+    return (
+        by_table.union(by_points)
+        .toDF(*reading, "in_table", "in_points")
         .groupBy(*reading)
-        .agg(F.expr("max(by_table) AS in_table"), F.expr("NOT min(by_table) AS in_points"))
+        .agg(F.expr("max(in_table) AS in_table"), F.expr("max(in_points) AS in_points"))
         .groupBy("detector_id")
         .agg(
             F.expr("count_if(in_table AND in_points) AS in_both"),
-            F.expr("count_if(NOT in_points) AS only_table"),
-            F.expr("count_if(NOT in_table) AS only_points"),
+            F.expr("count_if(in_table AND NOT in_points) AS only_table"),
+            F.expr("count_if(in_points AND NOT in_table) AS only_points"),
         )
-    )
-    return (
-        series_catalog(readings)
-        .where("detector_id IS NOT NULL")
-        .join(tallies, "detector_id", "left")
-        .fillna(0)
         .selectExpr("*", "try_divide(in_both, in_both + only_table + only_points) AS agreement")
     )

@@ -1,8 +1,6 @@
 """What whole jobs read, write and give to one task, counted over all their Spark jobs."""
 
-from pathlib import Path
 from random import Random
-from urllib.parse import urlparse
 
 import pytest
 
@@ -11,8 +9,8 @@ from flowfence.jobs.points import mark_signed_outliers, migrate_to_points
 from flowfence.operators import selection
 from flowfence.operators.detectors import detect_anomalies, detect_jumps
 from flowfence.operators.history import sliced_series
+from flowfence.plans import scratch
 from flowfence.plans.components import connected_components
-from flowfence.plans.scratch import scratch_folder
 from flowfence.queries import features, sql_calls, variants
 from flowfence.queries.inputs import load, path_of
 from flowfence.schemas import SETTINGS
@@ -54,6 +52,12 @@ def test_the_point_job_reads_the_points_twice(spark, data_dir, tmp_path):
     assert ROWS <= work.read < 2.1 * ROWS
 
 
+def test_comparing_two_detectors_reads_the_readings_twice_for_each(spark, data_dir):
+    with measured(spark) as work:
+        variants.compare_paths(spark, data_dir).collect()
+    assert ROWS <= work.read < 4.1 * ROWS
+
+
 def test_a_second_batch_reads_the_source_once(spark, small_dir, tmp_path):
     source = path_of(small_dir, "traffic")
     batches = [run_next_batch(spark, source, str(tmp_path), batch_size=1)]
@@ -97,8 +101,8 @@ def test_no_task_gets_the_busy_detector_whole(spark, data_dir, monkeypatch, quer
     assert 0 < work.largest_task < 0.8 * ROWS / 3
 
 
-def test_an_iteration_keeps_only_its_last_table(spark):
-    shared = Path(urlparse(scratch_folder(spark)).path).parent
-    before = set(shared.iterdir())
+def test_an_iteration_keeps_only_its_last_table(spark, tmp_path, monkeypatch):
+    # Other applications may be writing to the session's own checkpoint folder.
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: tmp_path.as_uri())
     connected_components(spark.range(20).selectExpr("id", "id + 1"))
-    assert len(set(shared.iterdir()) - before) == 1
+    assert len(list(tmp_path.iterdir())) == 1
