@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -38,17 +38,22 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+def enabled(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a setting of the session on for one block of code."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def dropping_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Free the shuffle files of each write in this block as soon as it has finished.
 
     Otherwise they fill the executors' disks until the JVM happens to collect its garbage.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return enabled(spark, _SHUFFLE_CLEANUP_SETTING)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
