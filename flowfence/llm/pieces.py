@@ -23,6 +23,8 @@ UNKNOWN = -1
 _UNKNOWN_PENALTY = 10.0
 # Bounds the matrices of one search, whatever the number of words.
 _CHARS_PER_SEARCH = 2**16
+# A multiple of most short periods, so that the strides of a repetitive word soon recur.
+_STRIDE = 240
 _MEMO_BITS = 20
 
 
@@ -73,21 +75,42 @@ class Pieces:
         return np.flatnonzero(begins), pieces[begins]
 
     def _search(self, chars: np.ndarray) -> np.ndarray:
-        """The backpointers of words that are the columns of ``chars``: each prefix's last piece."""
+        """The backpointers of words that are the columns of ``chars``: each prefix's last piece.
+
+        A very long word is nearly always one pattern over and over. So the search goes in strides,
+        and a stride that meets the same characters in the same state is searched only once.
+        """
         length, count = chars.shape
-        words = np.arange(count)
-        prefix = np.zeros((length + 1, count), np.uint64)
         best = np.zeros((length + 1, count))
         last_piece = np.full((length + 1, count), UNKNOWN, np.int32)
-        for end in range(1, length + 1):
+        searched: dict[tuple[int, bytes], tuple[np.ndarray, np.ndarray]] = {}
+        for done in range(0, length, _STRIDE):
+            lead_in = min(done, self.longest)
+            rows = slice(done - lead_in, done + _STRIDE + 1)
+            best[done - lead_in : done + 1] -= best[done].copy()
+            stride = chars[rows], best[rows], last_piece[rows]
+            state = lead_in, b"".join(part.tobytes() for part in stride)
+            if state not in searched:
+                self._advance(*stride, lead_in)
+                searched[state] = best[rows].copy(), last_piece[rows]
+            best[rows], last_piece[rows] = searched[state]
+        return last_piece
+
+    def _advance(
+        self, chars: np.ndarray, best: np.ndarray, last_piece: np.ndarray, lead_in: int
+    ) -> None:
+        """Fill in the score and last piece of each prefix of more than ``lead_in`` characters."""
+        words = np.arange(chars.shape[1])
+        prefix = np.zeros(best.shape, np.uint64)
+        for end in range(1, len(best)):
             prefix[end] = prefix[end - 1] * GOLDEN + chars[end - 1]
+        for end in range(lead_in + 1, len(best)):
             reach = min(end, self.longest)
             begins = slice(end - reach, end)
             pieces = self.keys.find(prefix[end] - prefix[begins] * self.powers[reach:0:-1, None])
             totals = best[begins] + self._step_scores(last_piece[begins], pieces)
             choice = totals.argmax(axis=0)
             best[end], last_piece[end] = totals[choice, words], pieces[choice, words]
-        return last_piece
 
     def _step_scores(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """What it gains to let ``pieces`` follow ``before``; the last row is single characters."""

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from flowfence.llm.pieces import Pieces
 from flowfence.llm.queries import encode_documents
 from flowfence.llm.tokenization import DEFAULT_MODEL, Tokenizer, decode_tokens, encode_texts
 from tests.llm.corpus import UNUSUAL_TEXTS, documents, numbered, sample_documents
@@ -44,6 +45,21 @@ def test_glued_pieces_and_long_runs_get_the_ids_of_the_library(tokenizer):
     assert tokenizer.encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)
 
 
+def test_a_repetitive_word_is_searched_in_a_few_strides(tokenizer, monkeypatch):
+    strides, advance = [], Pieces._advance
+    monkeypatch.setattr(Pieces, "_advance", lambda *given: strides.append(advance(*given)))
+    texts = ["a" * 200_001, "the" * 50_000 + "re" * 20_000, "x" + "-" * 100_000, " " * 99_999]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)
+    assert len(strides) < 50
+
+
+def test_words_that_end_near_the_end_of_a_stride_get_the_ids_of_the_library(tokenizer):
+    rng = random.Random(3)
+    lengths = [*range(235, 245), *range(475, 485)] * 2
+    texts = ["".join(rng.choices(letters, k=n)) for n in lengths for letters in ("a", "aents")]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.text() | st.text(" ▁\nthe"), min_size=1, max_size=5))
 def test_any_text_gets_the_ids_of_the_library_and_comes_back(tokenizer, texts):
@@ -67,7 +83,7 @@ def test_a_unigram_model_gets_the_path_with_the_best_score(tmp_path, byte_fallba
     path.write_bytes(model.SerializeToString())
 
     library, own = SentencePieceProcessor(model_file=str(path)), Tokenizer(str(path))
-    texts = [*glued_pieces(2000), "a\n\n\nb \n ①②"]
+    texts = [*glued_pieces(2000), "a\n\n\nb \n ①②", "a" * 3001, "then" * 900]
     for ids, wanted in zip(own.encode(pa.array(texts)).to_pylist(), library.encode(texts)):
         assert sum(library.get_score(ids)) == sum(library.get_score(wanted))
         assert library.decode(ids) == library.decode(wanted)
