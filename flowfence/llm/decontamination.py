@@ -1,8 +1,8 @@
 """Finding benchmark items in documents, even when their parts are reordered or spread out.
 
 Texts are compared as lower-cased runs of letters and digits, so case, punctuation and spacing hide
-nothing. A script without spaces has to be split into words beforehand. A *seed* is a run of
-``min_match`` tokens.
+nothing. Each Han character is a token, which covers Chinese and Japanese; other scripts without
+spaces, such as Thai, must be split into words first. A *seed* is a run of ``min_match`` tokens.
 
 1. A Bloom filter of the benchmark's seeds strips each document down to the tokens that may lie in
    a match. Nothing is left of most documents, and no text is shuffled.

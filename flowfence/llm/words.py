@@ -59,9 +59,10 @@ class Words:
 
     @classmethod
     def normalised(cls, texts: pa.Array) -> "Words":
-        """The lower-cased runs of letters, marks and digits."""
+        """The lower-cased runs of letters, marks and digits; a Han character stands by itself."""
         plain = pc.replace_substring_regex(texts, r"[^\x00-\x7F\p{L}\p{M}\p{N}]", " ")
-        data, text_offsets = _bytes_of(pc.utf8_lower(plain))
+        spaced = pc.replace_substring_regex(plain, r"\p{Han}", r" \0 ")
+        data, text_offsets = _bytes_of(pc.utf8_lower(spaced))
         is_letter = (data >= ord("a")) & (data <= ord("z"))
         is_digit = (data >= ord("0")) & (data <= ord("9"))
         return cls._split(data, text_offsets, is_letter | is_digit | (data >= 128))

@@ -68,6 +68,13 @@ def test_all_pairs_with_enough_coverage_are_found(spark, monkeypatch, filter_bit
     assert bag((r.doc_id, r.item_id, r.coverage, *r.tiles) for r in found) == bag(expected)
 
 
+def test_a_reordered_item_is_found_in_text_without_spaces(spark):
+    benchmark = frame(spark, [(1, "哪一条河流经过这座古老的城市")], ITEMS)
+    rows = [(1, "说到这座古老的城市大家都问哪一条河流经过那里"), (2, "这座山上有一条很长的路"), (3, "河")]
+    found = find_contamination(documents(spark, rows), benchmark)
+    assert bag(found, "doc_id", "coverage") == bag([(1, 1.0)])
+
+
 def test_case_and_punctuation_hide_nothing(spark):
     item = "Which river flows through the old town of Évora?"
     benchmark = frame(spark, [(5, item), (5, item), (2, item), (None, None), (3, "")], ITEMS)
