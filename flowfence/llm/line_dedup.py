@@ -2,8 +2,8 @@
 
 The ledger is a set of sorted runs, levelled as in a log-structured merge tree. A batch of documents
 is merge-anti-joined with the runs: it claims the lines that none of them holds, and its claims and
-counts become a new run. Runs are bucketed Parquet tables, so a batch never shuffles the ledger, and
-compaction rewrites each entry only a logarithmic number of times.
+counts become a new run. Runs are bucketed Parquet tables, so a batch neither shuffles nor sorts the
+ledger, and compaction rewrites each entry only a logarithmic number of times.
 """
 
 import json
@@ -21,10 +21,18 @@ from pyspark.sql import functions as F
 
 from flowfence.llm.columns import KEY_TYPE, keyed_texts, text_or_empty, unused_name, with_results
 from flowfence.llm.words import in_chunks
-from flowfence.plans.scratch import dropping_shuffles, materialize, materialized, new_scratch
+from flowfence.plans.scratch import (
+    dropping_shuffles,
+    enabled,
+    materialize,
+    materialized,
+    new_scratch,
+)
 from flowfence.sources import files
 
 _ENTRIES = "line binary, n_docs long, keeper long"
+# Lets Spark rely on the order of a bucket that is one sorted file, instead of sorting it again.
+_SORTED_SCAN_SETTING = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
 
 @dataclass(frozen=True)
@@ -62,13 +70,11 @@ class LineLedger:
         """Record a batch of new documents, given as their ``hash_lines``."""
         holders = lines.select("line", "doc").distinct().groupBy("line")
         tallied = holders.agg(F.count("*").alias("n_docs"), F.max("doc.id").alias("keeper"))
-        tallied = tallied.where("line IS NOT NULL").repartition(self.buckets, "line")
-        claims = tallied
-        for run in self.runs:
-            claims = claims.join(self._read(run).hint("merge"), "line", "left_anti")
-        entries = tallied.drop("keeper").join(claims.drop("n_docs").hint("merge"), "line", "left")
+        # Stored, or Spark would join before it aggregates and send a hot line whole to one task.
+        with materialized(tallied.where("line IS NOT NULL")) as distinct:
+            entries = self._with_claims(distinct).repartition(self.buckets, "line")
+            runs = [*self.runs, self._write(entries, level=0)]
 
-        runs = [*self.runs, self._write(entries, level=0)]
         while len(runs) > 1 and runs[-2].level == runs[-1].level:
             runs[-2:] = [self._write(self._merge(runs[-2:]), runs[-1].level + 1)]
         manifest = {"buckets": self.buckets, "runs": [asdict(run) for run in runs]}
@@ -79,13 +85,22 @@ class LineLedger:
         """One row for each line hash: ``line``, ``n_docs`` and ``keeper``."""
         return self._merge(self.runs) if self.runs else self.spark.createDataFrame([], _ENTRIES)
 
+    def _with_claims(self, tallied: DataFrame) -> DataFrame:
+        """A batch's entries, with a ``keeper`` only for the lines that no run holds."""
+        if not self.runs:
+            return tallied
+        claims = tallied.drop("n_docs")
+        for run in self.runs:
+            claims = claims.join(self._read(run).hint("merge"), "line", "left_anti")
+        return tallied.drop("keeper").join(claims.hint("merge"), "line", "left")
+
     def _merge(self, runs: list[Run]) -> DataFrame:
         return reduce(_merge_two, map(self._read, runs))
 
     def _write(self, entries: DataFrame, level: int) -> Run:
         run = Run(f"line_run_{uuid.uuid4().hex}", level)
         writer = entries.write.bucketBy(self.buckets, "line").sortBy("line")
-        with dropping_shuffles(self.spark):
+        with dropping_shuffles(self.spark), enabled(self.spark, _SORTED_SCAN_SETTING):
             writer.saveAsTable(run.name, "parquet", path=f"{self.path}/{run.name}")
         self._unregister(run)
         return run

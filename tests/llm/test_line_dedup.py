@@ -2,10 +2,13 @@
 
 import hashlib
 import random
+import re
 from collections import defaultdict
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from flowfence.llm.line_dedup import LineLedger, dedup_lines, drop_common_lines, hash_lines
 from flowfence.llm.queries import remove_boilerplate_lines
@@ -17,7 +20,7 @@ from tests.llm.corpus import (
     numbered,
     sample_documents,
 )
-from tests.support import bag
+from tests.support import bag, configured, measured
 
 
 def without_common_lines(rows: list[Document]) -> list[tuple]:
@@ -85,6 +88,36 @@ def test_a_reopened_ledger_goes_on_and_compacts_its_runs(spark, tmp_path):
     assert not spark.catalog.listTables(pattern="line_run*")
 
 
+def test_runs_are_merged_as_they_lie_without_a_sort_or_shuffle(spark, tmp_path, monkeypatch):
+    plans, save = [], DataFrameWriter.saveAsTable
+
+    def explaining(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", explaining)
+    ledger = LineLedger(spark, str(tmp_path), buckets=3)
+    for day in range(4):
+        text = "\n".join(f"line {n}" for n in range(20 * day, 20 * day + 40))
+        ledger.add(hash_lines(documents(spark, [(day, text)]), min_chars=1))
+
+    steps = re.findall(r"- (Sort\w*|Exchange|FileScan parquet [\w.]*)", "".join(plans))
+    before_runs = {step for step, source in pairwise(steps) if "line_run" in source}
+    assert before_runs and not before_runs & {"Sort", "Exchange"}
+    assert {len(list(run.glob("*.parquet"))) for run in tmp_path.glob("line_run*")} == {3}
+    assert bag(ledger.entries(), "n_docs") == {(1,): 40, (2,): 60}
+
+
+def test_no_task_gets_all_copies_of_a_hot_line(spark, tmp_path):
+    ledger, copies = LineLedger(spark, str(tmp_path)), 8000
+    lines = spark.range(copies).selectExpr("binary('footer') line", "struct(id, id digest) doc")
+    ledger.add(lines.where("doc.id = 0"))
+    with configured(spark, "spark.sql.adaptive.enabled", "false"), measured(spark) as work:
+        ledger.add(lines.where("doc.id > 0"))
+    assert 0 < work.largest_task < copies / 4
+    assert bag(ledger.entries(), "n_docs", "keeper") == bag([(copies, 0)])
+
+
 def test_a_failed_batch_leaves_the_ledger_as_it_was(spark, tmp_path):
     lines = hash_lines(documents(spark, [(1, "a"), (2, "a")]), min_chars=1)
     LineLedger(spark, str(tmp_path)).add(lines)
