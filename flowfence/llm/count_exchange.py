@@ -5,6 +5,7 @@ instead of a row per key.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
@@ -23,10 +24,9 @@ _SLACK_KEYS = 2**20
 
 
 def send_counts(sender: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
-    """The messages for sorted, distinct, non-negative keys; ``counts`` has a column for each."""
-    homes = (mix(keys) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(homes, kind="stable")
-    homes, table = homes[order], np.vstack([keys, counts]).take(order, axis=1)
+    """The messages for sorted, distinct 64-bit keys; ``counts`` has a column for each."""
+    homes, order = _by_shard(keys, shards)
+    table = np.vstack([keys, counts]).take(order, axis=1)
     firsts = run_starts(homes)
     payloads = [_pack(table[:, first:end]) for first, end in pairwise([*firsts, len(keys)])]
     return pa.table(
@@ -39,22 +39,67 @@ def send_counts(sender: int, keys: np.ndarray, counts: np.ndarray, shards: int)
 
 
 def exchange_totals(messages: DataFrame) -> DataFrame:
-    """The same messages, with each count replaced by its key's total over all senders.
+    """An answer to each message, with the totals of its keys over all senders.
 
     A shard's messages stream by twice, to be added and then to be answered, so a task holds the
     distinct keys of one shard but never its messages.
     """
+    return _twice(messages).mapInArrow(_answer_totals, MESSAGE)
+
+
+def exchange_numbers(messages: DataFrame, min_total: float, shards: int) -> DataFrame:
+    """An answer to each message, with a number for each key that is the same for all senders.
+
+    Keys with a total under ``min_total`` get 0, and every other key a number of its own. The column
+    ``n_numbered`` counts the latter in the answer's shard, whose numbers are at most ``shards``
+    times that.
+    """
+    answer = partial(_answer_numbers, min_total=min_total, shards=shards)
+    return _twice(messages).mapInArrow(answer, f"{MESSAGE}, n_numbered long")
+
+
+def collect_answers(answers: pa.Table, keys: np.ndarray, shards: int) -> np.ndarray:
+    """All answers to one sender, with a column for each of the ``keys`` that it sent.
+
+    Answers do not repeat the keys, which would be most of their size.
+    """
+    payloads = answers.sort_by("shard")["payload"].to_pylist()
+    table = np.hstack([_decompress(payload) for payload in payloads])
+    in_order = np.empty_like(table)
+    in_order[:, _by_shard(keys, shards)[1]] = table
+    return in_order
+
+
+def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted shards of the keys, and the order of the keys that sorts them so."""
+    homes = (mix(keys) % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(homes, kind="stable")
+    return homes[order], order
+
+
+def _twice(messages: DataFrame) -> DataFrame:
     twice = messages.repartition("shard").withColumn("is_query", F.explode(F.lit([False, True])))
-    return twice.sortWithinPartitions("shard", "is_query").mapInArrow(_answer, MESSAGE)
+    return twice.sortWithinPartitions("shard", "is_query")
+
+
+def _answer_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, totals, queries in _shards(batches):
+        yield from _answers(totals[0], totals[1:], queries)
 
 
-def collect_totals(answers: pa.Table) -> np.ndarray:
-    """The totals in all answers to one sender, in the order of the keys that it sent."""
-    table = np.hstack([_unpack(payload) for payload in answers["payload"].to_pylist()])
-    return table[1:].take(np.argsort(table[0]), axis=1)
+def _answer_numbers(
+    batches: Iterator[pa.RecordBatch], min_total: float, shards: int
+) -> Iterator[pa.RecordBatch]:
+    for shard, (keys, totals), queries in _shards(batches):
+        frequent = np.flatnonzero(totals >= min_total)
+        # The shards take turns, so none needs to know how many numbers the others use.
+        numbers = np.zeros((1, len(keys)), np.int64)
+        numbers[0, frequent] = 1 + shard + shards * np.arange(len(frequent))
+        yield from _answers(keys, numbers, queries, n_numbered=len(frequent))
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, Iterator[dict]]]:
+    """Each shard with its added-up table and the messages to answer."""
     messages = (
         message
         for batch in batches
@@ -62,13 +107,19 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for message in batch.slice(first, _MESSAGES_PER_BATCH).to_pylist()
     )
     passes = groupby(messages, itemgetter("shard", "is_query"))
-    for _, received in passes:
+    for (shard, _), received in passes:
         totals = _add_up(_unpack(message["payload"]) for message in received)
-        for queries in batched(next(passes)[1], _MESSAGES_PER_BATCH):
-            for query in queries:
-                places = np.searchsorted(totals[0], _unpack(query["payload"])[0])
-                query["payload"] = _pack(totals.take(places, axis=1))
-            yield pa.RecordBatch.from_pylist(list(queries)).drop_columns("is_query")
+        yield shard, totals, next(passes)[1]
+
+
+def _answers(
+    keys: np.ndarray, values: np.ndarray, messages: Iterator[dict], **columns: int
+) -> Iterator[pa.RecordBatch]:
+    for queries in batched(messages, _MESSAGES_PER_BATCH):
+        for query in queries:
+            places = np.searchsorted(keys, _unpack(query["payload"])[0])
+            query.update(columns, payload=_compress(values.take(places, axis=1)))
+        yield pa.RecordBatch.from_pylist(list(queries)).drop_columns("is_query")
 
 
 def _add_up(tables: Iterable[np.ndarray]) -> np.ndarray:
@@ -91,14 +142,22 @@ def _merge(tables: list[np.ndarray]) -> np.ndarray:
 
 
 def _pack(table: np.ndarray) -> bytes:
-    """Keys become gaps, and bytes of equal weight are put together, so that most are runs of 0."""
-    numbers = np.vstack([np.diff(table[0], prepend=0), table[1:]]).astype("<i8")
-    planes = numbers.view(np.uint8).reshape(-1, 8).T
-    return bytes([len(table)]) + zstandard.compress(planes.tobytes(), 1)
+    """Keys become gaps, which are smaller."""
+    return _compress(np.vstack([np.diff(table[0], prepend=0), table[1:]]))
 
 
 def _unpack(payload: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(payload[1:]), np.uint8).reshape(8, -1)
-    table = planes.T.copy().view("<i8").reshape(payload[0], -1)
+    table = _decompress(payload)
     np.cumsum(table[0], out=table[0])
     return table
+
+
+def _compress(table: np.ndarray) -> bytes:
+    """Bytes of equal weight are put together, so that most are runs of 0."""
+    planes = np.ascontiguousarray(table, "<i8").view(np.uint8).reshape(-1, 8).T
+    return bytes([len(table)]) + zstandard.compress(planes.tobytes(), 1)
+
+
+def _decompress(payload: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(payload[1:]), np.uint8).reshape(8, -1)
+    return planes.T.copy().view("<i8").reshape(payload[0], -1)

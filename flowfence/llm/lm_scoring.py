@@ -7,6 +7,9 @@ The n-gram counts are exact and unpruned, and no machine holds them all. Documen
 blocks, and n-grams into shards. Each block sends every shard its distinct n-grams with their counts
 as one packed row; the shard adds them up and answers each row with the totals. So the commonest
 n-gram travels once per block, and the shuffle carries a few bytes per n-gram instead of a row.
+
+No machine holds the vocabulary either. In an exchange of the same kind, the shards first add up the
+words' hashes and answer each block with the token numbers of its words.
 """
 
 from collections.abc import Iterator
@@ -20,28 +23,27 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowfence.llm.arrays import (
-    SortedKeys,
-    extended,
-    from_lists,
-    offsets_of,
-    owners_of,
-    ranges,
-    to_lists,
-)
+from flowfence.llm.arrays import extended, from_lists, mix, offsets_of, owners_of, ranges, to_lists
 from flowfence.llm.columns import join_texts
-from flowfence.llm.count_exchange import MESSAGE, collect_totals, exchange_totals, send_counts
+from flowfence.llm.count_exchange import (
+    MESSAGE,
+    collect_answers,
+    exchange_numbers,
+    exchange_totals,
+    send_counts,
+)
 from flowfence.llm.words import Words, chunk_slices, in_chunks
-from flowfence.plans.scratch import materialize, materialized
+from flowfence.plans.scratch import materialize, materialized, release
 
 # Token numbers start at 1, so that packed n-grams of different orders differ.
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-_TOKEN_BITS = 21
-MAX_ORDER = 63 // _TOKEN_BITS
-# At most a million words can have this share, which bounds the vocabulary that tasks are sent.
-MIN_WORD_SHARE = 1e-6
+_BOUNDARY, _UNKNOWN = 1, 2
+MAX_ORDER = 3
+# N-grams too large to be packed into so many bits are hashed; the bits above tell their order.
+_KEY_BITS = 61
 _TOKENS_PER_SHARD = 2**21
-_WORD_COUNT_BYTES = 2**24
+_SPLIT = (
+    "doc_id long, block long, n_tokens long, places array<int>, words array<long>, n array<long>"
+)
 _SCORES = "doc_id long, n_tokens long, target_entropy double, background_entropy double"
 
 
@@ -50,7 +52,7 @@ def score_documents(
     target: DataFrame,
     order: int = 2,
     prior_weight: float = 1000.0,
-    min_word_share: float = MIN_WORD_SHARE,
+    min_word_share: float = 0.0,
     block_bytes: int = 2**22,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, both cross-entropies and their difference ``score``.
@@ -61,44 +63,53 @@ def score_documents(
     with its own counts taken out of both models, so that neither knows it by heart.
     Repeated rows count as separate documents. Other columns are not returned.
 
+    Words are told apart by 64-bit hashes. Trigrams are told apart by 61-bit hashes once the
+    vocabulary exceeds about 1.3 million words, and bigrams once it exceeds 1.5 billion.
+
     Args:
         target: The ``doc_id`` of each target document; a null id names none. Without any, the
             target model is uniform.
         order: The longest n-grams, from 1 to 3.
         prior_weight: Each order is smoothed with the one below, as if that had been seen so often.
-        min_word_share: The vocabulary has the words that occur twice or more and make up at least
-            this share of the corpus. All other words are one unknown word to both models.
+        min_word_share: The vocabulary has every word that occurs twice or more, unless it makes up
+            less than this share of the corpus. All other words are one unknown word to both models.
         block_bytes: The text per block. Larger blocks need more memory and shuffle less.
     """
-    if not 1 <= order <= MAX_ORDER or min_word_share < MIN_WORD_SHARE or prior_weight <= 0:
+    if not 1 <= order <= MAX_ORDER or min_word_share < 0 or prior_weight <= 0:
         raise ValueError(
-            f"the order must be from 1 to {MAX_ORDER}, the word share at least {MIN_WORD_SHARE}"
+            f"the order must be from 1 to {MAX_ORDER}, the word share at least 0"
             " and the prior weight positive"
         )
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    vocabulary = _vocabulary(rows.select("text"), min_word_share)
-    encode = partial(_encode, vocabulary=vocabulary, block_bytes=block_bytes)
-    schema = "doc_id long, block long, n_tokens long, tokens array<int>"
-    with (
-        materialized(rows.mapInArrow(encode, schema)) as tokenized,
-        materialized(tokenized.drop("tokens").join(target, "doc_id", "left_semi")) as members,
-    ):
-        totals = [part.agg(F.sum("n_tokens")).first()[0] or 0 for part in (members, tokenized)]
-        models = _Models(prior_weight, len(vocabulary) + 2, np.array(totals))
-        encoded = _marked(tokenized, members)
+    with materialized(rows.mapInArrow(partial(_split, block_bytes=block_bytes), _SPLIT)) as split:
+        n_docs, n_tokens = split.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        shards = max(totals[-1] // _TOKENS_PER_SHARD, partitions)
-
-        def count(block: pa.Table) -> pa.Table:
-            return send_counts(block["block"][0].as_py(), *_Block(block, order).counts(), shards)
+        shards = max(n_tokens // _TOKENS_PER_SHARD, partitions)
+        min_count = max(2, min_word_share * (n_tokens - n_docs))
+        tokenized, n_words, radix = _tokenize(split, min_count, shards)
+    try:
+        with materialized(tokenized.drop("tokens").join(target, "doc_id", "left_semi")) as members:
+            in_target = members.agg(F.sum("n_tokens")).first()[0] or 0
+            models = _Models(prior_weight, n_words + 2, np.array([in_target, n_tokens]))
+            return materialize(_scores(_marked(tokenized, members), models, order, radix, shards))
+    finally:
+        release(tokenized)
+
+
+def _scores(
+    encoded: DataFrame, models: "_Models", order: int, radix: int, shards: int
+) -> DataFrame:
+    def count(rows: pa.Table) -> pa.Table:
+        return send_counts(rows["block"][0].as_py(), *_Block(rows, order, radix).counts(), shards)
 
-        def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-            return models.score(_Block(block, order), collect_totals(answers))
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        block = _Block(rows, order, radix)
+        return models.score(block, collect_answers(answers, block.keys, shards))
 
-        answers = exchange_totals(encoded.groupBy("block").applyInArrow(count, MESSAGE))
-        paired = encoded.groupBy("block").cogroup(answers.groupBy("sender"))
-        difference = F.col("background_entropy") - F.col("target_entropy")
-        return materialize(paired.applyInArrow(score, _SCORES).withColumn("score", difference))
+    answers = exchange_totals(encoded.groupBy("block").applyInArrow(count, MESSAGE))
+    paired = encoded.groupBy("block").cogroup(answers.groupBy("sender"))
+    difference = F.col("background_entropy") - F.col("target_entropy")
+    return paired.applyInArrow(score, _SCORES).withColumn("score", difference)
 
 
 def _marked(tokenized: DataFrame, members: DataFrame) -> DataFrame:
@@ -109,13 +120,28 @@ def _marked(tokenized: DataFrame, members: DataFrame) -> DataFrame:
     return joined.selectExpr("doc_id", "block", "tokens", in_target)
 
 
-def _vocabulary(texts: DataFrame, min_share: float) -> np.ndarray:
-    """The sorted hashes of the words that get a token of their own."""
-    counts = texts.mapInArrow(_count_words, "word long, n long").groupBy("word")
-    with materialized(counts.agg(F.sum("n").alias("n"))) as words:
-        total = words.agg(F.sum("n")).first()[0] or 0
-        frequent = words.where(F.col("n") >= max(2, min_share * total)).select("word").toArrow()
-    return np.sort(frequent["word"].to_numpy().view(np.uint64))
+def _tokenize(split: DataFrame, min_count: float, shards: int) -> tuple[DataFrame, int, int]:
+    """The documents' ``tokens``, stored; how many words have one; and a number above them all."""
+    listed = split.where(F.size("words") > 0).select("block", "words", "n")
+    messages = listed.mapInArrow(partial(_send_words, shards=shards), MESSAGE)
+    with materialized(exchange_numbers(messages, min_count, shards)) as numbered:
+        sizes = numbered.groupBy("shard").agg(F.max("n_numbered").alias("n"))
+        n_words, most = sizes.selectExpr("coalesce(sum(n), 0)", "coalesce(max(n), 0)").first()
+        radix = _UNKNOWN + most * shards + 1
+        token_type, dtype = ("int", np.int32) if radix <= 2**31 else ("long", np.int64)
+
+        def encode(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            words = rows["words"].combine_chunks().flatten().to_numpy()
+            tokens = np.full(len(words) + 1, _BOUNDARY, dtype)
+            if len(words):
+                tokens[:-1] = _UNKNOWN + collect_answers(answers, words, shards)[0]
+            places, offsets = from_lists(rows["places"].combine_chunks())
+            encoded = to_lists(tokens[places.to_numpy()], offsets)
+            return rows.select(["doc_id", "block", "n_tokens"]).append_column("tokens", encoded)
+
+        paired = split.drop("n").groupBy("block").cogroup(numbered.groupBy("sender"))
+        schema = f"doc_id long, block long, n_tokens long, tokens array<{token_type}>"
+        return materialize(paired.applyInArrow(encode, schema)), n_words, radix
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -125,30 +151,38 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(counts)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_chunks(batches, _WORD_COUNT_BYTES):
-        words, counts = np.unique(_word_hashes(batch["text"])[0], return_counts=True)
-        yield pa.record_batch({"word": words.view(np.int64), "n": counts})
+def _split(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Each text as ``places`` among its block's distinct words; the place after them ends it.
 
-
-def _encode(
-    batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray, block_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    known = SortedKeys(vocabulary)
+    The first row of a block lists these ``words`` as sorted hashes, and their counts ``n``.
+    """
     first_block = TaskContext.get().partitionId() << 32
     for block, batch in enumerate(in_chunks(batches, block_bytes), first_block):
         hashes, counts = _word_hashes(batch["text"])
-        places = known.find(hashes)
-        tokens = np.where(places < 0, _UNKNOWN, _FIRST_WORD + places)
-        ended = to_lists(np.insert(tokens, np.cumsum(counts), _BOUNDARY), offsets_of(counts + 1))
-        blocks = np.full(len(batch), block)
-        yield extended(batch.drop_columns("text"), block=blocks, n_tokens=counts + 1, tokens=ended)
+        words, places, n = np.unique(hashes.view(np.int64), return_inverse=True, return_counts=True)
+        ended = np.insert(places.astype(np.int32), np.cumsum(counts), len(words))
+        in_first_row = np.append(0, np.full(len(batch), len(words)))
+        yield extended(
+            batch.drop_columns("text"),
+            block=np.full(len(batch), block),
+            n_tokens=counts + 1,
+            places=to_lists(ended, offsets_of(counts + 1)),
+            words=to_lists(words, in_first_row),
+            n=to_lists(n, in_first_row),
+        )
+
+
+def _send_words(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, words, n in zip(*batch.columns):
+            sent = send_counts(block.as_py(), words.values.to_numpy(), n.values.to_numpy(), shards)
+            yield from sent.to_batches()
 
 
 class _Block:
     """The documents of one block, as the n-grams of each order that end at each token."""
 
-    def __init__(self, rows: pa.Table, order: int):
+    def __init__(self, rows: pa.Table, order: int, radix: int):
         tokens, self.offsets = from_lists(rows["tokens"].combine_chunks())
         self.doc_ids, self.sizes = rows["doc_id"], np.diff(self.offsets)
         # One row for each model, with a 1 for each document that it counts.
@@ -156,27 +190,31 @@ class _Block:
         self._weights = np.repeat(self.counted_in, self.sizes, axis=1)
 
         tokens, places = tokens.to_numpy().astype(np.int64), ranges(0, self.sizes)
-        self._grams = [tokens]
+        grams = [tokens]
         for back in range(1, order):
             earlier = np.where(places >= back, np.roll(tokens, back), _BOUNDARY)
-            self._grams.append(earlier << _TOKEN_BITS * back | self._grams[-1])
+            if radix ** (back + 1) <= 2**_KEY_BITS:
+                grams.append(earlier * radix**back + grams[-1])
+            else:
+                hashes = mix(mix(grams[-1]) + earlier.view(np.uint64)) >> 64 - _KEY_BITS
+                grams.append(back << _KEY_BITS | hashes.view(np.int64))
+        self._grams = [np.unique(keys, return_inverse=True) for keys in grams]
+        self.keys = np.concatenate([distinct for distinct, _ in self._grams])
 
     def counts(self) -> tuple[np.ndarray, np.ndarray]:
         """The sorted distinct n-grams of all orders, and their counts in each model."""
-        keys, counts = [], []
-        for grams in self._grams:
-            distinct, numbers = np.unique(grams, return_inverse=True)
-            keys.append(distinct)
-            counts.append([np.bincount(numbers, weights) for weights in self._weights])
-        return np.concatenate(keys), np.concatenate(counts, axis=1).astype(np.int64)
+        counts = [
+            [np.bincount(numbers, weights) for weights in self._weights]
+            for _, numbers in self._grams
+        ]
+        return self.keys, np.concatenate(counts, axis=1).astype(np.int64)
 
     def counts_elsewhere(self, totals: np.ndarray) -> Iterator[np.ndarray]:
         """For each order, model and token: how often other documents hold the n-gram ending there.
 
         ``totals`` are the corpus-wide counts of the n-grams that ``counts`` lists.
         """
-        for grams in self._grams:
-            distinct, numbers = np.unique(grams, return_inverse=True)
+        for distinct, numbers in self._grams:
             in_document = owners_of(self.sizes) * len(distinct) + numbers
             _, alike, own = np.unique(in_document, return_inverse=True, return_counts=True)
             yield totals.take(numbers, axis=1) - self._weights * own[alike]

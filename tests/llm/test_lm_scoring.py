@@ -6,10 +6,11 @@ from collections import Counter
 from statistics import mean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flowfence.llm import count_exchange
-from flowfence.llm.lm_scoring import score_documents
+from flowfence.llm.lm_scoring import _Block, score_documents
 from flowfence.llm.queries import score_against_approved
 from tests.llm.corpus import documents, prose, read_rows, words
 
@@ -65,6 +66,42 @@ def test_entropies_equal_those_of_models_without_the_document(spark, order):
         assert row[1:] == pytest.approx(expected)
 
 
+def test_a_word_that_occurs_twice_is_known_among_millions(spark):
+    texts = ["rare pair", "rare pair once", *["a " * 100_000] * 21]
+    docs = documents(spark, list(enumerate(texts)))
+    scored = score_documents(docs, target=docs.where("doc_id = 1"), order=1, prior_weight=PRIOR)
+
+    others = [["rare", "pair", "?", None], *[["a"] * 100_000 + [None]] * 21]
+    target, background = (
+        entropy(["rare", "pair", None], corpus, 1, 5, sum(map(len, others)))
+        for corpus in (others[:1], others)
+    )
+    expected = 3, target, background, background - target
+    assert scored.where("doc_id = 0").first()[1:] == pytest.approx(expected)
+
+
+def test_documents_without_any_word_are_scored(spark):
+    docs = documents(spark, [(1, None), (2, ""), (3, " ")])
+    rows = score_documents(docs, target=docs).collect()
+    assert [(row.n_tokens, row.score) for row in rows] == [(1, 0)] * 3
+
+
+@pytest.mark.parametrize("radix", [2**22, 2**40])
+def test_counts_are_the_same_when_ngrams_are_too_large_to_pack(radix):
+    rng = random.Random(0)
+    texts = [rng.choices(range(2, 8), k=rng.randrange(40)) for _ in range(20)]
+
+    def counted(radix: int) -> list:
+        tokens = [[token * (radix // 8) for token in text] + [1] for text in texts]
+        rows = pa.table({"doc_id": range(20), "tokens": tokens, "in_target": [True, False] * 10})
+        block = _Block(rows, 3, radix)
+        keys, counts = block.counts()
+        assert (np.diff(keys) > 0).all()
+        return [by_model.tolist() for by_model in block.counts_elsewhere(counts)]
+
+    assert counted(radix) == counted(8)
+
+
 def test_approved_documents_outscore_those_labelled_bad(spark, medium_dir):
     scores = dict(score_against_approved(spark, medium_dir).select("doc_id", "score").collect())
     good, bad = (
