@@ -16,12 +16,6 @@ from pyspark.sql import functions as F
 from flowfence.llm.columns import document_key, let, with_results
 from flowfence.plans.scratch import materialized
 
-# A run of 16 or more characters of the hexadecimal, base64 and URL-safe alphabets; or a shorter
-# value that is assigned in quotes.
-CANDIDATE_PATTERN = (
-    r"(?<![\w+/-])(?:[\w+/-]{16,}+(?:={1,2}+(?![\w\"']))?"
-    r"|(?<=[=:] ?[\"'])[^\s\"']{8,64}+(?=[\"']))"
-)
 CONTEXT_CHARS = 40
 # Words that announce a credential, words that announce a harmless look-alike, and parts of paths
 # that hold settings or made-up values.
@@ -30,6 +24,25 @@ HARMLESS_WORDS = r"commit|\bsha\d*\b|md5|checksum|digest|\bhash\b|uuid|etag|exam
 SETTINGS_PATHS = r"\.env|config|settings|secret|credential|deploy"
 EXAMPLE_PATHS = r"test|example|sample|fixture|mock|docs?/|\.md$|\.lock$"
 
+# Behind lies a name with one of the secret words, and then "=", ":" or blanks.
+_ANNOUNCED = (
+    rf"(?<=(?i:{SECRET_WORDS})[\w-]{{0,{CONTEXT_CHARS}}}[\"']?[ \t=:]{{1,{CONTEXT_CHARS}}})"
+)
+# Ahead lies a name with a candidate of its own, as in "private token=..." or "secret password ...".
+# Taken for a value, it would swallow that candidate or be missing from its context.
+_NAME = (
+    r"[\w.-]++(?:[=:][\"'][^\s\"']{8,64}+[\"']|[=:][\w+/-]{16})"
+    rf"|[A-Za-z_.-]{{0,{CONTEXT_CHARS}}}?(?i:{SECRET_WORDS})[A-Za-z_-]{{0,{CONTEXT_CHARS}}}+"
+    rf"[ \t=:]{{1,{CONTEXT_CHARS}}}+[\"']?[^\s\"']{{8}}"
+)
+# A run of 16 or more characters of the hexadecimal, base64 and URL-safe alphabets; or a value of 8
+# or more characters that is assigned in quotes, or announced. After "=" or ":" it is never a name.
+CANDIDATE_PATTERN = (
+    r"(?<![\w+/-])(?:[\w+/-]{16,}+(?:={1,2}+(?![\w\"']))?"
+    r"|(?<=[=:] ?[\"'])[^\s\"']{8,64}+(?=[\"'])"
+    rf"|(?<=[ \t=:])(?=[^\s\"'=:][^\s\"']{{7}}){_ANNOUNCED}(?:(?<=[=:] ?)|(?!{_NAME}))[^\s\"']++)"
+)
+
 _GRAM = 4
 
 

@@ -63,6 +63,29 @@ def test_candidates_are_located_and_redacted_by_code_points(spark):
     assert bag(redacted, "doc_id", "text") == bag([(1, masked), (1, masked), (2, None), (3, "")])
 
 
+def test_short_unquoted_values_are_candidates_after_a_secret_word(spark):
+    # Made-up credentials; each takes the place of the # in its line.
+    cases = [
+        ("export ACCESS_TOKEN=#", "q7Zr2LmX9bTe"),
+        ("Authorization: Bearer # follows", "q7Zr2LmX9!4f"),
+        ("😀 password: #\nnext", "q7Zr2LmX"),
+        ("login --password # localhost", "q7Zr2LmX9bTe"),
+        # A value that holds a secret word is a candidate, and announces the next one too.
+        ("login --password # #", "mysecret123"),
+        ("password=# #", "supersecret"),
+        ("SECRET_KEY_BASE\t  = #", "cTdacjJMbQ=="),
+        ('"pwd":#', "q7Zr:2LmX"),
+        ("private token=#", "q7Zr2LmX9bTe"),
+        ('secret password="#"', "q7Zr2LmX9bTe"),
+        ("secret password #", "q7Zr2LmX9bTe"),
+        ("key id=#", "q7Zr2LmX9bTe" * 2),
+        ("token=q7Zr2Lm name=q7Zr2LmX9bTe key\nq7Zr2LmX9bTe", ""),
+    ]
+    rows = [(n, line.replace("#", value), "a") for n, (line, value) in enumerate(cases)]
+    redacted = redact_secrets(scan_secrets(frame(spark, rows, LAYOUT), SecretFilter(None, ())), "#")
+    assert [row.text for row in redacted.orderBy("doc_id").collect()] == [line for line, _ in cases]
+
+
 def test_nothing_is_weeded_out_without_findings_of_both_kinds(spark):
     found = find_candidates(frame(spark, [(1, "x" * 20, "a")], LAYOUT))
     model = train_secret_filter(found.withColumn("is_secret", F.lit(False)), ())
