@@ -103,7 +103,9 @@ class Cuts:
             mark = F.get(self.marks, F.expr(f"IF({further} <= {END}, {further} - 1, NULL)"))
             passed = F.when(mark <= F.expr("_position"), F.expr(further))
             rows = rows.withColumn(PASSED, F.coalesce(passed, PASSED))
-        return rows.drop("_position")
+        # Spark traces a join key back by inlining each step into the next, which quadruples the
+        # expression with every step. It stops at this one-row generator.
+        return rows.drop("_position").withColumn(PASSED, F.explode(F.array(PASSED)))
 
 
 @dataclass(frozen=True)
