@@ -30,6 +30,7 @@ from flowfence.series import JUMP_THRESHOLD, MULTIPLIER, READING_SERIES, IdRange
 _MULTIPLIER_ARGUMENT = f"multiplier DOUBLE DEFAULT {MULTIPLIER}"
 _MULTIPLIER = finite_or_sql("multiplier", MULTIPLIER)
 _PART_ARGUMENT = "part INT DEFAULT NULL"
+_ROWS_PER_TASK = 2**20
 _FENCES = "STRUCT<lower_fence: DOUBLE, upper_fence: DOUBLE>"
 _PROFILE = """STRUCT<
     total: BIGINT,
@@ -106,6 +107,17 @@ def register_scalar_functions(readings: DataFrame) -> None:
         )
 
 
+def _spread_by_rows(features: DataFrame) -> DataFrame:
+    """Lay stored features out for a join by detector and part, in tasks sized by their rows.
+
+    Sorted features compress to almost nothing in a shuffle. Adaptive execution goes by those bytes,
+    and would give a single task many millions of rows to sort.
+    """
+    fewest = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(fewest, features.count() // _ROWS_PER_TASK + 1)
+    return features.repartition(tasks, "detector_id", SLICE)
+
+
 def register_table_functions(
     readings: DataFrame, limits: Limits = Limits(), ids: int | Collection[int] | IdRange = IdRange()
 ) -> None:
@@ -128,7 +140,10 @@ def register_table_functions(
     # The join leaves each file sorted by detector, so a call for one id skips most pages.
     features = attach_frequency(changes, profiles, "abs_diff", how="left").own_rows()
     diff = "bigint(vehicle_count) - previous_1"
-    materialize(features.drop("diff", "abs_diff")).selectExpr(
+    stored = materialize(features.drop("diff", "abs_diff"))
+    parts = stored.selectExpr("detector_id", f"coalesce({SLICE}, 0) AS part").distinct()
+    parts.createOrReplaceTempView(f"{view}_parts")
+    _spread_by_rows(stored).selectExpr(
         "*",
         f"{diff} AS diff",
         f"abs({diff}) AS abs_diff",
@@ -143,10 +158,7 @@ def register_table_functions(
     # of the middle between the fences, which no multiplier moves.
     middle = "(q1 + q3) / 2"
     bodies = {
-        "series_parts(id BIGINT)": f"""
-            SELECT part FROM (
-                SELECT DISTINCT detector_id, coalesce({SLICE}, 0) AS part FROM {view}
-            ) WHERE detector_id = id""",
+        "series_parts(id BIGINT)": f"SELECT part FROM {view}_parts WHERE detector_id = id",
         f"analytic_window(id BIGINT, {_PART_ARGUMENT})": f"""
             SELECT starttime, vehicle_count, {", ".join(history)}, diff, abs_diff, gap_micros
             FROM {view} WHERE {is_wanted}""",

@@ -3,7 +3,9 @@
 import pytest
 
 from flowfence.jobs.exchange import export_in_time_order
-from tests.support import at, bag, configured, write_rows
+from flowfence.queries.sql_calls import sql_table_functions
+from flowfence.schemas import SETTINGS
+from tests.support import at, bag, configured, measured, write_rows
 
 DETECTORS = 100
 ROWS = 200 * DETECTORS
@@ -29,3 +31,11 @@ def test_an_export_of_hundreds_of_slices_can_be_planned(spark, source, tmp_path)
     assert len(exported.inputFiles()) > 256
     expected = [(n + 1, n % DETECTORS, at(n // DETECTORS)) for n in range(ROWS)]
     assert bag(exported, "row_no", "detector_id", "starttime") == bag(expected)
+
+
+def test_calls_for_many_detectors_are_not_gathered_in_one_task(spark, source, tmp_path):
+    write_rows(tmp_path / "detector_settings.parquet", [(n,) for n in range(DETECTORS)], SETTINGS)
+    calls = sql_table_functions(spark, str(tmp_path))
+    with measured(spark) as work:
+        assert sum(row.window_rows for row in calls.collect()) == ROWS
+    assert work.largest_task < ROWS / 3
