@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowfence.schemas import POINTS, require_columns
@@ -113,16 +113,34 @@ def _latest_values(values: DataFrame) -> DataFrame:
 
 
 def _without_overwritten(writes: DataFrame, *apart: str) -> DataFrame:
-    """The values that still count, one row per measurement, whole tag set, time and ``apart``."""
-    point = "measurement", "tags", "point_time"
+    """The values that still count, one row per measurement, whole tag set, time and ``apart``.
+
+    Most points are written once, so aggregating would shrink nothing. Instead the values are
+    shuffled and sorted once, and both windows read them in that order.
+    """
+    # The time comes first, since it settles most comparisons of the sort.
+    point = "point_time", "measurement", "tags"
     values = writes.withColumn("tags", F.sort_array(F.map_entries("tag_set"))).select(
         *point, F.explode("field_set").alias("field_name", "field_value"), "write_seq"
     )
-    fields = "map_from_entries(sort_array(collect_list(struct(field_name, field_value))))"
-    gathered = _latest_values(values).groupBy(*point, *apart)
-    points = gathered.agg(F.expr("max(write_seq) AS latest"), F.expr(f"{fields} AS field_set"))
-    whole = {"write_seq": F.col("latest"), "tag_set": F.map_from_entries("tags")}
-    return points.withColumns(whole).select(*POINTS.names)
+    order, field_before = ("field_name", F.desc("write_seq")), F.lag("field_name")
+    current = (
+        values.where("field_value IS NOT NULL")
+        .withColumn("before", field_before.over(Window.partitionBy(*point).orderBy(*order)))
+        .where("NOT field_name <=> before")
+    )
+    gathered = Window.partitionBy(*point, *apart).orderBy(*order)
+    whole = gathered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    fields = F.collect_list(F.struct("field_name", "field_value")).over(whole)
+    points = current.select(
+        F.max("write_seq").over(whole).alias("latest"),
+        "measurement",
+        F.map_from_entries("tags"),
+        "point_time",
+        F.map_from_entries(fields),
+        field_before.over(gathered).isNull().alias("is_first"),
+    )
+    return points.where("is_first").drop("is_first").toDF(*POINTS.names)
 
 
 class PointStore:

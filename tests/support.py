@@ -75,10 +75,11 @@ def configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
 
 @dataclass
 class Work:
-    """Rows read from and written to files, and the most that one task took from a shuffle."""
+    """Rows read from files, written to them and shuffled, and the most shuffled to one task."""
 
     read: int = 0
     written: int = 0
+    shuffled: int = 0
     largest_task: int = 0
 
 
@@ -106,6 +107,7 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     for task in filter(None, (event.get("Task Metrics") for event in events)):
         work.read += task["Input Metrics"]["Records Read"]
         work.written += task["Output Metrics"]["Records Written"]
+        work.shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
         shuffled = task["Shuffle Read Metrics"]["Total Records Read"]
         work.largest_task = max(work.largest_task, shuffled)
 

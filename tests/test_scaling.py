@@ -5,6 +5,7 @@ import pytest
 from flowfence.jobs.exchange import export_in_time_order
 from flowfence.queries.sql_calls import sql_table_functions
 from flowfence.schemas import SETTINGS
+from flowfence.sources.points import PointStore
 from tests.support import at, bag, configured, measured, write_rows
 
 DETECTORS = 100
@@ -39,3 +40,11 @@ def test_calls_for_many_detectors_are_not_gathered_in_one_task(spark, source, tm
     with measured(spark) as work:
         assert sum(row.window_rows for row in calls.collect()) == ROWS
     assert work.largest_task < ROWS / 3
+
+
+def test_reading_the_point_store_shuffles_each_value_once(spark, source, tmp_path):
+    store = PointStore(spark, str(tmp_path / "store"))
+    store.backfill(spark.read.parquet(source))
+    with measured(spark) as work:
+        assert len(store.read().collect()) == ROWS
+    assert work.shuffled == ROWS
