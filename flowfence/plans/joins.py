@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A Bloom filter has at most 2**20 words of 64 bits, which bounds what is sent to every task.
+_WORD_NUMBER_BITS = 20
+_BITS_PER_KEY = 4
+
 
 def aggregate_for_join(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     """Aggregate by ``keys``, for a join with rows among which one key may be very common.
@@ -33,3 +37,22 @@ def keys_present(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
     is not shuffled. If not, copies of a key are combined before the shuffle.
     """
     return rows.select(*keys).distinct().join(wanted, list(keys), "left_semi")
+
+
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` may occur in ``wanted``, and those whose keys certainly do not.
+
+    A Bloom filter tells them apart where they lie, so only the former need to be shuffled for an
+    exact join. From about ten million keys on it lets ever more rows through, but never loses one.
+    """
+    common = rows.select(*keys).union(wanted.select(*keys)).dtypes
+    code = f"xxhash64({', '.join(f'CAST({key} AS {kind})' for key, kind in common)})"
+    word = f"shiftrightunsigned({code}, {64 - _WORD_NUMBER_BITS})"
+    bits = " | ".join(
+        f"shiftleft(1L, int(shiftright({code}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY)
+    )
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return tuple(rows.join(F.broadcast(words), passes, how) for how in ("left_semi", "left_anti"))

@@ -3,10 +3,11 @@
 import pytest
 
 from flowfence.jobs.exchange import export_in_time_order
+from flowfence.learning.incidents import incident_features
 from flowfence.queries.sql_calls import sql_table_functions
 from flowfence.schemas import SETTINGS
 from flowfence.sources.points import PointStore
-from tests.support import at, bag, configured, measured, write_rows
+from tests.support import at, bag, configured, frame, measured, write_rows
 
 DETECTORS = 100
 ROWS = 200 * DETECTORS
@@ -48,3 +49,12 @@ def test_reading_the_point_store_shuffles_each_value_once(spark, source, tmp_pat
     with measured(spark) as work:
         assert len(store.read().collect()) == ROWS
     assert work.shuffled == ROWS
+
+
+def test_histories_without_a_verdict_are_not_shuffled(spark, source):
+    judged = [(n, at(n)) for n in range(DETECTORS)]
+    subjects = frame(spark, [*judged, (1, at(0.5))], "detector_id INT, starttime TIMESTAMP_NTZ")
+    with measured(spark) as work:
+        examples = incident_features(spark.read.parquet(source), subjects).collect()
+    assert bag(row[:2] for row in examples) == bag(judged)
+    assert work.shuffled < 1.3 * ROWS
