@@ -56,3 +56,18 @@ def split_by_keys(
     words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
     return tuple(rows.join(F.broadcast(words), passes, how) for how in ("left_semi", "left_anti"))
+
+
+def split_by_delivery(
+    stored: DataFrame, delivery: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that a delivery may replace, and those that it certainly leaves alone.
+
+    Keys beyond the stored extremes replace nothing, so they are kept from filling the filter.
+    Finding the extremes takes one more scan of the stored keys.
+    """
+    ends = stored.agg(F.struct(*[F.array(F.min(key), F.max(key)).alias(key) for key in keys]))
+    for key in keys:
+        span = ends.scalar()[key]
+        delivery = delivery.where(F.col(key).between(span[0], span[1]))
+    return split_by_keys(stored, delivery, keys)

@@ -3,9 +3,11 @@
 import pytest
 
 from flowfence.jobs.exchange import export_in_time_order
+from flowfence.jobs.upkeep import merge_delivery, start_table
 from flowfence.learning.incidents import incident_features
+from flowfence.plans import joins
 from flowfence.queries.sql_calls import sql_table_functions
-from flowfence.schemas import SETTINGS
+from flowfence.schemas import MESSAGES, SETTINGS
 from flowfence.sources.points import PointStore
 from tests.support import at, bag, configured, frame, measured, write_rows
 
@@ -58,3 +60,28 @@ def test_histories_without_a_verdict_are_not_shuffled(spark, source):
         examples = incident_features(spark.read.parquet(source), subjects).collect()
     assert bag(row[:2] for row in examples) == bag(judged)
     assert work.shuffled < 1.3 * ROWS
+
+
+def _merge(spark, source, tmp_path):
+    """Correct the first and the last reading of each detector, and add a late and a new one."""
+    places = [(n, at(step)) for n in range(DETECTORS) for step in (0, 199, 0.5, 200)]
+    messages = [(number, *place, 9, at(300)) for number, place in enumerate(places)]
+    delivery, table = write_rows(tmp_path / "delivery", messages, MESSAGES), str(tmp_path / "table")
+    start_table(spark, source, table)
+    merged = merge_delivery(spark, delivery, table, str(tmp_path / "quarantine"))
+    assert bag(merged, "action", "vehicle_count = 9") == {
+        ("kept", False): ROWS - 2 * DETECTORS,
+        ("updated", True): 2 * DETECTORS,
+        ("inserted", True): 2 * DETECTORS,
+    }
+
+
+def test_a_merge_does_not_shuffle_the_readings_it_leaves_alone(spark, source, tmp_path):
+    with measured(spark) as work:
+        _merge(spark, source, tmp_path)
+    assert work.shuffled < ROWS / 4
+
+
+def test_a_merge_is_exact_with_an_overfull_filter(spark, source, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "_WORD_NUMBER_BITS", 3)
+    _merge(spark, source, tmp_path)
