@@ -16,6 +16,12 @@ DETECTOR_TAG = "detector_id"
 _FIRST_UPSERT = 2**62
 # Unique within one write of up to 2**20 tasks, and far denser than Spark's own row ids.
 _ROW_NUMBER = "shiftleft(monotonically_increasing_id() & 8589934591, 20) + spark_partition_id()"
+# Write numbers and times rise within a file, so their differences take far less room than they do.
+_DELTA_ENCODED = {
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#write_seq": "false",
+    "parquet.enable.dictionary#point_time": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -152,7 +158,7 @@ class PointStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.log = Table(spark, path, POINTS, partition_by="measurement")
+        self.log = Table(spark, path, POINTS, partition_by="measurement", options=_DELTA_ENCODED)
 
     def read(self) -> DataFrame:
         """Each point once, with the current values of its fields."""

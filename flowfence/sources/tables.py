@@ -4,7 +4,7 @@ Plain Spark has no transactions, and the jobs need them to survive a stop. This
 place that knows how they are got, so it is the one to swap for a table format where there is one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowfence.plans.joins import aggregate_for_join
+from flowfence.plans.joins import aggregate_for_join, split_by_delivery
 from flowfence.schemas import conform
 from flowfence.sources import files
 from flowfence.sources.commits import PARTS, Commit, CommitLog, Part
@@ -39,6 +39,7 @@ class Table:
             first write.
         partition_by: A column to lay the files out by, so that filters on it skip folders.
         sort_by: A column to sort each file by, so that filters on it skip pages.
+        options: Further options of Spark's Parquet writer.
     """
 
     def __init__(
@@ -48,12 +49,14 @@ class Table:
         schema: T.StructType | str | None = None,
         partition_by: str | None = None,
         sort_by: str | None = None,
+        options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path
         self._schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = partition_by
         self._sort_by = sort_by
+        self._options = options or {}
         self._log = CommitLog(spark, path)
 
     def read(self, where: str = "true") -> DataFrame:
@@ -179,7 +182,7 @@ class Table:
         if self._sort_by:
             writer = rows.sortWithinPartitions(self._sort_by).write
             writer.option("parquet.page.row.count.limit", _SORTED_PAGE_ROWS)
-        writer.parquet(self._log.locate(part), partitionBy=partition_by)
+        writer.options(**self._options).parquet(self._log.locate(part), partitionBy=partition_by)
         self._log.commit(before, parts=(*before.parts, part), partition_by=partition_by)
 
     def _rows(self, parts: Sequence[Part], schema: T.StructType, where: str = "true") -> DataFrame:
@@ -199,11 +202,17 @@ class Table:
             self._scan([part], schema).where(where).selectExpr("*", f"{place} AS _place")
             for place, part in enumerate(parts)
         ]
-        upserts = [scan for scan, part in zip(scans[1:], parts[1:]) if part.key]
-        newest = aggregate_for_join(reduce(DataFrame.union, upserts), key, "max(_place) AS _place")
+        upserts = reduce(DataFrame.union, [s for s, part in zip(scans[1:], parts[1:]) if part.key])
+        newest = aggregate_for_join(upserts, key, "max(_place) AS _place")
         newest = newest.toDF(*[f"_new_{name}" for name in key], "_new_place")
         replaced = " AND ".join([*[f"{name} = _new_{name}" for name in key], "_place < _new_place"])
-        return reduce(DataFrame.union, scans).join(newest, F.expr(replaced), "left_anti")
+        spared = []
+        if not parts[0].key:
+            # A first load is the bulk of its table, so only its rows in doubt are shuffled.
+            scans[0], untouched = split_by_delivery(scans[0], upserts, key)
+            spared = [untouched, scans.pop()]
+        kept = reduce(DataFrame.union, scans).join(newest, F.expr(replaced), "left_anti")
+        return reduce(DataFrame.union, spared, kept)
 
     def _scan(self, parts: Sequence[Part], schema: T.StructType) -> DataFrame:
         layout = T.StructType([*schema]).add(_CLEARS, T.BooleanType())

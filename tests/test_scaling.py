@@ -9,6 +9,7 @@ from flowfence.plans import joins
 from flowfence.queries.sql_calls import sql_table_functions
 from flowfence.schemas import MESSAGES, SETTINGS
 from flowfence.sources.points import PointStore
+from flowfence.sources.tables import Table
 from tests.support import at, bag, configured, frame, measured, write_rows
 
 DETECTORS = 100
@@ -85,3 +86,17 @@ def test_a_merge_does_not_shuffle_the_readings_it_leaves_alone(spark, source, tm
 def test_a_merge_is_exact_with_an_overfull_filter(spark, source, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "_WORD_NUMBER_BITS", 3)
     _merge(spark, source, tmp_path)
+
+
+def test_reading_after_upserts_does_not_shuffle_the_first_load(spark, source, tmp_path):
+    table = Table(spark, str(tmp_path / "table"))
+    table.start_from(source)
+    for rows in ([(1, at(1), 8), (2, at(2), 8)], [(2, at(2), 9), (2, at(200), 9)]):
+        table.upsert(frame(spark, rows), ["detector_id", "starttime"])
+    with measured(spark) as work:
+        rows = table.read().collect()
+    assert len(rows) == ROWS + 1
+    assert bag(row for row in rows if row.vehicle_count > 6) == bag(
+        [(1, at(1), 8), (2, at(2), 9), (2, at(200), 9)]
+    )
+    assert work.shuffled < ROWS / 100
