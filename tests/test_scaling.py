@@ -3,12 +3,13 @@
 import pytest
 
 from flowfence.jobs.exchange import export_in_time_order
+from flowfence.jobs.points import migrate_to_points
 from flowfence.jobs.upkeep import merge_delivery, start_table
 from flowfence.learning.incidents import incident_features
 from flowfence.plans import joins
 from flowfence.queries.sql_calls import sql_table_functions
 from flowfence.schemas import MESSAGES, SETTINGS
-from flowfence.sources.points import PointStore
+from flowfence.sources.points import PointStore, from_points
 from flowfence.sources.tables import Table
 from tests.support import at, bag, configured, frame, measured, write_rows
 
@@ -100,3 +101,10 @@ def test_reading_after_upserts_does_not_shuffle_the_first_load(spark, source, tm
         [(1, at(1), 8), (2, at(2), 9), (2, at(200), 9)]
     )
     assert work.shuffled < ROWS / 100
+
+
+def test_a_rebuilt_store_holds_its_series_in_order(spark, source, tmp_path):
+    points = from_points(migrate_to_points(spark, source, str(tmp_path / "store")))
+    rows = points.selectExpr("input_file_name()", "int(detector_id)", "point_time").collect()
+    assert len(rows) == ROWS
+    assert sorted(rows, key=lambda row: row[0]) == sorted(rows)
