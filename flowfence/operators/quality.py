@@ -100,21 +100,30 @@ def stuck_runs(readings: DataFrame, shortest: int = 20) -> DataFrame:
     window = sliced.window
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     begins_run = F.expr(f"NOT ({LEAD_IN} OR vehicle_count <=> previous_count)")
-    rows = sliced.with_columns(
+    begins_piece = begins_run | F.col("follows_lead_in")
+    neighbours = {
+        "place": F.row_number().over(window),
+        "previous_count": F.lag("vehicle_count").over(window),
+        "follows_lead_in": F.lag(LEAD_IN).over(window),
+        "next_count": F.lead("vehicle_count").over(window),
+        "next_time": F.lead("starttime").over(window),
+    }
+    rows = sliced.with_columns(neighbours).with_columns(
         {
-            "previous_count": F.lag("vehicle_count").over(window),
-            "next_time": F.lead("starttime").over(window),
+            "piece_no": F.count_if(begins_run).over(so_far),
+            "first_place": F.max(F.when(begins_piece, F.col("place"))).over(so_far),
+            "first_time": F.max(F.when(begins_piece, F.col("starttime"))).over(so_far),
         }
-    ).with_columns({"piece_no": F.count_if(begins_run).over(so_far)})
+    )
+    # A piece's last row describes it. Grouping would hold an entry for nearly every reading.
     pieces = (
         rows.own_rows()
-        .where("vehicle_count IS NOT NULL")
-        .groupBy("detector_id", SLICE, "piece_no", "vehicle_count")
-        .agg(
-            F.min("starttime").alias("first_time"),
-            F.max("starttime").alias("last_time"),
-            F.expr("count(*) AS readings"),
-            F.expr("piece_no = 0 OR count(next_time) < count(*) AS at_edge"),
+        .where("vehicle_count IS NOT NULL AND NOT vehicle_count <=> next_count")
+        .selectExpr(
+            "*",
+            "starttime AS last_time",
+            "place - first_place + 1 AS readings",
+            "piece_no = 0 OR next_time IS NULL AS at_edge",
         )
         .where(f"at_edge OR readings >= {shortest}")
         .withColumn("inner_slice", F.expr(f"IF(at_edge, NULL, {SLICE})"))

@@ -6,12 +6,13 @@ from flowfence.jobs.exchange import export_in_time_order
 from flowfence.jobs.points import migrate_to_points
 from flowfence.jobs.upkeep import merge_delivery, start_table
 from flowfence.learning.incidents import incident_features
+from flowfence.operators.quality import stuck_runs
 from flowfence.plans import joins
 from flowfence.queries.sql_calls import sql_table_functions
 from flowfence.schemas import MESSAGES, SETTINGS
 from flowfence.sources.points import PointStore, from_points
 from flowfence.sources.tables import Table
-from tests.support import at, bag, configured, frame, measured, write_rows
+from tests.support import at, bag, configured, frame, measured, series_rows, write_rows
 
 DETECTORS = 100
 ROWS = 200 * DETECTORS
@@ -108,3 +109,11 @@ def test_a_rebuilt_store_holds_its_series_in_order(spark, source, tmp_path):
     rows = points.selectExpr("input_file_name()", "int(detector_id)", "point_time").collect()
     assert len(rows) == ROWS
     assert sorted(rows, key=lambda row: row[0]) == sorted(rows)
+
+
+def test_stuck_runs_are_grouped_only_once_the_short_ones_are_gone(spark):
+    counts = [*[4] * 300, None, *[4] * 19, *range(5, 205), *[0] * 20]
+    runs = stuck_runs(frame(spark, series_rows(1, counts)))
+    assert bag(runs) == bag([(1, at(0), at(299), 4, 300), (1, at(520), at(539), 0, 20)])
+    plan = runs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Aggregate") < plan.rindex(">= 20")
