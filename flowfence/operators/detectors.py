@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from flowfence.functions.fences import lower_fence_sql, outlier_label_sql, upper_fence_sql
 from flowfence.functions.times import to_micros
-from flowfence.operators.frequencies import attach_frequency, keep_rare, value_counts
+from flowfence.operators.changes import change_counts, history_beyond
+from flowfence.operators.frequencies import attach_frequency, histogram, keep_rare, value_counts
 from flowfence.operators.history import (
     Rows,
+    chunked_series,
     history_columns,
     sliced_history,
     with_elapsed,
@@ -36,14 +38,20 @@ def change_fences(changes: Sliced, multiplier: float | DataFrame = MULTIPLIER) -
         multiplier: One for all, or a table with each series' keys and its own ``multiplier``.
     """
     counts = value_counts(changes.result(), changes.keys, "abs_diff")
+    return _fences_of(counts, changes.keys, multiplier)
+
+
+def _fences_of(
+    counts: DataFrame, keys: tuple[str, ...], multiplier: float | DataFrame
+) -> DataFrame:
     if not isinstance(multiplier, DataFrame):
-        return rounded_fences(counts, changes.keys, "abs_diff", multiplier)
+        return rounded_fences(counts, keys, "abs_diff", multiplier)
     own = {
         "lower_fence": F.expr(lower_fence_sql("multiplier")),
         "upper_fence": F.expr(upper_fence_sql("multiplier")),
     }
-    quartiles = rounded_fences(counts, changes.keys, "abs_diff")
-    return quartiles.join(multiplier, list(changes.keys)).withColumns(own).drop("multiplier")
+    quartiles = rounded_fences(counts, keys, "abs_diff")
+    return quartiles.join(multiplier, list(keys)).withColumns(own).drop("multiplier")
 
 
 def outlier_profiles(changes: Sliced, multiplier: float | DataFrame = MULTIPLIER) -> DataFrame:
@@ -125,13 +133,18 @@ def screen_series(
     # Without a value, a row that has no time adds no change to the end of its series.
     timed_value = F.expr(f"IF({series.time} IS NULL, NULL, {series.value})")
     rows = readings.withColumn(series.value, timed_value)
-    changes = sliced_history(rows, replace(series, keep_untimed=True), limits.history)
-    profiles = outlier_profiles(changes, limits.multiplier if multipliers is None else multipliers)
+    chunked = chunked_series(rows, replace(series, keep_untimed=True), limits.history)
+    counts = change_counts(chunked, series, "abs_diff")
+    multiplier = limits.multiplier if multipliers is None else multipliers
+    fenced = chunked.attach(_fences_of(counts, series.keys, multiplier).drop("histogram"), "left")
+    large = history_beyond(
+        fenced, series, "abs_diff", above="upper_fence", depth=limits.history, with_first=True
+    )
 
-    marked = changes.with_columns({"is_first": F.lag(F.lit(False), 1, True).over(changes.window)})
-    is_candidate = f"abs_diff > upper_fence AND occurrences < {limits.frequency_limit}"
-    looked_up = attach_frequency(marked, profiles, "abs_diff", how="left").result()
-    fitted = with_trend(looked_up.where(f"is_first OR {is_candidate}"), limits.history)
+    profiles = counts.groupBy(*series.keys).agg(histogram("abs_diff"))
+    looked_up = attach_frequency(large, profiles, "abs_diff", how="left").result()
+    rare = looked_up.where(f"is_first OR occurrences < {limits.frequency_limit}")
+    fitted = with_trend(rare, limits.history)
     return flag_gaps(fitted.where(f"is_first OR r2 < {float(limits.r2_limit)}D"), limits, series)
 
 
@@ -181,8 +194,8 @@ def detect_signed(
     series: Series = POINT_SERIES,
 ) -> DataFrame:
     """The point-store detector: rare signed changes outside the nearest-rank fences."""
-    changes = sliced_history(points, series)
-    counts = value_counts(changes.result(), series.keys, "diff")
-    fences = nearest_rank_fences(counts, series.keys, "diff", multiplier)
-    outside = changes.attach(fences).where("diff < lower_fence OR diff > upper_fence")
+    chunked = chunked_series(points, series, lead_in=1)
+    counts = change_counts(chunked, series, "diff")
+    fenced = chunked.attach(nearest_rank_fences(counts, series.keys, "diff", multiplier))
+    outside = history_beyond(fenced, series, "diff", below="lower_fence", above="upper_fence")
     return keep_rare(outside, counts, "diff", frequency_limit).result()

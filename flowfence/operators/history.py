@@ -1,5 +1,6 @@
 """Each reading beside those before it: lags, changes, elapsed time and trend."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flowfence.functions.times import micros_between_sql
 from flowfence.functions.trend import LINE_FIT_SQL, history_sums_sql
+from flowfence.plans.chunks import Chunked, pack
 from flowfence.plans.cuts import Ordering
 from flowfence.plans.slices import Sliced, cut_into_slices
 from flowfence.series import READING_SERIES, Series
@@ -38,6 +40,16 @@ def sliced_series(rows: Rows, series: Series = READING_SERIES, lead_in: int = 0)
 
     This samples a table. Rows that are already sliced this way are passed through.
     """
+    sliced = _cut(rows, series, lead_in)
+    return sliced if sliced.greatest_first == series.winner else sliced.keep_greatest(series.winner)
+
+
+def chunked_series(rows: Rows, series: Series = READING_SERIES, lead_in: int = 0) -> Chunked:
+    """``sliced_series`` in chunks, for work that looks at every row but keeps few."""
+    return pack(replace(_cut(rows, series, lead_in), greatest_first=series.winner))
+
+
+def _cut(rows: Rows, series: Series, lead_in: int) -> Sliced:
     order = (series.time, series.value) if series.value and not series.winner else (series.time,)
     if isinstance(rows, Sliced):
         wanted = Ordering(series.keys, order, tuple(_required(series)))
@@ -47,8 +59,7 @@ def sliced_series(rows: Rows, series: Series = READING_SERIES, lead_in: int = 0)
     if not series.winner:
         return cut_into_slices(rows, series.keys, order, lead_in, _required(series))
     collapse = partial(resolve_overwrites, series=series)
-    sliced = cut_into_slices(rows, series.keys, order, lead_in, _required(series), collapse)
-    return sliced.keep_greatest(series.winner)
+    return cut_into_slices(rows, series.keys, order, lead_in, _required(series), collapse)
 
 
 def sliced_history(

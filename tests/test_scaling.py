@@ -4,6 +4,7 @@ import pytest
 
 from flowfence.jobs.exchange import export_in_time_order
 from flowfence.jobs.points import migrate_to_points
+from flowfence.jobs.reports import time_both_paths
 from flowfence.jobs.upkeep import merge_delivery, start_table
 from flowfence.learning.incidents import incident_features
 from flowfence.operators.quality import stuck_runs
@@ -111,6 +112,16 @@ def test_a_rebuilt_store_holds_its_series_in_order(spark, source, tmp_path):
     assert sorted(rows, key=lambda row: row[0]) == sorted(rows)
 
 
+def test_neither_path_shuffles_the_readings_one_by_one(spark, tmp_path):
+    counts = [90 if step == 500 else (1, 3, 2)[step % 3] for step in range(1000)]
+    rows = [row for detector in range(20) for row in series_rows(detector, counts)]
+    source = write_rows(tmp_path / "traffic.parquet", sorted(rows, key=lambda row: row[1]))
+    with measured(spark) as work:
+        timings = bag(time_both_paths(spark, source, str(tmp_path / "output")), "path", "findings")
+    assert timings == bag([("table", 40), ("points", 40)])
+    assert work.shuffled < len(rows) / 2
+
+
 def test_stuck_runs_are_grouped_only_once_the_short_ones_are_gone(spark):
     counts = [*[4] * 300, None, *[4] * 19, *range(5, 205), *[0] * 20]
     runs = stuck_runs(frame(spark, series_rows(1, counts)))
