verify_migration: size the comparison's tasks by rows, not bytes

Symptom: Comparing a large point store with its readings fills the tasks' memory and spills to disk.
Evidence: A stored point takes about 1.5 bytes, so one file split holds millions, and the comparison keeps them all in a hash table: 336 MB in one task on 12 million readings.
Fix: Scan and shuffle in enough tasks for about half a million rows each, and write the store in row groups small enough to be divided that way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1251 -> 1134 s, shuffle 5.90 -> 5.91 GB, spill 0.14 -> 0.00 GB, read 3.72 -> 3.73 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 875 -> 277 MB; at 6 GB of input CPU 5987 -> 5535 s, shuffle 35.55 -> 37.69 GB, spill 10.61 -> 0.00 GB, read 22.59 -> 22.66 GB, longest task 120 -> 15 s, peak JVM execution memory of a task 1678 -> 638 MB; with hot keys, at 1 GB of input CPU 1108 -> 1148 s, shuffle 5.33 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.70 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 839 -> 243 MB.

@@ -178,6 +178,11 @@ def choose_cuts(frame: DataFrame, sample: Sample, lead_in: int) -> Cuts:
     )
 
 
+def parts_needed(frame: DataFrame, part_rows: int) -> int:
+    """About how many parts of ``part_rows`` rows the frame's largest source makes."""
+    return _guess_rows(frame) // part_rows + 1
+
+
 def _guess_rows(frame: DataFrame) -> int:
     """From the size of the frame's largest source; counted only where Spark does not know that."""
     leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()

@@ -27,6 +27,8 @@ _DELTA_ENCODED = {
     "parquet.enable.dictionary#write_seq": "false",
     "parquet.enable.dictionary#point_time": "false",
 }
+# A task reads whole row groups, and one of Parquet's usual 128 MB holds tens of millions of points.
+ROW_GROUP_POINTS = 2**18
 
 
 @dataclass(frozen=True)
@@ -184,7 +186,8 @@ class PointStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.log = Table(spark, path, POINTS, partition_by="measurement", options=_DELTA_ENCODED)
+        options = {**_DELTA_ENCODED, "parquet.block.row.count.limit": str(ROW_GROUP_POINTS)}
+        self.log = Table(spark, path, POINTS, partition_by="measurement", options=options)
 
     def read(self) -> DataFrame:
         """Each point once, with the current values of its fields."""

@@ -75,12 +75,13 @@ def configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
 
 @dataclass
 class Work:
-    """Rows read from files, written to them and shuffled, and the most shuffled to one task."""
+    """Rows read from files, written to them and shuffled; the most shuffled to and from a task."""
 
     read: int = 0
     written: int = 0
     shuffled: int = 0
     largest_task: int = 0
+    largest_sender: int = 0
 
 
 @contextmanager
@@ -107,7 +108,9 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     for task in filter(None, (event.get("Task Metrics") for event in events)):
         work.read += task["Input Metrics"]["Records Read"]
         work.written += task["Output Metrics"]["Records Written"]
-        work.shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        sent = task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        work.shuffled += sent
+        work.largest_sender = max(work.largest_sender, sent)
         shuffled = task["Shuffle Read Metrics"]["Total Records Read"]
         work.largest_task = max(work.largest_task, shuffled)
 

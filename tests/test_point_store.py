@@ -112,3 +112,14 @@ def test_verification_lists_the_points_that_do_not_match(spark, tmp_path):
     assert bag(read_table(spark, mismatches)) == bag(
         [("1", at(1), 9, 6), ("1", at(2), None, 7), ("1", at(3), 8, None)]
     )
+
+
+def test_verification_ignores_nulls_repeats_and_overwritten_values(spark, tmp_path):
+    writes = [_point(1, "7", 0, count=9), _point(2, "7", 0, count=5), _point(3, "7", 0, count=None)]
+    writes += [_point(4, "07", 0, count=5), _point(5, None, 0, count=5)]
+    store = write_rows(tmp_path / "points.parquet", writes, POINTS)
+    odd = [*[(7, at(0), 5)] * 3, (7, at(0), None), (7, None, 5), (None, at(0), 5)]
+    for name, rows, counts in (("odd", odd, (1, 0, 0, 0)), ("empty", [], (0, 0, 0, 1))):
+        source = write_rows(tmp_path / name, rows)
+        found = jobs.verify_migration(spark, source, store, str(tmp_path / "mismatches"))
+        assert bag(found) == bag([("7", *counts), ("07", 0, 0, 0, 1)])

@@ -3,12 +3,12 @@
 import pytest
 
 from flowfence.jobs.exchange import export_in_time_order
-from flowfence.jobs.points import migrate_to_points
+from flowfence.jobs.points import migrate_to_points, verify_migration
 from flowfence.jobs.reports import time_both_paths
 from flowfence.jobs.upkeep import merge_delivery, start_table
 from flowfence.learning.incidents import incident_features
 from flowfence.operators.quality import stuck_runs
-from flowfence.plans import joins
+from flowfence.plans import joins, tasks
 from flowfence.queries.sql_calls import sql_table_functions
 from flowfence.schemas import MESSAGES, SETTINGS
 from flowfence.sources.points import PointStore, from_points
@@ -112,6 +112,24 @@ def test_a_rebuilt_store_holds_its_series_in_order(spark, source, tmp_path):
     assert sorted(rows, key=lambda row: row[0]) == sorted(rows)
 
 
+def test_verification_spreads_a_small_file_of_many_points_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tasks, "TASK_ROWS", 1000)
+    monkeypatch.setattr("flowfence.sources.points.ROW_GROUP_POINTS", 500)
+    session, source, store = spark.newSession(), tmp_path / "traffic", str(tmp_path / "store")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for detector in range(20):
+        write_rows(source / f"{detector}.parquet", series_rows(detector, range(ROWS // 20)))
+    assert len(migrate_to_points(session, str(source), store).inputFiles()) == 1
+    settings = session.conf.getAll
+    with measured(spark) as work:
+        counts = bag(verify_migration(session, str(source), store, str(tmp_path / "mismatches")))
+    assert counts == bag((str(detector), ROWS // 20, 0, 0, 0) for detector in range(20))
+    assert max(work.largest_sender, work.largest_task) < ROWS / 5
+    for name in ("shuffle.partitions", "files.minPartitionNum", "files.openCostInBytes"):
+        assert session.conf.get(f"spark.sql.{name}", None) == settings.get(f"spark.sql.{name}")
+
+
 def test_neither_path_shuffles_the_readings_one_by_one(spark, tmp_path):
     counts = [90 if step == 500 else (1, 3, 2)[step % 3] for step in range(1000)]
     rows = [row for detector in range(20) for row in series_rows(detector, counts)]
