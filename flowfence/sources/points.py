ingest_batches: keep a series together through the store's shuffles

Symptom: Loading 12 million readings (0.06 GB) into the point store and summing them per day shuffles 461 MB.
Evidence: Loads scatter every series over all files in no order, so reading the store back shuffles 285 MB of rows that compress badly, and the daily sums another 9 MB.
Fix: Resolve a load's collisions by sorting, which leaves its files in series order, and shuffle reads in runs of at most 960 times of one series and day, with narrower tags to make room for that key.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1079 -> 1037 s, shuffle 5.15 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.15 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 478 -> 302 MB; at 6 GB of input CPU 5829 -> 5543 s, shuffle 33.01 -> 20.93 GB, spill 0.00 -> 0.00 GB, read 10.73 -> 8.07 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 1040 -> 974 s, shuffle 4.63 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.11 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 445 -> 302 MB.

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 from itertools import chain
 
@@ -10,9 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowfence.functions.times import to_micros
 from flowfence.plans.chunks import Arrays, Block, pack
 from flowfence.plans.slices import cut_into_slices
 from flowfence.schemas import POINTS, require_columns
+from flowfence.series import CADENCE
 from flowfence.sources.tables import Table
 
 DETECTOR_TAG = "detector_id"
@@ -63,9 +66,19 @@ def complete_rows(rows: DataFrame, roles: Roles = TRAFFIC) -> DataFrame:
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in roles.columns))
 
 
-def greatest_per_point(rows: DataFrame, roles: Roles = TRAFFIC) -> DataFrame:
-    """One row per tags and time, with the greatest value of each field."""
-    greatest = [F.max(column).alias(column) for _, column in roles.fields]
+def greatest_per_point(
+    rows: DataFrame, roles: Roles = TRAFFIC, by_sorting: bool = False
+) -> DataFrame:
+    """One row per tags and time, with the greatest value of each field.
+
+    Args:
+        by_sorting: Find the collisions with a sort instead of a hash table, as Spark does for the
+            maximum of a struct. That leaves each partition in the order of series and time.
+    """
+    greatest = [
+        (F.max(F.struct(column))[column] if by_sorting else F.max(column)).alias(column)
+        for _, column in roles.fields
+    ]
     return complete_rows(rows, roles).groupBy(*roles.tags, roles.time).agg(*greatest)
 
 
@@ -146,6 +159,19 @@ def _latest_values(values: DataFrame) -> DataFrame:
     )
 
 
+def _dealt_by_series(values: DataFrame) -> DataFrame:
+    """Shuffle together the values of one series and day that lie whole cadences apart.
+
+    Neighbouring rows are then alike and compress well, and later sums per series shrink before
+    their shuffle. Such a ``run`` has at most 960 times, so a denser series is still spread out.
+    """
+    micros = F.unix_micros(F.col("point_time").cast("timestamp"))
+    run = micros - micros % to_micros(timedelta(days=1)) + micros % to_micros(CADENCE)
+    # Left to itself, Spark merges partitions by compressed size, which would enlarge the sorts.
+    tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return values.withColumn("run", run).repartition(tasks, "measurement", "tags", "run")
+
+
 def _without_overwritten(writes: DataFrame, *apart: str) -> DataFrame:
     """The values that still count, one row per measurement, whole tag set, time and ``apart``.
 
@@ -153,13 +179,19 @@ def _without_overwritten(writes: DataFrame, *apart: str) -> DataFrame:
     shuffled and sorted once, and both windows read them in that order.
     """
     # The time comes first, since it settles most comparisons of the sort.
-    point = "point_time", "measurement", "tags"
-    values = writes.withColumn("tags", F.sort_array(F.map_entries("tag_set"))).select(
-        *point, F.explode("field_set").alias("field_name", "field_value"), "write_seq"
+    point = "point_time", "measurement", "tags", "run"
+    # The names of the tags and then their values take less room in the sort than pairs do.
+    pairs, tag_count = F.sort_array(F.map_entries("tag_set")), F.expr("int(size(tags) / 2)")
+    values = writes.select(
+        "measurement",
+        F.concat(pairs["key"], pairs["value"]).alias("tags"),
+        F.explode("field_set").alias("field_name", "field_value"),
+        "write_seq",
+        "point_time",
     )
     order, field_before = ("field_name", F.desc("write_seq")), F.lag("field_name")
     current = (
-        values.where("field_value IS NOT NULL")
+        _dealt_by_series(values.where("field_value IS NOT NULL"))
         .withColumn("before", field_before.over(Window.partitionBy(*point).orderBy(*order)))
         .where("NOT field_name <=> before")
     )
@@ -169,7 +201,7 @@ def _without_overwritten(writes: DataFrame, *apart: str) -> DataFrame:
     points = current.select(
         F.max("write_seq").over(whole).alias("latest"),
         "measurement",
-        F.map_from_entries("tags"),
+        F.map_from_arrays(F.slice("tags", 1, tag_count), F.slice("tags", tag_count + 1, tag_count)),
         "point_time",
         F.map_from_entries(fields),
         field_before.over(gathered).isNull().alias("is_first"),
@@ -213,8 +245,8 @@ class PointStore:
 
         Their ``write_seq`` is negative and rises with the count instead of with time. So the
         greatest count of a series and time wins however the readings are divided into loads, and
-        no correction is undone.
+        no correction is undone. Each file is in series order, so a read shuffles fewer bytes.
         """
-        points = to_points(greatest_per_point(readings))
+        points = to_points(greatest_per_point(readings, by_sorting=True))
         by_count = F.expr(f"field_set['count'] - {2**15}")
         self.log.append(points.withColumn("write_seq", by_count), label)

@@ -76,6 +76,30 @@ def test_a_backfill_keeps_the_greatest_count_but_undoes_no_correction(spark, tmp
     assert bag(current, "point_time", "vehicle_count") == bag([(at(0), 2), (at(1), 6), (at(2), 5)])
 
 
+def test_a_backfill_skips_nulls_and_folds_repeats(spark, tmp_path):
+    store = PointStore(spark, str(tmp_path))
+    assert store.read().count() == 0
+    store.backfill(frame(spark, []))
+    assert store.read().count() == 0
+    rows = [(1, at(0), -5), (1, at(0), -1), (1, at(0), None), (1, None, 9), (None, at(0), 9)]
+    for _ in range(2):
+        store.backfill(frame(spark, rows * 2))
+        assert bag(from_points(store.read()).drop("write_seq")) == bag([("1", at(0), -1)])
+
+
+def test_points_are_told_apart_by_their_whole_set_of_tags(spark, tmp_path):
+    tag_sets = [None, {}, {"a": None}, {"a": "b"}, {"b": "a"}, {"a": "b", "c": None}]
+    places = [(tags, time) for tags in tag_sets for time in (at(0), at(-(10**8)), None)]
+    old = [(n, "supply", *place, {"volts": 1}) for n, place in enumerate(places)]
+    new = [
+        (100 + n, "supply", tags and dict(reversed(tags.items())), time, {"volts": 2})
+        for n, (tags, time) in enumerate(places)
+    ]
+    store = PointStore(spark, str(tmp_path / "store"))
+    store.log.start_from(write_rows(tmp_path / "points.parquet", old + new + new, POINTS))
+    assert sorted(map(tuple, store.read().collect())) == new
+
+
 def test_marking_twice_stores_the_same_marks(spark, store):
     for _ in range(2):
         marks = jobs.mark_signed_outliers(spark, store.path)

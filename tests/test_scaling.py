@@ -57,6 +57,34 @@ def test_reading_the_point_store_shuffles_each_value_once(spark, source, tmp_pat
     assert work.shuffled == ROWS
 
 
+def test_a_backfill_stores_its_series_in_order(spark, source, tmp_path):
+    store = PointStore(spark, str(tmp_path / "store"))
+    store.backfill(spark.read.parquet(source))
+    writes = from_points(store.log.read())
+    rows = writes.selectExpr("input_file_name()", "int(detector_id)", "point_time").collect()
+    assert len(rows) == ROWS
+    assert sorted(rows, key=lambda row: row[0]) == sorted(rows)
+
+
+def test_sums_per_series_of_the_point_store_shrink_before_their_shuffle(spark, source, tmp_path):
+    store = PointStore(spark, str(tmp_path / "store"))
+    store.backfill(spark.read.parquet(source))
+    with configured(spark, "spark.sql.adaptive.enabled", "false"), measured(spark) as work:
+        counts = bag(from_points(store.read()).groupBy("detector_id").count())
+    assert counts == bag((str(n), ROWS // DETECTORS) for n in range(DETECTORS))
+    assert work.shuffled == ROWS + DETECTORS
+
+
+def test_a_burst_and_a_pile_stay_spread_out_in_the_point_store(spark, tmp_path):
+    burst = [(1, at(n / ROWS / 90), n % 7) for n in range(ROWS)]
+    source = write_rows(tmp_path / "traffic.parquet", [*burst, *[(1, at(0), 9)] * ROWS])
+    store = PointStore(spark, str(tmp_path / "store"))
+    with configured(spark, "spark.sql.adaptive.enabled", "false"), measured(spark) as work:
+        store.backfill(spark.read.parquet(source))
+        assert len(store.read().collect()) == ROWS
+    assert work.largest_task < ROWS / 2
+
+
 def test_histories_without_a_verdict_are_not_shuffled(spark, source):
     judged = [(n, at(n)) for n in range(DETECTORS)]
     subjects = frame(spark, [*judged, (1, at(0.5))], "detector_id INT, starttime TIMESTAMP_NTZ")
