@@ -60,7 +60,8 @@ def redetect_changed(
     touched = materialize(series_catalog(read_table(spark, delivery, MESSAGES)).dropna())
     findings, key = Results(spark, output).findings, _CHECKED
     before = select_series(findings.read(), touched.toDF(key), key)
-    with materialized(select_listed(read_table(spark, table, READINGS), touched)) as readings:
+    merged = select_listed(read_table(spark, table, READINGS), touched)
+    with materialized(merged, for_sampling=True) as readings:
         found = as_findings_rows(detect_anomalies(readings, limits), RunClock())
         after = findings.upsert(keep_insert_times(found, before), [key], cleared=touched.toDF(key))
     return changed_findings(before, after)

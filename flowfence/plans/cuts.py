@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowfence.plans.scratch import sample_rows
+
 MIN_SLICE_ROWS_SETTING = "spark.flowfence.minSliceRows"
 MIN_SLICE_ROWS = 2048
 SLICES_PER_PARTITION = 8
@@ -201,7 +203,7 @@ def _slice_rows(spark: SparkSession, row_count: int, stride: int) -> float:
 
 
 def _draw(frame: DataFrame, ordering: Ordering, fraction: float) -> pa.Table:
-    drawn = ordering.usable(frame.sample(fraction, seed=0)).selectExpr(*ordering.columns)
+    drawn = ordering.usable(sample_rows(frame, fraction)).selectExpr(*ordering.columns)
     return drawn.limit(MAX_SAMPLE_ROWS).toArrow()
 
 

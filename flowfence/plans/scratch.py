@@ -7,13 +7,20 @@ from pathlib import Path
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowfence.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# The densest sample that the cutting of series takes by default: 64 of a slice's 2048 rows.
+_SHARE_SET_ASIDE = 1 / 32
+_SET_ASIDE = "is_set_aside"
 
 _folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_set_aside: WeakKeyDictionary[DataFrame, DataFrame] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -71,6 +78,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored
 
 
+def _materialize_for_sampling(frame: DataFrame) -> DataFrame:
+    """``materialize``, with a random share of the rows in a partition of their own."""
+    spark = frame.sparkSession
+    folder = new_scratch(spark)
+    marked = frame.withColumn(_SET_ASIDE, F.rand(seed=2**32) < _SHARE_SET_ASIDE)
+    # A task that may keep both partitions' files open need not sort its rows by partition.
+    with dropping_shuffles(spark), enabled(spark, _OPEN_FILES_SETTING, "3"):
+        marked.write.parquet(f"{folder.path}/rows", partitionBy=_SET_ASIDE)
+    rows = spark.read.schema(marked.schema).parquet(f"{folder.path}/rows")
+    stored = rows.drop(_SET_ASIDE)
+    _folders[stored], _set_aside[stored] = folder, rows.where(_SET_ASIDE).drop(_SET_ASIDE)
+    return stored
+
+
+def sample_rows(frame: DataFrame, fraction: float) -> DataFrame:
+    """Each row with this chance. Where enough rows were set aside, only they are read."""
+    if frame in _set_aside and fraction <= _SHARE_SET_ASIDE:
+        return _set_aside[frame].sample(fraction / _SHARE_SET_ASIDE, seed=0)
+    return frame.sample(fraction, seed=0)
+
+
 def release(*tables: DataFrame) -> None:
     """Remove spent results of ``materialize``. Any other frame is left alone."""
     for table in tables:
@@ -86,9 +114,13 @@ def supersede(spent: DataFrame, frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(frame: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for one block of code."""
-    stored = materialize(frame)
+def materialized(frame: DataFrame, for_sampling: bool = False) -> Iterator[DataFrame]:
+    """``materialize`` for one block of code.
+
+    Args:
+        for_sampling: Lay the table out so that an operator can sample it without a whole scan.
+    """
+    stored = _materialize_for_sampling(frame) if for_sampling else materialize(frame)
     try:
         yield stored
     finally:

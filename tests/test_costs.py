@@ -6,15 +6,27 @@ import pytest
 
 from flowfence.jobs.detection import run_detection, run_next_batch
 from flowfence.jobs.points import mark_signed_outliers, migrate_to_points
+from flowfence.jobs.upkeep import redetect_changed, start_table
 from flowfence.operators import selection
 from flowfence.operators.detectors import detect_anomalies, detect_jumps
 from flowfence.operators.history import sliced_series
 from flowfence.plans import scratch
 from flowfence.plans.components import connected_components
-from flowfence.queries import features, sql_calls, variants
+from flowfence.plans.cuts import MIN_SLICE_ROWS_SETTING
+from flowfence.queries import features, findings, sql_calls, variants
 from flowfence.queries.inputs import load, path_of
-from flowfence.schemas import SETTINGS
-from tests.support import at, bag, configured, frame, measured, series_rows, write_rows
+from flowfence.schemas import MESSAGES, SETTINGS
+from tests.support import (
+    assert_same_rows,
+    at,
+    bag,
+    configured,
+    frame,
+    measured,
+    run_sql,
+    series_rows,
+    write_rows,
+)
 
 ROWS = 60_000
 BUSY = 500
@@ -68,6 +80,29 @@ def test_a_second_batch_reads_the_source_once(spark, small_dir, tmp_path):
     assert work.read < 1.1 * readings.count() + 2 * in_batch
 
 
+def test_redetection_reads_its_copy_of_the_readings_once(spark, data_dir, tmp_path):
+    messages = [(n, n, at(100), 90, at(300)) for n in (*range(200), BUSY)]
+    delivery, table = write_rows(tmp_path / "delivery", messages, MESSAGES), str(tmp_path / "table")
+    start_table(spark, path_of(data_dir, "traffic"), table)
+    with (
+        configured(spark, MIN_SLICE_ROWS_SETTING, "2048"),
+        configured(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        measured(spark) as work,
+    ):
+        assert redetect_changed(spark, delivery, table, str(tmp_path / "output")).count() > 0
+    # Reading the merged table takes three scans.
+    assert work.read < 4.2 * ROWS
+    assert work.largest_task < ROWS / 3
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+def test_redetection_is_exact_when_cut_by_the_rows_set_aside(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    with configured(spark, MIN_SLICE_ROWS_SETTING, "2048"):
+        changes = findings.redetect_changed(spark, tables).toArrow()
+    assert_same_rows(changes, run_sql(tables, findings.REDETECT_CHANGED_SQL))
+
+
 def test_only_the_rows_of_a_pile_are_stored(spark, data_dir):
     pile = frame(spark, [(BUSY, at(7), 0)] * 20_000)
     with measured(spark) as work:
